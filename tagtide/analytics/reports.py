@@ -58,3 +58,9 @@ def replay_lines(boards: DataFrame, ticks: int) -> DataFrame:
     )
     entries = boards.select("tick", F.col("rank") + 1, F.format_string(COUNT_LINE, "tag", "volume"))
     return headings.union(entries)
+
+
+def print_lines(lines: DataFrame) -> None:
+    """Print the ``line`` of each row, ordered by the columns, fetching one partition at a time."""
+    for row in lines.orderBy(lines.columns).toLocalIterator():
+        print(row.line, flush=True)

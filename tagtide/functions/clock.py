@@ -66,11 +66,6 @@ def floor_time(time: Column | str, seconds: int) -> Column:
     return slot_start(slot(time, seconds), seconds)
 
 
-def to_instant(time: Column | str) -> Column:
-    """``time`` as a zoned ``timestamp``, the only type that watermarks accept."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def from_instant(instant: Column | str) -> Column:
-    """Inverse of ``to_instant``."""
+    """The UTC time of a zoned ``timestamp``, the type that watermarks and Kafka use."""
     return from_epoch_micros(F.unix_micros(instant))

@@ -19,7 +19,7 @@ from tagtide.streaming.floods import start_flood_alerts
 from tagtide.streaming.new_tags import start_new_tags
 from tagtide.streaming.playback import play
 from tagtide.streaming.redeliveries import start_first_deliveries
-from tagtide.streaming.runtime import DISORDER_SECONDS, read_output
+from tagtide.streaming.runtime import disorder_seconds, read_output
 from tagtide.streaming.stories import start_story_tracking
 from tagtide.streaming.totals import read_tag_totals, start_tag_totals
 from tagtide.streaming.tracked import start_topic_publisher, start_track_boards
@@ -50,7 +50,7 @@ FROM {sql.volumes("received_at", 1, 1, "tracked")} WHERE rank <= 3
 def archive_status_stream(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Capture the stream into ten-minute folders; give what each holds and its receiving rate."""
     job = partial(start_capture, prefix=prefix, report=work_dir(spark, "report"))
-    root = play(job, tables.statuses(spark, data_dir), silence=FOLDER_SECONDS + DISORDER_SECONDS)
+    root = play(job, tables.statuses(spark, data_dir), silence=FOLDER_SECONDS + disorder_seconds(spark))
     return capture_summary(read_archive(spark, root), prefix)
 
 

@@ -5,7 +5,7 @@ live jobs, so in silence no window would close. A receiver therefore sends *hear
 have a ``received_at`` and nothing else, while it is idle and when it shuts down.
 """
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from tagtide.functions.clock import from_instant
 
+KAFKA_SCHEME = "kafka://"
+
 _OFFSET_BITS = 48
 
 
@@ -27,7 +29,9 @@ def read_inbox(
 
 
 def send_heartbeat(spark: SparkSession, folder: str, time: datetime) -> None:
-    """Tell the jobs on this inbox that everything received before ``time`` (in UTC) has been delivered."""
+    """Tell the jobs on this inbox that the receiver's clock has reached ``time``, UTC unless it has a zone."""
+    if time.tzinfo:
+        time = time.astimezone(timezone.utc).replace(tzinfo=None)
     received_at = F.lit(time.isoformat()).cast("timestamp_ntz").alias("received_at")
     spark.range(1, numPartitions=1).select(received_at).write.parquet(folder, mode="append")
 

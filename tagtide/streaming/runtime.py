@@ -10,24 +10,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tagtide.functions.clock import MICROS, epoch_micros, from_instant, to_instant
+from tagtide.analytics.reports import print_lines
+from tagtide.functions.clock import MICROS, epoch_micros, from_instant
 from tagtide.operators.windows import Sliding
 from tagtide.sources import files
 
-DISORDER_SECONDS = 2
+DISORDER_SETTING = "spark.tagtide.disorderSeconds"
 CONSOLE = "-"
 
 _BEFORE_ALL_TIME = -(2**62)
 
 
+def disorder_seconds(spark: SparkSession) -> int:
+    """How far out of arrival order rows may reach a job. Its output trails the clock by as much."""
+    return int(spark.conf.get(DISORDER_SETTING, "2"))
+
+
 def on_arrival_clock(stream: DataFrame, lead: int = 0) -> DataFrame:
     """Add ``arrived``, which is ``received_at`` plus ``lead`` seconds, with a watermark on arrival.
 
-    Rows may be up to ``DISORDER_SECONDS`` out of order. Do not filter the stream on its own columns
-    afterwards: Catalyst would move the filter ahead of the watermark and hide heartbeats from it.
+    Do not filter the stream on its own columns afterwards: Catalyst would move the filter ahead of
+    the watermark and hide heartbeats from it.
     """
-    arrived = to_instant("received_at") + F.make_dt_interval(secs=F.lit(lead))
-    return stream.withColumn("arrived", arrived).withWatermark("arrived", f"{lead + DISORDER_SECONDS} seconds")
+    arrived = F.timestamp_micros(epoch_micros("received_at") + lead * MICROS)
+    delay = lead + disorder_seconds(stream.sparkSession)
+    return stream.withColumn("arrived", arrived).withWatermark("arrived", f"{delay} seconds")
 
 
 def windows_of(window: Sliding, time: str = "arrived") -> Column:
@@ -68,12 +75,11 @@ class MicroBatch:
         return self._write(rows, f"{output}/batch={self.label}")
 
     def report(self, lines: DataFrame, destination: str) -> None:
-        """Publish rows with a ``line`` of text, or print them in column order for ``CONSOLE``."""
-        if destination != CONSOLE:
+        """Publish rows with a ``line`` of text, or print them if the destination is ``CONSOLE``."""
+        if destination == CONSOLE:
+            print_lines(lines)
+        else:
             self.publish(lines, destination)
-            return
-        for row in lines.orderBy(lines.columns).toLocalIterator():
-            print(row.line, flush=True)
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` beside the checkpoint for later micro-batches, and return them as written."""
@@ -94,7 +100,8 @@ class MicroBatch:
 
         The spans of successive batches adjoin, and a later batch can bring no row of an earlier span.
         """
-        ends = self.rows.select((epoch_micros("received_at") - DISORDER_SECONDS * MICROS).alias("end"))
+        end = epoch_micros("received_at") - disorder_seconds(self.spark) * MICROS
+        ends = self.rows.select(end.alias("end"))
         previous = self.kept("span", "end long").withColumn("start", F.col("end"))
         limits = [F.coalesce(F.max(side), F.lit(_BEFORE_ALL_TIME)).alias(side) for side in ("start", "end")]
         return tuple(self.keep("span", previous.unionByName(ends, allowMissingColumns=True).agg(*limits)).first())

@@ -11,12 +11,12 @@ from tagtide.operators.occurrences import tag_occurrences
 from tagtide.operators.ranking import top_tags
 from tagtide.operators.tracks import INLINE_CHARACTERS, is_tracked, match_by_join, match_inline, small_tracks
 from tagtide.operators.windows import Sliding
+from tagtide.sources.inbox import KAFKA_SCHEME
 from tagtide.streaming.runtime import MicroBatch, on_arrival_clock, start, windows_of, with_bounds
 
 SECOND = Sliding(length=1, step=1)
 TOP_TAGS = 3
 DEFAULT_TOPIC = "Hashtag"
-KAFKA_SCHEME = "kafka://"
 
 
 def topic_messages(volumes: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
