@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.analytics.boards import BOARD_SIZE, BOARD_WINDOW, window_volumes
-from tagtide.functions.aggregates import sums
+from tagtide.analytics.boards import BOARD_SIZE, BOARD_WINDOW, volume_runs
 from tagtide.functions.clock import MINUTE, floor_time
 from tagtide.operators.occurrences import tag_occurrences
 from tagtide.operators.ranking import top_k
+from tagtide.operators.runs import sliding_sums
 from tagtide.operators.skew import lookup
-from tagtide.operators.windows import Sliding, slide
+from tagtide.operators.standings import top_per_window
+from tagtide.operators.windows import Sliding
 from tagtide.sources.scratch import materialize
 
 
 def _standings(statuses: DataFrame, window: Sliding, size: int) -> DataFrame:
-    return top_k(window_volumes(statuses, "created_at", window), ["window"], "volume", size)
+    return top_per_window(volume_runs(statuses, "created_at", window), ["volume"], size)
 
 
 def board_changes(
@@ -64,14 +65,17 @@ def board_streaks(
 
 def clock_drift(statuses: DataFrame, window: Sliding = BOARD_WINDOW, size: int = BOARD_SIZE) -> DataFrame:
     """Compare the board that viewers saw, by arrival time, with the true one by creation time."""
+    clocks = {"arrival": "received_at", "event": "created_at"}
     panes = (
         tag_occurrences(statuses)
-        .unpivot("tag", ["received_at", "created_at"], "clock", "time")
+        .unpivot("tag", list(clocks.values()), "clock", "time")
         .where(F.col("time").isNotNull())
-        .groupBy(window.pane("time"), (F.col("clock") == "received_at").alias("by_arrival"), "tag")
-        .agg(F.count("*").alias("volume"))
+        .groupBy(window.pane("time"), "tag")
+        .agg(*[F.count_if(F.col("clock") == clock).alias(board) for board, clock in clocks.items()])
+    )
+    volumes = sliding_sums(panes, ["tag"], list(clocks), window.span).withColumns(
+        {board: F.nullifzero(board) for board in clocks}
     )
-    volumes = slide(panes, ["by_arrival", "tag"], window.span, *sums("volume"))
     arrival, event = F.col("arrival"), F.col("event")
     comparison = {
         "arrival_leader": F.max(F.when(arrival == 1, F.col("tag"))),
@@ -82,12 +86,9 @@ def clock_drift(statuses: DataFrame, window: Sliding = BOARD_WINDOW, size: int =
         "n_same_rank": F.count_if(arrival == event).cast("int"),
     }
     return (
-        top_k(volumes, ["window", "by_arrival"], "volume", size)
+        top_per_window(volumes, list(clocks), size)
         .groupBy("window", "tag")
-        .agg(
-            F.max(F.when(F.col("by_arrival"), F.col("rank"))).alias("arrival"),
-            F.max(F.when(~F.col("by_arrival"), F.col("rank"))).alias("event"),
-        )
+        .agg(*[F.max(F.when(F.col("board") == board, F.col("rank"))).alias(board) for board in clocks])
         .groupBy("window")
         .agg(*[measure.alias(name) for name, measure in comparison.items()])
         .select(window.start(), *comparison)

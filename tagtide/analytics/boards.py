@@ -10,17 +10,13 @@ There are three scores. Repeated rows and repeated tags count in all of them.
 ``clock`` names the time column that places a status; statuses without that time are left out.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.aggregates import sum_if, sums
 from tagtide.operators.occurrences import tag_occurrences
-from tagtide.operators.ranking import rank_windows, top_k, top_tags
-from tagtide.operators.skew import lookup
-from tagtide.operators.windows import Sliding, count_per_pane, slide
-from tagtide.sources.scratch import materialize
+from tagtide.operators.runs import add_up, each_window, pane_runs, sliding_sums, split_runs
+from tagtide.operators.standings import rank_windows, top_per_window, with_window_totals
+from tagtide.operators.windows import Sliding, count_per_pane
 
 BOARD_WINDOW = Sliding(length=30, step=2)
 BOARD_SIZE = 10
@@ -45,48 +41,40 @@ def pane_scores(statuses: DataFrame, clock: str, window: Sliding) -> DataFrame:
     )
 
 
-def window_volumes(statuses: DataFrame, clock: str, window: Sliding) -> DataFrame:
-    """``volume`` per numbered ``window`` and ``tag``."""
-    return slide(pane_volumes(statuses, clock, window), ["tag"], window.span, *sums("volume"))
+def volume_runs(statuses: DataFrame, clock: str, window: Sliding) -> DataFrame:
+    """``volume`` per ``tag`` and run of windows."""
+    return sliding_sums(pane_volumes(statuses, clock, window), ["tag"], ["volume"], window.span)
 
 
-def tag_metrics(
-    statuses: DataFrame, clock: str = "created_at", window: Sliding = BOARD_WINDOW
-) -> DataFrame:
+def score_runs(statuses: DataFrame, clock: str, window: Sliding) -> DataFrame:
+    """The three scores per ``tag`` and run of windows."""
+    return sliding_sums(pane_scores(statuses, clock, window), ["tag"], BOARDS, window.span)
+
+
+def tag_metrics(statuses: DataFrame, clock: str = "created_at", window: Sliding = BOARD_WINDOW) -> DataFrame:
     """The three scores of every tag in every window, with the window's number of distinct tags."""
-    panes = materialize(pane_scores(statuses, clock, window), "panes")
-    scores = slide(panes, ["tag"], window.span, *sums(*BOARDS))
-    totals = scores.groupBy("window").agg(F.count("*").alias("total_tags"))
-    return lookup(scores, totals, ["window"]).select(*window.bounds(), "tag", *BOARDS, "total_tags")
+    metrics = with_window_totals(score_runs(statuses, clock, window))
+    return metrics.select(*window.bounds(), "tag", *BOARDS, "total_tags")
 
 
-def rank_boards(scores: DataFrame, group: Sequence[str], size: int = BOARD_SIZE) -> DataFrame:
-    """Turn the three scores per ``group`` and tag into three boards per group."""
-    ids = [name for name in scores.columns if name not in BOARDS]
-    entries = scores.unpivot(ids, list(BOARDS), "board", "score")
-    ranked = top_tags(entries, [*group, "board"], "score", size)
-    return ranked.select(*group, "board", "rank", "tag", "score", "total_tags")
+def rank_boards(runs: DataFrame, window: Sliding, size: int = BOARD_SIZE) -> DataFrame:
+    """Turn runs of the three scores into the three boards of each window."""
+    ranked = top_per_window(runs, BOARDS, size)
+    return ranked.select(*window.bounds(), "board", "rank", "tag", "score", "total_tags")
 
 
 def trend_boards(
-    statuses: DataFrame,
-    clock: str = "created_at",
-    window: Sliding = BOARD_WINDOW,
-    size: int = BOARD_SIZE,
+    statuses: DataFrame, clock: str = "created_at", window: Sliding = BOARD_WINDOW, size: int = BOARD_SIZE
 ) -> DataFrame:
     """The volume, users and activeness boards of every window that holds a tag."""
-    scores = slide(pane_scores(statuses, clock, window), ["tag"], window.span, *sums(*BOARDS))
-    return rank_boards(scores, ["window"], size).select(*window.bounds(), "*").drop("window")
+    return rank_boards(score_runs(statuses, clock, window), window, size)
 
 
 def volume_board(
-    statuses: DataFrame,
-    clock: str = "created_at",
-    window: Sliding = BOARD_WINDOW,
-    size: int = BOARD_SIZE,
+    statuses: DataFrame, clock: str = "created_at", window: Sliding = BOARD_WINDOW, size: int = BOARD_SIZE
 ) -> DataFrame:
     """The most used tags of every window, with the window's number of distinct tags."""
-    board = top_tags(window_volumes(statuses, clock, window), ["window"], "volume", size)
+    board = top_per_window(volume_runs(statuses, clock, window), ["volume"], size)
     return board.select(*window.bounds(), "rank", "tag", "volume", "total_tags")
 
 
@@ -104,53 +92,46 @@ def account_ranking(statuses: DataFrame, window: Sliding, clock: str = "created_
 
 
 def velocity_board(
-    statuses: DataFrame,
-    clock: str = "created_at",
-    window: Sliding = BOARD_WINDOW,
-    size: int = BOARD_SIZE,
+    statuses: DataFrame, clock: str = "created_at", window: Sliding = BOARD_WINDOW, size: int = BOARD_SIZE
 ) -> DataFrame:
     """The tags whose volume grew most against the window that ends where this one starts.
 
-    Both volumes are halves of one window of double length, so no join is needed.
+    A pane counts as volume for one window length and as previous volume for the next, so no join is
+    needed.
     """
-    recent = F.col("window") - F.col("pane") < window.span
-    halves = slide(
-        pane_volumes(statuses, clock, window),
-        ["tag"],
-        2 * window.span,
-        sum_if(recent, "volume").alias("volume"),
-        sum_if(~recent, "volume").alias("previous_volume"),
+    twice_as_long = pane_runs(pane_volumes(statuses, clock, window), 2 * window.span)
+    halves = split_runs(twice_as_long, F.col("pane") + window.span, "volume", "volume", "previous_volume")
+    rising = (
+        add_up(halves, ["tag"], ["volume", "previous_volume"])
+        .withColumn("gain", F.col("volume") - F.col("previous_volume"))
+        .where("gain > 0")
     )
-    rising = halves.withColumn("gain", F.col("volume") - F.col("previous_volume")).where("gain > 0")
-    board = top_k(rising, ["window"], "gain", size)
+    board = top_per_window(rising, ["gain"], size)
     return board.select(*window.bounds(), "rank", "tag", "volume", "previous_volume", "gain")
 
 
-def distinct_users(
-    statuses: DataFrame, clock: str = "created_at", window: Sliding = BOARD_WINDOW
-) -> DataFrame:
-    """Truly distinct accounts per window and tag, and by how much the ``users`` score overstates them.
+def audience_runs(uses: DataFrame, span: int) -> DataFrame:
+    """From distinct ``pane``, ``tag`` and ``screen_name``: ``n_users`` and ``overcount`` per tag and run.
 
-    An account counts in the first pane of the window in which it used the tag, that is, where its
-    previous use lies before the window. That makes the distinct count a sum, so accounts are
-    aggregated away before panes are copied into windows.
+    A use is an overcount in the windows that also hold the account's previous use of the tag. That
+    makes the distinct count a sum, so accounts are aggregated away before any window is formed.
     """
-    history = Window.partitionBy("tag", "screen_name").orderBy("pane")
-    absence = F.least(F.col("pane") - F.lag("pane").over(history), F.lit(window.span))
+    pane = F.col("pane")
+    previous = F.lag(pane).over(Window.partitionBy("screen_name", "tag").orderBy(pane))
     panes = (
-        tag_occurrences(statuses.where(F.col(clock).isNotNull()))
-        .select(window.pane(clock), "tag", "screen_name")
-        .distinct()
-        .withColumn("absence", absence)
-        .groupBy("pane", "tag", "absence")
+        uses.withColumn("counts_from", F.greatest(pane, previous + span))
+        .groupBy(pane, "tag", "counts_from")
         .agg(F.count("screen_name").alias("accounts"))
     )
-    first_use = F.col("pane") - F.col("absence") <= F.col("window") - window.span
-    counts = slide(
-        panes,
-        ["tag"],
-        window.span,
-        sum_if(first_use, "accounts").alias("n_users"),
-        sum_if(~first_use, "accounts").alias("overcount"),
-    )
+    runs = split_runs(pane_runs(panes, span), F.col("counts_from"), "accounts", "overcount", "n_users")
+    return add_up(runs, ["tag"], ["n_users", "overcount"])
+
+
+def distinct_users(
+    statuses: DataFrame, clock: str = "created_at", window: Sliding = BOARD_WINDOW
+) -> DataFrame:
+    """Truly distinct accounts per window and tag, and by how much the ``users`` score overstates them."""
+    dated = statuses.where(F.col(clock).isNotNull())
+    uses = tag_occurrences(dated).select(window.pane(clock), "tag", "screen_name").distinct()
+    counts = each_window(audience_runs(uses, window.span))
     return counts.select(*window.bounds(), "tag", "n_users", "overcount")

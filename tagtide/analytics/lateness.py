@@ -7,10 +7,10 @@ in order, so a late status misses the first few of its windows and still counts
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.aggregates import sum_if
 from tagtide.functions.clock import plus_seconds, slot
 from tagtide.operators.occurrences import tag_occurrences
-from tagtide.operators.windows import Sliding, slide
+from tagtide.operators.runs import add_up, pane_runs, split_runs
+from tagtide.operators.windows import Sliding
 
 DEFAULT_DELAY = 2
 
@@ -28,8 +28,8 @@ def timed_panes(placed: DataFrame) -> DataFrame:
     return tag_occurrences(placed).groupBy("pane", "tag", "missed_windows").agg(F.count("*").alias("volume"))
 
 
-def timed_volumes(panes: DataFrame, window: Sliding) -> DataFrame:
-    """The ``on_time`` and ``late`` occurrences per numbered ``window`` and ``tag``."""
-    on_time = F.col("window") - F.col("pane") >= F.col("missed_windows")
-    measures = sum_if(on_time, "volume").alias("on_time"), sum_if(~on_time, "volume").alias("late")
-    return slide(panes, ["tag"], window.span, *measures)
+def timed_runs(panes: DataFrame, window: Sliding) -> DataFrame:
+    """The ``on_time`` and ``late`` occurrences per ``tag`` and run of windows."""
+    first_open = F.col("pane") + F.col("missed_windows")
+    runs = split_runs(pane_runs(panes, window.span), first_open, "volume", "late", "on_time")
+    return add_up(runs, ["tag"], ["on_time", "late"])

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tagtide.analytics.boards import BOARD_SIZE
 from tagtide.analytics.reports import COUNT_LINE
-from tagtide.functions.aggregates import sums
 from tagtide.functions.clock import MICROS, floor_div, micros_between
 from tagtide.functions.text import hashtags
 from tagtide.operators.occurrences import tag_volumes
-from tagtide.operators.ranking import rank_windows, top_overall, top_tags
+from tagtide.operators.ranking import top_overall
 from tagtide.operators.running import max_before, sum_before
+from tagtide.operators.runs import sliding_sums
 from tagtide.operators.skew import lookup
-from tagtide.operators.windows import slide
+from tagtide.operators.standings import rank_windows, top_per_window
 from tagtide.sources.archive import folder_end, folder_prefix
 from tagtide.sources.scratch import materialize
 
@@ -52,9 +52,9 @@ def _volume_per_tick(statuses: DataFrame, times: DataFrame) -> DataFrame:
 def replay_boards(statuses: DataFrame, ticks: int = REPLAY_TICKS, size: int = BOARD_SIZE) -> DataFrame:
     """The most used tags at every tick. ``tick_time`` is null while the last windows drain."""
     times = materialize(tick_table(statuses), "ticks")
-    volumes = slide(_volume_per_tick(statuses, times), ["tag"], ticks, *sums("volume"))
+    volumes = sliding_sums(_volume_per_tick(statuses, times), ["tag"], ["volume"], ticks)
     return (
-        top_tags(volumes, ["window"], "volume", size)
+        top_per_window(volumes, ["volume"], size)
         .withColumnRenamed("window", "tick")
         .join(times, "tick", "left")
         .select("tick", F.col("created_at").alias("tick_time"), "rank", "tag", "volume", "total_tags")

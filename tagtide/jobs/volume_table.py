@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.analytics.boards import BOARD_WINDOW
-from tagtide.analytics.lateness import DEFAULT_DELAY, timed_panes, timed_volumes, with_missed_windows
+from tagtide.analytics.lateness import DEFAULT_DELAY, timed_panes, timed_runs, with_missed_windows
 from tagtide.functions.clock import HOUR, slot
+from tagtide.operators.runs import each_window
 from tagtide.operators.windows import Sliding
 from tagtide.sources import files
 from tagtide.sources.partitioned import replace_partitions, rewrite_partitions, touched_by
@@ -22,7 +23,7 @@ def store_on_time_volumes(
     statuses: DataFrame, table: str, window: Sliding = BOARD_WINDOW, delay: int = DEFAULT_DELAY
 ) -> None:
     """Write the volumes as they stood when each window closed, replacing the hours that they cover."""
-    volumes = timed_volumes(timed_panes(with_missed_windows(statuses, window, delay)), window)
+    volumes = timed_runs(timed_panes(with_missed_windows(statuses, window, delay)), window)
     rows = _keyed(volumes.where("on_time > 0"), window).select(
         *_KEY, F.col("on_time").alias("volume"), F.lit(0).cast("long").alias("late_volume")
     )
@@ -39,7 +40,7 @@ def repair_volumes(
     """
     spark = statuses.sparkSession
     stragglers = with_missed_windows(statuses, window, delay).where("missed_windows > 0")
-    volumes = timed_volumes(timed_panes(stragglers), window).where("late > 0")
+    volumes = timed_runs(timed_panes(stragglers), window).where("late > 0")
     late = materialize(_keyed(volumes, window).select(*_KEY, "late"), "late-volumes")
 
     def repaired() -> DataFrame:
@@ -60,5 +61,5 @@ def read_volumes(spark: SparkSession, table: str) -> DataFrame:
     return files.read_folder(spark, table, _SCHEMA).drop("hour").withColumn("action", action)
 
 
-def _keyed(volumes: DataFrame, window: Sliding) -> DataFrame:
-    return volumes.select("*", *window.bounds()).withColumn("hour", slot("window_start", HOUR))
+def _keyed(runs: DataFrame, window: Sliding) -> DataFrame:
+    return each_window(runs).select("*", *window.bounds()).withColumn("hour", slot("window_start", HOUR))

@@ -1,26 +1,17 @@
-"""Ranking within groups, by score descending and then by key ascending, counted from 1."""
+"""Top-k within groups, by score descending and then by key ascending, ranked from 1."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tagtide.functions.aggregates import sums
 from tagtide.operators.skew import sharded
-from tagtide.operators.windows import slide
-from tagtide.sources.scratch import materialize
 
-ROWS_PER_SORT = 2_000_000
-_MAX_BANDS = 512
-_SAMPLES_PER_BAND = 32
 
-
-def _order(group: Sequence[str], score: str, key: str) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(F.desc(score), key)
-
-
-def _whole(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def best_first(group: Sequence[str], score: str, key: str) -> WindowSpec:
+    """The order of a ranking within each ``group``, framed from the best row to the current one."""
+    order = Window.partitionBy(*group).orderBy(F.desc(score), key)
+    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def top_k(rows: DataFrame, group: Sequence[str], score: str, k: int, key: str = "tag") -> DataFrame:
@@ -28,84 +19,47 @@ def top_k(rows: DataFrame, group: Sequence[str], score: str, k: int, key: str =
 
     Catalyst cuts every partition down to its own ``k`` best before the shuffle.
     """
-    ranked = rows.withColumn("rank", F.row_number().over(_order(group, score, key)))
+    ranked = rows.withColumn("rank", F.row_number().over(best_first(group, score, key)))
     return ranked.where(F.col("rank") <= k)
 
 
 def top_overall(rows: DataFrame, score: str, k: int, key: str = "tag") -> DataFrame:
     """The ``k`` best rows of all, with their ``rank``. Only those ``k`` are numbered in one task."""
     best = rows.orderBy(F.desc(score), key).limit(k)
-    return best.withColumn("rank", F.row_number().over(_order([], score, key)))
+    return best.withColumn("rank", F.row_number().over(best_first([], score, key)))
 
 
-def top_tags(rows: DataFrame, group: Sequence[str], score: str, k: int) -> DataFrame:
-    """The ``k`` best tags of each group, with their ``rank`` and the group's ``total_tags``.
+def top_tags(rows: DataFrame, group: Sequence[str], scores: Sequence[str], k: int) -> DataFrame:
+    """The ``k`` best tags of each ``group``, on one ``board`` for each of the columns ``scores``.
 
-    Each shard of a group nominates its own best and reports its size, so the input is read once
-    and no task sees a whole group. Input that is ``sharded`` already is not shuffled again.
+    Each comes with its ``score``, its ``rank`` and the group's ``total_tags``. Every shard of a group
+    nominates its own best and reports its size, so the input is read once, as a micro-batch must be,
+    and no task sees a whole group.
     """
-    if "shard" not in rows.columns:
-        rows = sharded(rows, ["tag"], within=group)
-    in_shard = _order(["shard", *group], score, "tag")
-    in_group = _order(group, score, "tag")
+    in_shard = best_first([*group, "board_no", "shard"], "score", "tag")
+    on_board = best_first([*group, "board_no"], "score", "tag")
     place = F.col("place")
-    return (
-        rows.withColumns(
-            {"place": F.row_number().over(in_shard), "entrants": F.count("*").over(_whole(in_shard))}
-        )
+    nominated = (
+        sharded(rows, group, ["tag"])
+        .select("shard", *group, "tag", F.posexplode(F.array(*scores)).alias("board_no", "score"))
+        .withColumn("place", F.row_number().over(in_shard))
+        .withColumn("entrants", F.count("*").over(_whole(in_shard)))
         .where(place <= k)
-        .withColumns(
-            {
-                "rank": F.row_number().over(in_group),
-                "total_tags": F.sum(F.when(place == 1, F.col("entrants"))).over(_whole(in_group)),
-            }
-        )
+    )
+    shard_size = F.when(place == 1, F.col("entrants"))
+    return (
+        nominated.withColumn("total_tags", F.sum(shard_size).over(_whole(on_board)))
+        .withColumn("rank", F.row_number().over(on_board))
         .where(F.col("rank") <= k)
-        .drop("shard", "place", "entrants")
+        .select(*group, board_name(scores), "rank", "tag", "score", "total_tags")
     )
 
 
-def rank_windows(
-    panes: DataFrame, key: str, score: str, span: int, rows_per_sort: int = ROWS_PER_SORT
-) -> DataFrame:
-    """Sum ``score`` per ``window`` of ``span`` panes and give every ``key`` its ``rank``, with no cut.
-
-    A window is sorted by one task only if it provably has at most ``rows_per_sort`` keys. Otherwise
-    the keys are split into alphabetical bands that are ranked side by side.
-    """
-    panes = materialize(panes, "panes")
-    scores = slide(panes, [key], span, *sums(score)).drop("shard")
-    (widest_pane,) = panes.groupBy("pane").count().agg(F.max("count")).first()
-    bands = min(_MAX_BANDS, -(-(widest_pane or 0) * span // rows_per_sort))
-    if bands <= 1:
-        return scores.withColumn("rank", F.row_number().over(_order(["window"], score, key)))
-    banded = scores.withColumn("band", band_of(F.col(key), _band_starts(panes, key, bands)))
-    return _rank_in_bands(banded, key, score)
-
-
-def _band_starts(panes: DataFrame, key: str, bands: int) -> list[str]:
-    sample = panes.orderBy(F.xxhash64(key, "pane")).limit(bands * _SAMPLES_PER_BAND).select(key)
-    keys = sorted(value for (value,) in sample.collect())
-    return sorted({keys[len(keys) * band // bands] for band in range(1, bands)})
-
-
-def band_of(key: Column, starts: Sequence, below: int = 0) -> Column:
-    """How many of the sorted ``starts`` are at or before ``key``, by binary search."""
-    if not starts:
-        return F.lit(below)
-    middle = len(starts) // 2
-    return F.when(key < starts[middle], band_of(key, starts[:middle], below)).otherwise(
-        band_of(key, starts[middle + 1 :], below + middle + 1)
-    )
+def board_name(scores: Sequence[str]) -> Column:
+    """As ``board``, the name of the score whose position is in the column ``board_no``."""
+    return F.lit(list(scores))[F.col("board_no")].alias("board")
 
 
-def _rank_in_bands(banded: DataFrame, key: str, score: str) -> DataFrame:
-    """Rank = keys with a better score or in an earlier band + position among equals in the band."""
-    cell = ["window", score, "band"]
-    so_far = _order(["window"], score, "band")
-    offsets = banded.groupBy(cell).count().select(
-        *cell, (F.sum("count").over(so_far) - F.col("count")).alias("ahead")
-    )
-    position = F.row_number().over(Window.partitionBy(cell).orderBy(key))
-    ranked = banded.join(offsets, cell).withColumn("rank", (F.col("ahead") + position).cast("int"))
-    return ranked.drop("band", "ahead")
+def _whole(order: WindowSpec) -> WindowSpec:
+    """The frame of a whole group. It keeps ``order`` so that both need only one sort."""
+    return order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

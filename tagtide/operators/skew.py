@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# More shards would only leave each of them too few rows to reduce.
+_MAX_SHARDS_PER_GROUP = 128
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions."""
@@ -19,13 +22,23 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_width(rows), *keys)
 
 
-def sharded(rows: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Add a ``shard`` column that salts each ``within`` group by ``keys``, and partition by it.
+def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """One of ``buckets`` equal ranges of the hash of ``keys``, numbered from 0.
+
+    Unlike remainders, ranges keep keys together when they are dealt again into more or fewer buckets.
+    """
+    return F.shiftright(F.shiftrightunsigned(F.xxhash64(*keys), 32) * buckets, 32)
+
+
+def sharded(rows: DataFrame, group: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Salt each ``group`` by ``keys`` over many partitions, whose number is added as ``shard``.
 
     Any later grouping or window that includes ``shard`` runs without another shuffle.
     """
-    salt = F.pmod(F.xxhash64(*keys), F.lit(shuffle_width(rows))) if keys else F.lit(0)
-    return spread(rows.withColumn("shard", F.xxhash64(salt, *within)), "shard")
+    width = shuffle_width(rows)
+    salt = hash_bucket(keys, min(width, _MAX_SHARDS_PER_GROUP)) if keys else F.lit(0)
+    shard = F.pmod(F.hash(*group) + salt, F.lit(width)).cast("int")
+    return rows.withColumn("shard", shard).repartitionById(width, "shard")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

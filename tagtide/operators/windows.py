@@ -1,8 +1,8 @@
 """Sliding windows over stored rows.
 
-Time is cut into numbered *panes*, one slide long. A window is a run of panes and has the number of
-its last one. Rows are counted per pane first, so the cost of sliding depends on the number of
-distinct keys in a pane and not on the traffic behind them.
+Time is cut into numbered *panes*, one slide long. A window consists of consecutive panes and has the
+number of its last one. Rows are counted per pane first, so the cost of sliding depends on the number
+of distinct keys in a pane and not on the traffic behind them.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import floor_div, slot, slot_start
-from tagtide.operators.skew import sharded, spread
+from tagtide.functions.clock import slot, slot_start
+from tagtide.operators.runs import each_window, in_blocks, pane_runs
+from tagtide.operators.skew import spread
 
 _SPANS_PER_BLOCK = 8
 _RANGE_CHUNK = 100_000
@@ -61,21 +62,13 @@ def count_per_pane(rows: DataFrame, clock: str, window: Sliding, key: str, name:
 def slide(panes: DataFrame, keys: Sequence[str], span: int, *measures: Column) -> DataFrame:
     """Aggregate rows with a ``pane`` number per ``window`` of ``span`` panes and ``keys``.
 
-    ``measures`` may refer to both ``pane`` and ``window``. Panes are shuffled once per block of
-    windows that needs them, and only then copied into their windows, so the ``span``-fold rows never
-    cross the network. The result stays partitioned by its ``shard`` column.
+    This is for ``measures`` that are not plain sums, such as sketches; they may refer to both ``pane``
+    and ``window``. Panes are shuffled once per block of windows that needs them, and only then copied
+    into their windows, so the ``span``-fold rows never cross the network.
     """
-    size = span * _SPANS_PER_BLOCK
-    first, last = F.col("pane"), F.col("pane") + (span - 1)
-    block_start = F.col("block") * size
-    blocks = F.sequence(floor_div(first, size), floor_div(last, size))
-    windows = F.sequence(F.greatest(first, block_start), F.least(last, block_start + (size - 1)))
-    return (
-        sharded(panes.withColumn("block", F.explode(blocks)), keys, within=["block"])
-        .withColumn("window", F.explode(windows))
-        .groupBy("shard", "window", *keys)
-        .agg(*measures)
-    )
+    blocks = in_blocks(pane_runs(panes, span), (span * _SPANS_PER_BLOCK).bit_length())
+    windows = each_window(spread(blocks, "block", *keys))
+    return windows.groupBy("window", *keys, "block").agg(*measures).drop("block")
 
 
 def with_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

@@ -6,6 +6,9 @@ true size instead of an estimate.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,9 @@ from tagtide.sources.files import OwnFolders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ONE_MACHINE = ("local", "local-cluster")
+_temporary_folders: ContextVar[OwnFolders | None] = ContextVar("temporary_folders", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session that has none gets a temporary one."""
@@ -20,7 +26,7 @@ def scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] not in _ONE_MACHINE:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tagtide-"))
     return context.getCheckpointDir()
@@ -29,7 +35,21 @@ def scratch_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """The path of a new folder in the scratch space of this Spark application."""
     application = spark.sparkContext.applicationId
-    return f"{scratch_root(spark)}/tagtide-{application}/{name}-{uuid.uuid4().hex}"
+    folder = f"{scratch_root(spark)}/tagtide-{application}/{name}-{uuid.uuid4().hex}"
+    owner = _temporary_folders.get()
+    return owner.claim(folder) if owner else folder
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in this block when it ends. Write results out before then."""
+    folders = OwnFolders(spark)
+    token = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        folders.release()
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:

@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtide.analytics.boards import BOARD_SIZE, BOARD_WINDOW, BOARDS, rank_boards
+from tagtide.analytics.boards import BOARD_SIZE, BOARD_WINDOW, BOARDS, audience_runs
 from tagtide.analytics.reports import board_lines
 from tagtide.functions.aggregates import sums
 from tagtide.operators.occurrences import tag_occurrences
-from tagtide.operators.ranking import top_k, top_tags
-from tagtide.operators.skew import sharded
+from tagtide.operators.ranking import top_tags
+from tagtide.operators.runs import clip
+from tagtide.operators.standings import top_per_window
 from tagtide.operators.windows import Sliding, spine
 from tagtide.sources.feed import parse_feed
-from tagtide.streaming.runtime import MicroBatch, on_arrival_clock, start, windows_of, with_bounds
+from tagtide.streaming.arrival import on_arrival_clock, only_tags_where, windows_of, with_bounds
+from tagtide.streaming.runtime import MicroBatch, start
+from tagtide.streaming.sliding import start_from_panes
 
 _BOUNDS = ["window_start", "window_end"]
+_USERS_BOARD = "window_start timestamp_ntz, window_end timestamp_ntz, rank int, tag string, n_users bigint"
 
 
 def start_trend_boards(
@@ -41,10 +45,11 @@ def start_trend_boards(
     )
 
     def publish(batch: MicroBatch) -> None:
-        closed = sharded(batch.rows, ["tag"], within=["window_start"])
-        boards = batch.publish(rank_boards(closed, _BOUNDS), output)
+        ranked = top_tags(batch.rows, _BOUNDS, BOARDS, BOARD_SIZE)
+        boards = batch.publish(ranked.select(*_BOUNDS, "board", "rank", "tag", "score", "total_tags"), output)
         if report:
-            batch.report(board_lines(boards, _unreported_windows(batch, boards, window), window.length), report)
+            windows = _unreported_windows(batch, boards, window)
+            batch.report(board_lines(boards, windows, window.length), report)
 
     return start(with_bounds(scores), publish, checkpoint, every)
 
@@ -59,7 +64,11 @@ def _unreported_windows(batch: MicroBatch, boards: DataFrame, window: Sliding) -
 
 
 def start_volume_board(
-    statuses: DataFrame, output: str, checkpoint: str, every: str | None = None, window: Sliding = BOARD_WINDOW
+    statuses: DataFrame,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    window: Sliding = BOARD_WINDOW,
 ) -> StreamingQuery:
     """Publish the volume board alone. It needs only ``received_at`` and ``text``."""
     volumes = (
@@ -71,27 +80,33 @@ def start_volume_board(
     )
 
     def publish(batch: MicroBatch) -> None:
-        board = top_tags(batch.rows, _BOUNDS, "volume", BOARD_SIZE)
+        board = top_tags(batch.rows, _BOUNDS, ["volume"], BOARD_SIZE).withColumnRenamed("score", "volume")
         batch.publish(board.select(*_BOUNDS, "rank", "tag", "volume", "total_tags"), output)
 
     return start(with_bounds(volumes), publish, checkpoint, every)
 
 
-def start_feed_board(messages: DataFrame, output: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_feed_board(
+    messages: DataFrame, output: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Publish the volume board straight from the raw feed. Any JSON object with a string ``text`` counts."""
     return start_volume_board(parse_feed(messages).select("received_at", "text"), output, checkpoint, every)
 
 
 def start_distinct_users_board(
-    statuses: DataFrame, output: str, checkpoint: str, every: str | None = None, window: Sliding = BOARD_WINDOW
+    statuses: DataFrame,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    window: Sliding = BOARD_WINDOW,
 ) -> StreamingQuery:
     """Publish the tags used by most distinct named accounts, a board that one account cannot inflate."""
-    named = statuses.withColumn("text", F.when(F.col("screen_name").isNotNull(), F.col("text")))
-    users = tag_occurrences(on_arrival_clock(named)).groupBy(windows_of(window), "tag", "screen_name").count()
+    clocked = on_arrival_clock(only_tags_where(statuses, F.col("screen_name").isNotNull()))
+    uses = tag_occurrences(clocked).groupBy(windows_of(window.panes), "tag", "screen_name").count()
 
-    def publish(batch: MicroBatch) -> None:
-        audiences = batch.rows.groupBy("window", "tag").agg(F.count("*").alias("n_users"))
-        board = with_bounds(top_k(audiences, ["window"], "n_users", BOARD_SIZE))
-        batch.publish(board.select(*_BOUNDS, "rank", "tag", "n_users"), output)
+    def board(panes: DataFrame, first: int, last: int) -> DataFrame:
+        audiences = clip(audience_runs(panes, window.span), first, last)
+        ranked = top_per_window(audiences, ["n_users"], BOARD_SIZE)
+        return ranked.select(*window.bounds(), "rank", "tag", "n_users")
 
-    return start(users.select("window", "tag"), publish, checkpoint, every)
+    return start_from_panes(clocked, uses, window, board, _USERS_BOARD, output, checkpoint, every)

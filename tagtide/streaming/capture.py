@@ -44,21 +44,20 @@ def _finished_rates(batch: MicroBatch) -> DataFrame:
     arrivals = batch.rows.groupBy(slot("received_at", FOLDER_SECONDS).alias("interval")).agg(
         F.count("status_id").alias("n_statuses")
     )
-    counts = batch.keep(
-        "counts",
-        batch.kept("counts", arrivals.schema)
-        .select(F.greatest(interval, F.lit(first)), F.when(interval >= first, F.col("n_statuses")))
-        .toDF(*arrivals.columns)
-        .union(arrivals)
-        .groupBy(interval)
-        .agg(*sums("n_statuses")),
+    # Reported intervals shrink to one empty row, from which the next stretch of silence is counted.
+    carried = batch.kept("counts", arrivals.schema).select(
+        F.greatest(interval, F.lit(first)).alias("interval"),
+        F.when(interval >= first, F.col("n_statuses")).alias("n_statuses"),
     )
+    counts = batch.keep("counts", carried.union(arrivals).groupBy(interval).agg(*sums("n_statuses")))
     finished = spine(counts, "interval").where((interval >= first) & (interval < until))
     rates = with_rate(finished.join(counts, "interval", "left").fillna(0))
     return rates.select(slot_start(interval + 1, FOLDER_SECONDS).alias("interval_end"), "line")
 
 
-def start_feed_ingest(messages: DataFrame, output: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_feed_ingest(
+    messages: DataFrame, output: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Validate the raw feed and sort its messages into three tables under ``output``.
 
     ``statuses`` gets the valid ones, typed. ``quarantine`` gets the rejected ones as they came, each

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.analytics.boards import BOARD_WINDOW
-from tagtide.analytics.lateness import DEFAULT_DELAY, timed_panes, timed_volumes, with_missed_windows
+from tagtide.analytics.lateness import DEFAULT_DELAY, timed_panes, timed_runs, with_missed_windows
 from tagtide.functions.clock import MICROS
+from tagtide.operators.runs import each_window
 from tagtide.operators.windows import Sliding
 from tagtide.streaming.runtime import MicroBatch, start
 
@@ -35,8 +36,12 @@ def start_volume_with_cutoff(
         fresh = timed_panes(placed)
         still_open = batch.kept("panes", fresh.schema).where(F.col("pane") + window.span > first)
         panes = batch.keep("panes", still_open.union(fresh))
-        closed = timed_volumes(panes, window).where(F.col("window").between(first, until - 1) & (F.col("on_time") > 0))
-        batch.publish(closed.select(*window.bounds(), "tag", F.col("on_time").alias("volume")), f"{output}/volumes")
+        volumes = (
+            each_window(timed_runs(panes, window).where("on_time > 0"))
+            .where(F.col("window").between(first, until - 1))
+            .select(*window.bounds(), "tag", F.col("on_time").alias("volume"))
+        )
+        batch.publish(volumes, f"{output}/volumes")
         batch.publish(placed.where("missed_windows > 0").drop("pane"), f"{output}/late")
 
     return start(statuses, publish, checkpoint, every)

@@ -9,10 +9,12 @@ from tagtide.operators.occurrences import tag_occurrences
 from tagtide.operators.skew import lookup
 from tagtide.sources import files
 from tagtide.sources.partitioned import replace_partitions
-from tagtide.streaming.runtime import MicroBatch, on_arrival_clock, setting, start
+from tagtide.streaming.arrival import on_arrival_clock
+from tagtide.streaming.runtime import MicroBatch, setting, start
 
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 _SLOTS_PER_PERIOD = 60
+_USES = "tag string, screen_name string, slot long"
 
 
 def start_tag_episodes(
@@ -25,21 +27,24 @@ def start_tag_episodes(
     of ``gap`` seconds, which no two episodes of a tag can share, and are counted when an episode ends.
     """
     occurrences = tag_occurrences(on_arrival_clock(statuses))
-    sessions = occurrences.groupBy("tag", F.session_window("arrived", f"{gap} seconds")).agg(
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
-        F.count("*").alias("volume"),
-    ).drop("session_window")
+    sessions = (
+        occurrences.groupBy("tag", F.session_window("arrived", f"{gap} seconds"))
+        .agg(
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+            F.count("*").alias("volume"),
+        )
+        .drop("session_window")
+    )
     uses = occurrences.select("tag", "screen_name", slot("received_at", gap).alias("slot"))
+    uses_table = f"{checkpoint}/uses"
 
     def publish(batch: MicroBatch) -> None:
-        both = batch.keep("batch", batch.rows.distinct())
-        logged = both.select(uses.columns).dropna().withColumns(
-            {"period": floor_div("slot", _SLOTS_PER_PERIOD), "batch": F.lit(batch.number)}
-        )
-        replace_partitions(logged, f"{checkpoint}/uses", ["period", "batch"])
+        both = batch.hold(batch.rows.distinct())
+        place = {"period": floor_div("slot", _SLOTS_PER_PERIOD), "batch": F.lit(batch.number)}
+        replace_partitions(both.select(uses.columns).dropna().withColumns(place), uses_table, list(place))
         ended = both.select(sessions.columns).dropna()
-        batch.publish(_with_users(ended, f"{checkpoint}/uses", gap), output)
+        batch.publish(_with_users(ended, uses_table, gap), output)
 
     with setting(statuses.sparkSession, _MERGE_BEFORE_SHUFFLE, True):
         return start(sessions.unionByName(uses, allowMissingColumns=True), publish, checkpoint, every)
@@ -55,7 +60,13 @@ def _with_users(episodes: DataFrame, uses_table: str, gap: int) -> DataFrame:
         for name in files.names_in(spark, uses_table)
         if oldest is not None and name.startswith("period=") and int(name.removeprefix("period=")) >= oldest
     ]
-    uses = spark.read.schema("tag string, screen_name string, slot long").parquet(*periods, recursiveFileLookup=True)
+    if not periods:
+        return episodes.withColumn("n_users", F.lit(0).cast("long"))
+    uses = spark.read.schema(_USES).parquet(*periods, recursiveFileLookup=True)
     slots = episodes.select(*key, F.explode(F.sequence(first, last)).alias("slot"))
-    audiences = lookup(uses, slots, ["tag", "slot"]).groupBy(key).agg(F.count_distinct("screen_name").alias("n_users"))
+    audiences = (
+        lookup(uses, slots, ["tag", "slot"])
+        .groupBy(key)
+        .agg(F.count_distinct("screen_name").alias("n_users"))
+    )
     return episodes.join(audiences, key, "left").fillna(0, ["n_users"])

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +23,7 @@ def start_flood_alerts(
     seconds: int = MINUTE,
     pause: int = 10 * MINUTE,
 ) -> StreamingQuery:
-    """Publish an alert when an account reaches ``threshold`` statuses in ``seconds``, at most once per ``pause``.
+    """Alert when an account reaches ``threshold`` statuses in ``seconds``, at most once per ``pause``.
 
     Keyed state would bring every status of a flooding account to one task. Instead the load is worked
     out across the cluster, from counts per instant. Between batches the job keeps the counts of the
@@ -34,14 +35,17 @@ def start_flood_alerts(
         since, until = batch.completed_span()
         fresh = account_instants(batch.rows)
         recent = batch.kept("instants", fresh.schema).where(instant > since - seconds * MICROS)
-        instants = batch.keep("instants", recent.union(fresh).groupBy("screen_name", instant).agg(*sums("n")))
-        flooding = trailing_load(instants, seconds).where(
+        instants = recent.union(fresh).groupBy("screen_name", instant).agg(*sums("n"))
+        flooding = trailing_load(batch.keep("instants", instants), seconds).where(
             instant.between(since, until - 1) & (F.col("load") >= threshold)
         )
         pausing = batch.kept("alerts", flooding.schema).where(instant > since - pause * MICROS)
-        alerts = batch.keep("alerts", _spaced(pausing.union(flooding), pause * MICROS)).where(instant >= since)
-        alert_at = from_epoch_micros(instant).alias("alert_at")
-        batch.publish(alerts.select("screen_name", alert_at, F.col("load").alias("n_statuses")), output)
+        alerts = (
+            batch.keep("alerts", _spaced(pausing.union(flooding), pause * MICROS))
+            .where(instant >= since)
+            .select("screen_name", from_epoch_micros(instant), "load")
+        )
+        batch.publish(alerts.toDF("screen_name", "alert_at", "n_statuses"), output)
 
     return start(statuses.select("screen_name", "received_at"), publish, checkpoint, every)
 
@@ -50,18 +54,22 @@ def _spaced(instants: DataFrame, distance: int) -> DataFrame:
     """Per account, keep the first instant and then each that lies ``distance`` after the last one kept.
 
     Each choice depends on the one before, so this step is sequential. It streams in constant memory
-    over at most one row per account and clock tick, however many statuses there were.
+    over at most one row per account and clock tick of the batch, however many statuses there were,
+    and leaps from one choice to the next by binary search.
     """
 
     def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         account, allowed_from = None, 0
         for chunk in chunks:
-            chosen = []
-            for name, instant in zip(chunk["screen_name"].to_pylist(), chunk["instant"].to_pylist()):
-                chosen.append(name != account or instant >= allowed_from)
-                if chosen[-1]:
-                    account, allowed_from = name, instant + distance
-            yield chunk.filter(pa.array(chosen, pa.bool_()))
+            times, names = chunk["instant"].to_numpy(), pc.run_end_encode(chunk["screen_name"])
+            chosen, row = [], 0
+            for name, end in zip(names.values.to_pylist(), names.run_ends.to_pylist()):
+                if name != account:
+                    account, allowed_from = name, times[row]
+                while (row := row + times[row:end].searchsorted(allowed_from)) < end:
+                    chosen.append(row)
+                    allowed_from = times[row] + max(distance, 1)
+            yield chunk.take(pa.array(chosen, pa.int64()))
 
     in_order = instants.repartition("screen_name").sortWithinPartitions("screen_name", "instant")
     return in_order.mapInArrow(thin_out, instants.schema)

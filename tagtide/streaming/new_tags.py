@@ -35,8 +35,9 @@ def start_new_tags(
     uses = tag_occurrences(statuses.where(F.col("screen_name").isNotNull())).select(
         "tag", "screen_name", epoch_micros("received_at").alias("instant")
     )
-    novel = _earliest_users(uses, min_users).join(spark.read.schema("tag string").parquet(known_tags), "tag", "anti")
-    return start(_announcements(novel, min_users), lambda batch: batch.publish(batch.rows, output), checkpoint, every)
+    known = spark.read.schema("tag string").parquet(known_tags)
+    announcements = _announcements(_earliest_users(uses, min_users).join(known, "tag", "anti"), min_users)
+    return start(announcements, lambda batch: batch.publish(batch.rows, output), checkpoint, every)
 
 
 def _earliest_users(uses: DataFrame, count: int) -> DataFrame:

@@ -4,21 +4,22 @@ import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.functions.clock import DAY, MICROS, epoch_micros, from_epoch_micros
-from tagtide.operators.ranking import band_of
 from tagtide.operators.skew import shuffle_width
 from tagtide.sources import files
 from tagtide.sources.inbox import read_inbox
-from tagtide.sources.scratch import work_dir
+from tagtide.sources.scratch import temporary_tables, work_dir
 from tagtide.streaming.runtime import setting
 
-ROWS_PER_PARTITION = 50_000
+ROWS_PER_PARTITION = 75_000
 FOREVER = 10_000 * 366 * DAY
 
+_MIN_ROWS_PER_PARTITION = 5_000
+
 
 def play(
     job: Callable[..., StreamingQuery], *tables: DataFrame, silence: int = FOREVER, min_instalments: int = 2
@@ -30,42 +31,63 @@ def play(
     ends as a receiver would, with a heartbeat, ``silence`` seconds after the last row.
     """
     spark = tables[0].sparkSession
+    n_rows, width = sum(table.count() for table in tables), shuffle_width(tables[0])
+    instalments = max(min_instalments, math.ceil(n_rows / width / ROWS_PER_PARTITION))
+    partitions = min(width, n_rows // instalments // _MIN_ROWS_PER_PARTITION + 1)
+    cuts, latest = _timetable(tables, instalments)
+
     work = work_dir(spark, "playback")
-    loads = math.ceil(tables[0].count() / ROWS_PER_PARTITION)
-    partitions = min(shuffle_width(tables[0]), max(loads, spark.sparkContext.defaultParallelism))
-    cuts, latest = _timetable(tables, max(min_instalments, math.ceil(loads / partitions)))
-
-    for index, table in enumerate(tables):
-        _stage(table, cuts, latest + silence * MICROS, f"{work}/staged-{index}")
-        files.make_folder(spark, f"{work}/inbox-{index}")
-    streams = [read_inbox(spark, f"{work}/inbox-{index}", table.schema) for index, table in enumerate(tables)]
-    for instalment in range(len(cuts) + 1):
-        for index in range(len(tables)):
-            staged = f"{work}/staged-{index}/instalment={instalment}"
-            if files.exists(spark, staged):
-                files.move(spark, staged, f"{work}/inbox-{index}/{instalment}")
-        with setting(spark, "spark.sql.shuffle.partitions", partitions):
-            query = job(*streams, output=f"{work}/output", checkpoint=f"{work}/checkpoint")
-        query.awaitTermination()
+    with temporary_tables(spark), setting(spark, "spark.sql.shuffle.partitions", partitions):
+        folders = [work_dir(spark, "deliveries") for _ in tables]
+        streams = []
+        for table, folder in zip(tables, folders):
+            closed = _with_heartbeat(table, latest + silence * MICROS)
+            _stage(closed, cuts, n_rows // instalments // partitions + 1, f"{folder}/staged")
+            files.make_folder(spark, f"{folder}/inbox")
+            streams.append(read_inbox(spark, f"{folder}/inbox", table.schema))
+        for instalment in range(len(cuts) + 1):
+            for folder in folders:
+                staged = f"{folder}/staged/instalment={instalment}"
+                if files.exists(spark, staged):
+                    files.move(spark, staged, f"{folder}/inbox/{instalment}")
+            job(*streams, output=f"{work}/output", checkpoint=f"{work}/checkpoint").awaitTermination()
     return f"{work}/output"
 
 
 def _timetable(tables: Sequence[DataFrame], instalments: int) -> tuple[list[int], int]:
     """The arrival times that cut the rows into even instalments, and the latest one."""
-    arrivals = reduce(DataFrame.union, [table.select(epoch_micros("received_at").alias("at")) for table in tables])
+    arrivals = reduce(DataFrame.union, [table.select("received_at") for table in tables])
+    instant = epoch_micros("received_at")
     shares = [number / instalments for number in range(1, instalments + 1)]
-    cuts, latest = arrivals.agg(F.percentile_approx("at", shares, 100 * instalments), F.max("at")).first()
+    quantiles = F.percentile_approx(instant, shares, 100 * instalments)
+    cuts, latest = arrivals.agg(quantiles, F.max(instant)).first()
     return (sorted(set(cuts[:-1])), latest) if cuts else ([], 0)
 
 
-def _stage(table: DataFrame, cuts: list[int], heartbeat_at: int, folder: str) -> None:
-    heartbeat = table.sparkSession.range(1, numPartitions=1).select(
-        from_epoch_micros(F.lit(heartbeat_at)).alias("received_at")
-    )
+def _with_heartbeat(table: DataFrame, instant: int) -> DataFrame:
+    received_at = from_epoch_micros(F.lit(instant)).alias("received_at")
+    heartbeat = table.sparkSession.range(1, numPartitions=1).select(received_at)
+    return table.unionByName(heartbeat, allowMissingColumns=True)
+
+
+def _stage(table: DataFrame, cuts: Sequence[int], rows_per_file: int, folder: str) -> None:
+    """Write one folder per instalment, with a file for each task of the micro-batch that will read it."""
     (
-        table.unionByName(heartbeat, allowMissingColumns=True)
-        .withColumn("instalment", band_of(epoch_micros("received_at"), cuts))
+        table.withColumn("instant", epoch_micros("received_at"))
+        .withColumn("instalment", _cuts_passed(F.col("instant"), cuts))
+        .drop("instant")
         .hint("rebalance", F.col("instalment"))
         .write.partitionBy("instalment")
+        .option("maxRecordsPerFile", max(rows_per_file, _MIN_ROWS_PER_PARTITION))
         .parquet(folder)
     )
+
+
+def _cuts_passed(instant: Column, cuts: Sequence[int], already: int = 0) -> Column:
+    """How many of the sorted ``cuts`` are at or before ``instant``, by binary search."""
+    if not cuts:
+        return F.lit(already)
+    middle = len(cuts) // 2
+    before = _cuts_passed(instant, cuts[:middle], already)
+    after = _cuts_passed(instant, cuts[middle + 1 :], already + middle + 1)
+    return F.when(instant < cuts[middle], before).otherwise(after)

@@ -1,53 +1,26 @@
-"""What all live jobs share: the arrival watermark, and output that is safe to write twice."""
+"""Starting a live job, and writing its output so that a repeated micro-batch does no harm."""
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tagtide.analytics.reports import print_lines
-from tagtide.functions.clock import MICROS, epoch_micros, from_instant
-from tagtide.operators.windows import Sliding
+from tagtide.functions.clock import MICROS, epoch_micros
 from tagtide.sources import files
+from tagtide.sources.scratch import temporary_tables, work_dir
+from tagtide.streaming.arrival import disorder_seconds
 
-DISORDER_SETTING = "spark.tagtide.disorderSeconds"
 CONSOLE = "-"
 
 _BEFORE_ALL_TIME = -(2**62)
 
 
-def disorder_seconds(spark: SparkSession) -> int:
-    """How far out of arrival order rows may reach a job. Its output trails the clock by as much."""
-    return int(spark.conf.get(DISORDER_SETTING, "2"))
-
-
-def on_arrival_clock(stream: DataFrame, lead: int = 0) -> DataFrame:
-    """Add ``arrived``, which is ``received_at`` plus ``lead`` seconds, with a watermark on arrival.
-
-    Do not filter the stream on its own columns afterwards: Catalyst would move the filter ahead of
-    the watermark and hide heartbeats from it.
-    """
-    arrived = F.timestamp_micros(epoch_micros("received_at") + lead * MICROS)
-    delay = lead + disorder_seconds(stream.sparkSession)
-    return stream.withColumn("arrived", arrived).withWatermark("arrived", f"{delay} seconds")
-
-
-def windows_of(window: Sliding, time: str = "arrived") -> Column:
-    """Spark's ``window`` grouping column; ``time`` may itself be the column of a finer window."""
-    return F.window(time, f"{window.length} seconds", f"{window.step} seconds")
-
-
-def with_bounds(windowed: DataFrame) -> DataFrame:
-    """Replace Spark's ``window`` column by ``window_start`` and ``window_end`` in UTC."""
-    bounds = [from_instant(f"window.{side}").alias(f"window_{side}") for side in ("start", "end")]
-    return windowed.select(*bounds, "*").drop("window")
-
-
 @dataclass(frozen=True)
 class MicroBatch:
     """One micro-batch, as handed to a job's sink.
@@ -55,8 +28,8 @@ class MicroBatch:
     After a failure Spark runs a micro-batch again, with the same rows and number. Everything written
     here goes to a folder named after that number, so a repeat replaces its own earlier attempt.
 
-    Use ``rows`` of a stateful query exactly once. What ``publish`` and ``keep`` return can be used
-    freely, and is planned with adaptive execution, which Spark turns off inside such a query.
+    Use the ``rows`` of a stateful query exactly once. What the methods return can be used freely, and
+    is planned with adaptive execution, which Spark turns off inside such a query.
     """
 
     rows: DataFrame
@@ -81,6 +54,10 @@ class MicroBatch:
         else:
             self.publish(lines, destination)
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` until the end of this micro-batch, and return them as written."""
+        return self._write(rows, work_dir(self.spark, "batch"))
+
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` beside the checkpoint for later micro-batches, and return them as written."""
         kept = self._write(rows, self.made[name].claim(f"{self.checkpoint}/kept/{name}/{self.number}"))
@@ -100,11 +77,12 @@ class MicroBatch:
 
         The spans of successive batches adjoin, and a later batch can bring no row of an earlier span.
         """
-        end = epoch_micros("received_at") - disorder_seconds(self.spark) * MICROS
-        ends = self.rows.select(end.alias("end"))
-        previous = self.kept("span", "end long").withColumn("start", F.col("end"))
-        limits = [F.coalesce(F.max(side), F.lit(_BEFORE_ALL_TIME)).alias(side) for side in ("start", "end")]
-        return tuple(self.keep("span", previous.unionByName(ends, allowMissingColumns=True).agg(*limits)).first())
+        end = epoch_micros(F.max("received_at")) - disorder_seconds(self.spark) * MICROS
+        (reached,) = self.rows.agg(F.coalesce(end, F.lit(_BEFORE_ALL_TIME))).first()
+        (start,) = self.kept("clock", "end long").first() or (_BEFORE_ALL_TIME,)
+        until = max(start, reached)
+        self.keep("clock", self.spark.range(until, until + 1, numPartitions=1).toDF("end"))
+        return start, until
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
         rows.write.parquet(folder, mode="overwrite")
@@ -123,7 +101,8 @@ def start(
     made = defaultdict(lambda: files.OwnFolders(spark))
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        sink(MicroBatch(rows, number, spark, checkpoint, made))
+        with temporary_tables(spark):
+            sink(MicroBatch(rows, number, spark, checkpoint, made))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
@@ -137,7 +116,7 @@ def read_output(spark: SparkSession, output: str) -> DataFrame:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Change a setting for the queries started in this block; a query keeps a copy of its own."""
+    """Change a setting of the session for the length of this block."""
     before = spark.conf.get(key)
     spark.conf.set(key, str(value))
     try:

@@ -9,7 +9,8 @@ from tagtide.functions.text import tag_set
 from tagtide.graph.stories import EVENTS, StoryRules, cluster_members, name_stories, slot_counts, story_events
 from tagtide.operators.windows import Sliding
 from tagtide.sources import files
-from tagtide.streaming.runtime import MicroBatch, on_arrival_clock, start, windows_of, with_bounds
+from tagtide.streaming.arrival import on_arrival_clock, windows_of, with_bounds
+from tagtide.streaming.runtime import MicroBatch, start
 
 
 def start_story_tracking(

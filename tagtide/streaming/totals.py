@@ -16,7 +16,9 @@ _SCHEMA = (
 _BUCKETS = 16
 
 
-def start_tag_totals(statuses: DataFrame, output: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_tag_totals(
+    statuses: DataFrame, output: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """After each batch, upsert the totals of the tags that it touched into the table at ``output``.
 
     The running totals live in Spark's state, and the table is given totals rather than increments, so
@@ -40,7 +42,7 @@ def start_tag_totals(statuses: DataFrame, output: str, checkpoint: str, every: s
     )
 
     def store(batch: MicroBatch) -> None:
-        upsert(batch.keep("changed", batch.rows), output, "tag", "bucket")
+        upsert(batch.hold(batch.rows), output, "tag", "bucket")
 
     return start(totals, store, checkpoint, every, "update")
 

@@ -12,7 +12,8 @@ from tagtide.operators.ranking import top_tags
 from tagtide.operators.tracks import INLINE_CHARACTERS, is_tracked, match_by_join, match_inline, small_tracks
 from tagtide.operators.windows import Sliding
 from tagtide.sources.inbox import KAFKA_SCHEME
-from tagtide.streaming.runtime import MicroBatch, on_arrival_clock, start, windows_of, with_bounds
+from tagtide.streaming.arrival import on_arrival_clock, only_tags_where, windows_of, with_bounds
+from tagtide.streaming.runtime import MicroBatch, start
 
 SECOND = Sliding(length=1, step=1)
 TOP_TAGS = 3
@@ -25,7 +26,7 @@ def topic_messages(volumes: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     The messages of a second stay together in one partition, best rank first.
     """
     return (
-        top_tags(volumes, ["window_start"], "volume", TOP_TAGS)
+        top_tags(volumes, ["window_start"], ["volume"], TOP_TAGS)
         .sortWithinPartitions("window_start", "rank")
         .select(
             "window_start",
@@ -52,7 +53,7 @@ def start_topic_publisher(
     ``output`` is a folder, which gets each message exactly once, or ``kafka://host:port``, which gets
     it at least once and needs Spark's Kafka connector. ``report`` gets one line per second.
     """
-    tracked = statuses.withColumn("text", F.when(is_tracked(keywords), F.col("text")))
+    tracked = only_tags_where(statuses, is_tracked(keywords))
     volumes = (
         tag_occurrences(on_arrival_clock(tracked))
         .groupBy(windows_of(SECOND), "tag")
@@ -62,7 +63,7 @@ def start_topic_publisher(
     def publish(batch: MicroBatch) -> None:
         messages = topic_messages(batch.rows, topic)
         if output.startswith(KAFKA_SCHEME):
-            messages = batch.keep("messages", messages)
+            messages = batch.hold(messages)
             servers = output.removeprefix(KAFKA_SCHEME)
             messages.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
         else:
@@ -93,15 +94,16 @@ def start_track_boards(
     if tracks is None:
         counts = clocked.groupBy(windows_of(SECOND), "text").count()
     else:
-        counts = tag_occurrences(match_inline(clocked, tracks)).groupBy(windows_of(SECOND), "track_name", "tag").count()
+        occurrences = tag_occurrences(match_inline(clocked, tracks))
+        counts = occurrences.groupBy(windows_of(SECOND), "track_name", "tag").count()
 
     def publish(batch: MicroBatch) -> None:
         if tracks is None:
-            matched = tag_occurrences(match_by_join(batch.keep("texts", batch.rows), keywords))
+            matched = tag_occurrences(match_by_join(batch.hold(batch.rows), keywords))
             volumes = matched.groupBy(*group, "tag").agg(F.sum("count").alias("volume"))
         else:
             volumes = batch.rows.withColumnRenamed("count", "volume")
-        boards = top_tags(volumes, group, "volume", TOP_TAGS)
+        boards = top_tags(volumes, group, ["volume"], TOP_TAGS).withColumnRenamed("score", "volume")
         batch.publish(boards.select(*group, "rank", "tag", "volume", "total_tags"), output)
 
     return start(with_bounds(counts), publish, checkpoint, every)

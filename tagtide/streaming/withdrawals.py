@@ -9,7 +9,8 @@ from tagtide.functions.clock import MINUTE, floor_time, from_instant, plus_secon
 from tagtide.functions.text import hashtags
 from tagtide.operators.skew import lookup
 from tagtide.operators.windows import Sliding
-from tagtide.streaming.runtime import MicroBatch, on_arrival_clock, start, windows_of, with_bounds
+from tagtide.streaming.arrival import on_arrival_clock, windows_of, with_bounds
+from tagtide.streaming.runtime import MicroBatch, start
 
 
 def start_net_volume(
@@ -37,7 +38,7 @@ def start_net_volume(
     )
 
     def publish(batch: MicroBatch) -> None:
-        closed, key = batch.keep("closed", batch.rows), ["window_end", "status_id"]
+        closed, key = batch.hold(batch.rows), ["window_end", "status_id"]
         covers = closed.where(F.col("copies").isNull()).select(*key, "covered_until", "covered_from")
         received = F.col("received_at")
         withdrawn = (received <= F.col("covered_until")) | (received >= F.col("covered_from"))

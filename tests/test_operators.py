@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.aggregates import sums
 from tagtide.operators.load import trailing_load
-from tagtide.operators.ranking import rank_windows, top_tags
+from tagtide.operators.ranking import top_tags
 from tagtide.operators.running import max_before, sum_before
+from tagtide.operators.runs import clip, each_window, sliding_sums
+from tagtide.operators.standings import rank_windows, top_per_window, with_window_totals
 from tagtide.operators.tracks import match_tracks, small_tracks
 from tagtide.operators.windows import Sliding, slide, spine
 from tagtide.sources import tables
@@ -49,10 +51,36 @@ def test_sliding_across_block_borders_and_zero(panes, pane_counts, span):
     assert rows_of(slide(panes, ["tag"], span, *sums("n")), "window", "tag", "n") == expected
 
 
+@pytest.mark.parametrize("span", [1, 3, 15, 1100])
+def test_runs_hold_the_sliding_sums(panes, pane_counts, span):
+    expected = [row[:3] for row in ranked_windows(pane_counts, span)]
+    assert rows_of(each_window(sliding_sums(panes, ["tag"], ["n"], span)), "window", "tag", "n") == expected
+
+
+def test_there_are_few_runs_however_long_the_window(spark):
+    panes = spark.createDataFrame([(0, "#a", 1), (5, "#a", 0), (900, "#a", 2)], "pane long, tag string, n long")
+    runs = sliding_sums(panes, ["tag"], ["n"], 100)
+    assert rows_of(runs, "first", "last", "n") == [(0, 4, 1), (5, 99, 1), (100, 104, 0), (900, 999, 2)]
+    assert rows_of(clip(runs, 99, 101), "first", "last", "n") == [(99, 99, 1), (100, 101, 0)]
+
+
+def test_every_row_gets_the_number_of_tags_in_its_window(panes, pane_counts):
+    totalled = with_window_totals(sliding_sums(panes, ["tag"], ["n"], 5))
+    expected = [(*row[:3], row[4]) for row in ranked_windows(pane_counts, 5)]
+    assert rows_of(totalled, "window", "tag", "n", "total_tags") == expected
+
+
+@pytest.mark.parametrize("k", [1, 4, 100])
+def test_the_bar_for_a_board_shuts_out_no_winner(panes, pane_counts, k):
+    top = top_per_window(sliding_sums(panes, ["tag"], ["n"], 5), ["n"], k)
+    expected = [row for row in ranked_windows(pane_counts, 5) if row[3] <= k]
+    assert rows_of(top, "window", "tag", "score", "rank", "total_tags") == expected
+
+
 def test_top_tags_breaks_ties_by_code_point_and_counts_all_tags(panes, pane_counts):
-    top = top_tags(slide(panes, ["tag"], 5, *sums("n")), ["window"], "n", 4)
+    top = top_tags(slide(panes, ["tag"], 5, *sums("n")), ["window"], ["n"], 4)
     expected = [row for row in ranked_windows(pane_counts, 5) if row[3] <= 4]
-    assert rows_of(top, "window", "tag", "n", "rank", "total_tags") == expected
+    assert rows_of(top, "window", "tag", "score", "rank", "total_tags") == expected
 
 
 @pytest.mark.parametrize("rows_per_sort", [10**6, 10])
