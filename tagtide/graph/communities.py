@@ -6,12 +6,12 @@ becomes one node of a smaller graph and the moving starts again.
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.aggregates import sum_if, sums
 from tagtide.graph.components import compose, name_groups, rename_ends
-from tagtide.graph.links import tag_sets, weighted_links
+from tagtide.graph.links import LONG_SET, is_long, links_within, memberships, tag_sets, weighted_links
 from tagtide.operators.skew import lookup
 from tagtide.sources.scratch import Steps, materialize
 
@@ -21,33 +21,69 @@ def tag_communities(statuses: DataFrame, min_gain: float = 0.05) -> DataFrame:
 
     Work goes on for as long as it raises modularity by at least the share ``min_gain``.
     """
-    edges = materialize(weighted_links(tag_sets(statuses, min_tags=2)).toDF("node", "other", "weight"), "links")
-    total = float(edges.agg(F.sum("weight")).first()[0] or 1)
+    sets = materialize(tag_sets(statuses, min_tags=2), "tag-sets")
     levels: list[DataFrame] = []
+    if sets.where(is_long()).isEmpty():
+        links = weighted_links(sets).toDF("node", "other", "weight")
+    else:
+        members = materialize(memberships(sets), "members")
+        levels.append(materialize(_merge_long_sets(members), "groups"))
+        links = _group_links(members, levels[0])
     while True:
-        groups, before, after = _move_nodes(edges, total, min_gain, seed=len(levels))
+        edges = materialize(links, "links")
+        groups, before, after = _move_nodes(edges, min_gain, seed=len(levels))
         levels.append(groups)
         if not _improved(before, after, min_gain):
             return name_groups(compose(levels), "community").withColumnRenamed("node", "tag")
-        edges = materialize(rename_ends(edges, groups).groupBy("node", "other").agg(*sums("weight")), "links")
+        links = rename_ends(edges, groups).groupBy("node", "other").agg(*sums("weight"))
+
+
+def _merge_long_sets(members: DataFrame) -> DataFrame:
+    """A first ``group`` per ``node``: the tags that owe most of their link weight to one long set share one.
+
+    They would end up together anyway, and this way the links among them are never listed.
+    """
+    weight = F.col("n_statuses") * (F.col("n_tags") - 1)
+    heaviest = F.max(F.when(F.col("n_tags") > LONG_SET, F.struct(weight.alias("weight"), "set_id")))
+    owner = F.when(2 * heaviest["weight"] > F.sum(weight), heaviest["set_id"])
+    tags = members.groupBy(F.col("tag").alias("node")).agg(owner.alias("set_id"))
+    together = Window.partitionBy("set_id", F.when(F.col("set_id").isNull(), F.col("node")))
+    return tags.select("node", F.min("node").over(together).alias("group"))
+
+
+def _group_links(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``weight`` of the links from each group, as ``node``, to itself and to each ``other``."""
+    shares = (
+        lookup(members, groups.withColumnRenamed("node", "tag"), ["tag"])
+        .groupBy("set_id", "n_statuses", "group")
+        .agg(F.count("*").alias("n"))
+    )
+    parties = F.sort_array(F.collect_list(F.struct("group", "n"))).alias("tags")
+    between = links_within(shares.groupBy("set_id", "n_statuses").agg(parties)).selectExpr(
+        "tag.group AS node", "other_tag.group AS other", "n_statuses * tag.n * other_tag.n AS weight"
+    )
+    inside = shares.where("n > 1").selectExpr("group", "group", "n_statuses * n * (n - 1)")
+    return between.union(inside).groupBy("node", "other").agg(*sums("weight"))
 
 
 def _improved(before: float, after: float, min_gain: float) -> bool:
     return after - before > min_gain * abs(after)
 
 
-def _move_nodes(edges: DataFrame, total: float, min_gain: float, seed: int) -> tuple[DataFrame, float, float]:
+def _move_nodes(edges: DataFrame, min_gain: float, seed: int) -> tuple[DataFrame, float, float]:
     """One level: a ``group`` per ``node``, and the modularity before and after the moves.
 
     Neighbours that move at once may just swap places. So in the first sweep nodes only join heavier
     groups, and after it two random halves of the nodes take turns.
     """
     steps = Steps(edges.sparkSession, "communities")
+    total = float(edges.agg(F.sum("weight")).first()[0] or 1)
     state = edges.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("group", F.col("node"))
     modularity: list[float] = []
     for sweep in itertools.count():
         if sweep:
-            may_move = F.getbit(F.xxhash64("node", F.lit(seed), F.lit((sweep - 1) // 2)), F.lit(0)) == sweep % 2
+            draw = F.xxhash64("node", F.lit(seed), F.lit((sweep - 1) // 2))
+            may_move = F.getbit(draw, F.lit(0)) == sweep % 2
         else:
             may_move = _heft("target", "target_strength") > _heft("group", "group_strength")
         swept = steps.save(_sweep(edges, state, total, may_move))
@@ -65,15 +101,14 @@ def _sweep(edges: DataFrame, state: DataFrame, total: float, may_move: Column) -
     """Move the nodes that may. ``modularity`` is each node's part in that of the grouping before."""
     group_strengths = state.groupBy("group").agg(F.sum("strength").alias("group_strength"))
     nodes = lookup(state, group_strengths, ["group"])
-    targets = nodes.select(
-        F.col("node").alias("other"), F.col("group").alias("target"), F.col("group_strength").alias("target_strength")
-    )
+    targets = nodes.select("node", "group", "group_strength").toDF("other", "target", "target_strength")
     share = F.col("strength") / total
     at_home = F.col("target") == F.col("group")
     offer = F.struct(
         (F.col("pull") - share * F.col("target_strength")).alias("gain"), F.xxhash64("target"), "target"
     )
     gain_at_home = F.col("home_pull") - share * (F.col("group_strength") - F.col("strength"))
+    better_group = F.when(F.col("best.gain") > gain_at_home, F.col("best.target"))
     return (
         lookup(edges, targets, ["other"])
         .groupBy("node", "target", "target_strength")
@@ -88,7 +123,7 @@ def _sweep(edges: DataFrame, state: DataFrame, total: float, may_move: Column) -
         .select(
             "node",
             "strength",
-            F.when(F.col("best.gain") > gain_at_home, F.col("best.target")).otherwise(F.col("group")).alias("group"),
+            F.coalesce(better_group, "group").alias("group"),
             ((F.col("inside") - share * F.col("group_strength")) / total).alias("modularity"),
         )
     )

@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by repeated contraction (after Bögeholz, Brand and Todor, ICDE 2020)."""
 
 from collections.abc import Sequence
 
@@ -22,27 +22,29 @@ def tag_components(statuses: DataFrame) -> DataFrame:
 def connected_groups(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges ``(node, other)`` a ``group`` that stands for its component.
 
-    In each step every node takes the name of whichever of itself and its neighbours has the least
-    hash, and nodes of the same name become one. The graph shrinks by a constant factor on average, so
-    even a long chain takes a logarithmic number of steps. An edge may tie a node to itself.
+    In each step nodes take the name of a well-connected node close by, and nodes of the same name
+    become one. Hubs swallow their surroundings at once, and since ties are broken at random, even a
+    long chain takes a logarithmic number of steps. An edge may tie a node to itself.
     """
-    node, other = F.col("node"), F.col("other")
     steps = Steps(edges.sparkSession, "edges")
-    edges = steps.save(edges.select(node, other).distinct())
+    both_ways = F.expr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
+    edges = steps.save(edges.select(both_ways).distinct())
     renamings: list[DataFrame] = []
     while not renamings or not edges.isEmpty():
-        seed = F.lit(len(renamings))
-        winner = F.least(*[F.struct(F.xxhash64(end, seed).alias("draw"), end.alias("name")) for end in (node, other)])
-        ends = edges.select(F.explode(F.array(node, other)).alias("node"), winner.alias("winner"))
-        renaming = materialize(ends.groupBy(node).agg(F.min("winner")["name"].alias("group")), "groups")
-        renamings.append(renaming)
-        between = rename_ends(edges, renaming).where(node != other)
-        edges = steps.save(
-            between.select(F.least(node, other).alias("node"), F.greatest(node, other).alias("other")).distinct()
-        )
+        renamings.append(_follow_hubs(edges, seed=len(renamings)))
+        edges = steps.save(rename_ends(edges, renamings[-1]).where("node <> other").distinct())
     return compose(renamings)
 
 
+def _follow_hubs(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` picks the best-connected of itself and its neighbours; ``group`` is the pick's pick."""
+    clout = F.struct(F.count("*"), F.xxhash64("other", F.lit(seed)), F.col("other").alias("name"))
+    clouts = edges.groupBy("other").agg(clout.alias("clout"))
+    offers = lookup(edges, clouts, ["other"]).select("node", "clout").union(clouts)
+    picks = materialize(offers.groupBy("node").agg(F.max("clout")["name"].alias("group")), "picks")
+    return materialize(compose([picks, picks]), "groups")
+
+
 def rename_ends(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """Replace both ends of each edge by their ``group``."""
     for end in ("node", "other"):

@@ -1,9 +1,11 @@
 """Core numbers by repeated h-indices (Montresor, De Pellegrini and Miorandi, 2013)."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.graph.links import tag_sets, weighted_links
+from tagtide.graph.links import Links, link_up, tag_sets
 from tagtide.operators.skew import lookup
 from tagtide.sources.scratch import Steps, materialize
 
@@ -16,15 +18,15 @@ def core_numbers(statuses: DataFrame) -> DataFrame:
     them, take no further work.
     """
     sets = materialize(tag_sets(statuses), "tag-sets")
-    links = materialize(weighted_links(sets).drop("weight"), "links")
+    links = link_up(sets)
+    links = replace(links, listed=materialize(links.beyond_home(), "links"))
     floors = sets.select(F.explode("tags").alias("tag"), (F.size("tags") - 1).alias("floor"))
-    degrees = links.groupBy("tag").agg(F.count("*").alias("n_neighbours"))
 
     steps = Steps(statuses.sparkSession, "cores")
     state = steps.save(
         floors.groupBy("tag")
         .agg(F.max("floor").alias("floor"))
-        .join(degrees, "tag", "left")
+        .join(links.degrees(), "tag", "left")
         .fillna(0)
         .withColumns({"estimate": F.col("n_neighbours"), "fell": F.lit(True)})
     )
@@ -38,19 +40,26 @@ def core_numbers(statuses: DataFrame) -> DataFrame:
     return state.select("tag", "n_neighbours", F.col("estimate").cast("int").alias("core_number"))
 
 
-def _h_indices(links: DataFrame, state: DataFrame) -> DataFrame:
+def _h_indices(links: Links, state: DataFrame) -> DataFrame:
     """Per open tag, the largest h such that h of its neighbours have an estimate of at least h.
 
     It is read off a histogram of the neighbours' estimates, which stays short even for a hub.
     """
-    open_tags = state.where(F.col("estimate") > F.col("floor")).select("tag")
-    estimates = state.select(F.col("tag").alias("other_tag"), "estimate")
-    at_least = F.sum("count").over(Window.partitionBy("tag").orderBy(F.desc("estimate")))
+    open_tags = state.where("estimate > floor").selectExpr("tag", "estimate AS own")
+    listed = (
+        lookup(links.listed, open_tags, ["tag"], "semi")
+        .transform(lookup, state.selectExpr("tag AS other_tag", "estimate"), ["other_tag"])
+        .selectExpr("tag", "estimate", "1 AS n")
+    )
+    households = lookup(links.members, state, ["tag"]).groupBy("set_id", "estimate").count()
+    at_home = lookup(links.homes.join(open_tags, "tag"), households, ["set_id"]).selectExpr(
+        "tag", "estimate", "count - int(estimate = own) AS n"
+    )
+    at_least = F.sum("n").over(Window.partitionBy("tag").orderBy(F.desc("estimate")))
     return (
-        lookup(links, open_tags, ["tag"], "semi")
-        .transform(lookup, estimates, ["other_tag"])
+        listed.union(at_home)
         .groupBy("tag", "estimate")
-        .count()
+        .agg(F.sum("n").alias("n"))
         .withColumn("supported", F.least("estimate", at_least))
         .groupBy("tag")
         .agg(F.max("supported").alias("h_index"))

@@ -23,7 +23,7 @@ def degrees_from_leader(statuses: DataFrame) -> DataFrame:
     """
     spark = statuses.sparkSession
     posts = materialize(statuses.groupBy(F.sort_array(hashtags()).alias("tags")).count(), "tag-lists")
-    volumes = posts.select(F.explode("tags").alias("tag"), "count").groupBy("tag").agg(F.sum("count").alias("volume"))
+    volumes = posts.withColumn("tag", F.explode("tags")).groupBy("tag").agg(F.sum("count").alias("volume"))
     sets = posts.select(F.array_distinct("tags").alias("tags")).where(F.size("tags") > 1)
 
     levels, steps = work_dir(spark, "reached"), Steps(spark, "unreached")

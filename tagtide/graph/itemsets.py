@@ -61,5 +61,6 @@ def frequent_sets(
     return (
         reduce(DataFrame.union, sized)
         .where("n_tags > 1")
-        .select(whole_set.alias("tag_set"), "n_tags", "n_statuses", (F.col("n_statuses") / n_rows).alias("support"))
+        .select(whole_set.alias("tag_set"), "n_tags", "n_statuses")
+        .withColumn("support", F.col("n_statuses") / n_rows)
     )

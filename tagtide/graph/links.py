@@ -1,17 +1,47 @@
-"""Building the hashtag graph from statuses.
+"""Building the hashtag graph from statuses. Two tags are *linked* if some status holds both.
 
 Statuses are first reduced to their distinct *tag sets*, so a chain that is posted a billion times is
 handled once. Components, distances and PageRank work on set membership, which grows in proportion
-to the input. Only results that are about the links themselves spell the links out.
+to the input. Only results that are about the links themselves list any.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.occurrences import with_tag_set
-from tagtide.operators.skew import spread
+from tagtide.operators.ranking import top_k
+from tagtide.operators.skew import lookup, spread
+from tagtide.sources.scratch import materialize
+
+LONG_SET = 128
+
+
+@dataclass(frozen=True)
+class Links:
+    """All links of some tag sets, in a form that does not grow with the square of a long set.
+
+    A set with more than ``LONG_SET`` tags is stored as its ``members``. The longest such set that holds
+    a tag is its entry in ``homes``, which stands for its links to all the others there. Its links
+    through any other set are ``listed`` as ``tag`` and ``other_tag``; where the home has that link as
+    well, the column ``home`` holds the home's row.
+    """
+
+    listed: DataFrame
+    homes: DataFrame
+    members: DataFrame
+
+    def beyond_home(self) -> DataFrame:
+        """The listed links that no home stands for."""
+        return self.listed.where(F.col("home").isNull())
 
-_TILE = 128
+    def degrees(self) -> DataFrame:
+        """``n_neighbours`` of every ``tag`` that has one."""
+        at_home = self.homes.select("tag", (F.col("n_tags") - 1).alias("n"))
+        counts = at_home.union(self.beyond_home().select("tag", F.lit(1)))
+        return counts.groupBy("tag").agg(F.sum("n").alias("n_neighbours"))
 
 
 def tag_sets(statuses: DataFrame, min_tags: int = 1) -> DataFrame:
@@ -20,25 +50,67 @@ def tag_sets(statuses: DataFrame, min_tags: int = 1) -> DataFrame:
 
 
 def memberships(sets: DataFrame) -> DataFrame:
-    """One row per set and ``tag`` in it. ``set_id`` is only stable once the result has been written."""
+    """One row per set and ``tag`` at a ``position`` in it. Write the result before using ``set_id``."""
     numbered = sets.withColumns({"set_id": F.monotonically_increasing_id(), "n_tags": F.size("tags")})
-    return numbered.withColumn("tag", F.explode("tags")).drop("tags")
+    return numbered.select("*", F.posexplode("tags").alias("position", "tag")).drop("tags")
+
+
+def is_long() -> Column:
+    """Whether a set of ``tags`` is too long to list its links."""
+    return F.size("tags") > LONG_SET
+
+
+def link_up(sets: DataFrame, measure: Column | None = None, group: Sequence[str] = ()) -> Links:
+    """The links of stored ``sets`` within each ``group``, each with a ``measure`` of the sets behind it.
+
+    By default that is its ``weight``: the statuses, other than those of the home, that hold both tags.
+    """
+    measure = F.sum("n_statuses").alias("weight") if measure is None else measure
+    members = memberships(sets.where(is_long()))
+    members = members.limit(0) if members.isEmpty() else materialize(members, "long-sets")
+    homes = top_k(members, [*group, "tag"], "n_tags", 1, key="set_id").drop("rank", "position")
+
+    pairs = links_within(sets.where(~is_long()))
+    pairs = pairs.union(_visitors_links(members, homes).select(pairs.columns))
+    housemates = members.select("set_id", F.col("tag").alias("other_tag"), F.lit(True).alias("is_housemate"))
+    listed = (
+        pairs.groupBy(*group, "tag", "other_tag")
+        .agg(measure)
+        .transform(lookup, homes.select(*group, "tag", "set_id", _row("home")), [*group, "tag"], "left")
+        .transform(lookup, housemates, ["set_id", "other_tag"], "left")
+        .withColumn("home", F.when(F.col("is_housemate"), F.col("home")))
+        .drop("set_id", "is_housemate")
+    )
+    return Links(listed, homes, members)
+
+
+def _row(name: str) -> Column:
+    return F.struct("*").alias(name)
+
+
+def _visitors_links(members: DataFrame, homes: DataFrame) -> DataFrame:
+    """Links from each tag to the members of its long sets other than its home, joined slice by slice."""
+    slices = F.sequence(F.lit(0), F.col("n_tags") - 1, F.lit(LONG_SET))
+    visitors = members.join(homes, ["set_id", "tag"], "anti").withColumn("slice", F.explode(slices))
+    start = F.col("position") - F.col("position") % LONG_SET
+    hosts = members.select("set_id", start.alias("slice"), F.col("tag").alias("other_tag"))
+    return spread(visitors, "set_id", "slice").join(hosts, ["set_id", "slice"]).where("tag <> other_tag")
 
 
 def links_within(sets: DataFrame) -> DataFrame:
     """Replace the ``tags`` of each row by its links, as ``tag`` and ``other_tag`` in both directions.
 
-    The links of a set are cut into square tiles that are spread over the cluster before they are
-    expanded, so a status with thousands of tags counts in full without holding up one task.
+    No row is expanded by more than ``LONG_SET`` squared: a longer set is first cut into square tiles
+    of that size, which are spread over the cluster.
     """
-    starts = F.sequence(F.lit(1), F.size("tags"), F.lit(_TILE))
+    starts = F.sequence(F.lit(1), F.size("tags"), F.lit(LONG_SET))
     return (
         sets.where(F.size("tags") > 1)
         .withColumn("down", F.explode(starts))
         .withColumn("across", F.explode(starts))
-        .withColumns({side: F.slice("tags", F.col(side), _TILE) for side in ("down", "across")})
+        .withColumns({side: F.slice("tags", F.col(side), LONG_SET) for side in ("down", "across")})
         .drop("tags")
-        .transform(spread, "down", "across")
+        .transform(spread, "down", "across", *[name for name in sets.columns if name != "tags"])
         .withColumn("tag", F.explode("down"))
         .withColumn("other_tag", F.explode("across"))
         .where(F.col("tag") != F.col("other_tag"))
@@ -46,6 +118,6 @@ def links_within(sets: DataFrame) -> DataFrame:
     )
 
 
-def weighted_links(sets: DataFrame, *group: str) -> DataFrame:
+def weighted_links(sets: DataFrame) -> DataFrame:
     """Each link in both directions, with its ``weight``: the statuses that hold both tags."""
-    return links_within(sets).groupBy(*group, "tag", "other_tag").agg(F.sum("n_statuses").alias("weight"))
+    return links_within(sets).groupBy("tag", "other_tag").agg(F.sum("n_statuses").alias("weight"))

@@ -1,39 +1,49 @@
 """First-degree neighbours: the tags that appear in a status together with a tag."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.analytics.boards import BOARD_WINDOW
-from tagtide.functions.clock import floor_div
 from tagtide.functions.text import hashtags
-from tagtide.graph.links import links_within, tag_sets, weighted_links
+from tagtide.graph.links import Links, link_up, tag_sets
 from tagtide.operators.ranking import top_k
+from tagtide.operators.runs import BLOCK, in_blocks, pane_runs, window_mask
 from tagtide.operators.skew import lookup
 from tagtide.operators.windows import Sliding
 from tagtide.sources.scratch import materialize
 
-_BLOCK = 32
-
 
 def neighbour_counts(statuses: DataFrame) -> DataFrame:
     """The number of distinct neighbours of every tag that has one."""
-    return weighted_links(tag_sets(statuses, min_tags=2)).groupBy("tag").agg(F.count("*").alias("n_neighbours"))
+    return link_up(materialize(tag_sets(statuses, min_tags=2), "tag-sets")).degrees()
 
 
 def closest_partners(statuses: DataFrame, size: int = 5) -> DataFrame:
     """Per tag, the tags that share most statuses with it, and the Jaccard index of each tie."""
     sets = materialize(tag_sets(statuses), "tag-sets")
     holders = sets.select(F.explode("tags").alias("tag"), "n_statuses").groupBy("tag").sum("n_statuses")
-    links = weighted_links(sets).withColumnRenamed("weight", "n_together")
     either = F.col("with_tag") + F.col("with_other") - F.col("n_together")
     return (
-        top_k(links, ["tag"], "n_together", size, key="other_tag")
+        top_k(_contenders(link_up(sets), size), ["tag"], "n_together", size, key="other_tag")
         .join(holders.toDF("tag", "with_tag"), "tag")
         .transform(lookup, holders.toDF("other_tag", "with_other"), ["other_tag"])
         .select("tag", "rank", "other_tag", "n_together", (F.col("n_together") / either).alias("jaccard"))
     )
 
 
+def _contenders(links: Links, size: int) -> DataFrame:
+    """``n_together`` for every link that can be among a tag's ``size`` strongest.
+
+    Partners that a tag meets only at home all tie, so only the alphabetically first of them can.
+    """
+    together = F.col("weight") + F.zeroifnull("home.n_statuses")
+    listed = links.listed.select("tag", "other_tag", together.alias("n_together"))
+    first_few = links.members.where(F.col("position") <= size).selectExpr("set_id", "tag AS other_tag")
+    at_home = lookup(links.homes, first_few, ["set_id"]).where("tag <> other_tag")
+    both = listed.union(at_home.select("tag", "other_tag", "n_statuses"))
+    return both.groupBy("tag", "other_tag").agg(F.max("n_together").alias("n_together"))
+
+
 def neighbour_volumes(statuses: DataFrame, window: Sliding = BOARD_WINDOW) -> DataFrame:
     """Per window and tag, its neighbours in that window and the sum of their volumes there.
 
@@ -44,33 +54,28 @@ def neighbour_volumes(statuses: DataFrame, window: Sliding = BOARD_WINDOW) -> Da
     posts = materialize(
         statuses.where(F.col("created_at").isNotNull() & F.col("text").contains("#"))
         .groupBy(window.pane("created_at"), F.sort_array(hashtags()).alias("tags"))
-        .count(),
+        .agg(F.count("*").alias("copies")),
         "pane-posts",
     )
-    blocks = _in_blocks(posts, window.span)
-    present = [F.getbit("windows", F.lit(offset)) for offset in range(_BLOCK)]
+    blocks = in_blocks(pane_runs(posts, window.span)).withColumn("windows", window_mask())
     volumes = (
         blocks.withColumn("tag", F.explode("tags"))
         .groupBy("block", "tag")
-        .agg(F.array(*[F.sum(bit * F.col("count")) for bit in present]).alias("volume"))
+        .agg(_sum_per_window("copies").alias("volume"))
     )
+    sets = blocks.select("block", "windows", F.array_distinct("tags").alias("tags"))
+    links = link_up(sets, F.bit_or("windows").alias("windows"), group=["block"])
     neighbourhoods = (
-        links_within(blocks.withColumn("tags", F.array_distinct("tags")))
-        .groupBy("block", "tag", "other_tag")
-        .agg(F.bit_or("windows").alias("windows"))
-        .transform(lookup, volumes.withColumnRenamed("tag", "other_tag"), ["block", "other_tag"])
+        _neighbour_groups(links, volumes)
         .groupBy("block", "tag")
-        .agg(
-            F.array(*map(F.sum, present)).alias("n_neighbours"),
-            F.array(*[F.sum(bit * F.col("volume")[i]) for i, bit in enumerate(present)]).alias("theirs"),
-        )
+        .agg(_sum_per_window("n").alias("counts"), _sum_per_window("volume[{offset}]").alias("theirs"))
     )
     offset = F.col("offset")
     return (
         neighbourhoods.join(volumes, ["block", "tag"])
-        .select("block", "tag", "volume", "theirs", F.posexplode("n_neighbours").alias("offset", "n_neighbours"))
+        .select("*", F.posexplode("counts").alias("offset", "n_neighbours"))
         .where("n_neighbours > 0")
-        .withColumn("window", F.col("block") * _BLOCK + offset)
+        .withColumn("window", F.col("block") * BLOCK + offset)
         .select(
             *window.bounds(),
             "tag",
@@ -81,11 +86,29 @@ def neighbour_volumes(statuses: DataFrame, window: Sliding = BOARD_WINDOW) -> Da
     )
 
 
-def _in_blocks(rows: DataFrame, span: int) -> DataFrame:
-    """Repeat each row per ``block`` that its pane reaches, with the bit mask of its ``windows`` there."""
-    first, last = F.col("pane"), F.col("pane") + (span - 1)
-    start = F.col("block") * _BLOCK
-    low, high = F.greatest(first - start, F.lit(0)), F.least(last - start + 1, F.lit(_BLOCK))
-    blocks = F.sequence(floor_div(first, _BLOCK), floor_div(last, _BLOCK))
-    mask = (F.pow(2, high) - F.pow(2, low)).cast("long")
-    return rows.withColumn("block", F.explode(blocks)).withColumn("windows", mask)
+def _neighbour_groups(links: Links, volumes: DataFrame) -> DataFrame:
+    """Per block and tag, groups of ``n`` neighbours with their joint ``volume``, valid in ``windows``.
+
+    A listed link is a group of one. A home is a group of all its members, less one for the tag itself.
+    """
+    columns = ["block", "tag", "windows", "n", "volume"]
+    away_from_home = F.col("windows").bitwiseAND(F.bitwise_not(F.zeroifnull("home.windows")))
+    listed = lookup(links.listed, volumes.withColumnRenamed("tag", "other_tag"), ["block", "other_tag"])
+    household_volumes = (
+        lookup(links.members, volumes, ["block", "tag"])
+        .groupBy("set_id")
+        .agg(_sum_per_window("volume[{offset}]").alias("joint"))
+    )
+    others = F.zip_with("joint", "volume", lambda joint, own: joint - own)
+    at_home = lookup(links.homes, household_volumes, ["set_id"]).join(volumes, ["block", "tag"])
+    return (
+        listed.withColumns({"windows": away_from_home, "n": F.lit(1)})
+        .select(columns)
+        .union(at_home.withColumns({"n": F.col("n_tags") - 1, "volume": others}).select(columns))
+    )
+
+
+def _sum_per_window(amount: str) -> Column:
+    """For each ``{offset}`` in a block, the sum of ``amount`` over the rows that have it in ``windows``."""
+    terms = [f"getbit(windows, {offset}) * {amount.format(offset=offset)}" for offset in range(BLOCK)]
+    return F.array(*[F.expr(f"sum({term})") for term in terms])

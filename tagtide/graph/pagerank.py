@@ -9,6 +9,8 @@ from tagtide.graph.links import memberships, tag_sets
 from tagtide.operators.skew import lookup
 from tagtide.sources.scratch import Steps, materialize
 
+_STEPS_PER_CHECK = 3
+
 
 def tag_pagerank(statuses: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
     """The ``strength`` (total link weight) and PageRank ``score`` of every linked tag.
@@ -25,9 +27,10 @@ def tag_pagerank(statuses: DataFrame, damping: float = 0.85, tolerance: float =
 
     steps = Steps(statuses.sparkSession, "scores")
     state = strengths.withColumns({"score": F.lit(uniform), "previous": F.lit(uniform)})
-    for momentum in _chebyshev_weights(damping):
-        state = steps.save(_propagate(members, state).withColumn("update", teleport + damping * F.col("inflow")))
-        if _error_bound(state, damping, teleport) <= tolerance:
+    for step, momentum in enumerate(_chebyshev_weights(damping), start=1):
+        update = teleport + damping * F.col("inflow")
+        state = steps.save(_propagate(members, state).withColumn("update", update))
+        if step % _STEPS_PER_CHECK == 0 and _error_bound(state, damping, teleport) <= tolerance:
             break
         extrapolated = F.col("previous") + momentum * (F.col("update") - F.col("previous"))
         state = state.select("tag", "strength", extrapolated.alias("score"), F.col("score").alias("previous"))
@@ -59,15 +62,11 @@ def _error_bound(state: DataFrame, damping: float, teleport: float) -> float:
     """An upper bound on the relative error of every score; a further update cannot raise it.
 
     The error is the residual under a map with no negative entries, which takes the teleport vector to
-    the solution and the strengths to ``strengths / (1 - damping)``. Comparing the residual with either
-    vector therefore bounds the error.
+    the solution and the strengths to ``strengths / (1 - damping)``. So it takes the yardstick below to
+    at most about twice the solution, and comparing the residual with the yardstick bounds the error.
     """
     residual, strength = F.abs(F.col("update") - F.col("score")), F.col("strength")
-    largest, largest_per_weight, least_per_weight = state.agg(
-        F.max(residual), F.max(residual / strength), F.min(F.col("score") / strength)
-    ).first()
-    if not largest:
-        return 0.0
-    slack = largest_per_weight / (1 - damping)
-    by_strength = slack / (least_per_weight - slack) if least_per_weight > slack else float("inf")
-    return min(largest / teleport, by_strength)
+    least_per_weight = state.agg(F.greatest(F.min(F.col("score") / strength), F.lit(0.0))).scalar()
+    yardstick = teleport + (1 - damping) * strength * least_per_weight
+    worst = state.select((residual / yardstick).alias("ratio")).agg(F.max("ratio")).first()[0] or 0.0
+    return 2 * worst / (1 - worst) if worst < 1 else float("inf")

@@ -24,13 +24,14 @@ from tagtide.graph.links import memberships, weighted_links
 from tagtide.operators.ranking import top_k
 from tagtide.operators.skew import lookup
 from tagtide.operators.windows import slide
-from tagtide.sources.scratch import materialize
+from tagtide.sources.scratch import Steps, materialize
 
 EVENTS = (
     "story string, slot_start timestamp_ntz, event string, related_story string, "
     "n_tags bigint, volume bigint, top_tags array<string>"
 )
 
+_CLUSTER = ["slot", "lead"]
 _HEADLINE_TAGS = 5
 _NOTABLE_CHANGE = 1.25
 
@@ -52,39 +53,52 @@ class StoryRules:
     min_overlap: float = 0.3
 
 
+def track_stories(statuses: DataFrame, rules: StoryRules = StoryRules()) -> DataFrame:
+    """The events of all stories in stored statuses. Those alive in the last slot have not ended."""
+    slot_number = slot("received_at", rules.slot_seconds).alias("slot")
+    slot_sets = statuses.groupBy(slot_number, tag_set().alias("tags"))
+    sets = materialize(slot_sets.agg(F.count("*").alias("n_statuses")), "slot-sets")
+    events, _ = follow_clusters(cluster_members(sets, slot_counts(sets), rules), rules)
+    return events.where(F.col("slot") <= sets.agg(F.max("slot")).scalar()).drop("slot")
+
+
 def slot_counts(sets: DataFrame) -> DataFrame:
     """``n_statuses`` per ``slot`` and ``tag``, from those per ``slot`` and set of ``tags``."""
     return sets.withColumn("tag", F.explode("tags")).groupBy("slot", "tag").agg(*sums("n_statuses"))
 
 
-def track_stories(statuses: DataFrame, rules: StoryRules = StoryRules()) -> DataFrame:
-    """The events of all stories in stored statuses. Those alive in the last slot have not ended."""
-    sets = materialize(
-        statuses.groupBy(slot("received_at", rules.slot_seconds).alias("slot"), tag_set().alias("tags")).agg(
-            F.count("*").alias("n_statuses")
-        ),
-        "slot-sets",
-    )
-    members = name_stories(cluster_members(sets, slot_counts(sets), rules), rules)
-    return story_events(members, rules).where(F.col("slot") <= sets.agg(F.max("slot")).scalar()).drop("slot")
-
-
 def cluster_members(sets: DataFrame, counts: DataFrame, rules: StoryRules) -> DataFrame:
     """The clusters in the slots of ``sets``: ``slot``, ``lead``, and each ``tag`` with its ``n_statuses``.
 
-    ``counts`` must cover those slots and their baseline.
+    ``counts`` must cover those slots and their baseline. No member has a ``story`` yet.
     """
     node = F.struct("slot", "tag", F.col("tag_statuses").alias("n_statuses"))
+    members = materialize(memberships(sets.where(F.size("tags") > 1)), "members")
     bursting_sets = (
-        lookup(materialize(memberships(sets), "members"), _bursting(counts, rules), ["slot", "tag"])
+        lookup(members, _bursting(counts, rules), ["slot", "tag"])
         .groupBy("set_id", "n_statuses")
-        .agg(F.collect_list(node).alias("tags"))
+        .agg(F.sort_array(F.collect_list(node)).alias("tags"))
     )
-    needed = F.greatest(F.lit(rules.min_together), rules.min_overlap * F.least("tag.n_statuses", "other_tag.n_statuses"))
-    ties = weighted_links(bursting_sets).where(F.col("weight") >= needed).toDF("node", "other", "weight")
-    members = materialize(connected_groups(ties).select("group", "node.*"), "clusters")
-    leads = members.groupBy("group").agg(leader("tag", "n_statuses").alias("lead"))
-    return lookup(members, leads, ["group"]).select("slot", "lead", "tag", "n_statuses", F.lit(None).cast("string").alias("story"))
+    rarer = F.least("tag.n_statuses", "other_tag.n_statuses")
+    is_tie = (F.col("weight") >= rules.min_together) & (F.col("weight") >= rules.min_overlap * rarer)
+    ties = weighted_links(bursting_sets).where(is_tie).toDF("node", "other", "weight")
+    clustered = materialize(connected_groups(ties).select("group", "node.*"), "clusters")
+    leads = clustered.groupBy("group").agg(leader("tag", "n_statuses").alias("lead"))
+    no_story = F.lit(None).cast("string").alias("story")
+    return lookup(clustered, leads, ["group"]).select(*_CLUSTER, "tag", "n_statuses", no_story)
+
+
+def follow_clusters(members: DataFrame, rules: StoryRules) -> tuple[DataFrame, DataFrame]:
+    """The events of the stories that these cluster members tell, and the members with their ``story``.
+
+    Members of the earliest slot may have a story already, from an earlier call, and then pass it on.
+    Events carry their ``slot`` and reach one past the last, where all stories seem to end.
+    """
+    members = materialize(members, "members")
+    kin = materialize(_kinship(members), "kinship")
+    clusters = _name_stories(_summarise(members), kin, rules)
+    named = lookup(members.drop("story"), clusters.select(*_CLUSTER, "story"), _CLUSTER)
+    return _events(clusters, kin, rules), named
 
 
 def _bursting(counts: DataFrame, rules: StoryRules) -> DataFrame:
@@ -106,56 +120,66 @@ def _bursting(counts: DataFrame, rules: StoryRules) -> DataFrame:
 
 def _kinship(members: DataFrame) -> DataFrame:
     """Per ``slot``, each ``lead`` with its closest ``earlier_lead`` and the reverse, flagged as such."""
-    earlier = members.select((F.col("slot") + 1).alias("slot"), "tag", F.col("lead").alias("earlier_lead"))
-    shared = members.join(earlier, ["slot", "tag"]).groupBy("slot", "earlier_lead", "lead").agg(*sums("n_statuses"))
-    parents = top_k(shared, ["slot", "lead"], "n_statuses", 1, "earlier_lead").withColumn("is_parent", F.lit(True))
-    heirs = top_k(shared, ["slot", "earlier_lead"], "n_statuses", 1, "lead").withColumn("is_parent", F.lit(False))
+    earlier = members.selectExpr("slot + 1 AS slot", "tag", "lead AS earlier_lead")
+    relatives = ["slot", "earlier_lead", "lead"]
+    shared = members.join(earlier, ["slot", "tag"]).groupBy(relatives).agg(*sums("n_statuses"))
+    parents = top_k(shared, _CLUSTER, "n_statuses", 1, "earlier_lead")
+    heirs = top_k(shared, ["slot", "earlier_lead"], "n_statuses", 1, "lead")
     return (
-        parents.union(heirs)
-        .groupBy("slot", "earlier_lead", "lead")
+        parents.withColumn("is_parent", F.lit(True))
+        .union(heirs.withColumn("is_parent", F.lit(False)))
+        .groupBy(relatives)
         .agg(F.bool_or("is_parent").alias("is_parent"), F.bool_or(~F.col("is_parent")).alias("is_heir"))
     )
 
 
-def name_stories(members: DataFrame, rules: StoryRules) -> DataFrame:
-    """Fill in the ``story`` of cluster members: the time and lead tag of the story's first cluster.
+def _summarise(members: DataFrame) -> DataFrame:
+    """One row per cluster, with its ``n_tags``, ``volume`` and ``top_tags``."""
+    headlines = (
+        top_k(members, _CLUSTER, "n_statuses", _HEADLINE_TAGS)
+        .groupBy(_CLUSTER)
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "tag")))["tag"].alias("top_tags"))
+    )
+    sizes = members.groupBy(_CLUSTER).agg(
+        F.max("story").alias("story"), F.count("*").alias("n_tags"), F.sum("n_statuses").alias("volume")
+    )
+    return sizes.join(headlines, _CLUSTER)
 
-    Members that have a story already, from an earlier call, pass it on.
-    """
-    here = F.struct("slot", "lead")
-    before = F.struct((F.col("slot") - 1).alias("slot"), F.col("earlier_lead").alias("lead"))
-    members = materialize(members, "members")
-    continued = _kinship(members).where("is_parent AND is_heir").select(here.alias("node"), before.alias("other"))
-    chains = connected_groups(continued.union(members.select(here, here))).select("node.*", "group")
-    chained = materialize(lookup(members, chains, ["slot", "lead"]), "chains")
-    born_as = F.concat_ws(" ", slot_start("slot", rules.slot_seconds).cast("string"), "lead")
-    names = chained.groupBy("group").agg(F.min_by(F.coalesce("story", born_as), "slot").alias("story"))
-    return lookup(chained.drop("story"), names, ["group"]).drop("group")
 
+def _name_stories(clusters: DataFrame, kin: DataFrame, rules: StoryRules) -> DataFrame:
+    """Fill in each cluster's ``story``: the time and lead tag of the story's first cluster.
 
-def story_events(members: DataFrame, rules: StoryRules) -> DataFrame:
-    """One row per story and ``slot`` of named members, and one in the slot after each story's last."""
-    ranked = top_k(members, ["slot", "lead"], "n_statuses", _HEADLINE_TAGS)
-    headlines = ranked.groupBy("slot", "lead").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "tag")))["tag"].alias("top_tags")
-    )
-    clusters = materialize(
-        members.groupBy("slot", "lead", "story")
-        .agg(F.count("*").alias("n_tags"), F.sum("n_statuses").alias("volume"))
-        .join(headlines, ["slot", "lead"]),
-        "clusters",
-    )
-    earlier = clusters.select(
-        (F.col("slot") + 1).alias("slot"), F.col("lead").alias("earlier_lead"), "story", F.col("volume").alias("was")
+    A cluster without one asks an ``ancestor``, and failing that takes over the ancestor's ancestor. So
+    the distance doubles with each step, and even a long story takes few.
+    """
+    parents = kin.where("is_parent AND is_heir").selectExpr(
+        *_CLUSTER, "struct(slot - 1 AS slot, earlier_lead AS lead) AS ancestor"
     )
-    kin = (
-        _kinship(members)
-        .where(F.col("is_parent") != F.col("is_heir"))
-        .join(clusters.select("slot", "lead", F.col("story").alias("later_story")), ["slot", "lead"])
+    born_as = F.concat_ws(" ", slot_start("slot", rules.slot_seconds).cast("string"), "lead")
+    own_story = F.coalesce("story", F.when(F.col("ancestor").isNull(), born_as))
+    steps = Steps(clusters.sparkSession, "stories")
+    state = steps.save(clusters.join(parents, _CLUSTER, "left").withColumn("story", own_story))
+    while not state.where("story IS NULL").isEmpty():
+        answers = state.selectExpr("struct(slot, lead) AS ancestor", "story AS told", "ancestor AS further")
+        asked = state.join(answers, "ancestor", "left")
+        answered = asked.withColumns({"story": F.coalesce("story", "told"), "ancestor": F.col("further")})
+        state = steps.save(answered.drop("told", "further"))
+    return state.drop("ancestor")
+
+
+def _events(clusters: DataFrame, kin: DataFrame, rules: StoryRules) -> DataFrame:
+    """One row per story and ``slot``, and one in the slot after each story's last."""
+    earlier = clusters.selectExpr("slot + 1 AS slot", "lead AS earlier_lead", "story", "volume AS was")
+    relations = (
+        kin.where("is_parent <> is_heir")
+        .join(clusters.selectExpr(*_CLUSTER, "story AS later_story"), _CLUSTER)
         .join(earlier, ["slot", "earlier_lead"])
+        .selectExpr(
+            "slot",
+            "if(is_parent, later_story, story) AS story",
+            "if(is_parent, story, later_story) AS related_story",
+        )
     )
-    pair = F.when(F.col("is_parent"), F.array("later_story", "story")).otherwise(F.array("story", "later_story"))
-    relations = kin.select("slot", pair[0].alias("story"), pair[1].alias("related_story"))
     volume, was, related = F.col("volume"), F.col("was"), F.col("related_story").isNotNull()
     event = (
         F.when(was.isNull(), F.when(related, "split").otherwise("born"))

@@ -4,42 +4,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtide.functions.clock import slot
 from tagtide.functions.text import tag_set
-from tagtide.graph.stories import EVENTS, StoryRules, cluster_members, name_stories, slot_counts, story_events
+from tagtide.graph.stories import EVENTS, StoryRules, cluster_members, follow_clusters, slot_counts
+from tagtide.operators.skew import lookup
 from tagtide.operators.windows import Sliding
 from tagtide.sources import files
-from tagtide.streaming.arrival import on_arrival_clock, windows_of, with_bounds
+from tagtide.streaming.arrival import last_pane, on_arrival_clock, windows_of
 from tagtide.streaming.runtime import MicroBatch, start
 
 
 def start_story_tracking(
-    statuses: DataFrame, output: str, checkpoint: str, every: str | None = None, rules: StoryRules = StoryRules()
+    statuses: DataFrame,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    rules: StoryRules = StoryRules(),
 ) -> StreamingQuery:
     """Publish the events of all stories in each slot, once the slot has closed.
 
     Between batches the job keeps the tag counts of the baseline and the clusters of the last slot.
     """
-    windowed = (
+    slots = Sliding(rules.slot_seconds, rules.slot_seconds)
+    slot_sets = (
         on_arrival_clock(statuses)
-        .groupBy(windows_of(Sliding(rules.slot_seconds, rules.slot_seconds)), tag_set().alias("tags"))
+        .groupBy(windows_of(slots), tag_set().alias("tags"))
         .agg(F.count("*").alias("n_statuses"))
+        .select(last_pane(slots).alias("slot"), "tags", "n_statuses")
     )
-    slot_sets = with_bounds(windowed).select(slot("window_start", rules.slot_seconds).alias("slot"), "tags", "n_statuses")
 
     def publish(batch: MicroBatch) -> None:
-        sets = batch.keep("sets", batch.rows)
-        first, last = sets.agg(F.min("slot"), F.max("slot")).first()
+        sets, slot = batch.hold(batch.rows), F.col("slot")
+        first, last = sets.agg(F.min(slot), F.max(slot)).first()
         if first is None:
             batch.publish(files.no_rows(batch.spark, EVENTS), output)
             return
         fresh = slot_counts(sets)
-        baseline = batch.kept("counts", fresh.schema).where(F.col("slot") >= first - rules.baseline_slots)
+        baseline = batch.kept("counts", fresh.schema).where(slot >= first - rules.baseline_slots)
         clusters = cluster_members(sets, batch.keep("counts", baseline.union(fresh)), rules)
         alive = batch.kept("alive", clusters.schema)
-        members = batch.keep("members", name_stories(alive.union(clusters), rules))
-        batch.keep("alive", members.where(F.col("slot") == last))
-        events = story_events(members, rules).where(F.col("slot") <= last)
-        batch.publish(events.join(alive.select("slot").distinct(), "slot", "anti").drop("slot"), output)
+        events, members = follow_clusters(alive.union(clusters), rules)
+        batch.keep("alive", members.where(slot == last))
+        unreported = lookup(events.where(slot <= last), alive.select(slot).distinct(), ["slot"], "anti")
+        batch.publish(unreported.drop("slot"), output)
 
     return start(slot_sets, publish, checkpoint, every)

@@ -60,7 +60,7 @@ def modularity(graph: Graph, group: dict) -> float:
     total, strengths = sum(links.total() for links in graph.values()), Counter()
     for tag, links in graph.items():
         strengths[group[tag]] += links.total()
-    inside = sum(weight for tag in graph for other, weight in graph[tag].items() if group[tag] == group[other])
+    inside = sum(graph[tag][other] for tag in graph for other in graph[tag] if group[tag] == group[other])
     return inside / total - sum((strength / total) ** 2 for strength in strengths.values())
 
 
@@ -77,7 +77,8 @@ def louvain_modularity(graph: Graph) -> float:
             pull = Counter({home: 0})
             for other in links.keys() - {node}:
                 pull[group[other]] += links[other]
-            group[node] = max(pull, key=lambda g: (pull[g] * total - strength[node] * group_strength[g], g == home, g))
+            gain = {target: pull[target] * total - strength[node] * group_strength[target] for target in pull}
+            group[node] = max(gain, key=lambda target: (gain[target], target == home, target))
             group_strength[group[node]] += strength[node]
             moving |= group[node] != home
     if len(set(group.values())) == len(graph):

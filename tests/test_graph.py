@@ -9,6 +9,7 @@ from tagtide.graph.components import tag_components
 from tagtide.graph.cores import core_numbers
 from tagtide.graph.distances import degrees_from_leader
 from tagtide.graph.itemsets import frequent_sets
+from tagtide.graph.links import link_up, tag_sets
 from tagtide.graph.neighbours import closest_partners, neighbour_counts
 from tagtide.graph.pagerank import tag_pagerank
 from tests import brute_force
@@ -44,7 +45,8 @@ def graph(texts):
 
 
 def test_neighbour_counts(statuses, graph):
-    assert rows_of(neighbour_counts(statuses)) == sorted((tag, len(links)) for tag, links in graph.items() if links)
+    expected = sorted((tag, len(links)) for tag, links in graph.items() if links)
+    assert rows_of(neighbour_counts(statuses)) == expected
 
 
 def test_closest_partners(statuses, graph):
@@ -56,6 +58,20 @@ def test_closest_partners(statuses, graph):
     assert rows_of(closest_partners(statuses), "tag", "rank", "other_tag", "n_together") == expected
 
 
+def test_the_links_of_one_huge_status_are_counted_without_being_listed(spark):
+    huge = " ".join(f"#t{index:05}" for index in range(40_000))
+    statuses = statuses_of(spark, [huge, huge, "#t00007 #t39999 #outside"])
+
+    assert link_up(tag_sets(statuses)).listed.count() == 6
+    assert Counter(rows_of(neighbour_counts(statuses), "n_neighbours")) == {
+        (39_999,): 39_998,
+        (40_000,): 2,
+        (2,): 1,
+    }
+    partners = closest_partners(statuses, size=2).where("tag = '#t00007'")
+    assert rows_of(partners, "rank", "other_tag", "n_together") == [(1, "#t39999", 3), (2, "#t00000", 2)]
+
+
 def test_components(statuses, graph):
     expected = sorted((tag, *component) for tag, component in brute_force.components(graph).items())
     assert rows_of(tag_components(statuses)) == expected
@@ -71,7 +87,8 @@ def test_degrees_from_leader(statuses, graph, texts):
     hops = brute_force.hops_from(graph, min(volumes, key=lambda tag: (-volumes[tag], tag)))
 
     def via(tag):
-        return min((other for other in graph[tag] if tag in hops and hops[other] == hops[tag] - 1), default=None)
+        closer = [other for other in graph[tag] if tag in hops and hops[other] == hops[tag] - 1]
+        return min(closer, default=None)
 
     assert rows_of(degrees_from_leader(statuses)) == [(tag, hops.get(tag), via(tag)) for tag in sorted(graph)]
 
@@ -84,7 +101,7 @@ def test_the_leader_counts_repeats_and_may_have_no_links(spark):
 def test_every_pagerank_score_is_within_one_percent(statuses, graph):
     linked = brute_force.linked_part(graph)
     rows = rows_of(tag_pagerank(statuses))
-    assert {tag: strength for tag, strength, _ in rows} == {tag: links.total() for tag, links in linked.items()}
+    assert {tag: strength for tag, strength, _ in rows} == {tag: linked[tag].total() for tag in linked}
     assert {tag: score for tag, _, score in rows} == pytest.approx(brute_force.pagerank(linked), rel=0.01)
 
 
@@ -93,10 +110,13 @@ def test_core_numbers(statuses, graph):
     assert rows_of(core_numbers(statuses)) == expected
 
 
-@pytest.mark.parametrize("shape", ["statuses", "chain"])
-def test_communities_come_close_to_louvain(spark, small_dir, shape):
-    chain = [f"#n{index:03} #n{index + 1:03}" for index in range(60)]
-    texts = chain if shape == "chain" else [status.text for status in read_statuses(small_dir)]
+@pytest.mark.parametrize("shape", ["statuses", "chain", "long lists"])
+def test_communities_come_close_to_louvain(spark, small_dir, texts, shape):
+    texts = {
+        "statuses": [status.text for status in read_statuses(small_dir)],
+        "chain": [f"#n{index:03} #n{index + 1:03}" for index in range(60)],
+        "long lists": texts,
+    }[shape]
     graph = brute_force.linked_part(brute_force.tag_graph(texts))
     rows = rows_of(tag_communities(statuses_of(spark, texts)))
     community = {tag: name for tag, name, _ in rows}

@@ -18,7 +18,8 @@ BURSTS = [
     {"#a #b": 50, "#c #d": 35},
     {"#e #f #f": 10},
 ]
-FIRST, SECOND, THIRD, FOURTH = (f"{at(slot * SLOT)} {lead}" for slot, lead in [(3, "#a"), (3, "#c"), (6, "#c"), (7, "#e")])
+FIRST, SECOND = f"{at(3 * SLOT)} #a", f"{at(3 * SLOT)} #c"
+THIRD, FOURTH = f"{at(6 * SLOT)} #c", f"{at(7 * SLOT)} #e"
 EXPECTED = [
     (FIRST, at(3 * SLOT), "born", None, 2, 20, ["#a", "#b"]),
     (FIRST, at(4 * SLOT), "grew", None, 2, 60, ["#a", "#b"]),
