@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.aggregates import leader, sums
-from tagtide.functions.clock import MINUTE, floor_time
-from tagtide.functions.text import hashtags
+from tagtide.functions.clock import MINUTE
+from tagtide.functions.text import hashtags, reposted_account
 from tagtide.operators.load import account_instants, trailing_load
 from tagtide.operators.occurrences import tag_occurrences, with_tag_set
 from tagtide.operators.ranking import top_overall
-from tagtide.operators.tracks import is_tracked, match_tracks
+from tagtide.operators.skew import lookup
+from tagtide.operators.tracks import is_tracked
 from tagtide.sources.scratch import materialize
 
 _MASK_BITS = 64
@@ -87,7 +88,8 @@ def audience_overlap(statuses: DataFrame, size: int = 50) -> DataFrame:
     uses = materialize(tag_occurrences(_named(statuses)).select("tag", "screen_name").distinct(), "audiences")
     audiences = uses.groupBy("tag").agg(F.count("*").alias("users"))
     leaders = materialize(
-        top_overall(audiences, "users", size).select("tag", "users", (F.col("rank") - 1).alias("bit")), "leaders"
+        top_overall(audiences, "users", size).select("tag", "users", (F.col("rank") - 1).alias("bit")),
+        "leaders",
     )
     masks = (
         uses.join(F.broadcast(leaders), "tag")
@@ -123,12 +125,13 @@ def vote_tally(statuses: DataFrame, keywords: Iterable[str], ballot_prefix: str
     A ballot is a lower-cased tag that starts with ``ballot_prefix``. ``mentions`` counts them all,
     while ``votes`` counts only the last ballot that each account cast.
     """
+    when_cast = F.struct("received_at", "status_id", "tag_no")
     ballots = materialize(
         tag_occurrences(_named(statuses).where(is_tracked(keywords)))
         .withColumn("ballot", F.lower("tag"))
         .where(F.col("ballot").startswith(ballot_prefix.lower()))
         .groupBy("screen_name", "ballot")
-        .agg(F.count("*").alias("mentions"), F.max(F.struct("received_at", "status_id", "tag_no")).alias("cast")),
+        .agg(F.count("*").alias("mentions"), F.max(when_cast).alias("cast")),
         "ballots",
     )
     choices = ballots.groupBy("screen_name").agg(F.max_by("ballot", "cast").alias("ballot"))
@@ -143,24 +146,31 @@ def vote_tally(statuses: DataFrame, keywords: Iterable[str], ballot_prefix: str
     )
 
 
-def share_of_voice(statuses: DataFrame, keywords: DataFrame, seconds: int = 10 * MINUTE) -> DataFrame:
-    """Each track's statuses, accounts and share of the stream, in every interval that has traffic."""
-    placed = statuses.withColumn("interval_start", floor_time("received_at", seconds))
-    matched = (
-        match_tracks(placed, keywords)
-        .groupBy("track_name", "interval_start")
-        .agg(F.count("*").alias("n_statuses"), F.count_distinct("screen_name").alias("n_users"))
+def repost_shares(statuses: DataFrame) -> DataFrame:
+    """Per tag, how many of the statuses holding it are reposts, and whose posts are reposted most."""
+    reposts = F.col("reposts")
+    per_source = (
+        with_tag_set(statuses)
+        .select(reposted_account().alias("source"), "tags")
+        .withColumn("tag", F.explode("tags"))
+        .groupBy("tag", "source")
+        .agg(F.count("*").alias("n_statuses"), F.count("source").alias("reposts"))
     )
-    # One entry per interval: its length depends on the time covered, not on the traffic.
-    traffic = placed.groupBy("interval_start").count().agg(F.collect_list(F.struct("interval_start", "count")))
+    return per_source.groupBy("tag").agg(
+        *sums("n_statuses"),
+        F.sum(reposts).alias("n_reposts"),
+        (F.sum(reposts) / F.sum("n_statuses")).alias("repost_share"),
+        leader("source", "reposts").alias("top_source"),
+    )
+
+
+def withdrawal_shares(statuses: DataFrame, notices: DataFrame) -> DataFrame:
+    """Per tag, its distinct statuses and how many of them their authors withdrew, at whatever time."""
+    held = tag_occurrences(statuses).select("status_id", "tag").distinct()
+    withdrawn = notices.select("status_id", F.lit(True).alias("withdrawn")).distinct()
     return (
-        keywords.select("track_name")
-        .distinct()
-        .withColumn("traffic", traffic.scalar())
-        .select("track_name", F.inline_outer("traffic"))
-        .where(F.col("interval_start").isNotNull())
-        .join(matched, ["track_name", "interval_start"], "left")
-        .fillna(0, ["n_statuses", "n_users"])
-        .withColumn("share", F.col("n_statuses") / F.col("count"))
-        .drop("count")
+        lookup(held, withdrawn, ["status_id"], "left")
+        .groupBy("tag")
+        .agg(F.count("*").alias("n_statuses"), F.count("withdrawn").alias("n_withdrawn"))
+        .withColumn("withdrawn_share", F.col("n_withdrawn") / F.col("n_statuses"))
     )

@@ -41,6 +41,12 @@ def pane_scores(statuses: DataFrame, clock: str, window: Sliding) -> DataFrame:
     )
 
 
+def pane_users(statuses: DataFrame, clock: str = "created_at", window: Sliding = BOARD_WINDOW) -> DataFrame:
+    """The distinct named accounts of each tag in each pane, with the pane's bounds."""
+    panes = pane_scores(statuses, clock, window).withColumnsRenamed({"pane": "window", "users": "n_users"})
+    return panes.select(*window.panes.bounds(), "tag", "n_users")
+
+
 def volume_runs(statuses: DataFrame, clock: str, window: Sliding) -> DataFrame:
     """``volume`` per ``tag`` and run of windows."""
     return sliding_sums(pane_volumes(statuses, clock, window), ["tag"], ["volume"], window.span)
@@ -57,17 +63,12 @@ def tag_metrics(statuses: DataFrame, clock: str = "created_at", window: Sliding
     return metrics.select(*window.bounds(), "tag", *BOARDS, "total_tags")
 
 
-def rank_boards(runs: DataFrame, window: Sliding, size: int = BOARD_SIZE) -> DataFrame:
-    """Turn runs of the three scores into the three boards of each window."""
-    ranked = top_per_window(runs, BOARDS, size)
-    return ranked.select(*window.bounds(), "board", "rank", "tag", "score", "total_tags")
-
-
 def trend_boards(
     statuses: DataFrame, clock: str = "created_at", window: Sliding = BOARD_WINDOW, size: int = BOARD_SIZE
 ) -> DataFrame:
     """The volume, users and activeness boards of every window that holds a tag."""
-    return rank_boards(score_runs(statuses, clock, window), window, size)
+    ranked = top_per_window(score_runs(statuses, clock, window), BOARDS, size)
+    return ranked.select(*window.bounds(), "board", "rank", "tag", "score", "total_tags")
 
 
 def volume_board(

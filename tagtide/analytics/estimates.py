@@ -13,7 +13,8 @@ from tagtide.functions.aggregates import sums
 from tagtide.functions.clock import HOUR, MINUTE, floor_div, floor_time, micros_between
 from tagtide.functions.text import hashtags
 from tagtide.operators.occurrences import tag_occurrences, tag_volumes
-from tagtide.operators.windows import Sliding, slide
+from tagtide.operators.runs import each_window, sliding_merge
+from tagtide.operators.windows import Sliding
 from tagtide.sources.archive import folder_prefix
 
 # Log2 of the HyperLogLog buckets: 12 has a standard error of 1.6%, and 14 of 0.8%.
@@ -36,9 +37,9 @@ def approx_window_users(statuses: DataFrame, window: Sliding = BOARD_WINDOW) ->
         .groupBy(window.pane("created_at"), "tag")
         .agg(F.count("*").alias("volume"), _distinct_sketch("screen_name", WINDOW_PRECISION).alias("users"))
     )
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users")
-    windows = slide(panes, ["tag"], window.span, *sums("volume"), estimate)
-    return windows.select(*window.bounds(), "tag", "volume", "approx_users")
+    runs = sliding_merge(panes, ["tag"], {"volume": F.sum, "users": F.hll_union_agg}, window.span)
+    estimated = runs.withColumn("approx_users", F.hll_sketch_estimate("users"))
+    return each_window(estimated).select(*window.bounds(), "tag", "volume", "approx_users")
 
 
 def folder_summaries(archived: DataFrame) -> DataFrame:

@@ -2,25 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.analytics.reports import RATE_LINE
 from tagtide.functions.aggregates import sum_if
-from tagtide.functions.clock import (
-    MICROS,
-    MINUTE,
-    floor_div,
-    floor_time,
-    micros_between,
-    slot,
-    slot_start,
-)
+from tagtide.functions.clock import MICROS, MINUTE, floor_div, floor_time, micros_between, slot, slot_start
 from tagtide.functions.text import tag_count
 from tagtide.operators.running import max_before
 from tagtide.operators.skew import lookup
 from tagtide.operators.windows import slide, spine, with_range
-from tagtide.sources.archive import FOLDER_SECONDS, folder_millis, folder_name
+from tagtide.sources.archive import FOLDER_SECONDS
 from tagtide.sources.feed import parse_feed
 from tagtide.sources.scratch import materialize
 
@@ -51,30 +43,18 @@ def with_rate(intervals: DataFrame) -> DataFrame:
     return rated.withColumn("line", F.format_string(RATE_LINE, "per_minute"))
 
 
-def capture_summary(archived: DataFrame, prefix: str) -> DataFrame:
-    """What one collector stored per interval, from its first folder to its last, silent ones too."""
-    stored = archived.withColumn("interval", floor_div(folder_millis(), FOLDER_SECONDS * 1000) - 1)
-    contents = stored.groupBy("interval").agg(
-        F.count("*").alias("n_statuses"),
-        F.count_distinct("status_id").alias("n_ids"),
-        F.sum(F.length("text")).alias("n_chars"),
-    )
-    return with_rate(
-        spine(stored, "interval")
-        .join(contents, "interval", "left")
-        .select(
-            slot_start(F.col("interval") + 1, FOLDER_SECONDS).alias("interval_end"),
-            folder_name(prefix, slot_start("interval", FOLDER_SECONDS)).alias("folder"),
-            "n_statuses",
-            "n_ids",
-            "n_chars",
-        )
-        .fillna(0)
-    )
+def interval_rates(statuses: DataFrame) -> DataFrame:
+    """Statuses received in every archive interval, silent ones too, with the rate that a capture reports."""
+    intervals = statuses.groupBy(slot("received_at", FOLDER_SECONDS).alias("interval"))
+    counts = intervals.agg(F.count("*").alias("n_statuses"))
+    interval_end = slot_start(F.col("interval") + 1, FOLDER_SECONDS).alias("interval_end")
+    filled = spine(counts, "interval").join(counts, "interval", "left").fillna(0)
+    return with_rate(filled.select(interval_end, "n_statuses"))
 
 
 def feed_health(messages: DataFrame) -> DataFrame:
     """Messages and bytes per minute and kind, with each kind's share of the minute's messages."""
+    in_minute = F.sum("n_messages").over(Window.partitionBy("minute_start"))
     return (
         parse_feed(messages)
         .groupBy(floor_time("received_at", MINUTE).alias("minute_start"), "kind")
@@ -82,7 +62,7 @@ def feed_health(messages: DataFrame) -> DataFrame:
             F.count("*").alias("n_messages"),
             F.zeroifnull(F.sum(F.octet_length("payload"))).alias("n_bytes"),
         )
-        .withColumn("share", F.col("n_messages") / F.sum("n_messages").over(Window.partitionBy("minute_start")))
+        .withColumn("share", F.col("n_messages") / in_minute)
     )
 
 
@@ -124,16 +104,42 @@ def lateness_audit(statuses: DataFrame, delays: Sequence[int] = AUDITED_DELAYS)
     dated = statuses.where(F.col("created_at").isNotNull())
     arrivals = dated.groupBy("received_at").agg(F.max("created_at").alias("latest"))
     fronts = max_before(arrivals, "received_at", F.col("latest"), "front")
-    rows = lookup(dated.select("received_at", "created_at", tag_count().alias("n_tags")), fronts, ["received_at"])
+    alike = dated.groupBy("received_at", "created_at").agg(
+        F.count("*").alias("n_rows"), F.sum(tag_count()).alias("n_tags")
+    )
+    fronted = lookup(alike, fronts, ["received_at"])
+    behind = fronted.withColumn("behind", micros_between("created_at", "front"))
 
-    def outcome(delay: int):
+    def outcome(delay: int) -> Column:
         late = F.col("behind") > delay * MICROS
         return F.struct(
             F.lit(delay).alias("delay_seconds"),
-            F.count("*").alias("n_statuses"),
-            F.count_if(late).alias("n_late"),
+            F.zeroifnull(F.sum("n_rows")).alias("n_statuses"),
+            sum_if(late, "n_rows").alias("n_late"),
             sum_if(late, "n_tags").alias("late_volume"),
         )
 
-    outcomes = F.array(*map(outcome, delays)).alias("outcomes")
-    return rows.withColumn("behind", micros_between("created_at", "front")).agg(outcomes).select(F.inline("outcomes"))
+    return behind.agg(F.array(*map(outcome, delays)).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def redelivery_audit(statuses: DataFrame, seconds: int = 10 * MINUTE) -> DataFrame:
+    """How often the statuses first received in each interval came again, how much later, and how changed.
+
+    ``n_rows`` counts all of their rows, exact copies too. ``max_gap_ms`` is how long a deduplication
+    would have had to remember an id.
+    """
+    content = F.xxhash64("created_at", "screen_name", F.isnull("screen_name"), "text")
+    gap = floor_div(micros_between("first", "last"), 1000)
+    per_status = statuses.groupBy("status_id").agg(
+        F.count("*").alias("n_rows"),
+        F.min("received_at").alias("first"),
+        F.max("received_at").alias("last"),
+        (F.min(content) != F.max(content)).alias("is_altered"),
+    )
+    return per_status.groupBy(floor_time("first", seconds).alias("interval_start")).agg(
+        F.count("*").alias("n_ids"),
+        F.sum("n_rows").alias("n_rows"),
+        F.count_if(F.col("last") > F.col("first")).alias("n_redelivered"),
+        F.count_if("is_altered").alias("n_altered"),
+        F.max(gap).alias("max_gap_ms"),
+    )

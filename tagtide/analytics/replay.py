@@ -18,7 +18,6 @@ from tagtide.operators.running import max_before, sum_before
 from tagtide.operators.runs import sliding_sums
 from tagtide.operators.skew import lookup
 from tagtide.operators.standings import rank_windows, top_per_window
-from tagtide.sources.archive import folder_end, folder_prefix
 from tagtide.sources.scratch import materialize
 
 REPLAY_TICKS = 10
@@ -41,7 +40,8 @@ def with_ticks(statuses: DataFrame) -> DataFrame:
 
 
 def _count_per_tick(rows: DataFrame, times: DataFrame, key: str, name: str) -> DataFrame:
-    counts = rows.dropna(subset=["created_at", key]).groupBy("created_at", key).agg(F.count("*").alias(name))
+    known = rows.where(F.col("created_at").isNotNull() & F.col(key).isNotNull())
+    counts = known.groupBy("created_at", key).agg(F.count("*").alias(name))
     return lookup(counts, times, ["created_at"]).select(F.col("tick").alias("pane"), key, name)
 
 
@@ -97,30 +97,6 @@ def tick_sizes(statuses: DataFrame) -> DataFrame:
     return with_previous.withColumn("gap_seconds", gap).drop("previous")
 
 
-def folder_inventory(archived: DataFrame) -> DataFrame:
-    """What each archive folder holds, and the interval that its name claims."""
-    return (
-        archived.groupBy("folder")
-        .agg(
-            F.count("*").alias("n_statuses"),
-            F.count_distinct("status_id").alias("n_ids"),
-            F.count_if(F.col("created_at").isNull()).alias("n_undated"),
-            F.min("created_at").alias("first_created_at"),
-            F.max("created_at").alias("last_created_at"),
-        )
-        .select(
-            "folder",
-            folder_prefix().alias("prefix"),
-            folder_end().alias("interval_end"),
-            "n_statuses",
-            "n_ids",
-            "n_undated",
-            "first_created_at",
-            "last_created_at",
-        )
-    )
-
-
 def alltime_board(statuses: DataFrame, size: int) -> DataFrame:
     """The most used tags of all these statuses, dated or not, each with its report line."""
     board = top_overall(tag_volumes(statuses), "volume", size)

@@ -44,7 +44,7 @@ def board_lines(boards: DataFrame, windows: DataFrame, length: int = BOARD_WINDO
 
 
 def board_report(statuses: DataFrame, window: Sliding = BOARD_WINDOW) -> DataFrame:
-    """What the live boards showed for these statuses, from the first window to the last, silent ones too."""
+    """What the live boards showed for these statuses, from the first window to the last."""
     panes = statuses.select(window.pane("received_at").alias("window"))
     windows = spine(panes, "window", beyond=window.span - 1).select(window.start())
     boards = materialize(trend_boards(statuses, "received_at", window), "boards")
@@ -53,11 +53,11 @@ def board_report(statuses: DataFrame, window: Sliding = BOARD_WINDOW) -> DataFra
 
 def replay_lines(boards: DataFrame, ticks: int) -> DataFrame:
     """Render replay boards over windows of ``ticks``: per tick a heading, then its entries."""
-    headings = boards.where("rank = 1").select(
-        "tick", F.lit(1).alias("line_no"), heading(REPLAY_HEADING, ticks).alias("line")
-    )
-    entries = boards.select("tick", F.col("rank") + 1, F.format_string(COUNT_LINE, "tag", "volume"))
-    return headings.union(entries)
+    rank, line_no = F.col("rank"), F.col("line_no")
+    line_numbers = F.when(rank == 1, F.lit([1, 2])).otherwise(F.array(rank + 1))
+    entry = F.format_string(COUNT_LINE, "tag", "volume")
+    line = F.when(line_no == 1, heading(REPLAY_HEADING, ticks)).otherwise(entry)
+    return boards.withColumn("line_no", F.explode(line_numbers)).select("tick", line_no, line.alias("line"))
 
 
 def print_lines(lines: DataFrame) -> None:

@@ -72,7 +72,8 @@ def tag_lifecycle(statuses: DataFrame) -> DataFrame:
             F.max(F.when(halfway, F.col("missing"))).alias("missing"),
         )
     )
-    earlier_in_minute = F.sum("n").over(Window.partitionBy("tag", "minute").orderBy("created_at")) - F.col("n")
+    in_minute = Window.partitionBy("tag", "minute").orderBy("created_at")
+    earlier_in_minute = F.sum("n").over(in_minute) - F.col("n")
     return (
         lives.join(instants.drop("screen_name"), ["tag", "minute"])
         .withColumn("missing", F.col("missing") - earlier_in_minute)
@@ -118,7 +119,7 @@ def rising_tags(live: DataFrame, past: DataFrame) -> DataFrame:
     Past statuses that are also live are left out, and one is added to every count so that a tag
     without a past has a finite lift.
     """
-    only_past = lookup(past.select("status_id", "text"), live.select("status_id").distinct(), ["status_id"], "anti")
+    only_past = lookup(past, live.select("status_id").distinct(), ["status_id"], "anti")
     sides = live.select("text", F.lit(True).alias("is_live")).union(only_past.select("text", F.lit(False)))
     volumes = materialize(
         tag_occurrences(sides)

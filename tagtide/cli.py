@@ -19,13 +19,14 @@ from tagtide.jobs.replay import replay_archive
 from tagtide.plans.catalog import QUERIES
 from tagtide.session import build_session
 from tagtide.sources import tables
-from tagtide.sources.archive import DEFAULT_PATTERN, DEFAULT_PREFIX, read_archive
-from tagtide.sources.inbox import KAFKA_SCHEME, read_inbox, read_kafka_feed, send_heartbeat
+from tagtide.sources.archive import DEFAULT_PATTERN, DEFAULT_PREFIX, read_archive, write_archive
+from tagtide.sources.inbox import KAFKA_SCHEME, feed_stream, read_inbox, send_heartbeat, status_stream
+from tagtide.sources.scratch import temporary_tables
 from tagtide.streaming import boards, tracked
 from tagtide.streaming.capture import start_capture, start_feed_ingest
 from tagtide.streaming.cutoff import start_volume_with_cutoff
 from tagtide.streaming.episodes import start_tag_episodes
-from tagtide.streaming.floods import start_flood_alerts
+from tagtide.streaming.floods import FLOOD_THRESHOLD, start_flood_alerts
 from tagtide.streaming.new_tags import start_new_tags
 from tagtide.streaming.redeliveries import start_first_deliveries
 from tagtide.streaming.runtime import CONSOLE
@@ -48,9 +49,10 @@ _FLAGS = {
     "quiet": {"help": "do not print the report", "action": "store_true"},
     "report": {"help": f"folder for the text report, or '{CONSOLE}' to print it"},
     "sink": {"help": f"folder, or {KAFKA_SCHEME}host:port"},
-    "source": {"help": f"inbox folder; for the raw feed also {KAFKA_SCHEME}host:port/topic"},
+    "source": {"help": f"inbox folder, or {KAFKA_SCHEME}host:port/topic with the raw feed"},
     "statuses": {"help": "Parquet table of statuses"},
     "table": {"help": "folder of the table to maintain"},
+    "threshold": {"help": "statuses within a minute that raise an alert", "type": int},
     "time": {"help": "ISO time in UTC; default: now", "type": datetime.fromisoformat},
     "topic": {"help": "topic of the messages"},
     "tracks": {"help": "Parquet table of track_name and keyword"},
@@ -63,16 +65,6 @@ def _command(function: Callable) -> Callable:
     return function
 
 
-def _statuses(spark: SparkSession, source: str) -> DataFrame:
-    return read_inbox(spark, source, tables.STATUSES)
-
-
-def _feed(spark: SparkSession, source: str) -> DataFrame:
-    if source.startswith(KAFKA_SCHEME):
-        return read_kafka_feed(spark, *source.removeprefix(KAFKA_SCHEME).split("/", 1))
-    return read_inbox(spark, source, tables.FEED_MESSAGES)
-
-
 def _stored(spark: SparkSession, path: str, schema: str = tables.STATUSES) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -80,7 +72,7 @@ def _stored(spark: SparkSession, path: str, schema: str = tables.STATUSES) -> Da
 @_command
 def live_boards(spark, source, output, checkpoint, every=None, report=CONSOLE):
     """Keep the top-10 boards of volume, users and activeness over the last 30 seconds."""
-    return boards.start_trend_boards(_statuses(spark, source), output, checkpoint, every, report)
+    return boards.start_trend_boards(status_stream(spark, source), output, checkpoint, every, report)
 
 
 @_command
@@ -88,14 +80,14 @@ def top_tags_to_topic(
     spark, source, sink, checkpoint, keywords, topic=tracked.DEFAULT_TOPIC, every=None, report=CONSOLE
 ):
     """Follow keywords and publish each second's three most used tags to a topic."""
-    stream = _statuses(spark, source)
+    stream = status_stream(spark, source)
     return tracked.start_topic_publisher(stream, sink, checkpoint, keywords, topic, every, report)
 
 
 @_command
 def capture(spark, source, archive, checkpoint, prefix=DEFAULT_PREFIX, every=None, report=CONSOLE):
     """Store the stream in ten-minute archive folders and report the receiving rate."""
-    return start_capture(_statuses(spark, source), archive, checkpoint, prefix, every, report)
+    return start_capture(status_stream(spark, source), archive, checkpoint, prefix, every, report)
 
 
 @_command
@@ -109,75 +101,76 @@ def replay(spark, archive, output, pattern=DEFAULT_PATTERN, quiet=False):
 @_command
 def ingest_feed(spark, source, output, checkpoint, every=None):
     """Validate the raw feed into statuses, a quarantine and message counts."""
-    return start_feed_ingest(_feed(spark, source), output, checkpoint, every)
+    return start_feed_ingest(feed_stream(spark, source), output, checkpoint, every)
 
 
 @_command
 def feed_board(spark, source, output, checkpoint, every=None):
     """Keep the volume board straight from the raw feed."""
-    return boards.start_feed_board(_feed(spark, source), output, checkpoint, every)
+    return boards.start_feed_board(feed_stream(spark, source), output, checkpoint, every)
 
 
 @_command
 def distinct_users_board(spark, source, output, checkpoint, every=None):
     """Keep the board of tags by truly distinct accounts."""
-    return boards.start_distinct_users_board(_statuses(spark, source), output, checkpoint, every)
+    return boards.start_distinct_users_board(status_stream(spark, source), output, checkpoint, every)
 
 
 @_command
 def track_boards(spark, source, output, checkpoint, tracks, every=None):
     """Give every keyword list its three most used tags per second."""
     keywords = _stored(spark, tracks, tables.TRACK_KEYWORDS)
-    return tracked.start_track_boards(_statuses(spark, source), output, checkpoint, keywords, every)
+    return tracked.start_track_boards(status_stream(spark, source), output, checkpoint, keywords, every)
 
 
 @_command
 def volume_with_cutoff(spark, source, output, checkpoint, delay=DEFAULT_DELAY, every=None):
     """Publish tag volume by creation time and set late statuses aside."""
-    return start_volume_with_cutoff(_statuses(spark, source), output, checkpoint, every, delay)
+    return start_volume_with_cutoff(status_stream(spark, source), output, checkpoint, every, delay)
 
 
 @_command
 def drop_redeliveries(spark, source, output, checkpoint, every=None):
     """Pass each status on only once."""
-    return start_first_deliveries(_statuses(spark, source), output, checkpoint, every)
+    return start_first_deliveries(status_stream(spark, source), output, checkpoint, every)
 
 
 @_command
 def tag_totals(spark, source, table, checkpoint, every=None):
     """Keep a table of all-time totals per tag."""
-    return start_tag_totals(_statuses(spark, source), table, checkpoint, every)
+    return start_tag_totals(status_stream(spark, source), table, checkpoint, every)
 
 
 @_command
 def episodes(spark, source, output, checkpoint, every=None):
     """Cut the use of each tag into episodes that end after a minute of silence."""
-    return start_tag_episodes(_statuses(spark, source), output, checkpoint, every)
+    return start_tag_episodes(status_stream(spark, source), output, checkpoint, every)
 
 
 @_command
 def new_tags(spark, source, archive, output, checkpoint, every=None):
     """Announce tags that the archive has never seen, once three accounts have used them."""
-    return start_new_tags(_statuses(spark, source), output, checkpoint, read_archive(spark, archive), every)
+    archived = read_archive(spark, archive)
+    return start_new_tags(status_stream(spark, source), output, checkpoint, archived, every)
 
 
 @_command
-def flood_alerts(spark, source, output, checkpoint, every=None):
-    """Raise an alert when an account posts ten statuses within a minute."""
-    return start_flood_alerts(_statuses(spark, source), output, checkpoint, every)
+def flood_alerts(spark, source, output, checkpoint, threshold=FLOOD_THRESHOLD, every=None):
+    """Raise an alert when an account posts too many statuses within a minute."""
+    return start_flood_alerts(status_stream(spark, source), output, checkpoint, every, threshold)
 
 
 @_command
 def net_volume(spark, source, notices, output, checkpoint, every=None):
     """Publish tag volume per minute net of quickly withdrawn statuses."""
     withdrawals = read_inbox(spark, notices, tables.DELETION_NOTICES)
-    return start_net_volume(_statuses(spark, source), withdrawals, output, checkpoint, every)
+    return start_net_volume(status_stream(spark, source), withdrawals, output, checkpoint, every)
 
 
 @_command
 def stories(spark, source, output, checkpoint, every=None):
     """Follow groups of tags that burst together as they grow, split, merge and end."""
-    return start_story_tracking(_statuses(spark, source), output, checkpoint, every)
+    return start_story_tracking(status_stream(spark, source), output, checkpoint, every)
 
 
 @_command
@@ -186,6 +179,18 @@ def heartbeat(spark, source, time=None):
     send_heartbeat(spark, source, time or datetime.now(timezone.utc))
 
 
+@_command
+def import_archive(spark, statuses, archive):
+    """Store a table of statuses in the archive folders that its column 'folder' names."""
+    write_archive(_stored(spark, statuses, tables.ARCHIVED_STATUSES), archive)
+
+
+@_command
+def compact(spark, archive, output, pattern="*"):
+    """Copy archive folders to another archive, each as a few large files."""
+    archive_upkeep.compact(spark, archive, pattern, output)
+
+
 @_command
 def backfill(spark, statuses, archive, prefix=archive_upkeep.BACKFILL_PREFIX):
     """File stored statuses into archive folders by creation time."""
@@ -254,8 +259,10 @@ def _parser() -> argparse.ArgumentParser:
     for name, function in _COMMANDS.items():
         command = commands.add_parser(name, help=_summary(function), description=_summary(function))
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            command.add_argument(f"--{parameter.name}", **_FLAGS[parameter.name], **presence)
+            required = parameter.default is parameter.empty
+            default = None if required else parameter.default
+            flag = _FLAGS[parameter.name]
+            command.add_argument(f"--{parameter.name}", required=required, default=default, **flag)
     commands.add_parser("queries", help="List the ready-made queries.")
     return parser
 
@@ -268,6 +275,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, function in QUERIES.items():
             print(f"{name:<28} {_summary(function)}")
         return
-    outcome = _COMMANDS[command](spark or build_session(f"tagtide {command}"), **options)
-    if isinstance(outcome, StreamingQuery):
-        outcome.awaitTermination()
+    spark = spark or build_session(f"tagtide {command}")
+    with temporary_tables(spark):
+        outcome = _COMMANDS[command](spark, **options)
+        if isinstance(outcome, StreamingQuery):
+            outcome.awaitTermination()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 _HASHTAG = "#(?<![^ ]#)[^ ]*"
 _WORD = "(?<![^ ])[^ #]++(?!#)"
 _TAG_STEM = r"^#+([\p{L}\p{M}\p{Nd}_]*)"
+_REPOST = "^RT @([^ :]+):"
 
 
 def hashtags(text: Column | str = "text") -> Column:
@@ -37,6 +38,11 @@ def word_set(text: Column | str = "text") -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
 
 
+def reposted_account(text: Column | str = "text") -> Column:
+    """The account in a text that starts like ``RT @name:``; null if it is no repost."""
+    return F.get(F.regexp_extract_all(text, F.lit(_REPOST), 1), 0)
+
+
 def tag_base(tag: Column | str) -> Column:
     """What the spellings of a tag have in common: ``#Vel,`` and ``##VEL`` both give ``vel``.
 

@@ -1,4 +1,4 @@
-"""Keeping the archive in order: backfilling it, honouring deletions and consolidating captures.
+"""Keeping the archive in order: backfills, compaction, deletions and consolidated captures.
 
 Each job can be run again, whether it failed or succeeded, and leaves the same rows.
 """
@@ -31,6 +31,17 @@ def backfill(statuses: DataFrame, root: str, prefix: str = BACKFILL_PREFIX) -> N
     archive.write_archive(statuses.withColumn("folder", folder), root, part=f"backfill-{prefix}")
 
 
+def compact(spark: SparkSession, root: str, pattern: str, target: str) -> None:
+    """Copy the matching folders to the archive at ``target``, each as a few large files.
+
+    A capture adds a part to a folder with every micro-batch, which is slow to list and to read. The
+    originals stay where they are, for their owner to retire.
+    """
+    if target.rstrip("/") == root.rstrip("/"):
+        raise ValueError("compact into another archive, or every status would be stored twice")
+    archive.write_archive(archive.read_archive(spark, root, pattern), target, part="compacted")
+
+
 def apply_deletions(root: str, notices: DataFrame) -> None:
     """Remove from the archive every copy of the statuses that ``notices`` withdraws.
 

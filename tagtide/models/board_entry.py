@@ -49,5 +49,9 @@ def predict_board_entries(
     training = examples.where(F.col("minute") + horizon < first_test)
     probability = fit_probability(training, list(map(F.col, features)), F.col("entered"))
     return examples.where(F.col("minute").between(first_test, last_known)).select(
-        slot_start("minute", MINUTE).alias("minute_start"), "tag", "rank", "entered", probability.alias("probability")
+        slot_start("minute", MINUTE).alias("minute_start"),
+        "tag",
+        "rank",
+        "entered",
+        probability.alias("probability"),
     )

@@ -23,16 +23,19 @@ def forecast_volumes(statuses: DataFrame, test_minutes: int = 30) -> DataFrame:
     which say nothing about a tag, so it does not learn from them.
     """
     last = statuses.agg(F.max(slot("received_at", MINUTE))).first()[0] or 0
-    panes = materialize(minute_volumes(statuses, "received_at").withColumnRenamed("minute", "pane"), "minutes")
+    volumes = minute_volumes(statuses, "received_at")
+    panes = materialize(volumes.withColumnRenamed("minute", "pane"), "minutes")
     age = F.col("window") - F.col("pane")
+    volume = sum_if(age == 0, "volume")
     history = F.array(*[sum_if(age == back, "volume") for back in range(1, HISTORY_MINUTES + 1)])
     examples = materialize(
-        slide(panes, ["tag"], HISTORY_MINUTES + 1, sum_if(age == 0, "volume").alias("volume"), history.alias("history"))
+        slide(panes, ["tag"], HISTORY_MINUTES + 1, volume.alias("volume"), history.alias("history"))
         .where((sum(_recent(HISTORY_MINUTES)) >= MIN_RECENT_VOLUME) & (F.col("window") <= last)),
         "examples",
     )
     is_test = F.col("window") > last - test_minutes
-    training = lookup(examples.where(~is_test), panes.select(F.col("pane").alias("window")).distinct(), ["window"], "semi")
+    live_minutes = panes.select(F.col("pane").alias("window")).distinct()
+    training = lookup(examples.where(~is_test), live_minutes, ["window"], "semi")
     estimate = fit_mean(training, _features(), F.log1p("volume"), fallback=_log_mean(3))
     return examples.where(is_test).select(
         slot_start("window", MINUTE).alias("minute_start"),
@@ -57,4 +60,5 @@ def _features() -> list[Column]:
     steadiness = sum(F.signum(volume) for volume in volumes) / HISTORY_MINUTES
     levels = [_log_mean(minutes) for minutes in (1, 2, 3, 5, HISTORY_MINUTES)]
     floors = [F.log1p(F.least(*_recent(minutes))) for minutes in (2, 3)]
-    return [*levels, *floors, steadiness, steadiness * levels[0], steadiness * levels[-1], F.log1p(F.greatest(*volumes))]
+    peak = F.log1p(F.greatest(*volumes))
+    return [*levels, *floors, steadiness, steadiness * levels[0], steadiness * levels[-1], peak]

@@ -21,7 +21,10 @@ def spam_scores(statuses: DataFrame, labels: DataFrame, folds: int = 3) -> DataF
     accounts = materialize(behaviour.join(labels, "screen_name", "left"), "accounts")
     labelled = accounts.where(F.col("is_spam").isNotNull())
     fold = F.pmod(F.hash("screen_name"), F.lit(folds))
-    scores = [fit_probability(labelled.where(fold != held), features, F.col("is_spam")) for held in range(folds)]
+    scores = [
+        fit_probability(labelled.where(fold != held_out), features, F.col("is_spam"))
+        for held_out in range(folds)
+    ]
     return accounts.select("screen_name", "n_statuses", "is_spam", F.array(*scores)[fold].alias("spam_score"))
 
 

@@ -53,9 +53,10 @@ def suggest_tags(statuses: DataFrame, associations: DataFrame, size: int = 3) ->
     """The ``size`` best tags, best first, for each delivery that has a word. Its own tags play no part."""
     delivery = ["status_id", "received_at", "has_tag"]
     words = (
-        statuses.select("status_id", "received_at", "text")
-        .distinct()
-        .select("status_id", "received_at", (tag_count() > 0).alias("has_tag"), F.explode(F.array(word_set())).alias("words"))
+        statuses.groupBy("status_id", "received_at")
+        .agg(F.any_value("text").alias("text"))
+        .withColumn("has_tag", tag_count() > 0)
+        .withColumn("words", F.explode(F.array(word_set())))
         .where(F.size("words") > 0)
         .select(*delivery, F.explode(F.array_append("words", _ANY)).alias("word"))
     )

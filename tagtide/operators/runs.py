@@ -6,7 +6,7 @@ windows are, there are at most two runs per pane and key. Shuffles and sorts wor
 are spelled out last, on the way to the output.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,6 +74,34 @@ def sliding_sums(panes: DataFrame, keys: Sequence[str], measures: Sequence[str],
     return add_up(pane_runs(panes, span), keys, measures)
 
 
+def sliding_merge(
+    panes: DataFrame, keys: Sequence[str], measures: Mapping[str, Callable[[Column], Column]], span: int
+) -> DataFrame:
+    """``sliding_sums`` for aggregates that cannot take a pane back, such as the union of sketches.
+
+    ``measures`` names the aggregate of each column. It is worked out afresh, but only where a pane
+    enters or leaves.
+    """
+    enters, edge = F.col("enters"), F.col("edge")
+    course = Window.partitionBy(*keys, "block", "shard").orderBy(edge)
+    frame = course.rangeBetween(1 - span, 0)
+    start = F.shiftleft("block", _SCAN_BITS)
+    return (
+        sharded(in_blocks(pane_runs(panes, span), _SCAN_BITS), ["block"], keys)
+        .withColumn("enters", F.explode(F.lit([True, False])))
+        .withColumn("edge", F.col("pane") + F.when(enters, 0).otherwise(span))
+        .select(
+            *keys,
+            F.greatest(edge, start).alias("first"),
+            (F.least(F.lead(edge).over(course), start + 2**_SCAN_BITS) - 1).alias("last"),
+            F.bool_or(enters).over(frame).alias("has_panes"),
+            *[merge(F.when(enters, F.col(name))).over(frame).alias(name) for name, merge in measures.items()],
+        )
+        .where(F.col("has_panes") & (F.col("first") <= F.col("last")))
+        .drop("has_panes")
+    )
+
+
 def clip(runs: DataFrame, first: int, last: int) -> DataFrame:
     """The part of each run that lies in the windows from ``first`` to ``last``."""
     ends = {"first": F.greatest("first", F.lit(first)), "last": F.least("last", F.lit(last))}

@@ -62,8 +62,8 @@ def count_per_pane(rows: DataFrame, clock: str, window: Sliding, key: str, name:
 def slide(panes: DataFrame, keys: Sequence[str], span: int, *measures: Column) -> DataFrame:
     """Aggregate rows with a ``pane`` number per ``window`` of ``span`` panes and ``keys``.
 
-    This is for ``measures`` that are not plain sums, such as sketches; they may refer to both ``pane``
-    and ``window``. Panes are shuffled once per block of windows that needs them, and only then copied
+    This is for ``measures`` that differ in every window because they refer to both ``pane`` and
+    ``window``. Panes are shuffled once per block of windows that needs them, and only then copied
     into their windows, so the ``span``-fold rows never cross the network.
     """
     blocks = in_blocks(pane_runs(panes, span), (span * _SPANS_PER_BLOCK).bit_length())

@@ -4,19 +4,18 @@ Jobs that work on stored folders first lay the archive table out as such, in scr
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tagtide.analytics import replay
+from tagtide.analytics import inventory, replay, reports
 from tagtide.jobs import archive_upkeep
 from tagtide.jobs.replay import replay_archive
 from tagtide.plans import sql
 from tagtide.sources import tables
-from tagtide.sources.archive import DEFAULT_PATTERN, DEFAULT_PREFIX, folder_millis, read_archive, write_archive
+from tagtide.sources.archive import DEFAULT_PATTERN, folder_millis, is_capture, read_archive, write_archive
 from tagtide.sources.scratch import work_dir
 
 
 def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.archived_statuses(spark, data_dir).where(F.col("folder").startswith(f"{DEFAULT_PREFIX}-"))
+    return tables.archived_statuses(spark, data_dir).where(is_capture())
 
 
 def _stored_archive(spark: SparkSession, data_dir: str) -> str:
@@ -37,9 +36,23 @@ FROM {sql.tick_counts(sql.occurrences(sql.ticked(sql.CAPTURES)), "tag", "volume"
 """
 
 
+def replay_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A replay of the captures as the text that people read: per tick a heading and its top 10 tags."""
+    return reports.replay_lines(replay.replay_boards(_captures(spark, data_dir)), replay.REPLAY_TICKS)
+
+
+REPLAY_REPORT_LINES_SQL = f"""
+WITH boards AS ({REPLAY_ARCHIVE_TOP10_SQL})
+SELECT DISTINCT tick, 1 AS line_no, 'Popular topics in last 10 seconds (' || total_tags || ' total):' AS line
+FROM boards
+UNION ALL
+SELECT tick, rank + 1, tag || ' (' || volume || ' tweets)' FROM boards
+"""
+
+
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each capture folder holds, to plan a replay."""
-    return replay.folder_inventory(read_archive(spark, _stored_archive(spark, data_dir), DEFAULT_PATTERN))
+    return inventory.folder_inventory(read_archive(spark, _stored_archive(spark, data_dir), DEFAULT_PATTERN))
 
 
 ARCHIVE_SCAN_SQL = f"""
@@ -52,6 +65,19 @@ GROUP BY folder, suffix
 """
 
 
+def archive_folder_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many statuses of each archive folder are in no other, to find the folders that only repeat."""
+    return inventory.folder_overlap(tables.archived_statuses(spark, data_dir))
+
+
+ARCHIVE_FOLDER_OVERLAP_SQL = """
+WITH spread AS (SELECT status_id, count(DISTINCT folder) AS n_folders FROM archived_statuses GROUP BY ALL)
+SELECT folder, count(DISTINCT status_id) AS n_ids,
+       count(DISTINCT status_id) FILTER (n_folders = 1) AS n_unique, n_unique / n_ids AS unique_share
+FROM archived_statuses JOIN spread USING (status_id) GROUP BY folder
+"""
+
+
 def first_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a replay of the captures starts and ends, and how many ticks it takes."""
     return replay.replay_extent(_captures(spark, data_dir))
@@ -84,6 +110,17 @@ def replay_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 REPLAY_TICKS_SQL = f"SELECT status_id, folder, created_at, tick FROM {sql.ticked(sql.CAPTURES)}"
 
 
+def replay_volume_10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every tick, all tags ranked by volume over the last 10 ticks."""
+    return replay.replay_volume_ranking(_captures(spark, data_dir), 10)
+
+
+REPLAY_VOLUME_10_SQL = f"""
+SELECT tick, tag, volume, rank
+FROM {sql.tick_counts(sql.occurrences(sql.ticked(sql.CAPTURES)), "tag", "volume", 10)}
+"""
+
+
 def replay_volume_60(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every tick, all tags ranked by volume over the last 60 ticks."""
     return replay.replay_volume_ranking(_captures(spark, data_dir), 60)

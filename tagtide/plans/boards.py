@@ -41,6 +41,17 @@ SELECT *, count(*) OVER (PARTITION BY window_start) AS total_tags FROM {sql.scor
 """
 
 
+def users_per_tag_2s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct accounts per tag in each two-second pane, which the users board adds up."""
+    return boards.pane_users(tables.statuses(spark, data_dir))
+
+
+USERS_PER_TAG_2S_SQL = f"""
+SELECT window_start, window_end, tag, count(DISTINCT screen_name) AS n_users
+FROM {sql.windowed(sql.occurrences(), "created_at", 2, 2)} GROUP BY ALL
+"""
+
+
 def event_time_boards_30s(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three top-10 boards by creation time, free of delivery delays."""
     return boards.trend_boards(tables.statuses(spark, data_dir))
@@ -60,6 +71,27 @@ FROM {sql.volumes("created_at", 10, 1)} WHERE rank <= 10
 """
 
 
+def top3_volume_1s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most used tags of each second of creation time, among all statuses."""
+    return boards.volume_board(tables.statuses(spark, data_dir), window=Sliding(1, 1), size=3)
+
+
+TOP3_VOLUME_1S_SQL = f"""
+SELECT window_start, window_end, rank, tag, volume, total_tags
+FROM {sql.volumes("created_at", 1, 1)} WHERE rank <= 3
+"""
+
+
+def volume_10s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every second, all tags ranked by volume over the last 10 seconds."""
+    return boards.volume_ranking(tables.statuses(spark, data_dir), Sliding(10, 1))
+
+
+VOLUME_10S_SQL = f"""
+SELECT window_start, window_end, tag, volume, rank FROM {sql.volumes("created_at", 10, 1)}
+"""
+
+
 def volume_60s(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every second, all tags ranked by volume over the last 60 seconds."""
     return boards.volume_ranking(tables.statuses(spark, data_dir), Sliding(60, 1))
@@ -135,7 +167,8 @@ lines AS (
     SELECT window_start, list_position(['volume', 'users', 'activeness'], board), rank,
            tag || ' (' || score || if(board = 'users', ' Unique Users)', ' tweets)')
     FROM boards)
-SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY section, rank)::INT AS line_no, line
+SELECT window_start,
+       row_number() OVER (PARTITION BY window_start ORDER BY section, rank)::INT AS line_no, line
 FROM lines
 """
 
@@ -182,7 +215,8 @@ def board_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BOARD_CLOCK_DRIFT_SQL = f"""
-SELECT window_start, max(tag) FILTER (a.rank = 1) AS arrival_leader, max(tag) FILTER (e.rank = 1) AS event_leader,
+SELECT window_start,
+       max(tag) FILTER (a.rank = 1) AS arrival_leader, max(tag) FILTER (e.rank = 1) AS event_leader,
        count(a.rank)::INT AS n_arrival, count(e.rank)::INT AS n_event,
        (count(*) FILTER (a.rank IS NOT NULL AND e.rank IS NOT NULL))::INT AS n_shared,
        (count(*) FILTER (a.rank = e.rank))::INT AS n_same_rank
@@ -194,7 +228,8 @@ GROUP BY ALL
 
 def spam_free_board_1m(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 10 tags per minute without known spam and repeats, beside their uncleaned standing."""
-    return board_history.spam_free_board(tables.statuses(spark, data_dir), tables.account_labels(spark, data_dir))
+    labels = tables.account_labels(spark, data_dir)
+    return board_history.spam_free_board(tables.statuses(spark, data_dir), labels)
 
 
 SPAM_FREE_BOARD_1M_SQL = f"""
@@ -203,7 +238,9 @@ WITH counts AS (
            count(DISTINCT status_id) FILTER (is_spam IS NOT TRUE) AS n_statuses
     FROM {sql.occurrences()} LEFT JOIN account_labels USING (screen_name)
     WHERE created_at IS NOT NULL GROUP BY ALL),
-raw AS (SELECT * EXCLUDE (rank, total_tags), rank AS raw_rank FROM {sql.ranked("counts", "minute_start", "raw_volume")})
+raw AS (
+    SELECT * EXCLUDE (rank, total_tags), rank AS raw_rank
+    FROM {sql.ranked("counts", "minute_start", "raw_volume")})
 SELECT minute_start, rank, tag, n_statuses, raw_volume, raw_rank
 FROM {sql.ranked("raw", "minute_start", "n_statuses")} WHERE rank <= 10 AND n_statuses > 0
 """

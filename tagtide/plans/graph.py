@@ -9,7 +9,8 @@ from tagtide.sources import tables
 _LINKS = f"""
 held AS MATERIALIZED {sql.held_tags()},
 links AS (
-    SELECT a.tag, b.tag AS other_tag, a.created_at FROM held a JOIN held b USING (row_no) WHERE a.tag <> b.tag)"""
+    SELECT a.tag, b.tag AS other_tag, a.created_at
+    FROM held a JOIN held b USING (row_no) WHERE a.tag <> b.tag)"""
 
 
 def first_degree_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.analytics.monitoring import capture_summary
+from tagtide.analytics.inventory import capture_summary
 from tagtide.jobs.replay import replay_archive
 from tagtide.plans import sql
 from tagtide.plans.audiences import SHOW_KEYWORD
 from tagtide.sources import tables
 from tagtide.sources.archive import DEFAULT_PATTERN, DEFAULT_PREFIX, FOLDER_SECONDS, read_archive
 from tagtide.sources.scratch import work_dir
+from tagtide.streaming.arrival import disorder_seconds
 from tagtide.streaming.boards import start_distinct_users_board, start_feed_board, start_trend_boards
 from tagtide.streaming.capture import start_capture, start_feed_ingest
 from tagtide.streaming.cutoff import start_volume_with_cutoff
@@ -19,7 +20,7 @@ from tagtide.streaming.floods import start_flood_alerts
 from tagtide.streaming.new_tags import start_new_tags
 from tagtide.streaming.playback import play
 from tagtide.streaming.redeliveries import start_first_deliveries
-from tagtide.streaming.runtime import disorder_seconds, read_output
+from tagtide.streaming.runtime import read_output
 from tagtide.streaming.stories import start_story_tracking
 from tagtide.streaming.totals import read_tag_totals, start_tag_totals
 from tagtide.streaming.tracked import start_topic_publisher, start_track_boards
@@ -55,13 +56,10 @@ def archive_status_stream(spark: SparkSession, data_dir: str, prefix: str = DEFA
 
 
 ARCHIVE_STATUS_STREAM_SQL = f"""
-WITH filed AS (SELECT *, {sql.floor_time("received_at", 600)} + INTERVAL 10 MINUTE AS interval_end FROM statuses),
-intervals AS (
-    SELECT unnest(generate_series(min(interval_end), max(interval_end), INTERVAL 10 MINUTE)) AS interval_end FROM filed)
 SELECT interval_end, 'capture-' || epoch_ms(interval_end) AS folder, count(status_id) AS n_statuses,
        count(DISTINCT status_id) AS n_ids, coalesce(sum(length(text)), 0)::BIGINT AS n_chars,
        n_statuses // 10 AS per_minute, 'Receiving: ' || per_minute || ' tweets per minutes' AS line
-FROM intervals LEFT JOIN filed USING (interval_end) GROUP BY interval_end
+FROM {sql.BY_ARCHIVE_INTERVAL} GROUP BY interval_end
 """
 
 
@@ -147,7 +145,9 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, play(start_first_deliveries, tables.statuses(spark, data_dir)))
 
 
-STREAM_DROP_REDELIVERIES_SQL = "SELECT DISTINCT ON (status_id) * FROM statuses ORDER BY status_id, received_at"
+STREAM_DROP_REDELIVERIES_SQL = """
+SELECT DISTINCT ON (status_id) * FROM statuses ORDER BY status_id, received_at
+"""
 
 
 def stream_tag_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +169,8 @@ def stream_tag_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_TAG_EPISODES_SQL = f"""
 WITH uses AS (
-    SELECT *, lag(received_at) OVER (PARTITION BY tag ORDER BY received_at) AS previous FROM {sql.occurrences()}),
+    SELECT *, lag(received_at) OVER (PARTITION BY tag ORDER BY received_at) AS previous
+    FROM {sql.occurrences()}),
 episodes AS (
     SELECT *, count(*) FILTER (received_at > previous + INTERVAL 60 SECOND)
               OVER (PARTITION BY tag ORDER BY received_at) AS episode
@@ -208,7 +209,8 @@ alerts AS (
     UNION ALL
     SELECT screen_name, min(received_at) FROM alerts JOIN floods USING (screen_name)
     WHERE received_at >= alert_at + INTERVAL 10 MINUTE GROUP BY screen_name)
-SELECT screen_name, alert_at, load AS n_statuses FROM alerts JOIN floods USING (screen_name) WHERE received_at = alert_at
+SELECT screen_name, alert_at, load AS n_statuses
+FROM alerts JOIN floods USING (screen_name) WHERE received_at = alert_at
 """
 
 

@@ -15,13 +15,26 @@ def rate_filled_1m(spark: SparkSession, data_dir: str) -> DataFrame:
 RATE_FILLED_1M_SQL = f"""
 WITH arrivals AS (SELECT status_id, {sql.floor_time("received_at", 60)} AS minute_start FROM statuses),
 minutes AS (
-    SELECT unnest(generate_series(min(minute_start), max(minute_start), INTERVAL 1 MINUTE)) AS minute_start FROM arrivals)
+    SELECT unnest(generate_series(min(minute_start), max(minute_start), INTERVAL 1 MINUTE)) AS minute_start
+    FROM arrivals)
 SELECT minute_start, count(status_id) AS n_statuses,
        (sum(count(status_id)) OVER (ORDER BY minute_start ROWS 9 PRECEDING) // 10)::BIGINT AS per_minute
 FROM minutes LEFT JOIN arrivals USING (minute_start) GROUP BY minute_start
 """
 
 
+def rate_10m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receiving rate of every ten minutes, as a capture of these statuses would have reported it."""
+    return monitoring.interval_rates(tables.statuses(spark, data_dir))
+
+
+RATE_10M_SQL = f"""
+SELECT interval_end, count(status_id) AS n_statuses, n_statuses // 10 AS per_minute,
+       'Receiving: ' || per_minute || ' tweets per minutes' AS line
+FROM {sql.BY_ARCHIVE_INTERVAL} GROUP BY interval_end
+"""
+
+
 def feed_health_1m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute, how many feed messages were statuses, notices, keep-alives or damaged."""
     return monitoring.feed_health(tables.feed_messages(spark, data_dir))
@@ -30,7 +43,8 @@ def feed_health_1m(spark: SparkSession, data_dir: str) -> DataFrame:
 FEED_HEALTH_1M_SQL = f"""
 SELECT minute_start, kind, count(*) AS n_messages, coalesce(sum(strlen(payload)), 0)::BIGINT AS n_bytes,
        count(*) / sum(count(*)) OVER (PARTITION BY minute_start) AS share
-FROM (SELECT *, {sql.floor_time("received_at", 60)} AS minute_start FROM {sql.FEED}) GROUP BY minute_start, kind
+FROM (SELECT *, {sql.floor_time("received_at", 60)} AS minute_start FROM {sql.FEED})
+GROUP BY minute_start, kind
 """
 
 
@@ -41,10 +55,12 @@ def delivery_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DELIVERY_OUTAGES_SQL = """
 WITH gaps AS (
-    SELECT lag(received_at) OVER (ORDER BY received_at) AS outage_start, received_at AS outage_end FROM statuses)
+    SELECT lag(received_at) OVER (ORDER BY received_at) AS outage_start, received_at AS outage_end
+    FROM statuses)
 SELECT *, (epoch_us(outage_end) - epoch_us(outage_start)) // 1000 AS duration_ms,
        (SELECT count(DISTINCT status_id) FROM statuses
-        WHERE created_at > outage_start AND created_at < outage_end AND received_at >= outage_end) AS n_recovered
+        WHERE created_at > outage_start AND created_at < outage_end
+          AND received_at >= outage_end) AS n_recovered
 FROM gaps WHERE outage_end >= outage_start + INTERVAL 30 SECOND
 """
 
@@ -65,3 +81,22 @@ FROM (SELECT unnest([0, 2, 10, 30, 60, 600, 3600]) AS delay_seconds)
 LEFT JOIN fronts ON created_at < front - to_seconds(delay_seconds)
 GROUP BY delay_seconds
 """
+
+
+def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ten minutes, how many statuses were delivered again, how much later and with what changes."""
+    return monitoring.redelivery_audit(tables.statuses(spark, data_dir))
+
+
+REDELIVERY_AUDIT_SQL = f"""
+WITH per_status AS (
+    SELECT min(received_at) AS first_received_at, count(*) AS copies,
+           count(DISTINCT received_at) AS deliveries,
+           count(DISTINCT (created_at, screen_name, text)) AS versions,
+           (epoch_us(max(received_at)) - epoch_us(min(received_at))) // 1000 AS gap_ms
+    FROM statuses GROUP BY status_id)
+SELECT {sql.floor_time("first_received_at", 600)} AS interval_start, count(*) AS n_ids,
+       sum(copies)::BIGINT AS n_rows, count(*) FILTER (deliveries > 1) AS n_redelivered,
+       count(*) FILTER (versions > 1) AS n_altered, max(gap_ms) AS max_gap_ms
+FROM per_status GROUP BY ALL
+"""

@@ -69,7 +69,9 @@ def boards(time: str) -> str:
 
 def ticked(source: str) -> str:
     """The dated rows of ``source`` with their replay ``tick``."""
-    return f"(SELECT *, dense_rank() OVER (ORDER BY created_at) AS tick FROM {source} WHERE created_at IS NOT NULL)"
+    return f"""(
+        SELECT *, dense_rank() OVER (ORDER BY created_at) AS tick
+        FROM {source} WHERE created_at IS NOT NULL)"""
 
 
 def tick_counts(source: str, key: str, name: str, ticks: int) -> str:
@@ -81,6 +83,15 @@ def tick_counts(source: str, key: str, name: str, ticks: int) -> str:
     return ranked(counts, "tick", name, key)
 
 
+BY_ARCHIVE_INTERVAL = f"""(
+    WITH filed AS (
+        SELECT *, {floor_time("received_at", 600)} + INTERVAL 10 MINUTE AS interval_end FROM statuses),
+    intervals AS (
+        SELECT unnest(generate_series(min(interval_end), max(interval_end), INTERVAL 10 MINUTE))
+               AS interval_end
+        FROM filed)
+    SELECT * FROM intervals LEFT JOIN filed USING (interval_end))"""
+
 TRACKED = """(
     SELECT track_name, statuses.*
     FROM statuses
@@ -96,13 +107,15 @@ LOADS = """(
 
 FEED = r"""(
     WITH objects AS (
-        SELECT *, CASE WHEN json_valid(payload) THEN CASE json_type(payload) WHEN 'OBJECT' THEN payload END END AS object
+        SELECT *, CASE WHEN json_valid(payload)
+                       THEN CASE json_type(payload) WHEN 'OBJECT' THEN payload END END AS object
         FROM feed_messages),
     fields AS (
         SELECT *,
                CASE WHEN json_type(object, '$.id') IN ('BIGINT', 'UBIGINT')
                     THEN try_cast(object ->> '$.id' AS BIGINT) END AS status_id,
-               try_strptime(object ->> '$.created_at', '%a %b %d %H:%M:%S %z %Y') AT TIME ZONE 'UTC' AS created_at,
+               try_strptime(object ->> '$.created_at', '%a %b %d %H:%M:%S %z %Y')
+                   AT TIME ZONE 'UTC' AS created_at,
                CASE json_type(object, '$.user.screen_name') WHEN 'VARCHAR'
                     THEN object ->> '$.user.screen_name' END AS screen_name,
                CASE json_type(object, '$.text') WHEN 'VARCHAR' THEN object ->> '$.text' END AS text
@@ -112,6 +125,7 @@ FEED = r"""(
                 WHEN object IS NULL THEN 'malformed'
                 WHEN json_exists(object, '$.delete') THEN 'delete'
                 WHEN json_exists(object, '$.limit') THEN 'limit'
-                WHEN status_id IS NULL OR created_at IS NULL OR screen_name IS NULL OR text IS NULL THEN 'invalid'
+                WHEN status_id IS NULL OR created_at IS NULL OR screen_name IS NULL OR text IS NULL
+                THEN 'invalid'
                 ELSE 'status' END AS kind
     FROM fields)"""

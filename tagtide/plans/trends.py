@@ -1,13 +1,12 @@
 """The course of hashtags over time, and the tables that record it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagtide.analytics import trends
 from tagtide.jobs import summaries, volume_table
 from tagtide.plans import sql
 from tagtide.sources import tables
-from tagtide.sources.archive import DEFAULT_PREFIX
+from tagtide.sources.archive import is_capture
 from tagtide.sources.scratch import work_dir
 
 _DATED_USES = f"""(
@@ -45,7 +44,8 @@ WITH uses AS (
     FROM {_DATED_USES})
 SELECT tag, count(*) AS volume, min(created_at) AS first_seen, max(created_at) AS last_seen,
        min(screen_name) FILTER (created_at = opened) AS first_user,
-       first(minute_start ORDER BY in_minute DESC, minute_start) AS peak_minute, max(in_minute) AS peak_volume,
+       first(minute_start ORDER BY in_minute DESC, minute_start) AS peak_minute,
+       max(in_minute) AS peak_volume,
        min(created_at) FILTER (share_so_far >= 0.5) AS half_time
 FROM uses GROUP BY tag
 """
@@ -83,7 +83,7 @@ FROM (SELECT *, unnest(['minute', 'hour', 'day']) AS grain FROM {_DATED_USES}) G
 
 def tags_rising_over_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's share of the live stream against its share of the captures."""
-    past = tables.archived_statuses(spark, data_dir).where(F.col("folder").startswith(f"{DEFAULT_PREFIX}-"))
+    past = tables.archived_statuses(spark, data_dir).where(is_capture())
     return trends.rising_tags(tables.statuses(spark, data_dir), past)
 
 
@@ -105,7 +105,8 @@ def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TAG_SPELLING_VARIANTS_SQL = rf"""
 WITH spellings AS (
-    SELECT nfc_normalize(lower(regexp_extract(ltrim(tag, '#'), '^[\pL\pM\p{{Nd}}_]*'))) AS base, tag, count(*) AS n
+    SELECT nfc_normalize(lower(regexp_extract(ltrim(tag, '#'), '^[\pL\pM\p{{Nd}}_]*'))) AS base,
+           tag, count(*) AS n
     FROM {sql.occurrences()} GROUP BY tag)
 SELECT base, sum(n)::BIGINT AS volume, count(*) AS n_spellings,
        first(tag ORDER BY n DESC, tag) AS top_spelling, max(n) AS top_volume

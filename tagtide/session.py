@@ -4,18 +4,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Live and iterative jobs build the same plans again and again. These let them reuse generated code
+    # and skip recording a Python call site for every column expression.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "tagtide", master: str | None = None, settings: Mapping[str, object] | None = None
 ) -> SparkSession:
     """Start a session in UTC. Sizing and ``spark.checkpoint.dir`` come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.skewJoin.enabled": "true",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -53,6 +53,11 @@ def folder_end(folder: Column | str = "folder") -> Column:
     return from_epoch_micros(folder_millis(folder) * 1000)
 
 
+def is_capture() -> Column:
+    """Whether the ``folder`` of a row matches ``DEFAULT_PATTERN``."""
+    return F.col("folder").startswith(f"{DEFAULT_PREFIX}-")
+
+
 def write_archive(statuses: DataFrame, root: str, part: str = "import") -> None:
     """Store statuses under the name in their ``folder`` column."""
     replace_partitions(statuses.withColumn("part", F.lit(part)), root, LAYOUT)

@@ -73,6 +73,17 @@ def parse_feed(messages: DataFrame) -> DataFrame:
     )
 
 
+def statuses_from_feed(messages: DataFrame) -> DataFrame:
+    """The feed as input for the live jobs: its statuses, and a heartbeat for every other message."""
+
+    def of_status(name: str) -> Column:
+        return F.when(F.col("kind") == "status", F.col(name)).alias(name)
+
+    return parse_feed(messages).select(
+        *map(of_status, ("status_id", "created_at")), "received_at", *map(of_status, ("screen_name", "text"))
+    )
+
+
 def _envelope(payload: Column) -> Column:
     """Parse the payload in a list before an end mark, since Spark ignores what trails a JSON value."""
     wrapped = F.concat(F.lit('{"items":['), payload, F.lit(',{"end_of_payload":true}]}'))

@@ -12,24 +12,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide.functions.clock import from_instant
+from tagtide.sources import tables
+from tagtide.sources.feed import statuses_from_feed
 
 KAFKA_SCHEME = "kafka://"
+MAX_FILES_SETTING = "spark.tagtide.maxFilesPerBatch"
 
 _OFFSET_BITS = 48
 
 
-def read_inbox(
-    spark: SparkSession, folder: str, schema: StructType | str, max_files: int | None = None
-) -> DataFrame:
-    """Stream the files under ``folder``, oldest first and at most ``max_files`` per micro-batch."""
+def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Stream the files under ``folder``, oldest first. ``MAX_FILES_SETTING`` limits those of a batch."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if max_files:
+    if max_files := spark.conf.get(MAX_FILES_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
 
 
+def feed_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Stream raw feed messages from an inbox or from ``kafka://host:port/topic``."""
+    if source.startswith(KAFKA_SCHEME):
+        return read_kafka_feed(spark, *source.removeprefix(KAFKA_SCHEME).split("/", 1))
+    return read_inbox(spark, source, tables.FEED_MESSAGES)
+
+
+def status_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Stream statuses from an inbox, or from the raw feed at ``kafka://host:port/topic``."""
+    if source.startswith(KAFKA_SCHEME):
+        return statuses_from_feed(feed_stream(spark, source))
+    return read_inbox(spark, source, tables.STATUSES)
+
+
 def send_heartbeat(spark: SparkSession, folder: str, time: datetime) -> None:
-    """Tell the jobs on this inbox that the receiver's clock has reached ``time``, UTC unless it has a zone."""
+    """Tell the jobs on this inbox that the receiver's clock has reached ``time``, UTC if it has no zone."""
     if time.tzinfo:
         time = time.astimezone(timezone.utc).replace(tzinfo=None)
     received_at = F.lit(time.isoformat()).cast("timestamp_ntz").alias("received_at")

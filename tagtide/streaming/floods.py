@@ -13,13 +13,15 @@ from tagtide.functions.clock import MICROS, MINUTE, from_epoch_micros
 from tagtide.operators.load import account_instants, trailing_load
 from tagtide.streaming.runtime import MicroBatch, start
 
+FLOOD_THRESHOLD = 10
+
 
 def start_flood_alerts(
     statuses: DataFrame,
     output: str,
     checkpoint: str,
     every: str | None = None,
-    threshold: int = 10,
+    threshold: int = FLOOD_THRESHOLD,
     seconds: int = MINUTE,
     pause: int = 10 * MINUTE,
 ) -> StreamingQuery:

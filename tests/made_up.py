@@ -14,7 +14,14 @@ from tagtide.sources import tables
 
 START = datetime(2024, 3, 10, 2, 0)
 
-TABLES = ("statuses", "archived_statuses", "feed_messages", "deletion_notices", "account_labels", "track_keywords")
+TABLES = (
+    "statuses",
+    "archived_statuses",
+    "feed_messages",
+    "deletion_notices",
+    "account_labels",
+    "track_keywords",
+)
 
 _ARROW_TYPES = {"bigint": "int64", "timestamp_ntz": "timestamp[us]", "string": "string", "boolean": "bool"}
 
@@ -37,7 +44,10 @@ def tags_in(text: str | None) -> list[str]:
 
 def posts(*entries: tuple[float, str | None, str | None]) -> list[Status]:
     """Statuses from (second, account, text), numbered from 1 and received as they are posted."""
-    return [Status(number, at(second), at(second), *rest) for number, (second, *rest) in enumerate(entries, 1)]
+    return [
+        Status(number, at(second), at(second), account, text)
+        for number, (second, account, text) in enumerate(entries, 1)
+    ]
 
 
 def _arrow(rows: list[tuple], table: str) -> pa.Table:
@@ -76,12 +86,15 @@ _PIECES = [
     *["#hot"] * 8,
     *["#a", "#b", "#c #d #e", "Quelzorn", "QUELZORN", "word"] * 2,
     *["#A", "#a,", "#", "##a", "x#y", "＃wide", "#a\n#b", "#t\tu", "#no\xa0break", "", "100%", "a.c", "abc"],
-    *["#VoteX", "#votex", "#VoteY!", "#café", "#cafe\N{COMBINING ACUTE ACCENT}", "#ЖУК", "#жук", "#～", "#\U0001f525"],
+    *["#VoteX", "#votex", "#VoteY!"],
+    *["#café", "#cafe\N{COMBINING ACUTE ACCENT}", "#ЖУК", "#жук", "#～", "#\U0001f525"],
 ]
 _ACCOUNTS = [*["busy"] * 5, "Busy", "ann", "bo", "cy", "spammer", "", "～", "\U0001f525", None]
+_NOTICE_DELAYS = [-600.000001, -600, -3, 45, 600, 600.000001]
 _FOLDERS = [
     *["capture-1710036000000", "capture-1710036600000", "capture-b-1710036000000"] * 3,
-    *["capture-", "capture-007", "capture-12345678901234", "capture-a:b/c=%20 d", "Capture-1", "capture_old-1"],
+    *["capture-", "capture-007", "capture-12345678901234", "capture-a:b/c=%20 d"],
+    *["Capture-1", "capture_old-1"],
     *["trial", ""],
 ]
 
@@ -95,17 +108,22 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
     statuses, clock = [], 0.0
     for number in range(400):
-        steps = {0: 25, 0.000001: 3, 0.25: 20, 1: 30, 2: 10, 29.999999: 1, 30: 2, 60: 2, 60.000001: 1, 600: 1, 1500: 1}
+        steps = {0: 25, 0.000001: 3, 0.25: 20, 1: 30, 2: 10}
+        steps |= {29.999999: 1, 30: 2, 60: 2, 60.000001: 1, 600: 1, 1500: 1}
         clock += rng.choices(list(steps), list(steps.values()))[0]
         clock = clock if rng.random() < 0.8 else -(-clock // 2) * 2
         lag = rng.choice([0, 0, 0, 0.5, 1, 2, 4, 10, 31, 32, 700, 4000, -5, None])
         status_id = rng.choice([number, number, number, 2**62 + number, -number, 1])
-        row = Status(status_id, None if lag is None else at(clock - lag), at(clock), rng.choice(_ACCOUNTS), text(_PIECES))
+        created_at = None if lag is None else at(clock - lag)
+        row = Status(status_id, created_at, at(clock), rng.choice(_ACCOUNTS), text(_PIECES))
         row = next((seen for seen in statuses if seen[0] == row[0] and seen[2] == row[2]), row)
         statuses += [row] * rng.choice([1, 1, 1, 1, 2])
     statuses += [
         Status(900, datetime(1969, 12, 31, 23, 59, 59, 500000), at(5), "ann", "#old #hot"),
         Status(901, datetime(2200, 1, 1), at(clock - 1), "bo", "#future #hot"),
+        Status(903, at(7), at(7), "ann", "RT @bo: #hot #a #a"),
+        Status(904, at(8), at(8), None, "RT @Bo: #hot RT @cy: #b"),
+        Status(905, at(8), at(8), "cy", "no repost\nRT @bo: #c"),
         Status(902, at(9), at(9), "cy", " ".join(f"#many{index}" for index in range(140)) + " #hot"),
     ]
 
@@ -120,16 +138,18 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         for _ in range(300)
     ]
     notices = [
-        (row.status_id, row.received_at + timedelta(seconds=rng.choice([-600.000001, -600, -3, 45, 600, 600.000001])))
+        (row.status_id, row.received_at + timedelta(seconds=rng.choice(_NOTICE_DELAYS)))
         for row in rng.choices(statuses, k=150)
     ]
 
     def payload(row: Status) -> str | None:
-        written = row.created_at and row.created_at.strftime(f"%a %b %d %H:%M:%S {rng.choice(['+0000', '-0530'])} %Y")
-        message = {"created_at": written, "id": row.status_id, "text": row.text, "user": {"screen_name": row.screen_name}}
+        offset = row.created_at and rng.choice(["+0000", "-0530"])
+        written = row.created_at and row.created_at.strftime(f"%a %b %d %H:%M:%S {offset} %Y")
+        user = {"screen_name": row.screen_name}
+        message = {"created_at": written, "id": row.status_id, "text": row.text, "user": user}
         whole = json.dumps(message, ensure_ascii=rng.random() < 0.5)
         others = [None, " \r\n", whole[:-9], f"{whole} x", f"[{whole}]", '{"limit":{"track":7}}']
-        altered = [json.dumps({**message, **change}) for change in ({"delete": None}, {"id": 2**63}, {"text": 5})]
+        altered = [json.dumps(message | change) for change in ({"delete": None}, {"id": 2**63}, {"text": 5})]
         return rng.choice([*[whole] * 20, *others, *altered])
 
     return {

@@ -53,12 +53,18 @@ def test_rates_round_down_and_silent_minutes_show_zero(spark):
 
 def test_an_outage_counts_the_statuses_posted_strictly_inside_it(spark):
     created = {1: at(0), 2: at(10), 3: at(30), 4: None}
-    rows = posts((0, "ann", "")) + [Status(number, time, at(30), "bo", "") for number, time in created.items()] * 2
+    after = [Status(number, time, at(30), "bo", "") for number, time in created.items()]
+    rows = posts((0, "ann", "")) + after * 2
     assert rows_of(monitoring.delivery_outages(frame(spark, rows))) == [(at(0), at(30), 30_000, 1)]
 
 
 def test_only_the_last_ballot_of_an_account_is_its_vote(spark):
-    statuses = posts((0, "ann", "show #VoteA"), (1, "ann", "SHOW #votec #VoteB"), (2, "ann", "#VoteC"), (0, None, "show #VoteA"))
+    statuses = posts(
+        (0, "ann", "show #VoteA"),
+        (1, "ann", "SHOW #votec #VoteB"),
+        (2, "ann", "#VoteC"),
+        (0, None, "show #VoteA"),
+    )
     assert rows_of(audiences.vote_tally(frame(spark, statuses), ["Show"])) == [
         ("#votea", 1, 0, 0.0),
         ("#voteb", 1, 1, 1.0),
@@ -68,4 +74,5 @@ def test_only_the_last_ballot_of_an_account_is_its_vote(spark):
 
 def test_half_time_is_reached_with_exactly_half_of_the_uses(spark):
     statuses = posts((5, None, "#a"), (5, "bo", "#a"), (7, "ann", "#a"), (70, "ann", "#a #a #a"))
-    assert rows_of(trends.tag_lifecycle(frame(spark, statuses))) == [("#a", 6, at(5), at(70), "bo", at(0), 3, at(7))]
+    life = trends.tag_lifecycle(frame(spark, statuses))
+    assert rows_of(life) == [("#a", 6, at(5), at(70), "bo", at(0), 3, at(7))]

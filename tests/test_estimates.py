@@ -20,14 +20,15 @@ def statuses():
     def one(number: int) -> Status:
         second = rng.uniform(0, 8)
         text = f"#t{int(rng.paretovariate(0.7))} #rare{number}"
-        return Status(10_000 + number, at(second - rng.expovariate(0.5)), at(second), f"u{rng.randrange(20_000)}", text)
+        created_at = at(second - rng.expovariate(0.5))
+        return Status(10_000 + number, created_at, at(second), f"u{rng.randrange(20_000)}", text)
 
     return odd_tables()["statuses"] + [one(number) for number in range(25_000)]
 
 
 @pytest.fixture(scope="module")
 def archive(statuses):
-    crowd = [(row.status_id, f"crowd-{row.status_id % 3}", None, row.screen_name, row.text) for row in statuses]
+    crowd = [(number, f"crowd-{number % 3}", None, name, text) for number, _, _, name, text in statuses]
     return odd_tables()["archived_statuses"] + crowd
 
 
@@ -40,7 +41,8 @@ def test_distinct_accounts_per_window(spark, data_dir):
     exact = run_sql(
         data_dir,
         f"""SELECT window_start, window_end, tag, count(*) AS volume, count(DISTINCT screen_name) AS n_users
-            FROM {sql.windowed(sql.occurrences(), "created_at")} WHERE screen_name IS NOT NULL GROUP BY ALL""",
+            FROM {sql.windowed(sql.occurrences(), "created_at")}
+            WHERE screen_name IS NOT NULL GROUP BY ALL""",
     ).to_pandas()
     estimated = estimates.approx_users_30s(spark, data_dir).toArrow().to_pandas()
     both = exact.merge(estimated, on=["window_start", "window_end", "tag", "volume"])
@@ -61,7 +63,7 @@ def test_reach_of_folders_prefixes_and_the_whole_archive(spark, data_dir, archiv
         return pytest.approx(len(values - {None}), rel=0.05, abs=2)
 
     assert rows_of(estimates.approx_archive_reach(spark, data_dir)) == [
-        (*group, len(rows), about({tag for _, text in rows for tag in tags_in(text)}), about({name for name, _ in rows}))
+        (*group, len(rows), about({tag for _, text in rows for tag in tags_in(text)}), about(set(dict(rows))))
         for group, rows in sorted(groups.items())
     ]
 
@@ -70,7 +72,11 @@ def test_heavy_tags(spark, data_dir, statuses):
     hours = defaultdict(Counter)
     for status in statuses:
         hours[status.received_at.replace(minute=0, second=0, microsecond=0)].update(tags_in(status.text))
-    shares = {(hour, tag): n / counts.total() for hour, counts in hours.items() for tag, n in counts.most_common(300)}
+    shares = {
+        (hour, tag): n / counts.total()
+        for hour, counts in hours.items()
+        for tag, n in counts.most_common(300)
+    }
     reported = rows_of(estimates.approx_heavy_tags(spark, data_dir))
 
     assert {key for key, share in shares.items() if share >= 0.005} <= {row[:2] for row in reported}
@@ -112,4 +118,5 @@ def test_the_sample_is_unbiased_and_the_same_in_any_row_order(spark, data_dir, s
     assert all(approx == 10 * sample and sample <= sum(counts[tag]) for tag, sample, approx in rows)
     assert is_close(estimate.total(), list(per_status.values()))
     assert all(is_close(estimate[tag], parts) for tag, parts in counts.items() if len(parts) >= 100)
-    assert rows_of(estimates.sampled_tag_volume(spark, write_tables(tmp_path, statuses=statuses[::-1]))) == rows
+    reversed_dir = write_tables(tmp_path, statuses=statuses[::-1])
+    assert rows_of(estimates.sampled_tag_volume(spark, reversed_dir)) == rows

@@ -4,11 +4,16 @@ import json
 import random
 from datetime import datetime, timezone
 
-from tagtide.sources.feed import parse_feed
+from tagtide.sources.feed import parse_feed, statuses_from_feed
 from tagtide.sources.inbox import feed_from_records
 from tests.made_up import at, frame, rows_of
 
-STATUS = {"created_at": "Fri Mar 01 02:00:05 +0000 2024", "id": 1, "text": "hi #a", "user": {"screen_name": "ann"}}
+STATUS = {
+    "created_at": "Fri Mar 01 02:00:05 +0000 2024",
+    "id": 1,
+    "text": "hi #a",
+    "user": {"screen_name": "ann"},
+}
 
 
 def status(**changes) -> str:
@@ -16,17 +21,20 @@ def status(**changes) -> str:
 
 
 def parse(spark, payloads, *columns):
-    messages = frame(spark, [(index, at(0), payload) for index, payload in enumerate(payloads)], "feed_messages")
-    return [row[1] if len(row) == 2 else row[1:] for row in rows_of(parse_feed(messages), "message_id", *columns)]
+    messages = frame(spark, [(index, at(0), text) for index, text in enumerate(payloads)], "feed_messages")
+    rows = rows_of(parse_feed(messages), "message_id", *columns)
+    return [row[1] if len(row) == 2 else row[1:] for row in rows]
 
 
 def test_each_message_gets_the_first_kind_that_fits(spark):
     kinds = {
         "keepalive": [None, "", " \t\r\n"],
         "malformed": [
-            *["<html>", "null", "412", '""', "[]", "\xa0", "{'id':1}", '{"id":01}', '{"id":NaN}', '{"id":1,}'],
-            *[status()[:-1], f"[{status()}]", f"{status()} x", f"{status()}{status()}", f"{status()},{status()}"],
-            *[f"{status()}]", f"{status()}]}}", f'{status()}],"more":[1', '{"text":"a\tb"}', '{"text":"a\\q,"id":1}'],
+            *["<html>", "null", "412", '""', "[]", "\xa0"],
+            *["{'id':1}", '{"id":01}', '{"id":NaN}', '{"id":1,}'],
+            *[status()[:-1], f"[{status()}]", f"{status()} x", status() * 2, f"{status()},{status()}"],
+            *[f"{status()}]", f"{status()}]}}", f'{status()}],"more":[1'],
+            *['{"text":"a\tb"}', '{"text":"a\\q,"id":1}'],
         ],
         "delete": ['{"delete":{"status":{"id":1}}}', '{"delete":null}', status(delete=1, limit=1)],
         "limit": ['{"limit":{"track":7}}', status(limit=None)],
@@ -60,7 +68,8 @@ def test_damage_is_recognised_wherever_it_strikes(spark):
 
     payloads = [damaged() for _ in range(3000)] + [whole[:length] for length in range(1, len(whole))]
     kinds = parse(spark, payloads, "kind")
-    assert [payload for payload, kind in zip(payloads, kinds) if (kind != "malformed") != is_object(payload)] == []
+    misjudged = [text for text, kind in zip(payloads, kinds) if (kind != "malformed") != is_object(text)]
+    assert misjudged == []
 
 
 def test_times_are_read_into_utc_and_must_exist(spark):
@@ -74,7 +83,8 @@ def test_times_are_read_into_utc_and_must_exist(spark):
         "Fri Mar 01 02:00:05 +0000 2024\n": None,
         "2024-03-01T02:00:05Z": None,
     }
-    assert parse(spark, [status(created_at=written) for written in cases], "created_at") == list(cases.values())
+    payloads = [status(created_at=written) for written in cases]
+    assert parse(spark, payloads, "created_at") == list(cases.values())
 
 
 def test_ids_keep_every_digit_and_escapes_are_decoded(spark):
@@ -94,6 +104,16 @@ def test_only_rejected_messages_have_a_reason(spark):
 def test_kafka_records_become_feed_messages(spark):
     sent = at(1).replace(tzinfo=timezone.utc)
     records = spark.createDataFrame(
-        [(0, 7, sent, "é".encode()), (1, 7, sent, None)], "partition int, offset long, timestamp timestamp, value binary"
+        [(0, 7, sent, "é".encode()), (1, 7, sent, None)],
+        "partition int, offset long, timestamp timestamp, value binary",
     )
     assert rows_of(feed_from_records(records)) == [(7, at(1), "é"), (2**48 + 7, at(1), None)]
+
+
+def test_other_messages_become_heartbeats_in_the_status_stream(spark):
+    messages = [(1, at(1), status()), (2, at(2), ""), (3, at(3), status(id=None))]
+    assert rows_of(statuses_from_feed(frame(spark, messages, "feed_messages"))) == [
+        (None, None, at(2), None, None),
+        (None, None, at(3), None, None),
+        (1, datetime(2024, 3, 1, 2, 0, 5), at(1), "ann", "hi #a"),
+    ]

@@ -43,7 +43,14 @@ def test_words_agree_with_splitting(spark, jumbles):
 
 
 def test_tag_base_joins_spellings_but_keeps_accents(spark):
-    cases = {"#Vel,": "vel", "##VEL": "vel", "#Cafe\N{COMBINING ACUTE ACCENT}!": "café", "#a_1\n#b": "a_1", "#": "", "#!x": ""}
+    cases = {
+        "#Vel,": "vel",
+        "##VEL": "vel",
+        "#Cafe\N{COMBINING ACUTE ACCENT}!": "café",
+        "#a_1\n#b": "a_1",
+        "#": "",
+        "#!x": "",
+    }
     assert evaluate(spark, cases, text.tag_base("value")) == list(cases.values())
 
 
@@ -62,7 +69,12 @@ def test_keywords_are_literal_and_ignore_case(spark, keywords, expected):
 
 def test_clock_arithmetic_ignores_the_session_zone_and_floors_before_1970(spark):
     epoch = datetime(1970, 1, 1)
-    times = [datetime(2024, 3, 10, 2, 30, 1, 7), datetime(1969, 12, 31, 23, 59, 59, 999999), datetime.max, epoch]
+    times = [
+        datetime(2024, 3, 10, 2, 30, 1, 7),
+        datetime(1969, 12, 31, 23, 59, 59, 999999),
+        datetime.max,
+        epoch,
+    ]
     micros = clock.epoch_micros("value")
     columns = F.struct(micros, clock.from_epoch_micros(micros), clock.floor_time("value", 600))
     assert evaluate(spark, times, columns, "timestamp_ntz") == [

@@ -6,7 +6,6 @@ from random import Random
 
 import numpy as np
 import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,7 +42,9 @@ def area_under_roc(outcomes, scores) -> float:
     return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
 
 
-def test_forecasts_beat_the_previous_minute_and_do_not_look_ahead(spark, medium_dir, statuses, volumes, last_minute):
+def test_forecasts_beat_the_previous_minute_and_do_not_look_ahead(
+    spark, medium_dir, statuses, volumes, last_minute
+):
     rows = rows_of(models.tag_volume_forecast(spark, medium_dir))
     assert [row[:4] for row in rows] == sorted(
         (minute, tag, volumes[minute][tag], volumes[minute - MINUTE][tag])
@@ -58,7 +59,8 @@ def test_forecasts_beat_the_previous_minute_and_do_not_look_ahead(spark, medium_
     cut = last_minute - 20 * MINUTE
     altered = [row._replace(text="#other") if row.received_at >= cut else row for row in statuses]
     again = rows_of(forecast.forecast_volumes(frame(spark, altered)))
-    assert [row[4] for row in again if row[0] <= cut] == pytest.approx([row[4] for row in rows if row[0] <= cut])
+    up_to_the_cut = [row[4] for row in rows if row[0] <= cut]
+    assert [row[4] for row in again if row[0] <= cut] == pytest.approx(up_to_the_cut)
 
 
 def test_board_entries_are_predicted_well(spark, medium_dir, volumes, last_minute):
@@ -76,7 +78,7 @@ def test_board_entries_are_predicted_well(spark, medium_dir, volumes, last_minut
 
 
 def test_spam_scores_separate_the_verdicts(spark, medium_dir, statuses):
-    labels = {row["screen_name"]: row["is_spam"] for row in pq.read_table(f"{medium_dir}/account_labels.parquet").to_pylist()}
+    labels = dict(rows_of(tables.account_labels(spark, medium_dir)))
     counts = Counter(status.screen_name for status in statuses if status.screen_name is not None)
     rows = rows_of(models.spam_account_scores(spark, medium_dir))
     assert [row[:3] for row in rows] == [(name, n, labels.get(name)) for name, n in sorted(counts.items())]
@@ -102,7 +104,8 @@ def test_suggestions_beat_the_most_popular_tags(spark, medium_dir, statuses):
     actual = {
         (row.status_id, row.received_at): set(tags_in(row.text))
         for row in statuses
-        if row.status_id not in archived_ids and any(piece and "#" not in piece for piece in (row.text or "").split(" "))
+        if row.status_id not in archived_ids
+        and any(piece and "#" not in piece for piece in (row.text or "").split(" "))
     }
     rows = rows_of(models.hashtag_suggestion(spark, medium_dir))
 
@@ -115,7 +118,10 @@ def test_suggestions_beat_the_most_popular_tags(spark, medium_dir, statuses):
 
 @pytest.mark.parametrize(
     ("learned", "expected"),
-    [(["rain #wet"] * 20 + ["sun #dry"] * 22, [["#wet", "#dry"], ["#dry", "#wet"]]), ([None, "no tags"], [[], []])],
+    [
+        (["rain #wet"] * 20 + ["sun #dry"] * 22, [["#wet", "#dry"], ["#dry", "#wet"]]),
+        ([None, "no tags"], [[], []]),
+    ],
 )
 def test_suggestions_go_by_words_alone_and_list_what_tags_there_are(spark, learned, expected):
     model = suggestion.learn_associations(frame(spark, posts(*[(0, "ann", text) for text in learned])))
@@ -130,10 +136,12 @@ def test_shape_clusters_are_tight(spark, medium_dir, volumes):
         for tag, total in sorted(sum(volumes.values(), Counter()).items())
         if total >= 20
     ]
-    shapes = np.array([[volumes[peak + i * MINUTE][tag] / volumes[peak][tag] for i in range(-5, 11)] for tag, _, peak, *_ in rows])
+    around_peak = [[volumes[peak + i * MINUTE][tag] for i in range(-5, 11)] for tag, _, peak, *_ in rows]
+    shapes = around_peak / np.max(around_peak, axis=1, keepdims=True)
     cluster, distance = np.array([row[3] for row in rows]), np.array([row[4] for row in rows])
     assert set(cluster) == {0, 1, 2, 3}
-    to_means = np.array([np.linalg.norm(shapes - shapes[cluster == k].mean(axis=0), axis=1) for k in range(4)])
+    means = [shapes[cluster == number].mean(axis=0) for number in range(4)]
+    to_means = np.array([np.linalg.norm(shapes - mean, axis=1) for mean in means])
     np.testing.assert_allclose(distance, to_means[cluster, range(len(rows))], atol=1e-9)
     assert np.mean(to_means.argmin(axis=0) == cluster) >= 0.95
     assert np.sum(distance**2) <= 0.85 * np.sum((shapes - shapes.mean(axis=0)) ** 2)
@@ -143,7 +151,8 @@ def test_tags_of_one_subject_come_out_similar_though_never_used_together(spark):
     rng = Random(8)
 
     def text(subject: int) -> str:
-        words = [f"word{subject}-{rng.randrange(12)}" for _ in range(4)] + [f"filler{rng.randrange(30)}" for _ in range(4)]
+        words = [f"word{subject}-{rng.randrange(12)}" for _ in range(4)]
+        words += [f"filler{rng.randrange(30)}" for _ in range(4)]
         return " ".join([*words, f"#subject{subject}-{rng.randrange(6)}"])
 
     rows = posts(*[(0, "ann", text(rng.randrange(15))) for _ in range(1500)]) + odd_tables()["statuses"]
@@ -159,12 +168,15 @@ def test_the_neighbour_search_finds_most_true_neighbours(spark):
     rng = np.random.default_rng(9)
     points = np.repeat(rng.normal(size=(60, 16)), 15, axis=0) + rng.normal(scale=0.4, size=(900, 16))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    vectors = spark.createDataFrame([(str(i), point.tolist()) for i, point in enumerate(points)], "tag string, vector array<float>")
+    named = [(str(number), point.tolist()) for number, point in enumerate(points)]
+    vectors = spark.createDataFrame(named, "tag string, vector array<float>")
     true = {(str(i), str(j)) for i, row in enumerate(np.argsort(-points @ points.T)) for j in row[1:4]}
     found = rows_of(embeddings.nearest_tags(vectors, F.lit(True), 3, cell_size=32), "tag", "other_tag")
     assert len(true.intersection(found)) >= 0.95 * len(true)
 
 
-@pytest.mark.parametrize("query", [models.tag_volume_forecast, models.board_entry_prediction, models.trend_shape_clusters])
+@pytest.mark.parametrize(
+    "query", [models.tag_volume_forecast, models.board_entry_prediction, models.trend_shape_clusters]
+)
 def test_odd_rows_give_finite_results(spark, odd_dir, query):
     assert all(0 <= row[-1] < float("inf") for row in query(spark, odd_dir).collect())

@@ -11,13 +11,14 @@ from tagtide.functions.aggregates import sums
 from tagtide.operators.load import trailing_load
 from tagtide.operators.ranking import top_tags
 from tagtide.operators.running import max_before, sum_before
-from tagtide.operators.runs import clip, each_window, sliding_sums
+from tagtide.operators.runs import clip, each_window, sliding_merge, sliding_sums
 from tagtide.operators.standings import rank_windows, top_per_window, with_window_totals
 from tagtide.operators.tracks import match_tracks, small_tracks
 from tagtide.operators.windows import Sliding, slide, spine
 from tagtide.sources import tables
-from tests.made_up import at, frame, posts, rows_of
+from tests.made_up import frame, posts, rows_of
 
+PANES = "pane long, tag string, n long"
 KEYS = ["#a", "#B", "#b", "#", "#é", "#～", "#\U0001f525", *[f"#k{index}" for index in range(30)]]
 
 
@@ -29,7 +30,7 @@ def pane_counts():
 
 @pytest.fixture(scope="module")
 def panes(spark, pane_counts):
-    return spark.createDataFrame([(*key, n) for key, n in pane_counts.items()], "pane long, tag string, n long")
+    return spark.createDataFrame([(*key, n) for key, n in pane_counts.items()], PANES)
 
 
 def ranked_windows(pane_counts, span):
@@ -54,11 +55,14 @@ def test_sliding_across_block_borders_and_zero(panes, pane_counts, span):
 @pytest.mark.parametrize("span", [1, 3, 15, 1100])
 def test_runs_hold_the_sliding_sums(panes, pane_counts, span):
     expected = [row[:3] for row in ranked_windows(pane_counts, span)]
-    assert rows_of(each_window(sliding_sums(panes, ["tag"], ["n"], span)), "window", "tag", "n") == expected
+    summed = sliding_sums(panes, ["tag"], ["n"], span)
+    merged = sliding_merge(panes, ["tag"], {"n": F.sum}, span)
+    assert rows_of(each_window(summed), "window", "tag", "n") == expected
+    assert rows_of(each_window(merged), "window", "tag", "n") == expected
 
 
 def test_there_are_few_runs_however_long_the_window(spark):
-    panes = spark.createDataFrame([(0, "#a", 1), (5, "#a", 0), (900, "#a", 2)], "pane long, tag string, n long")
+    panes = spark.createDataFrame([(0, "#a", 1), (5, "#a", 0), (900, "#a", 2)], PANES)
     runs = sliding_sums(panes, ["tag"], ["n"], 100)
     assert rows_of(runs, "first", "last", "n") == [(0, 4, 1), (5, 99, 1), (100, 104, 0), (900, 999, 2)]
     assert rows_of(clip(runs, 99, 101), "first", "last", "n") == [(99, 99, 1), (100, 101, 0)]
@@ -86,7 +90,8 @@ def test_top_tags_breaks_ties_by_code_point_and_counts_all_tags(panes, pane_coun
 @pytest.mark.parametrize("rows_per_sort", [10**6, 10])
 def test_full_ranks_are_the_same_in_one_sort_and_in_bands(panes, pane_counts, rows_per_sort):
     ranked = rank_windows(panes, "tag", "n", 5, rows_per_sort)
-    assert rows_of(ranked, "window", "tag", "n", "rank") == [row[:4] for row in ranked_windows(pane_counts, 5)]
+    expected = [row[:4] for row in ranked_windows(pane_counts, 5)]
+    assert rows_of(ranked, "window", "tag", "n", "rank") == expected
 
 
 @pytest.mark.parametrize(("length", "step"), [(30, 4), (2, 4), (0, 0)])
@@ -97,13 +102,15 @@ def test_a_window_must_be_whole_panes(length, step):
 
 def test_a_spine_longer_than_a_chunk_has_no_gap_or_overlap(spark):
     numbers = spine(spark.createDataFrame([(-5,), (250_000,)], "n long"), "n", beyond=2)
-    assert numbers.agg(F.min("n"), F.max("n"), F.count("n"), F.count_distinct("n")).first() == (-5, 250_002, 250_008, 250_008)
+    extent = numbers.agg(F.min("n"), F.max("n"), F.count("n"), F.count_distinct("n"))
+    assert extent.first() == (-5, 250_002, 250_008, 250_008)
 
 
 def test_running_aggregates_from_microseconds_to_centuries(spark):
     rng = random.Random(4)
     offsets = {rng.choice([-1, 1]) * rng.randrange(10 ** rng.randrange(1, 17)) for _ in range(400)}
-    entries = [(datetime(1970, 1, 1) + timedelta(microseconds=offset), rng.randrange(100)) for offset in sorted(offsets)]
+    times = [datetime(1970, 1, 1) + timedelta(microseconds=offset) for offset in sorted(offsets)]
+    entries = [(time, rng.randrange(100)) for time in times]
     rows, values = spark.createDataFrame(entries, "time timestamp_ntz, n long"), [n for _, n in entries]
 
     assert [row[2] for row in rows_of(sum_before(rows, "time", F.col("n"), "total"))] == [
@@ -116,10 +123,13 @@ def test_running_aggregates_from_microseconds_to_centuries(spark):
 
 def test_trailing_load_leaves_out_the_far_end_of_its_span(spark):
     rng = random.Random(5)
-    counts = Counter((rng.choice("ab"), rng.randrange(-20, 20) * 15_000_000 + rng.randrange(2)) for _ in range(200))
-    instants = spark.createDataFrame([(*key, n) for key, n in counts.items()], "screen_name string, instant long, n long")
+    counts = Counter(
+        (rng.choice("ab"), rng.randrange(-20, 20) * 15_000_000 + rng.randrange(2)) for _ in range(200)
+    )
+    rows = [(*key, n) for key, n in counts.items()]
+    instants = spark.createDataFrame(rows, "screen_name string, instant long, n long")
     assert rows_of(trailing_load(instants, 60)) == [
-        (name, now, sum(n for (other, then), n in counts.items() if other == name and now - 60_000_000 < then <= now))
+        (name, now, sum(n for other, then, n in rows if other == name and now - 60_000_000 < then <= now))
         for name, now in sorted(counts)
     ]
 
@@ -129,11 +139,14 @@ def test_joining_keywords_gives_the_same_matches_as_inlining_them(spark, odd_dir
         statuses, keywords = tables.statuses(spark, data_dir), tables.track_keywords(spark, data_dir)
         columns = ["track_name", *statuses.columns]
         assert small_tracks(keywords) and small_tracks(keywords, limit=10) is None
-        assert rows_of(match_tracks(statuses, keywords, 10), *columns) == rows_of(match_tracks(statuses, keywords), *columns)
+        joined, inlined = match_tracks(statuses, keywords, 10), match_tracks(statuses, keywords)
+        assert rows_of(joined, *columns) == rows_of(inlined, *columns)
 
 
 @pytest.mark.parametrize("limit", [1000, -1])
-@pytest.mark.parametrize(("keywords", "expected"), [([], []), ([("all", None)], [("all", None), ("all", "x")])])
+@pytest.mark.parametrize(
+    ("keywords", "expected"), [([], []), ([("all", None)], [("all", None), ("all", "x")])]
+)
 def test_keyword_tables_without_keywords(spark, keywords, expected, limit):
     statuses = frame(spark, posts((0, "ann", "x"), (0, "ann", None)))
     matched = match_tracks(statuses, frame(spark, keywords, "track_keywords"), limit)

@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state returns exactly that result."""
+"""Every query whose result SQL can state returns exactly that result, and none fails on empty tables."""
 
 import pytest
 
@@ -11,3 +11,21 @@ STATED = [name for name in QUERIES if sql_of(name)]
 @pytest.mark.parametrize("name", STATED)
 def test_on_odd_rows(spark, odd_dir, name):
     assert assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_of(name)) > 0
+
+
+def test_on_sample_tables(for_each_query, small_dir):
+    def check(session, name):
+        assert_matches_sql(QUERIES[name](session, small_dir), small_dir, sql_of(name))
+
+    for_each_query(STATED, check)
+
+
+def test_on_empty_tables(for_each_query, empty_dir):
+    def check(session, name):
+        result = QUERIES[name](session, empty_dir)
+        if name in STATED:
+            assert_matches_sql(result, empty_dir, sql_of(name))
+        else:
+            assert result.collect() == []
+
+    for_each_query(QUERIES, check)

@@ -15,7 +15,8 @@ from tests.made_up import Status, at, frame, posts, rows_of
 
 def archived(spark, *entries):
     """Archive rows from (id, folder, text)."""
-    return frame(spark, [(number, folder, at(number), "ann", text) for number, folder, text in entries], "archived_statuses")
+    rows = [(number, folder, at(number), "ann", text) for number, folder, text in entries]
+    return frame(spark, rows, "archived_statuses")
 
 
 def data_files(folder) -> set[Path]:
@@ -28,7 +29,8 @@ def root(tmp_path):
 
 
 def test_a_pattern_opens_only_the_folders_it_matches(spark, root):
-    write_archive(archived(spark, (1, "capture-1", ""), (2, "capture-b-1", ""), (3, "capture_old-1", "")), root)
+    rows = archived(spark, (1, "capture-1", ""), (2, "capture-b-1", ""), (3, "capture_old-1", ""))
+    write_archive(rows, root)
     for path in data_files(f"{root}/folder=capture_old-1"):
         path.write_text("made-up damage that would fail any read")
     assert rows_of(read_archive(spark, root, "capture-*"), "folder") == [("capture-1",), ("capture-b-1",)]
@@ -64,7 +66,9 @@ def test_a_backfill_replaces_its_intervals_and_sets_undated_rows_aside(spark, ro
 
 
 def test_deletions_rewrite_only_affected_folders_and_may_empty_one(spark, root):
-    rows = archived(spark, (1, "a", "gone"), (2, "a", "kept"), (1, "b", "gone"), (1, "b", "gone"), (3, "c", "kept"))
+    rows = archived(
+        spark, (1, "a", "gone"), (2, "a", "kept"), (1, "b", "gone"), (1, "b", "gone"), (3, "c", "kept")
+    )
     notices = frame(spark, [(1, at(0)), (1, at(5)), (99, at(0))], "deletion_notices")
     write_archive(rows, root)
     untouched = data_files(f"{root}/folder=c")
@@ -79,7 +83,8 @@ def test_deletions_rewrite_only_affected_folders_and_may_empty_one(spark, root):
 
 
 def test_merging_again_or_merging_older_deliveries_changes_nothing(spark, root):
-    archive_upkeep.consolidate(archived(spark, (1, "a", "old"), (3, "a", "a"), (3, "b", None), (3, "b", "z")), root)
+    captured = archived(spark, (1, "a", "old"), (3, "a", "a"), (3, "b", None), (3, "b", "z"))
+    archive_upkeep.consolidate(captured, root)
     live = frame(spark, posts((10, None, None), (10, "bo", "live")))
     for statuses in (live, live, frame(spark, posts((9, "cy", "stale"), (9, "cy", "stale")))):
         archive_upkeep.merge_statuses(root, statuses)
@@ -97,14 +102,16 @@ def test_a_second_repair_counts_nothing_twice(spark, root):
     volume_table.store_on_time_volumes(statuses, root)
     for _ in range(2):
         volume_table.repair_volumes(statuses, root)
-    assert rows_of(volume_table.read_volumes(spark, root), "tag", "volume", "late_volume", "action") == sorted(
+    repaired = volume_table.read_volumes(spark, root)
+    assert rows_of(repaired, "tag", "volume", "late_volume", "action") == sorted(
         [("#a", 2, 1, "updated"), ("#b", 1, 0, "kept"), ("#c", 1, 1, "inserted")] * 15
     )
 
 
 def test_a_rewrite_that_died_while_swapping_is_completed_by_the_next(spark, root, monkeypatch):
     def upsert(*rows):
-        partitioned.upsert(spark.createDataFrame(rows, "key string, n int, bucket int"), root, "key", "bucket")
+        changes = spark.createDataFrame(rows, "key string, n int, bucket int")
+        partitioned.upsert(changes, root, "key", "bucket")
 
     def die_with_the_old_files_gone(*_):
         for path in data_files(f"{root}/bucket=0"):
@@ -122,7 +129,8 @@ def test_a_rewrite_that_died_while_swapping_is_completed_by_the_next(spark, root
 def test_history_keeps_the_days_that_a_run_does_not_cover(spark, root):
     for second, text in ((0, "#old"), (86400, "#replaced"), (86400, "#new")):
         summaries.store_history(frame(spark, posts((second, "ann", text))), root)
-    assert rows_of(summaries.read_history(spark, root).where("grain = 'day'"), "tag") == [("#new",), ("#old",)]
+    days = summaries.read_history(spark, root).where("grain = 'day'")
+    assert rows_of(days, "tag") == [("#new",), ("#old",)]
 
 
 def test_folder_sketches_from_different_runs_merge(spark, root):

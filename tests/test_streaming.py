@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tagtide.analytics.monitoring import capture_summary
+from tagtide.analytics.inventory import capture_summary
 from tagtide.analytics.reports import board_report
 from tagtide.plans import live
 from tagtide.sources import tables
@@ -34,7 +34,7 @@ class LiveJob:
 
     def __init__(self, spark, folder: Path, job):
         self.spark, self.job = spark, job
-        self.inbox, self.output, self.checkpoint = (folder / name for name in ("inbox", "output", "checkpoint"))
+        self.inbox, self.output, self.checkpoint = folder / "inbox", folder / "output", folder / "checkpoint"
         self.numbers = itertools.count()
         self.inbox.mkdir(parents=True)
 
@@ -68,7 +68,11 @@ JOBS = {
         capture.start_capture,
         lambda spark, root: capture_summary(read_archive(spark, root), "capture"),
     ),
-    "stream_volume_late_cutoff": (start_volume_with_cutoff, lambda spark, out: read_output(spark, f"{out}/volumes")),
+    "stream_distinct_users_board": (boards.start_distinct_users_board, read_output),
+    "stream_volume_late_cutoff": (
+        start_volume_with_cutoff,
+        lambda spark, output: read_output(spark, f"{output}/volumes"),
+    ),
     "stream_drop_redeliveries": (start_first_deliveries, read_output),
     "stream_tag_totals_upsert": (start_tag_totals, read_tag_totals),
     "stream_tag_episodes": (start_tag_episodes, read_output),
@@ -101,7 +105,8 @@ def test_boards_appear_as_their_windows_close_and_silent_ones_are_reported(spark
     job.deliver(heartbeat=34)
     job.deliver(statuses[2:], heartbeat=100)
 
-    assert rows_of(read_output(spark, str(tmp_path / "report"))) == rows_of(board_report(frame(spark, statuses)))
+    reported = read_output(spark, str(tmp_path / "report"))
+    assert rows_of(reported) == rows_of(board_report(frame(spark, statuses)))
 
 
 def test_rows_a_little_out_of_order_count_and_those_for_closed_windows_do_not(live_job):
@@ -113,10 +118,12 @@ def test_rows_a_little_out_of_order_count_and_those_for_closed_windows_do_not(li
 
 def test_topic_messages_are_written_best_first_and_each_second_is_reported(spark, live_job, capsys):
     job = live_job(tracked.start_topic_publisher, keywords=["SHOW"], topic="Votes", report="-")
-    job.deliver(posts((0, "ann", "show #d #c #c #B #a"), (0, "bo", "#x #x #x"), (1, "cy", "shows #e")), heartbeat=9)
+    statuses = posts((0, "ann", "show #d #c #c #B #a"), (0, "bo", "#x #x #x"), (1, "cy", "shows #e"))
+    job.deliver(statuses, heartbeat=9)
 
     written = [(row.topic, row.key, row.value) for row in read_output(spark, str(job.output)).collect()]
-    assert [message for message in written if message[2] != "#e"] == [("Votes", None, tag) for tag in ("#c", "#B", "#a")]
+    first_second = [message for message in written if message[2] != "#e"]
+    assert first_second == [("Votes", None, tag) for tag in ("#c", "#B", "#a")]
     assert capsys.readouterr().out.splitlines() == [
         "Popular Hash Votes in last 1 seconds (4 total):",
         "Popular Hash Votes in last 1 seconds (1 total):",
@@ -129,7 +136,8 @@ def test_capture_reports_each_interval_once_it_is_over(live_job, capsys):
     assert capsys.readouterr().out == ""
     job.deliver(posts(*[(599, "ann", "x")] * 17), heartbeat=1300)
     job.deliver(posts(*[(1800, "ann", "x")] * 10), heartbeat=2402)
-    assert capsys.readouterr().out.splitlines() == [f"Receiving: {rate} tweets per minutes" for rate in (2, 0, 0, 1)]
+    lines = [f"Receiving: {rate} tweets per minutes" for rate in (2, 0, 0, 1)]
+    assert capsys.readouterr().out.splitlines() == lines
 
 
 def test_a_capture_on_a_new_checkpoint_adds_to_the_archive(spark, tmp_path):
@@ -193,7 +201,8 @@ def test_notices_reach_ten_minutes_either_way_and_act_as_one(spark):
     statuses = posts(*[(1030, "ann", f"#t{number}") for number in range(1, 6)])
     notices = [(1, at(430)), (2, at(1630)), (3, at(429.999)), (3, at(1630.001)), (4, at(1000)), (4, at(1040))]
     streams = frame(spark, statuses + statuses[3:4]), frame(spark, notices, "deletion_notices")
-    assert rows_of(read_output(spark, play(start_net_volume, *streams)), "tag", "withdrawn", "net_volume") == [
+    volumes = read_output(spark, play(start_net_volume, *streams))
+    assert rows_of(volumes, "tag", "withdrawn", "net_volume") == [
         ("#t1", 1, 0),
         ("#t2", 1, 0),
         ("#t3", 0, 1),
@@ -203,7 +212,8 @@ def test_notices_reach_ten_minutes_either_way_and_act_as_one(spark):
 
 
 def test_a_keyword_table_too_long_to_inline_gives_the_same_boards(spark, odd_dir):
-    job = partial(tracked.start_track_boards, keywords=tables.track_keywords(spark, odd_dir), inline_characters=0)
+    keywords = tables.track_keywords(spark, odd_dir)
+    job = partial(tracked.start_track_boards, keywords=keywords, inline_characters=0)
     output = play(job, tables.statuses(spark, odd_dir), min_instalments=1)
     assert_matches_sql(read_output(spark, output), odd_dir, live.STREAM_TRACK_TOP3_SQL)
 
@@ -213,7 +223,8 @@ def test_playback_delivers_every_row_in_order_and_ends_with_a_heartbeat(spark):
     batches = []
 
     def record(stream, output, checkpoint):
-        return start(stream, lambda batch: batches.append(rows_of(batch.rows, "received_at", "status_id")), checkpoint)
+        arrivals = stream.select("received_at", "status_id")
+        return start(arrivals, lambda batch: batches.append(rows_of(batch.rows)), checkpoint)
 
     play(record, frame(spark, statuses), silence=5, min_instalments=4)
     assert len(batches) == 4
