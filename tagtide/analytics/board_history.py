@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.analytics.boards import BOARD_SIZE, BOARD_WINDOW, volume_runs
-from tagtide.functions.clock import MINUTE, floor_time
+from tagtide.functions.clock import MINUTE, floor_div, floor_time
 from tagtide.operators.occurrences import tag_occurrences
 from tagtide.operators.ranking import top_k
 from tagtide.operators.runs import sliding_sums
@@ -13,6 +13,8 @@ from tagtide.operators.standings import top_per_window
 from tagtide.operators.windows import Sliding
 from tagtide.sources.scratch import materialize
 
+_WINDOWS_PER_STRETCH = 1024
+
 
 def _standings(statuses: DataFrame, window: Sliding, size: int) -> DataFrame:
     return top_per_window(volume_runs(statuses, "created_at", window), ["volume"], size)
@@ -44,22 +46,38 @@ def board_streaks(
 ) -> DataFrame:
     """Each unbroken run of windows that a tag spent on the board, with its best rank and volume.
 
-    Along a run, the window number less the tag's count of appearances stays the same. A tag has at
-    most one row per window, so its partition is bounded by the time covered, however hot it is.
+    Streaks are found within stretches of time first and then joined up, so a tag that never leaves
+    the board is still spread over many tasks.
     """
-    appearance = F.row_number().over(Window.partitionBy("tag").orderBy("window"))
+    appearances = _standings(statuses, window, size).select(
+        "tag",
+        "window",
+        floor_div("window", _WINDOWS_PER_STRETCH).alias("stretch"),
+        F.lit(1).alias("n_windows"),
+        F.col("rank").alias("best_rank"),
+        F.col("volume").alias("peak_volume"),
+    )
+    streaks = _join_up(_join_up(appearances, "tag", "stretch"), "tag")
     return (
-        _standings(statuses, window, size)
-        .select("tag", "rank", "volume", window.start(), (F.col("window") - appearance).alias("run"))
-        .groupBy("tag", "run")
+        streaks.withColumn("first_window", window.start())
+        .withColumn("window", F.col("window") + F.col("n_windows") - 1)
+        .withColumn("last_window", window.start())
+        .select("tag", "first_window", "last_window", "n_windows", "best_rank", "peak_volume")
+    )
+
+
+def _join_up(streaks: DataFrame, *group: str) -> DataFrame:
+    """Merge streaks of ``n_windows`` from ``window`` on that adjoin: they have missed equally many before."""
+    on_board = F.sum("n_windows").over(Window.partitionBy(*group).orderBy("window"))
+    return (
+        streaks.withColumn("missed", F.col("window") + F.col("n_windows") - on_board)
+        .groupBy(*group, "missed")
         .agg(
-            F.min("window_start").alias("first_window"),
-            F.max("window_start").alias("last_window"),
-            F.count("*").alias("n_windows"),
-            F.min("rank").alias("best_rank"),
-            F.max("volume").alias("peak_volume"),
+            F.min("window").alias("window"),
+            F.sum("n_windows").alias("n_windows"),
+            F.min("best_rank").alias("best_rank"),
+            F.max("peak_volume").alias("peak_volume"),
         )
-        .drop("run")
     )
 
 

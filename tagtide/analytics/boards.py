@@ -95,19 +95,28 @@ def account_ranking(statuses: DataFrame, window: Sliding, clock: str = "created_
 def velocity_board(
     statuses: DataFrame, clock: str = "created_at", window: Sliding = BOARD_WINDOW, size: int = BOARD_SIZE
 ) -> DataFrame:
-    """The tags whose volume grew most against the window that ends where this one starts.
+    """The tags whose volume grew most against the window that ends where this one starts."""
+    return rank_gains(gain_runs(pane_volumes(statuses, clock, window), window), window, size)
+
+
+def gain_runs(panes: DataFrame, window: Sliding) -> DataFrame:
+    """From ``volume`` per pane and tag, the runs in which it exceeds ``previous_volume`` by a ``gain``.
 
     A pane counts as volume for one window length and as previous volume for the next, so no join is
     needed.
     """
-    twice_as_long = pane_runs(pane_volumes(statuses, clock, window), 2 * window.span)
+    twice_as_long = pane_runs(panes, 2 * window.span)
     halves = split_runs(twice_as_long, F.col("pane") + window.span, "volume", "volume", "previous_volume")
-    rising = (
+    return (
         add_up(halves, ["tag"], ["volume", "previous_volume"])
         .withColumn("gain", F.col("volume") - F.col("previous_volume"))
         .where("gain > 0")
     )
-    board = top_per_window(rising, ["gain"], size)
+
+
+def rank_gains(gains: DataFrame, window: Sliding, size: int = BOARD_SIZE) -> DataFrame:
+    """Turn ``gain_runs`` into the velocity board of each window."""
+    board = top_per_window(gains, ["gain"], size)
     return board.select(*window.bounds(), "rank", "tag", "volume", "previous_volume", "gain")
 
 

@@ -27,7 +27,7 @@ def folder_inventory(archived: DataFrame) -> DataFrame:
 
 def capture_summary(archived: DataFrame, prefix: str) -> DataFrame:
     """What one collector stored per interval, from its first folder to its last, silent ones too."""
-    stored = archived.withColumn("interval", floor_div(folder_millis(), FOLDER_SECONDS * 1000) - 1)
+    stored = archived.withColumn("interval", floor_div(folder_millis(prefix), FOLDER_SECONDS * 1000) - 1)
     contents = stored.groupBy("interval").agg(
         F.count("*").alias("n_statuses"),
         F.count_distinct("status_id").alias("n_ids"),

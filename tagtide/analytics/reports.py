@@ -1,11 +1,10 @@
 """Boards and rates as the lines of text that people read."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.analytics.boards import BOARD_WINDOW, BOARDS, trend_boards
 from tagtide.operators.windows import Sliding, spine
-from tagtide.sources.scratch import materialize
 
 # The wording of the reports. {n} is the window length; %s are filled in per row.
 BOARD_HEADINGS = {
@@ -27,28 +26,27 @@ def heading(template: str, length: int) -> Column:
 
 def board_lines(boards: DataFrame, windows: DataFrame, length: int = BOARD_WINDOW.length) -> DataFrame:
     """Render the three boards for each ``window_start`` in ``windows``; an empty one has headings only."""
-    totals = boards.select("window_start", "total_tags").distinct()
-    titles = F.array(*[heading(BOARD_HEADINGS[board], length) for board in BOARDS])
-    headings = windows.join(totals, "window_start", "left").select(
-        "window_start", F.posexplode(titles).alias("section", "line"), F.lit(0).alias("rank")
-    )
     template = F.when(F.col("board") == "users", USERS_LINE).otherwise(COUNT_LINE)
-    entries = boards.select(
-        "window_start",
-        (F.array_position(F.lit(list(BOARDS)), F.col("board")) - 1).alias("section"),
-        F.printf(template, "tag", "score").alias("line"),
-        "rank",
+    entry = F.struct("rank", F.printf(template, "tag", "score").alias("line"))
+    entries = [
+        F.sort_array(F.collect_list(F.when(F.col("board") == board, entry)))["line"].alias(board)
+        for board in BOARDS
+    ]
+    sections = [F.array_prepend(board, heading(BOARD_HEADINGS[board], length)) for board in BOARDS]
+    return (
+        boards.unionByName(windows, allowMissingColumns=True)
+        .groupBy("window_start")
+        .agg(F.max("total_tags").alias("total_tags"), *entries)
+        .select("window_start", F.posexplode(F.concat(*sections)).alias("line_no", "line"))
+        .withColumn("line_no", F.col("line_no") + 1)
     )
-    line_no = F.row_number().over(Window.partitionBy("window_start").orderBy("section", "rank"))
-    return headings.unionByName(entries).select("window_start", line_no.alias("line_no"), "line")
 
 
 def board_report(statuses: DataFrame, window: Sliding = BOARD_WINDOW) -> DataFrame:
     """What the live boards showed for these statuses, from the first window to the last."""
     panes = statuses.select(window.pane("received_at").alias("window"))
     windows = spine(panes, "window", beyond=window.span - 1).select(window.start())
-    boards = materialize(trend_boards(statuses, "received_at", window), "boards")
-    return board_lines(boards, windows, window.length)
+    return board_lines(trend_boards(statuses, "received_at", window), windows, window.length)
 
 
 def replay_lines(boards: DataFrame, ticks: int) -> DataFrame:

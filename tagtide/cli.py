@@ -116,6 +116,12 @@ def distinct_users_board(spark, source, output, checkpoint, every=None):
     return boards.start_distinct_users_board(status_stream(spark, source), output, checkpoint, every)
 
 
+@_command
+def velocity_board(spark, source, output, checkpoint, every=None):
+    """Keep the board of the tags whose volume grows fastest."""
+    return boards.start_velocity_board(status_stream(spark, source), output, checkpoint, every)
+
+
 @_command
 def track_boards(spark, source, output, checkpoint, tracks, every=None):
     """Give every keyword list its three most used tags per second."""

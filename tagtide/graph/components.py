@@ -45,6 +45,19 @@ def _follow_hubs(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(compose([picks, picks]), "groups")
 
 
+def tree_roots(parents: DataFrame) -> DataFrame:
+    """From each ``node`` of a forest with its ``parent``, null for a root: each ``node`` with its ``root``.
+
+    A node keeps taking over its ancestor's ancestor, so the distance covered doubles with each step.
+    """
+    steps = Steps(parents.sparkSession, "ancestors")
+    state = steps.save(parents.selectExpr("node", "coalesce(parent, node) AS root", "parent IS NULL AS done"))
+    while not state.where("NOT done").isEmpty():
+        onward = lookup(state.select("node", "root"), state.toDF("root", "further", "done"), ["root"])
+        state = steps.save(onward.selectExpr("node", "further AS root", "done"))
+    return state.select("node", "root")
+
+
 def rename_ends(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """Replace both ends of each edge by their ``group``."""
     for end in ("node", "other"):

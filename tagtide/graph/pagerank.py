@@ -22,11 +22,12 @@ def tag_pagerank(statuses: DataFrame, damping: float = 0.85, tolerance: float =
     members = materialize(memberships(tag_sets(statuses, min_tags=2)), "members")
     links = F.col("n_statuses") * (F.col("n_tags") - 1)
     strengths = members.groupBy("tag").agg(F.sum(links).alias("strength"))
-    uniform = 1 / max(strengths.count(), 1)
-    teleport = (1 - damping) * uniform
+    n_tags, total = strengths.agg(F.count("*"), F.sum("strength")).first()
+    teleport = (1 - damping) / (n_tags or 1)
+    guess = teleport + damping * F.col("strength") / (total or 1)
 
     steps = Steps(statuses.sparkSession, "scores")
-    state = strengths.withColumns({"score": F.lit(uniform), "previous": F.lit(uniform)})
+    state = strengths.withColumns({"score": guess, "previous": guess})
     for step, momentum in enumerate(_chebyshev_weights(damping), start=1):
         update = teleport + damping * F.col("inflow")
         state = steps.save(_propagate(members, state).withColumn("update", update))

@@ -1,7 +1,10 @@
 """Stories: groups of hashtags that burst together, followed from one time slot to the next.
 
-In each slot, bursting tags that are often posted together form *clusters*, each known by its ``lead``
-tag. Clusters of successive slots are related if they share tags. Two that are each other's closest
+In each slot, a bursting tag follows the bigger bursting tag that it is posted with most. A ``lead`` tag
+that follows none forms a *cluster* with its followers and theirs. Unlike connected components, such
+clusters do not run together because some small tag is posted with two big ones.
+
+Clusters of successive slots are related if they share tags. Two that are each other's closest
 relative belong to the same story. Each story has one row per slot, with an ``event``:
 
 ``born``    its cluster has no relative in the slot before
@@ -16,15 +19,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.aggregates import leader, sum_if, sums
+from tagtide.functions.aggregates import sum_if, sums
 from tagtide.functions.clock import MINUTE, slot, slot_start
 from tagtide.functions.text import tag_set
-from tagtide.graph.components import connected_groups
+from tagtide.graph.components import tree_roots
 from tagtide.graph.links import memberships, weighted_links
 from tagtide.operators.ranking import top_k
 from tagtide.operators.skew import lookup
 from tagtide.operators.windows import slide
-from tagtide.sources.scratch import Steps, materialize
+from tagtide.sources.scratch import materialize
 
 EVENTS = (
     "story string, slot_start timestamp_ntz, event string, related_story string, "
@@ -72,20 +75,30 @@ def cluster_members(sets: DataFrame, counts: DataFrame, rules: StoryRules) -> Da
 
     ``counts`` must cover those slots and their baseline. No member has a ``story`` yet.
     """
-    node = F.struct("slot", "tag", F.col("tag_statuses").alias("n_statuses"))
+    # Within a slot, nodes sort from the biggest tag to the smallest.
+    node = F.struct("slot", (-F.col("tag_statuses")).alias("minus_statuses"), "tag")
     members = materialize(memberships(sets.where(F.size("tags") > 1)), "members")
     bursting_sets = (
         lookup(members, _bursting(counts, rules), ["slot", "tag"])
         .groupBy("set_id", "n_statuses")
         .agg(F.sort_array(F.collect_list(node)).alias("tags"))
     )
-    rarer = F.least("tag.n_statuses", "other_tag.n_statuses")
+    rarer = -F.greatest("tag.minus_statuses", "other_tag.minus_statuses")
     is_tie = (F.col("weight") >= rules.min_together) & (F.col("weight") >= rules.min_overlap * rarer)
-    ties = weighted_links(bursting_sets).where(is_tie).toDF("node", "other", "weight")
-    clustered = materialize(connected_groups(ties).select("group", "node.*"), "clusters")
-    leads = clustered.groupBy("group").agg(leader("tag", "n_statuses").alias("lead"))
-    no_story = F.lit(None).cast("string").alias("story")
-    return lookup(clustered, leads, ["group"]).select(*_CLUSTER, "tag", "n_statuses", no_story)
+    to_bigger = F.when(F.col("other_tag") < F.col("tag"), F.struct(-F.col("weight"), "other_tag"))
+    parents = (
+        weighted_links(bursting_sets)
+        .where(is_tie)
+        .groupBy(F.col("tag").alias("node"))
+        .agg(F.min(to_bigger)["other_tag"].alias("parent"))
+    )
+    return tree_roots(parents).selectExpr(
+        "node.slot",
+        "root.tag AS lead",
+        "node.tag",
+        "-node.minus_statuses AS n_statuses",
+        "string(NULL) AS story",
+    )
 
 
 def follow_clusters(members: DataFrame, rules: StoryRules) -> tuple[DataFrame, DataFrame]:
@@ -96,7 +109,7 @@ def follow_clusters(members: DataFrame, rules: StoryRules) -> tuple[DataFrame, D
     """
     members = materialize(members, "members")
     kin = materialize(_kinship(members), "kinship")
-    clusters = _name_stories(_summarise(members), kin, rules)
+    clusters = _name_stories(materialize(_summarise(members), "clusters"), kin, rules)
     named = lookup(members.drop("story"), clusters.select(*_CLUSTER, "story"), _CLUSTER)
     return _events(clusters, kin, rules), named
 
@@ -147,24 +160,15 @@ def _summarise(members: DataFrame) -> DataFrame:
 
 
 def _name_stories(clusters: DataFrame, kin: DataFrame, rules: StoryRules) -> DataFrame:
-    """Fill in each cluster's ``story``: the time and lead tag of the story's first cluster.
-
-    A cluster without one asks an ``ancestor``, and failing that takes over the ancestor's ancestor. So
-    the distance doubles with each step, and even a long story takes few.
-    """
-    parents = kin.where("is_parent AND is_heir").selectExpr(
-        *_CLUSTER, "struct(slot - 1 AS slot, earlier_lead AS lead) AS ancestor"
+    """Fill in each cluster's ``story``: the time and lead tag of the story's first cluster."""
+    continued = kin.where("is_parent AND is_heir").selectExpr(
+        "struct(slot, lead) AS node", "struct(slot - 1 AS slot, earlier_lead AS lead) AS parent"
     )
+    nodes = clusters.withColumn("node", F.struct(*_CLUSTER))
     born_as = F.concat_ws(" ", slot_start("slot", rules.slot_seconds).cast("string"), "lead")
-    own_story = F.coalesce("story", F.when(F.col("ancestor").isNull(), born_as))
-    steps = Steps(clusters.sparkSession, "stories")
-    state = steps.save(clusters.join(parents, _CLUSTER, "left").withColumn("story", own_story))
-    while not state.where("story IS NULL").isEmpty():
-        answers = state.selectExpr("struct(slot, lead) AS ancestor", "story AS told", "ancestor AS further")
-        asked = state.join(answers, "ancestor", "left")
-        answered = asked.withColumns({"story": F.coalesce("story", "told"), "ancestor": F.col("further")})
-        state = steps.save(answered.drop("told", "further"))
-    return state.drop("ancestor")
+    names = nodes.select(F.col("node").alias("root"), F.coalesce("story", born_as).alias("story"))
+    stories = tree_roots(nodes.join(continued, "node", "left")).join(names, "root")
+    return materialize(nodes.drop("story").join(stories, "node").drop("node", "root"), "stories")
 
 
 def _events(clusters: DataFrame, kin: DataFrame, rules: StoryRules) -> DataFrame:

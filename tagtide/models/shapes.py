@@ -28,15 +28,19 @@ def peak_shapes(statuses: DataFrame, min_volume: int) -> DataFrame:
     )
 
 
-def shape_clusters(statuses: DataFrame, clusters: int = 4, min_volume: int = 20) -> DataFrame:
-    """Each tag's k-means ``cluster`` and the ``distance`` from its shape to the cluster's mean shape."""
+def shape_clusters(statuses: DataFrame, clusters: int = 4, min_volume: int = 20, tries: int = 3) -> DataFrame:
+    """Each tag's k-means ``cluster`` and the ``distance`` from its shape to the cluster's mean shape.
+
+    K-means can waste a cluster on one odd shape, so it is started ``tries`` times and the tightest wins.
+    """
     shapes = materialize(peak_shapes(statuses, min_volume), "shapes")
     if shapes.isEmpty():
         assigned = shapes.withColumn("cluster", F.lit(0))
     else:
         points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-        k_means = KMeans(k=clusters, seed=1, maxIter=50, tol=2e-3, predictionCol="cluster")
-        assigned = k_means.fit(points).transform(points)
+        k_means = KMeans(k=clusters, maxIter=50, tol=2e-3, predictionCol="cluster")
+        models = [k_means.setSeed(seed).fit(points) for seed in range(tries)]
+        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     positions = range(len(SHAPE_MINUTES))
     shape, mean = F.col("shape"), F.col("mean")
     means = assigned.groupBy("cluster").agg(F.array(*[F.avg(shape[i]) for i in positions]).alias("mean"))

@@ -20,7 +20,7 @@ def trailing_load(instants: DataFrame, seconds: int) -> DataFrame:
 
     Statuses enter the load at their instant and leave it ``seconds`` later. Time is cut into stretches
     of that length; what leaves during a stretch is exactly the load that it began with. So each
-    stretch is one running sum of its own, and a busy account is spread over many tasks.
+    ``stretch`` is one running sum of its own, and a busy account is spread over many tasks.
     """
     span = seconds * MICROS
     instant, n, change = F.col("instant"), F.col("n"), F.col("change")
@@ -33,5 +33,5 @@ def trailing_load(instants: DataFrame, seconds: int) -> DataFrame:
         .withColumn("stretch", floor_div(instant, span))
         .withColumn("load", F.sum(F.greatest(-change, F.lit(0))).over(whole) + F.sum(change).over(so_far))
         .where(change > 0)
-        .select("screen_name", instant, "load")
+        .select("screen_name", "stretch", instant, "load")
     )

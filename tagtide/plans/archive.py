@@ -161,7 +161,7 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     statuses = tables.statuses(spark, data_dir)
     archive_upkeep.backfill(statuses, root)
     filed = read_archive(spark, root, f"{archive_upkeep.BACKFILL_PREFIX}-*")
-    return filed.select(folder_millis().alias("bucket_ms"), *statuses.columns)
+    return filed.select(folder_millis(archive_upkeep.BACKFILL_PREFIX).alias("bucket_ms"), *statuses.columns)
 
 
 ARCHIVE_BACKFILL_SQL = f"""

@@ -132,16 +132,7 @@ def tag_velocity_30s(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.velocity_board(tables.statuses(spark, data_dir))
 
 
-TAG_VELOCITY_30S_SQL = f"""
-WITH volumes AS {sql.volumes("created_at")},
-gains AS (
-    SELECT now.window_start, now.window_end, now.tag, now.volume,
-           coalesce(was.volume, 0) AS previous_volume, now.volume - previous_volume AS gain
-    FROM volumes now LEFT JOIN volumes was ON was.tag = now.tag AND was.window_end = now.window_start
-    WHERE gain > 0)
-SELECT window_start, window_end, rank, tag, volume, previous_volume, gain
-FROM {sql.ranked("gains", "window_start", "gain")} WHERE rank <= 10
-"""
+TAG_VELOCITY_30S_SQL = f"SELECT * FROM {sql.velocity('created_at')}"
 
 
 def board_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:

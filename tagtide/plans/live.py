@@ -12,7 +12,12 @@ from tagtide.sources import tables
 from tagtide.sources.archive import DEFAULT_PATTERN, DEFAULT_PREFIX, FOLDER_SECONDS, read_archive
 from tagtide.sources.scratch import work_dir
 from tagtide.streaming.arrival import disorder_seconds
-from tagtide.streaming.boards import start_distinct_users_board, start_feed_board, start_trend_boards
+from tagtide.streaming.boards import (
+    start_distinct_users_board,
+    start_feed_board,
+    start_trend_boards,
+    start_velocity_board,
+)
 from tagtide.streaming.capture import start_capture, start_feed_ingest
 from tagtide.streaming.cutoff import start_volume_with_cutoff
 from tagtide.streaming.episodes import start_tag_episodes
@@ -113,6 +118,14 @@ FROM {sql.ranked("audiences", "window_start", "n_users")} WHERE rank <= 10
 """
 
 
+def stream_velocity_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live board of the ten tags whose 30-second volume grew most against the 30 seconds before."""
+    return read_output(spark, play(start_velocity_board, tables.statuses(spark, data_dir)))
+
+
+STREAM_VELOCITY_BOARD_SQL = f"SELECT * FROM {sql.velocity('received_at')}"
+
+
 def stream_track_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each second's three most used tags for every keyword list, from one stream."""
     job = partial(start_track_boards, keywords=tables.track_keywords(spark, data_dir))

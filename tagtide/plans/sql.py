@@ -67,6 +67,19 @@ def boards(time: str) -> str:
         FROM {ranked(entries, "window_start, board", "score")} WHERE rank <= 10)"""
 
 
+def velocity(time: str) -> str:
+    """The ten tags of every 30-second window that gained most against the window before."""
+    gains = f"""(
+        WITH volumes AS {volumes(time)}
+        SELECT now.window_start, now.window_end, now.tag, now.volume,
+               coalesce(was.volume, 0) AS previous_volume, now.volume - previous_volume AS gain
+        FROM volumes now LEFT JOIN volumes was ON was.tag = now.tag AND was.window_end = now.window_start
+        WHERE gain > 0)"""
+    return f"""(
+        SELECT window_start, window_end, rank, tag, volume, previous_volume, gain
+        FROM {ranked(gains, "window_start", "gain")} WHERE rank <= 10)"""
+
+
 def ticked(source: str) -> str:
     """The dated rows of ``source`` with their replay ``tick``."""
     return f"""(

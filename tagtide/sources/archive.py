@@ -43,14 +43,15 @@ def folder_prefix(folder: Column | str = "folder") -> Column:
     return F.regexp_replace(folder, r"-[^-]*\z", "")
 
 
-def folder_millis(folder: Column | str = "folder") -> Column:
-    """The epoch milliseconds in the name of a folder; null if it does not end in 1 to 13 digits."""
-    return F.regexp_extract(folder, r"-([0-9]{1,13})\z", 1).try_cast("long")
+def folder_millis(prefix: str) -> Column:
+    """The epoch milliseconds in a ``folder`` that ``folder_name`` named with this ``prefix``."""
+    return F.substr("folder", F.lit(len(prefix) + 2)).try_cast("long")
 
 
 def folder_end(folder: Column | str = "folder") -> Column:
-    """End of the interval of a folder, going by its name."""
-    return from_epoch_micros(folder_millis(folder) * 1000)
+    """End of the interval of any folder, going by its name; null unless that ends in 1 to 13 digits."""
+    millis = F.regexp_extract(folder, r"-([0-9]{1,13})\z", 1).try_cast("long")
+    return from_epoch_micros(millis * 1000)
 
 
 def is_capture() -> Column:

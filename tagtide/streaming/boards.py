@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtide.analytics.boards import BOARD_SIZE, BOARD_WINDOW, BOARDS, audience_runs
+from tagtide.analytics.boards import BOARD_SIZE, BOARD_WINDOW, BOARDS, audience_runs, gain_runs, rank_gains
 from tagtide.analytics.reports import board_lines
 from tagtide.functions.aggregates import sums
 from tagtide.operators.occurrences import tag_occurrences
 from tagtide.operators.ranking import top_tags
 from tagtide.operators.runs import clip
 from tagtide.operators.standings import top_per_window
-from tagtide.operators.windows import Sliding, spine
+from tagtide.operators.windows import Sliding
 from tagtide.sources.feed import parse_feed
 from tagtide.streaming.arrival import on_arrival_clock, only_tags_where, windows_of, with_bounds
 from tagtide.streaming.runtime import MicroBatch, start
 from tagtide.streaming.sliding import start_from_panes
 
 _BOUNDS = ["window_start", "window_end"]
-_USERS_BOARD = "window_start timestamp_ntz, window_end timestamp_ntz, rank int, tag string, n_users bigint"
+_BOARD_ENTRY = "window_start timestamp_ntz, window_end timestamp_ntz, rank int, tag string"
 
 
 def start_trend_boards(
@@ -56,11 +56,10 @@ def start_trend_boards(
 
 def _unreported_windows(batch: MicroBatch, boards: DataFrame, window: Sliding) -> DataFrame:
     """The windows of these boards, and the silent ones since the last report."""
-    due = batch.kept("next-window", "window long")
-    closed = boards.select((window.pane("window_end") - 1).alias("window"))
-    next_due = due.union(closed.select(F.col("window") + 1)).agg(F.max("window").alias("window"))
-    limit = batch.keep("next-window", next_due).scalar()
-    return spine(due.union(closed), "window").where(F.col("window") < limit).select(window.start())
+    following = window.pane("window_end")
+    first, until = boards.agg(F.min(following) - 1, F.max(following)).first()
+    unreported = (0, 0) if first is None else batch.advance("reported", first, until)
+    return batch.spark.range(*unreported).toDF("window").select(window.start())
 
 
 def start_volume_board(
@@ -109,4 +108,41 @@ def start_distinct_users_board(
         ranked = top_per_window(audiences, ["n_users"], BOARD_SIZE)
         return ranked.select(*window.bounds(), "rank", "tag", "n_users")
 
-    return start_from_panes(clocked, uses, window, board, _USERS_BOARD, output, checkpoint, every)
+    return start_from_panes(
+        clocked,
+        uses,
+        window,
+        board,
+        schema=f"{_BOARD_ENTRY}, n_users bigint",
+        reach=window.span,
+        output=output,
+        checkpoint=checkpoint,
+        every=every,
+    )
+
+
+def start_velocity_board(
+    statuses: DataFrame,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    window: Sliding = BOARD_WINDOW,
+) -> StreamingQuery:
+    """Publish the tags whose volume grew most against the window before, ahead of the volume board."""
+    clocked = on_arrival_clock(statuses)
+    per_pane = tag_occurrences(clocked).groupBy(windows_of(window.panes), "tag")
+
+    def board(panes: DataFrame, first: int, last: int) -> DataFrame:
+        return rank_gains(clip(gain_runs(panes, window), first, last), window)
+
+    return start_from_panes(
+        clocked,
+        per_pane.agg(F.count("*").alias("volume")),
+        window,
+        board,
+        schema=f"{_BOARD_ENTRY}, volume bigint, previous_volume bigint, gain bigint",
+        reach=2 * window.span,
+        output=output,
+        checkpoint=checkpoint,
+        every=every,
+    )

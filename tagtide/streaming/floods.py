@@ -2,8 +2,7 @@
 
 from collections.abc import Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,7 +42,7 @@ def start_flood_alerts(
         )
         pausing = batch.kept("alerts", flooding.schema).where(instant > since - pause * MICROS)
         alerts = (
-            batch.keep("alerts", _spaced(pausing.union(flooding), pause * MICROS))
+            batch.keep("alerts", _spaced(flooding, pausing, pause * MICROS))
             .where(instant >= since)
             .select("screen_name", from_epoch_micros(instant), "load")
         )
@@ -52,26 +51,31 @@ def start_flood_alerts(
     return start(statuses.select("screen_name", "received_at"), publish, checkpoint, every)
 
 
-def _spaced(instants: DataFrame, distance: int) -> DataFrame:
+def _spaced(flooding: DataFrame, pausing: DataFrame, distance: int) -> DataFrame:
     """Per account, keep the first instant and then each that lies ``distance`` after the last one kept.
 
-    Each choice depends on the one before, so this step is sequential. It streams in constant memory
-    over at most one row per account and clock tick of the batch, however many statuses there were,
-    and leaps from one choice to the next by binary search.
+    Each choice depends on the one before, so this step is sequential. Instants are therefore sorted and
+    packed per stretch beforehand, side by side, and it only leaps through the packs by binary search.
     """
 
-    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(instants: DataFrame) -> DataFrame:
+        pack = F.sort_array(F.collect_list(F.struct("instant", "load")))
+        return instants.groupBy("screen_name", "stretch").agg(
+            pack["instant"].alias("instants"), pack["load"].alias("loads")
+        )
+
+    def thin_out(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         account, allowed_from = None, 0
         for chunk in chunks:
-            times, names = chunk["instant"].to_numpy(), pc.run_end_encode(chunk["screen_name"])
-            chosen, row = [], 0
-            for name, end in zip(names.values.to_pylist(), names.run_ends.to_pylist()):
+            chosen = []
+            for name, stretch, instants, loads in chunk.itertuples(index=False):
                 if name != account:
-                    account, allowed_from = name, times[row]
-                while (row := row + times[row:end].searchsorted(allowed_from)) < end:
-                    chosen.append(row)
-                    allowed_from = times[row] + max(distance, 1)
-            yield chunk.take(pa.array(chosen, pa.int64()))
+                    account, allowed_from = name, instants[0]
+                while (index := instants.searchsorted(allowed_from)) < len(instants):
+                    chosen.append((name, stretch, instants[index], loads[index]))
+                    allowed_from = instants[index] + max(distance, 1)
+            yield pd.DataFrame(chosen, columns=["screen_name", "stretch", "instant", "load"])
 
-    in_order = instants.repartition("screen_name").sortWithinPartitions("screen_name", "instant")
-    return in_order.mapInArrow(thin_out, instants.schema)
+    packs = packed(flooding).union(packed(pausing)).repartition("screen_name")
+    in_order = packs.sortWithinPartitions("screen_name", F.col("instants")[0])
+    return in_order.mapInPandas(thin_out, flooding.schema)

@@ -19,6 +19,7 @@ ROWS_PER_PARTITION = 75_000
 FOREVER = 10_000 * 366 * DAY
 
 _MIN_ROWS_PER_PARTITION = 5_000
+_MAX_FOLDERS_PER_TASK = 16
 
 
 def play(
@@ -31,9 +32,9 @@ def play(
     ends as a receiver would, with a heartbeat, ``silence`` seconds after the last row.
     """
     spark = tables[0].sparkSession
-    n_rows, width = sum(table.count() for table in tables), shuffle_width(tables[0])
-    instalments = max(min_instalments, math.ceil(n_rows / width / ROWS_PER_PARTITION))
-    partitions = min(width, n_rows // instalments // _MIN_ROWS_PER_PARTITION + 1)
+    n_rows = sum(table.count() for table in tables)
+    instalments = max(min_instalments, math.ceil(n_rows / shuffle_width(tables[0]) / ROWS_PER_PARTITION))
+    partitions = _state_partitions(tables[0], n_rows // instalments)
     cuts, latest = _timetable(tables, instalments)
 
     work = work_dir(spark, "playback")
@@ -54,6 +55,13 @@ def play(
     return f"{work}/output"
 
 
+def _state_partitions(table: DataFrame, batch_rows: int) -> int:
+    """As many as a batch needs or the cores can use: each costs a file per batch, however little it holds."""
+    needed, worthwhile = batch_rows // ROWS_PER_PARTITION + 1, batch_rows // _MIN_ROWS_PER_PARTITION + 1
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_width(table), max(needed, min(worthwhile, cores)))
+
+
 def _timetable(tables: Sequence[DataFrame], instalments: int) -> tuple[list[int], int]:
     """The arrival times that cut the rows into even instalments, and the latest one."""
     arrivals = reduce(DataFrame.union, [table.select("received_at") for table in tables])
@@ -71,16 +79,19 @@ def _with_heartbeat(table: DataFrame, instant: int) -> DataFrame:
 
 
 def _stage(table: DataFrame, cuts: Sequence[int], rows_per_file: int, folder: str) -> None:
-    """Write one folder per instalment, with a file for each task of the micro-batch that will read it."""
-    (
+    """Write one folder per instalment, with a file for each task of the micro-batch that will read it.
+
+    Rows are shuffled only if each task would otherwise scatter small files over many instalments.
+    """
+    dealt = (
         table.withColumn("instant", epoch_micros("received_at"))
         .withColumn("instalment", _cuts_passed(F.col("instant"), cuts))
         .drop("instant")
-        .hint("rebalance", F.col("instalment"))
-        .write.partitionBy("instalment")
-        .option("maxRecordsPerFile", max(rows_per_file, _MIN_ROWS_PER_PARTITION))
-        .parquet(folder)
     )
+    if len(cuts) >= _MAX_FOLDERS_PER_TASK:
+        dealt = dealt.hint("rebalance", F.col("instalment"))
+    writer = dealt.write.option("maxRecordsPerFile", max(rows_per_file, _MIN_ROWS_PER_PARTITION))
+    writer.partitionBy("instalment").parquet(folder)
 
 
 def _cuts_passed(instant: Column, cuts: Sequence[int], already: int = 0) -> Column:

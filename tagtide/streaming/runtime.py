@@ -72,6 +72,13 @@ class MicroBatch:
             return files.no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(f"{folder}/{max(earlier)}")
 
+    def advance(self, name: str, initial: int, to: int) -> tuple[int, int]:
+        """Move the mark ``name``, which starts at ``initial`` and never goes back; return old and new."""
+        (old,) = self.kept(name, "mark long").first() or (initial,)
+        new = max(old, to)
+        self.keep(name, self.spark.range(new, new + 1, numPartitions=1).toDF("mark"))
+        return old, new
+
     def completed_span(self) -> tuple[int, int]:
         """The arrival times ``[start, end)``, in epoch microseconds, that are complete with this batch.
 
@@ -79,10 +86,7 @@ class MicroBatch:
         """
         end = epoch_micros(F.max("received_at")) - disorder_seconds(self.spark) * MICROS
         (reached,) = self.rows.agg(F.coalesce(end, F.lit(_BEFORE_ALL_TIME))).first()
-        (start,) = self.kept("clock", "end long").first() or (_BEFORE_ALL_TIME,)
-        until = max(start, reached)
-        self.keep("clock", self.spark.range(until, until + 1, numPartitions=1).toDF("end"))
-        return start, until
+        return self.advance("clock", _BEFORE_ALL_TIME, reached)
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
         rows.write.parquet(folder, mode="overwrite")

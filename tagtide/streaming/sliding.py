@@ -1,8 +1,8 @@
 """Sliding windows over a stream, put together from closed panes.
 
-Spark's own sliding windows put each key into the state once per window. That is fine for tags, but
-too much for keys that are nearly as many as the rows. Here the state holds a key once per open pane,
-and closed panes are carried from batch to batch for as long as some open window needs them.
+Spark's own sliding windows put each key into the state once per window. That is too much for keys that
+are nearly as many as the rows, and it cannot compare a window with an earlier one. Here the state holds
+a key once per open pane, and closed panes are carried from batch to batch for as long as they are needed.
 """
 
 from collections.abc import Callable
@@ -22,15 +22,17 @@ def start_from_panes(
     panes: DataFrame,
     window: Sliding,
     combine: Callable[[DataFrame, int, int], DataFrame],
+    *,
     schema: str,
+    reach: int,
     output: str,
     checkpoint: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Whenever windows ``first`` to ``last`` close, publish ``combine(their_panes, first, last)``.
+    """Whenever windows ``first`` to ``last`` close, publish ``combine(closed_panes, first, last)``.
 
     ``clocked`` is a stream on the arrival clock, and ``panes`` an aggregate of it per ``window.panes``.
-    ``schema`` is that of the published rows.
+    A pane bears on ``reach`` windows. ``schema`` is that of the published rows.
     """
     panes = panes.withColumn("pane", last_pane(window)).drop("window")
     closings = clocked.groupBy(windows_of(window)).count().select(last_pane(window).alias("closed"))
@@ -42,8 +44,8 @@ def start_from_panes(
             batch.publish(files.no_rows(batch.spark, schema), output)
             return
         fresh = rows.where(F.col("closed").isNull()).select(panes.columns)
-        in_reach = batch.kept("panes", fresh.schema).union(fresh)
-        batch.publish(combine(in_reach, first, last), output)
-        batch.keep("panes", in_reach.where(F.col("pane") + (window.span - 1) > last))
+        closed_panes = batch.kept("panes", fresh.schema).union(fresh)
+        batch.publish(combine(closed_panes, first, last), output)
+        batch.keep("panes", closed_panes.where(F.col("pane") + (reach - 1) > last))
 
     return start(panes.unionByName(closings, allowMissingColumns=True), publish, checkpoint, every)

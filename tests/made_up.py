@@ -121,6 +121,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     statuses += [
         Status(900, datetime(1969, 12, 31, 23, 59, 59, 500000), at(5), "ann", "#old #hot"),
         Status(901, datetime(2200, 1, 1), at(clock - 1), "bo", "#future #hot"),
+        Status(906, datetime(1901, 2, 3, 4, 5, 6), at(6), "cy", "#ancient"),
+        Status(907, datetime(9000, 1, 1), at(6), "cy", "#remote"),
         Status(903, at(7), at(7), "ann", "RT @bo: #hot #a #a"),
         Status(904, at(8), at(8), None, "RT @Bo: #hot RT @cy: #b"),
         Status(905, at(8), at(8), "cy", "no repost\nRT @bo: #c"),

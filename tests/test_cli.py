@@ -76,6 +76,7 @@ def test_table_commands(run, spark, tmp_path):
     ("line", "table", "n_rows"),
     [
         ("distinct-users-board --source @inbox --output @out", "out", 2 * 15),
+        ("velocity-board --source @inbox --output @out", "out", 2 * 15),
         ("track-boards --source @inbox --tracks @tracks --output @out", "out", 2),
         ("volume-with-cutoff --source @inbox --delay 5 --output @out", "out/volumes", 2 * 15),
         ("drop-redeliveries --source @inbox --output @out", "out", 3),

@@ -51,3 +51,10 @@ def test_stored_statuses_tell_the_script(spark):
 
 def test_the_stream_tells_the_same_across_a_restart(spark):
     assert rows_of(read_output(spark, play(start_story_tracking, evening(spark)))) == EXPECTED
+
+
+def test_a_small_tag_between_two_stories_does_not_merge_them(spark):
+    burst = {"#a #b": 20, "#c #d": 20, "#bridge #a": 4, "#bridge #c": 3}
+    entries = [(0, None, "#quiet")] + [(SLOT, None, text) for text in burst for _ in range(burst[text])]
+    stories = track_stories(frame(spark, posts(*entries)))
+    assert rows_of(stories, "top_tags") == [(["#a", "#b", "#bridge"],), (["#c", "#d"],)]

@@ -218,7 +218,8 @@ def test_a_keyword_table_too_long_to_inline_gives_the_same_boards(spark, odd_dir
     assert_matches_sql(read_output(spark, output), odd_dir, live.STREAM_TRACK_TOP3_SQL)
 
 
-def test_playback_delivers_every_row_in_order_and_ends_with_a_heartbeat(spark):
+@pytest.mark.parametrize("instalments", [4, 17])
+def test_playback_delivers_every_row_in_order_and_ends_with_a_heartbeat(spark, instalments):
     statuses = posts(*[(second * 7 % 20, "ann", None) for second in range(20)])
     batches = []
 
@@ -226,6 +227,6 @@ def test_playback_delivers_every_row_in_order_and_ends_with_a_heartbeat(spark):
         arrivals = stream.select("received_at", "status_id")
         return start(arrivals, lambda batch: batches.append(rows_of(batch.rows)), checkpoint)
 
-    play(record, frame(spark, statuses), silence=5, min_instalments=4)
-    assert len(batches) == 4
+    play(record, frame(spark, statuses), silence=5, min_instalments=instalments)
+    assert len(batches) == instalments
     assert sum(batches, []) == sorted((row.received_at, row.status_id) for row in statuses) + [(at(24), None)]
