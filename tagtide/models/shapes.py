@@ -34,7 +34,7 @@ def shape_clusters(statuses: DataFrame, clusters: int = 4, min_volume: int = 20,
     K-means can waste a cluster on one odd shape, so it is started ``tries`` times and the tightest wins.
     """
     shapes = materialize(peak_shapes(statuses, min_volume), "shapes")
-    if shapes.isEmpty():
+    if shapes.select("shape").distinct().count() < 2:
         assigned = shapes.withColumn("cluster", F.lit(0))
     else:
         points = shapes.withColumn("features", array_to_vector(F.col("shape")))

@@ -6,7 +6,7 @@ A tag's score is its general popularity plus the evidence that each word of the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.text import tag_count, word_set
+from tagtide.functions.text import passages, tag_count, word_set
 from tagtide.operators.occurrences import with_tag_set
 from tagtide.operators.ranking import top_k, top_overall
 from tagtide.operators.skew import lookup
@@ -28,7 +28,7 @@ def learn_associations(statuses: DataFrame, size: int = 3) -> DataFrame:
     """
     word, tag, together = F.col("word"), F.col("tag"), F.col("count")
     counts = materialize(
-        with_tag_set(statuses)
+        with_tag_set(statuses.select(F.explode(passages()).alias("text")))
         .select("tags", F.explode(F.array_append(word_set(), _ANY)).alias("word"))
         .withColumn("tag", F.explode(F.array_append("tags", _ANY)))
         .groupBy(word, tag)

@@ -31,12 +31,14 @@ def first_degree_volume_30s(spark: SparkSession, data_dir: str) -> DataFrame:
 FIRST_DEGREE_VOLUME_30S_SQL = f"""
 WITH {_LINKS},
 volumes AS {sql.volumes("created_at")},
-neighbours AS (SELECT DISTINCT window_start, tag, other_tag FROM {sql.windowed("links", "created_at")})
-SELECT own.window_start, own.window_end, own.tag, own.volume,
-       count(*) AS n_neighbours, sum(other.volume)::BIGINT AS neighbour_volume
-FROM neighbours JOIN volumes own USING (window_start, tag)
-JOIN volumes other ON other.window_start = own.window_start AND other.tag = other_tag
-GROUP BY ALL
+neighbours AS (SELECT DISTINCT window_start, tag, other_tag FROM {sql.windowed("links", "created_at")}),
+neighbourhoods AS (
+    SELECT window_start, tag, count(*) AS n_neighbours, sum(volume)::BIGINT AS neighbour_volume
+    FROM neighbours
+    JOIN (SELECT window_start, tag AS other_tag, volume FROM volumes) USING (window_start, other_tag)
+    GROUP BY ALL)
+SELECT window_start, window_end, tag, volume, n_neighbours, neighbour_volume
+FROM neighbourhoods JOIN volumes USING (window_start, tag)
 """
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.models import embeddings, forecast, spam, suggestion
+from tagtide.models.shapes import shape_clusters
 from tagtide.plans import models
 from tagtide.sources import tables
 from tests.made_up import frame, odd_tables, posts, read_statuses, rows_of, tags_in
@@ -147,6 +148,14 @@ def test_shape_clusters_are_tight(spark, medium_dir, volumes):
     assert np.sum(distance**2) <= 0.85 * np.sum((shapes - shapes.mean(axis=0)) ** 2)
 
 
+@pytest.mark.parametrize(("second_minute", "n_clusters"), [("", 1), ("#b", 2)])
+def test_fewer_shapes_than_clusters_each_get_their_own(spark, second_minute, n_clusters):
+    statuses = frame(spark, posts(*[(0, "ann", "#a #b")] * 20, (60, "ann", second_minute)))
+    found = rows_of(shape_clusters(statuses), "cluster", "distance")
+    assert [distance for _, distance in found] == [0, 0]
+    assert len(set(found)) == n_clusters
+
+
 def test_tags_of_one_subject_come_out_similar_though_never_used_together(spark):
     rng = Random(8)
 
