@@ -49,6 +49,16 @@ def board_report(statuses: DataFrame, window: Sliding = BOARD_WINDOW) -> DataFra
     return board_lines(trend_boards(statuses, "received_at", window), windows, window.length)
 
 
+def vote_lines(boards: DataFrame, windows: DataFrame, length: int) -> DataFrame:
+    """One ``line`` for each ``window_start`` in ``windows``, with its number of tracked tags, 0 if none."""
+    return (
+        boards.unionByName(windows, allowMissingColumns=True)
+        .groupBy("window_start")
+        .agg(F.max("total_tags").alias("total_tags"))
+        .select("window_start", heading(VOTES_HEADING, length).alias("line"))
+    )
+
+
 def replay_lines(boards: DataFrame, ticks: int) -> DataFrame:
     """Render replay boards over windows of ``ticks``: per tick a heading, then its entries."""
     rank, line_no = F.col("rank"), F.col("line_no")

@@ -6,6 +6,7 @@ and the first line of its docstring the help text.
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
@@ -281,6 +282,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, function in QUERIES.items():
             print(f"{name:<28} {_summary(function)}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tagtide").setLevel(logging.INFO)
     spark = spark or build_session(f"tagtide {command}")
     with temporary_tables(spark):
         outcome = _COMMANDS[command](spark, **options)

@@ -93,7 +93,8 @@ def _neighbour_groups(links: Links, volumes: DataFrame) -> DataFrame:
     """
     columns = ["block", "tag", "windows", "n", "volume"]
     away_from_home = F.col("windows").bitwiseAND(F.bitwise_not(F.zeroifnull("home.windows")))
-    listed = lookup(links.listed, volumes.withColumnRenamed("tag", "other_tag"), ["block", "other_tag"])
+    their_volumes = volumes.withColumnRenamed("tag", "other_tag")
+    listed = lookup(links.listed, their_volumes, ["block", "other_tag"], "left")
     household_volumes = (
         lookup(links.members, volumes, ["block", "tag"])
         .groupBy("set_id")

@@ -48,6 +48,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     shuffle and no later step relies on the join's partitioning. That fails in the commonest case,
     a table that was just aggregated by the join key. Joining on a hash of the keys as well gives
     the join a partitioning of its own, so it can always be split. Key types must match exactly.
+
+    Where ``rows`` come out of an explode, prefer "left" even if all have a match. Spark underestimates
+    their size, and may otherwise choose to broadcast them.
     """
     route = F.hash(*keys)
     joined = rows.withColumn("route", route).join(table.withColumn("route", route), [*keys, "route"], how)

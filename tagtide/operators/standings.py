@@ -35,7 +35,7 @@ def top_per_window(runs: DataFrame, scores: Sequence[str], k: int) -> DataFrame:
     bar = F.col("bars")[F.col("window")]
     qualified = [F.when(F.col(score) >= F.coalesce(bar[score], score), F.col(score)) for score in scores]
     entries = (
-        each_window(lookup(in_blocks(runs), _bars(runs, scores, k), ["block"]))
+        each_window(lookup(in_blocks(runs), _bars(runs, scores, k), ["block"], "left"))
         .where(F.coalesce(*qualified).isNotNull())
         .withColumn("total_tags", bar["total_tags"])
         .select("*", F.posexplode(F.array(*qualified)).alias("board_no", "score"))
@@ -88,7 +88,7 @@ def rank_windows(
 def with_window_totals(runs: DataFrame) -> DataFrame:
     """Every ``window`` of each run, with ``total_tags``, the number of runs that include it."""
     blocks = _masked_blocks(materialize(runs, "runs"))
-    totalled = each_window(lookup(blocks, _sizes(blocks, "block"), ["block"]))
+    totalled = each_window(lookup(blocks, _sizes(blocks, "block"), ["block"], "left"))
     return totalled.select("window", *runs.columns, at_window("sizes").alias("total_tags"))
 
 

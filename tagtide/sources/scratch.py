@@ -4,6 +4,8 @@ A written table outlives any executor, cuts the lineage of iterative jobs, and g
 true size instead of an estimate.
 """
 
+import itertools
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,6 +18,8 @@ from tagtide.sources.files import OwnFolders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 _ONE_MACHINE = ("local", "local-cluster")
 _temporary_folders: ContextVar[OwnFolders | None] = ContextVar("temporary_folders", default=None)
 
@@ -63,11 +67,13 @@ class Steps:
     def __init__(self, spark: SparkSession, name: str):
         self._name = name
         self._folders = OwnFolders(spark)
+        self._numbers = itertools.count(1)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write the next state and return it as read back."""
         saved = _write_and_read(rows, self._folders.claim(work_dir(rows.sparkSession, self._name)))
         self._folders.release(keep=2)
+        _log.info("%s: step %d is saved", self._name, next(self._numbers))
         return saved
 
 

@@ -48,20 +48,12 @@ def start_trend_boards(
         ranked = top_tags(batch.rows, _BOUNDS, BOARDS, BOARD_SIZE)
         boards = batch.publish(ranked.select(*_BOUNDS, "board", "rank", "tag", "score", "total_tags"), output)
         if report:
-            windows = _unreported_windows(batch, boards, window)
+            windows = batch.unreported_windows(boards, window)
             batch.report(board_lines(boards, windows, window.length), report)
 
     return start(with_bounds(scores), publish, checkpoint, every)
 
 
-def _unreported_windows(batch: MicroBatch, boards: DataFrame, window: Sliding) -> DataFrame:
-    """The windows of these boards, and the silent ones since the last report."""
-    following = window.pane("window_end")
-    first, until = boards.agg(F.min(following) - 1, F.max(following)).first()
-    unreported = (0, 0) if first is None else batch.advance("reported", first, until)
-    return batch.spark.range(*unreported).toDF("window").select(window.start())
-
-
 def start_volume_board(
     statuses: DataFrame,
     output: str,

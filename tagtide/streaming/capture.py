@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.analytics.monitoring import with_rate
 from tagtide.functions.aggregates import sums
-from tagtide.functions.clock import MICROS, slot, slot_start
-from tagtide.operators.windows import spine
+from tagtide.functions.clock import plus_seconds, slot, slot_start
 from tagtide.sources import archive
 from tagtide.sources.archive import FOLDER_SECONDS
 from tagtide.sources.feed import REJECTED_KINDS, parse_feed
+from tagtide.streaming.arrival import disorder_seconds
 from tagtide.streaming.runtime import MicroBatch, start
 
 
@@ -32,27 +32,27 @@ def start_capture(
         received = batch.rows.where(F.col("status_id").isNotNull())
         archive.write_archive(received.withColumn("folder", folder), output, part=batch.label)
         if report:
-            batch.report(_finished_rates(batch), report)
+            _report_rates(batch, report)
 
     return start(statuses, store, checkpoint, every)
 
 
-def _finished_rates(batch: MicroBatch) -> DataFrame:
-    """The rate lines of the intervals that ended with this batch; counts of open ones are kept."""
-    first, until = (micros // (FOLDER_SECONDS * MICROS) for micros in batch.completed_span())
+def _report_rates(batch: MicroBatch, report: str) -> None:
+    """Report the intervals that ended with this batch, and keep the counts of those still open."""
     interval = F.col("interval")
-    arrivals = batch.rows.groupBy(slot("received_at", FOLDER_SECONDS).alias("interval")).agg(
-        F.count("status_id").alias("n_statuses")
-    )
-    # Reported intervals shrink to one empty row, from which the next stretch of silence is counted.
-    carried = batch.kept("counts", arrivals.schema).select(
-        F.greatest(interval, F.lit(first)).alias("interval"),
-        F.when(interval >= first, F.col("n_statuses")).alias("n_statuses"),
-    )
+    arrived_in = slot("received_at", FOLDER_SECONDS)
+    still_open = slot(plus_seconds("received_at", -disorder_seconds(batch.spark)), FOLDER_SECONDS)
+    earliest, reached = batch.rows.agg(F.min(arrived_in), F.max(still_open)).first()
+    if earliest is None:
+        return
+    first, until = batch.advance("reported", earliest, reached)
+
+    arrivals = batch.rows.groupBy(arrived_in.alias("interval")).agg(F.count("status_id").alias("n_statuses"))
+    carried = batch.kept("counts", arrivals.schema).where(interval >= first)
     counts = batch.keep("counts", carried.union(arrivals).groupBy(interval).agg(*sums("n_statuses")))
-    finished = spine(counts, "interval").where((interval >= first) & (interval < until))
+    finished = batch.spark.range(first, until).toDF("interval")
     rates = with_rate(finished.join(counts, "interval", "left").fillna(0))
-    return rates.select(slot_start(interval + 1, FOLDER_SECONDS).alias("interval_end"), "line")
+    batch.report(rates.select(slot_start(interval + 1, FOLDER_SECONDS).alias("interval_end"), "line"), report)
 
 
 def start_feed_ingest(

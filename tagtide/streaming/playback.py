@@ -1,5 +1,6 @@
 """Running a live job over stored rows, to catch up on history or to try out a change."""
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -21,6 +22,8 @@ FOREVER = 10_000 * 366 * DAY
 _MIN_ROWS_PER_PARTITION = 5_000
 _MAX_FOLDERS_PER_TASK = 16
 
+_log = logging.getLogger(__name__)
+
 
 def play(
     job: Callable[..., StreamingQuery], *tables: DataFrame, silence: int = FOREVER, min_instalments: int = 2
@@ -52,6 +55,7 @@ def play(
                 if files.exists(spark, staged):
                     files.move(spark, staged, f"{folder}/inbox/{instalment}")
             job(*streams, output=f"{work}/output", checkpoint=f"{work}/checkpoint").awaitTermination()
+            _log.info("played instalment %d of %d", instalment + 1, len(cuts) + 1)
     return f"{work}/output"
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tagtide.analytics.reports import print_lines
 from tagtide.functions.clock import MICROS, epoch_micros
+from tagtide.operators.windows import Sliding
 from tagtide.sources import files
 from tagtide.sources.scratch import temporary_tables, work_dir
 from tagtide.streaming.arrival import disorder_seconds
@@ -73,12 +74,25 @@ class MicroBatch:
         return self.spark.read.schema(schema).parquet(f"{folder}/{max(earlier)}")
 
     def advance(self, name: str, initial: int, to: int) -> tuple[int, int]:
-        """Move the mark ``name``, which starts at ``initial`` and never goes back; return old and new."""
-        (old,) = self.kept(name, "mark long").first() or (initial,)
+        """Move the mark ``name``, which starts at ``initial`` and never goes back; return old and new.
+
+        A mark is one number, so it is kept as the name of an empty folder, ``<batch>=<mark>``.
+        """
+        folder = f"{self.checkpoint}/marks/{name}"
+        marks = [entry.split("=") for entry in files.names_in(self.spark, folder)]
+        old = max((int(mark) for number, mark in marks if int(number) < self.number), default=initial)
         new = max(old, to)
-        self.keep(name, self.spark.range(new, new + 1, numPartitions=1).toDF("mark"))
+        files.make_folder(self.spark, self.made[folder].claim(f"{folder}/{self.number}={new}"))
+        self.made[folder].release(keep=2)
         return old, new
 
+    def unreported_windows(self, results: DataFrame, window: Sliding) -> DataFrame:
+        """``window_start`` of the windows in ``results``, and of the silent ones since the last call."""
+        number = window.pane("window_start") + (window.span - 1)
+        first, last = results.agg(F.min(number), F.max(number)).first()
+        unreported = (0, 0) if first is None else self.advance("reported", first, last + 1)
+        return self.spark.range(*unreported).toDF("window").select(window.start())
+
     def completed_span(self) -> tuple[int, int]:
         """The arrival times ``[start, end)``, in epoch microseconds, that are complete with this batch.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtide.analytics.reports import VOTES_HEADING, heading
+from tagtide.analytics.reports import vote_lines
 from tagtide.operators.occurrences import tag_occurrences
 from tagtide.operators.ranking import top_tags
 from tagtide.operators.tracks import INLINE_CHARACTERS, is_tracked, match_by_join, match_inline, small_tracks
@@ -51,7 +51,8 @@ def start_topic_publisher(
     """Publish each second's top tags among the statuses that hold one of ``keywords``.
 
     ``output`` is a folder, which gets each message exactly once, or ``kafka://host:port``, which gets
-    it at least once and needs Spark's Kafka connector. ``report`` gets one line per second.
+    it at least once and needs Spark's Kafka connector. ``report`` gets one line per second, also
+    for those without a tag once a later one has some.
     """
     tracked = only_tags_where(statuses, is_tracked(keywords))
     volumes = (
@@ -69,8 +70,8 @@ def start_topic_publisher(
         else:
             messages = batch.publish(messages, output)
         if report:
-            line = heading(VOTES_HEADING, SECOND.length).alias("line")
-            batch.report(messages.where("rank = 1").select("window_start", line), report)
+            seconds = batch.unreported_windows(messages, SECOND)
+            batch.report(vote_lines(messages, seconds, SECOND.length), report)
 
     return start(with_bounds(volumes), publish, checkpoint, every)
 

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tagtide.analytics.keywords import keyword_candidates
 from tagtide.models import embeddings, forecast, spam, suggestion
 from tagtide.models.shapes import shape_clusters
 from tagtide.plans import models
@@ -173,6 +174,23 @@ def test_tags_of_one_subject_come_out_similar_though_never_used_together(spark):
     assert np.mean([tag.split("-")[0] == other.split("-")[0] for tag, other in pairs]) >= 0.95
 
 
+def test_a_track_is_offered_the_tags_that_resemble_its_own(spark):
+    embedded = spark.createDataFrame(
+        [
+            ("#Show", 30, ["#showtime", "#stage", "#song"], [0.9, 0.8, 0.4]),
+            ("#showtime", 10, ["#song", "#Show"], [1.0, 0.9]),
+            ("#rain", 99, ["#wet"], [0.9]),
+            ("#alone", 1, [], []),
+        ],
+        "tag string, n_texts long, similar array<string>, cosines array<double>",
+    )
+    entries = [("tv", "SHOW"), ("tv", "show"), ("everything", None), ("lonely", "#alone"), ("none", "zzz")]
+    assert rows_of(keyword_candidates(embedded, frame(spark, entries, "track_keywords"))) == [
+        ("tv", 1, "#stage", 0.6, "#Show"),
+        ("tv", 2, "#song", 0.55, "#Show"),
+    ]
+
+
 def test_the_neighbour_search_finds_most_true_neighbours(spark):
     rng = np.random.default_rng(9)
     points = np.repeat(rng.normal(size=(60, 16)), 15, axis=0) + rng.normal(scale=0.4, size=(900, 16))

@@ -130,6 +130,32 @@ def test_topic_messages_are_written_best_first_and_each_second_is_reported(spark
     ]
 
 
+def test_seconds_without_a_tracked_tag_are_reported_as_zero_across_a_crash(spark, live_job, tmp_path):
+    job = live_job(tracked.start_topic_publisher, keywords=["show"], report=str(tmp_path / "report"))
+    job.deliver(posts((0, "ann", "show #a"), (3, "bo", "#untracked"))).lose_last_commit()
+    job.deliver(posts((4, "cy", "show #b #c")), heartbeat=9)
+    assert rows_of(read_output(spark, str(tmp_path / "report"))) == [
+        (at(second), f"Popular Hash Votes in last 1 seconds ({total} total):")
+        for second, total in enumerate([1, 0, 0, 0, 2])
+    ]
+
+
+def test_a_job_that_keeps_running_cleans_up_after_its_batches(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    stream = read_inbox(spark, f"{tmp_path}/inbox", tables.STATUSES)
+    query = start_volume_with_cutoff(stream, f"{tmp_path}/output", f"{tmp_path}/state", "100 milliseconds")
+    try:
+        for second in (0, 40, 80, 120):
+            write_file(tmp_path / "next.parquet", posts((second, "ann", "#a")))
+            (tmp_path / "next.parquet").rename(tmp_path / f"inbox/{second}.parquet")
+            while not (tmp_path / f"state/commits/{second // 40}").exists():
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    assert read_output(spark, f"{tmp_path}/output/volumes").count() == 3 * 15
+    assert len(list(tmp_path.glob("state/kept/panes/*"))) == len(list(tmp_path.glob("state/marks/*/*"))) == 2
+
+
 def test_capture_reports_each_interval_once_it_is_over(live_job, capsys):
     job = live_job(capture.start_capture, report="-")
     job.deliver(posts(*[(5, "ann", "x")] * 12))
