@@ -34,11 +34,12 @@ def shape_clusters(statuses: DataFrame, clusters: int = 4, min_volume: int = 20,
     K-means can waste a cluster on one odd shape, so it is started ``tries`` times and the tightest wins.
     """
     shapes = materialize(peak_shapes(statuses, min_volume), "shapes")
-    if shapes.select("shape").distinct().count() < 2:
+    if shapes.isEmpty():
         assigned = shapes.withColumn("cluster", F.lit(0))
     else:
         points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-        k_means = KMeans(k=clusters, maxIter=50, tol=2e-3, predictionCol="cluster")
+        # The default solver fails if there are fewer distinct shapes than clusters.
+        k_means = KMeans(k=clusters, solver="row", maxIter=50, tol=2e-3, predictionCol="cluster")
         models = [k_means.setSeed(seed).fit(points) for seed in range(tries)]
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     positions = range(len(SHAPE_MINUTES))

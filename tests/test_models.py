@@ -180,7 +180,7 @@ def test_a_track_is_offered_the_tags_that_resemble_its_own(spark):
             ("#Show", 30, ["#showtime", "#stage", "#song"], [0.9, 0.8, 0.4]),
             ("#showtime", 10, ["#song", "#Show"], [1.0, 0.9]),
             ("#rain", 99, ["#wet"], [0.9]),
-            ("#alone", 1, [], []),
+            *[(tag, 1, [], []) for tag in ("#stage", "#song", "#wet", "#alone")],
         ],
         "tag string, n_texts long, similar array<string>, cosines array<double>",
     )

@@ -128,8 +128,9 @@ def test_trailing_load_leaves_out_the_far_end_of_its_span(spark):
     )
     rows = [(*key, n) for key, n in counts.items()]
     instants = spark.createDataFrame(rows, "screen_name string, instant long, n long")
+    span = 60_000_000
     assert rows_of(trailing_load(instants, 60)) == [
-        (name, now, sum(n for other, then, n in rows if other == name and now - 60_000_000 < then <= now))
+        (name, now // span, now, sum(n for who, then, n in rows if who == name and now - span < then <= now))
         for name, now in sorted(counts)
     ]
 

@@ -26,7 +26,8 @@ from tagtide.streaming.withdrawals import start_net_volume
 from tests.made_up import Status, at, frame, odd_tables, posts, rows_of, write_file
 from tests.sql_check import assert_matches_sql
 
-END = 300 * 365 * 86400
+# Later than every made-up time, including the status that claims to be from the year 9000.
+END = 7_500 * 365 * 86400
 
 
 class LiveJob:
