@@ -9,6 +9,8 @@ from tagtide.graph.links import Links, link_up, tag_sets
 from tagtide.operators.skew import lookup
 from tagtide.sources.scratch import Steps, materialize
 
+_IS_OPEN = "estimate > floor"
+
 
 def core_numbers(statuses: DataFrame) -> DataFrame:
     """Per tag, the largest k such that it lies in a group where each tag is linked to k others.
@@ -30,37 +32,49 @@ def core_numbers(statuses: DataFrame) -> DataFrame:
         .fillna(0)
         .withColumns({"estimate": F.col("n_neighbours"), "fell": F.lit(True)})
     )
+    has_homes = not links.homes.isEmpty()
     while not state.where("fell").isEmpty():
-        lowered = F.least("estimate", "h_index")
-        state = steps.save(
-            state.join(_h_indices(links, state), "tag", "left")
-            .withColumns({"estimate": lowered, "fell": lowered < F.col("estimate")})
-            .drop("h_index")
-        )
+        neighbours = _listed_estimates(links, state)
+        if has_homes:
+            neighbours = neighbours.union(_estimates_at_home(links, state))
+        state = steps.save(_lower(state, neighbours))
     return state.select("tag", "n_neighbours", F.col("estimate").cast("int").alias("core_number"))
 
 
-def _h_indices(links: Links, state: DataFrame) -> DataFrame:
-    """Per open tag, the largest h such that h of its neighbours have an estimate of at least h.
-
-    It is read off a histogram of the neighbours' estimates, which stays short even for a hub.
-    """
-    open_tags = state.where("estimate > floor").selectExpr("tag", "estimate AS own")
-    listed = (
-        lookup(links.listed, open_tags, ["tag"], "semi")
-        .transform(lookup, state.selectExpr("tag AS other_tag", "estimate"), ["other_tag"])
-        .selectExpr("tag", "estimate", "1 AS n")
+def _listed_estimates(links: Links, state: DataFrame) -> DataFrame:
+    """Per open ``tag``, how many (``n``) of its listed neighbours have each estimate (``theirs``)."""
+    return (
+        lookup(links.listed, state.where(_IS_OPEN), ["tag"], "semi")
+        .transform(lookup, state.selectExpr("tag AS other_tag", "estimate AS theirs"), ["other_tag"])
+        .groupBy("tag", "theirs")
+        .agg(F.count("*").alias("n"))
     )
-    households = lookup(links.members, state, ["tag"]).groupBy("set_id", "estimate").count()
-    at_home = lookup(links.homes.join(open_tags, "tag"), households, ["set_id"]).selectExpr(
-        "tag", "estimate", "count - int(estimate = own) AS n"
+
+
+def _estimates_at_home(links: Links, state: DataFrame) -> DataFrame:
+    """The same for the neighbours that its home stands for, counted once for all tags of that home."""
+    households = lookup(links.members, state, ["tag"]).groupBy("set_id", F.col("estimate").alias("theirs"))
+    residents = links.homes.join(state.where(_IS_OPEN), "tag")
+    return lookup(residents, households.count(), ["set_id"]).selectExpr(
+        "tag", "theirs", "count - int(theirs = estimate) AS n"
     )
-    at_least = F.sum("n").over(Window.partitionBy("tag").orderBy(F.desc("estimate")))
+
+
+def _lower(state: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Lower each estimate to the largest h such that h neighbours have an estimate of at least h.
+
+    It is read off the histogram of the neighbours' estimates, which stays short even for a hub.
+    """
+    at_least = F.sum("n").over(Window.partitionBy("tag").orderBy(F.desc("theirs")))
+    estimate, h_index = F.max("estimate"), F.max("supported")
     return (
-        listed.union(at_home)
-        .groupBy("tag", "estimate")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("supported", F.least("estimate", at_least))
+        state.unionByName(neighbours, allowMissingColumns=True)
+        .withColumn("supported", F.when(F.col("theirs").isNotNull(), F.least("theirs", at_least)))
         .groupBy("tag")
-        .agg(F.max("supported").alias("h_index"))
+        .agg(
+            F.max("floor").alias("floor"),
+            F.max("n_neighbours").alias("n_neighbours"),
+            F.least(estimate, h_index).alias("estimate"),
+            (h_index < estimate).alias("fell"),
+        )
     )

@@ -43,6 +43,18 @@ class Links:
         counts = at_home.union(self.beyond_home().select("tag", F.lit(1)))
         return counts.groupBy("tag").agg(F.sum("n").alias("n_neighbours"))
 
+    def contenders(self, size: int) -> DataFrame:
+        """Every link that can be among the ``size`` strongest of its ``tag``, with its full ``weight``.
+
+        Partners that a tag meets only at home all tie, so only the first few in the sorted set can.
+        """
+        full_weight = F.col("weight") + F.zeroifnull("home.n_statuses")
+        listed = self.listed.select("tag", "other_tag", full_weight.alias("weight"))
+        first_few = self.members.where(F.col("position") <= size).selectExpr("set_id", "tag AS other_tag")
+        at_home = lookup(self.homes, first_few, ["set_id"]).where("tag <> other_tag")
+        both = listed.union(at_home.select("tag", "other_tag", "n_statuses"))
+        return both.groupBy("tag", "other_tag").agg(F.max("weight").alias("weight"))
+
 
 def tag_sets(statuses: DataFrame, min_tags: int = 1) -> DataFrame:
     """Each distinct sorted set of ``tags``, with ``n_statuses``, the rows that hold exactly that set."""
@@ -73,10 +85,11 @@ def link_up(sets: DataFrame, measure: Column | None = None, group: Sequence[str]
     pairs = links_within(sets.where(~is_long()))
     pairs = pairs.union(_visitors_links(members, homes).select(pairs.columns))
     housemates = members.select("set_id", F.col("tag").alias("other_tag"), F.lit(True).alias("is_housemate"))
+    home_rows = homes.select(*group, "tag", "set_id", F.struct("*").alias("home"))
     listed = (
         pairs.groupBy(*group, "tag", "other_tag")
         .agg(measure)
-        .transform(lookup, homes.select(*group, "tag", "set_id", _row("home")), [*group, "tag"], "left")
+        .transform(lookup, home_rows, [*group, "tag"], "left")
         .transform(lookup, housemates, ["set_id", "other_tag"], "left")
         .withColumn("home", F.when(F.col("is_housemate"), F.col("home")))
         .drop("set_id", "is_housemate")
@@ -84,10 +97,6 @@ def link_up(sets: DataFrame, measure: Column | None = None, group: Sequence[str]
     return Links(listed, homes, members)
 
 
-def _row(name: str) -> Column:
-    return F.struct("*").alias(name)
-
-
 def _visitors_links(members: DataFrame, homes: DataFrame) -> DataFrame:
     """Links from each tag to the members of its long sets other than its home, joined slice by slice."""
     slices = F.sequence(F.lit(0), F.col("n_tags") - 1, F.lit(LONG_SET))

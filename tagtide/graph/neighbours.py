@@ -24,26 +24,14 @@ def closest_partners(statuses: DataFrame, size: int = 5) -> DataFrame:
     holders = sets.select(F.explode("tags").alias("tag"), "n_statuses").groupBy("tag").sum("n_statuses")
     either = F.col("with_tag") + F.col("with_other") - F.col("n_together")
     return (
-        top_k(_contenders(link_up(sets), size), ["tag"], "n_together", size, key="other_tag")
+        top_k(link_up(sets).contenders(size), ["tag"], "weight", size, key="other_tag")
+        .withColumnRenamed("weight", "n_together")
         .join(holders.toDF("tag", "with_tag"), "tag")
         .transform(lookup, holders.toDF("other_tag", "with_other"), ["other_tag"])
         .select("tag", "rank", "other_tag", "n_together", (F.col("n_together") / either).alias("jaccard"))
     )
 
 
-def _contenders(links: Links, size: int) -> DataFrame:
-    """``n_together`` for every link that can be among a tag's ``size`` strongest.
-
-    Partners that a tag meets only at home all tie, so only the alphabetically first of them can.
-    """
-    together = F.col("weight") + F.zeroifnull("home.n_statuses")
-    listed = links.listed.select("tag", "other_tag", together.alias("n_together"))
-    first_few = links.members.where(F.col("position") <= size).selectExpr("set_id", "tag AS other_tag")
-    at_home = lookup(links.homes, first_few, ["set_id"]).where("tag <> other_tag")
-    both = listed.union(at_home.select("tag", "other_tag", "n_statuses"))
-    return both.groupBy("tag", "other_tag").agg(F.max("n_together").alias("n_together"))
-
-
 def neighbour_volumes(statuses: DataFrame, window: Sliding = BOARD_WINDOW) -> DataFrame:
     """Per window and tag, its neighbours in that window and the sum of their volumes there.
 

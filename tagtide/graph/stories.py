@@ -23,7 +23,7 @@ from tagtide.functions.aggregates import sum_if, sums
 from tagtide.functions.clock import MINUTE, slot, slot_start
 from tagtide.functions.text import tag_set
 from tagtide.graph.components import tree_roots
-from tagtide.graph.links import memberships, weighted_links
+from tagtide.graph.links import link_up, memberships
 from tagtide.operators.ranking import top_k
 from tagtide.operators.skew import lookup
 from tagtide.operators.windows import slide
@@ -78,19 +78,20 @@ def cluster_members(sets: DataFrame, counts: DataFrame, rules: StoryRules) -> Da
     # Within a slot, nodes sort from the biggest tag to the smallest.
     node = F.struct("slot", (-F.col("tag_statuses")).alias("minus_statuses"), "tag")
     members = materialize(memberships(sets.where(F.size("tags") > 1)), "members")
-    bursting_sets = (
+    bursting_sets = materialize(
         lookup(members, _bursting(counts, rules), ["slot", "tag"])
         .groupBy("set_id", "n_statuses")
         .agg(F.sort_array(F.collect_list(node)).alias("tags"))
+        .drop("set_id"),
+        "bursting-sets",
     )
-    rarer = -F.greatest("tag.minus_statuses", "other_tag.minus_statuses")
-    is_tie = (F.col("weight") >= rules.min_together) & (F.col("weight") >= rules.min_overlap * rarer)
-    to_bigger = F.when(F.col("other_tag") < F.col("tag"), F.struct(-F.col("weight"), "other_tag"))
+    needed = F.greatest(F.lit(rules.min_together), -rules.min_overlap * F.col("tag.minus_statuses"))
+    ties = link_up(bursting_sets).contenders(1).where("other_tag < tag").where(F.col("weight") >= needed)
     parents = (
-        weighted_links(bursting_sets)
-        .where(is_tie)
-        .groupBy(F.col("tag").alias("node"))
-        .agg(F.min(to_bigger)["other_tag"].alias("parent"))
+        top_k(ties, ["tag"], "weight", 1, key="other_tag")
+        .selectExpr("stack(2, tag, other_tag, other_tag, NULL) AS (node, parent)")
+        .groupBy("node")
+        .agg(F.max("parent").alias("parent"))
     )
     return tree_roots(parents).selectExpr(
         "node.slot",

@@ -1,5 +1,4 @@
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -26,19 +25,6 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def for_each_query(spark):
-    """Run ``check(session, name)`` for many queries side by side, and name all those that fail."""
-
-    def run(names, check):
-        with ThreadPoolExecutor(6) as pool:
-            outcomes = {name: pool.submit(check, spark.newSession(), name) for name in names}
-        failures = {name: outcome.exception() for name, outcome in outcomes.items() if outcome.exception()}
-        assert not failures, "\n".join(f"{name}: {error!r} {error}" for name, error in failures.items())
-
-    return run
-
-
 @pytest.fixture(scope="session")
 def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -1,31 +1,44 @@
 """Every query whose result SQL can state returns exactly that result, and none fails on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tagtide.plans.catalog import QUERIES, sql_of
 from tests.sql_check import assert_matches_sql
 
 STATED = [name for name in QUERIES if sql_of(name)]
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_of(name)) > 0
-
-
-def test_on_sample_tables(for_each_query, small_dir):
-    def check(session, name):
-        assert_matches_sql(QUERIES[name](session, small_dir), small_dir, sql_of(name))
-
-    for_each_query(STATED, check)
-
-
-def test_on_empty_tables(for_each_query, empty_dir):
-    def check(session, name):
-        result = QUERIES[name](session, empty_dir)
-        if name in STATED:
-            assert_matches_sql(result, empty_dir, sql_of(name))
-        else:
-            assert result.collect() == []
-
-    for_each_query(QUERIES, check)
+CASES = [
+    *[("odd_dir", name) for name in STATED],
+    *[("small_dir", name) for name in STATED],
+    *[("empty_dir", name) for name in QUERIES],
+]
+
+
+def checked_rows(spark, data_dir: str, name: str) -> int:
+    """Run a query, hold it to its SQL if it has any, and count its rows."""
+    result = QUERIES[name](spark, data_dir)
+    return assert_matches_sql(result, data_dir, sql_of(name)) if name in STATED else len(result.collect())
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected cases, started side by side because one small query leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["data"], case["name"]): pool.submit(
+            checked_rows, spark.newSession(), request.getfixturevalue(case["data"]), case["name"]
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_query(outcomes, data, name):
+    n_rows = outcomes[data, name].result()
+    if data == "odd_dir":
+        assert n_rows > 0
+    elif name not in STATED:
+        assert n_rows == 0

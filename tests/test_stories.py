@@ -58,3 +58,9 @@ def test_a_small_tag_between_two_stories_does_not_merge_them(spark):
     entries = [(0, None, "#quiet")] + [(SLOT, None, text) for text in burst for _ in range(burst[text])]
     stories = track_stories(frame(spark, posts(*entries)))
     assert rows_of(stories, "top_tags") == [(["#a", "#b", "#bridge"],), (["#c", "#d"],)]
+
+
+def test_a_flood_of_one_very_long_list_is_one_story(spark):
+    chain = " ".join(f"#t{index:04}" for index in range(5000))
+    stories = track_stories(frame(spark, posts((0, None, "#quiet"), *[(SLOT, None, chain)] * 4)))
+    assert rows_of(stories, "story", "n_tags", "volume") == [(f"{at(SLOT)} #t0000", 5000, 20_000)]
