@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tagtide.analytics.boards import BOARD_SIZE, BOARD_WINDOW, volume_runs
 from tagtide.functions.clock import MINUTE, floor_div, floor_time
+from tagtide.functions.text import hashtags
 from tagtide.operators.occurrences import tag_occurrences
 from tagtide.operators.ranking import top_k
 from tagtide.operators.runs import sliding_sums
-from tagtide.operators.skew import lookup
+from tagtide.operators.skew import hash_bucket, lookup, shuffle_width
 from tagtide.operators.standings import top_per_window
 from tagtide.operators.windows import Sliding
 from tagtide.sources.scratch import materialize
@@ -119,15 +120,13 @@ def spam_free_board(statuses: DataFrame, labels: DataFrame, size: int = BOARD_SI
     ``raw_volume`` and ``raw_rank`` give each tag's standing before the cleaning. The raw rank is a
     count of the tags ahead, so the whole minute is never sorted.
     """
-    uses = tag_occurrences(statuses.where(F.col("created_at").isNotNull())).select(
-        floor_time("created_at", MINUTE).alias("minute_start"), "tag", "status_id", "screen_name"
-    )
-    spammers = labels.where("is_spam").select("screen_name", "is_spam")
     clean_id = F.when(F.col("is_spam").isNull(), F.col("status_id"))
     counts = materialize(
-        lookup(uses, spammers, ["screen_name"], "left")
+        _posts_with_verdict(statuses.where(F.col("created_at").isNotNull()), labels)
+        .withColumn("tag", F.explode_outer("tags"))
+        .where(F.col("tag").isNotNull())
         .groupBy("minute_start", "tag")
-        .agg(F.count_distinct(clean_id).alias("n_statuses"), F.count("*").alias("raw_volume")),
+        .agg(F.count_distinct(clean_id).alias("n_statuses"), F.sum("copies").alias("raw_volume")),
         "minute-counts",
     )
     board = top_k(counts.where("n_statuses > 0"), ["minute_start"], "n_statuses", size)
@@ -141,3 +140,21 @@ def spam_free_board(statuses: DataFrame, labels: DataFrame, size: int = BOARD_SI
         .groupBy("minute_start", "rank", "tag", "n_statuses", "raw_volume")
         .agg((F.count_if(ahead) + 1).cast("int").alias("raw_rank"))
     )
+
+
+def _posts_with_verdict(statuses: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``tags`` of each status with its number of ``copies``; ``is_spam`` is true or null.
+
+    Accounts are salted by status, so a busy one is joined by many tasks. A spammer's label is repeated
+    only for the salts that the account really has.
+    """
+    account = ["screen_name", "salt"]
+    salted = statuses.withColumn("salt", hash_bucket(["status_id"], shuffle_width(statuses)))
+    spammers = salted.select(account).distinct().join(labels.where("is_spam"), "screen_name")
+    minute = floor_time("created_at", MINUTE).alias("minute_start")
+    return (
+        salted.where(F.col("text").contains("#"))
+        .groupBy(*account, "status_id", minute, hashtags().alias("tags"))
+        .agg(F.count("*").alias("copies"))
+        .join(spammers, account, "left")
+    )

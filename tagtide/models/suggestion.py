@@ -73,5 +73,5 @@ def suggest_tags(statuses: DataFrame, associations: DataFrame, size: int = 3) ->
 
 def suggest_for_new_statuses(archived: DataFrame, statuses: DataFrame, size: int = 3) -> DataFrame:
     """Learn from ``archived`` alone and suggest tags for the ``statuses`` that are not in it."""
-    unseen = lookup(statuses, archived.select("status_id").distinct(), ["status_id"], "anti")
-    return suggest_tags(unseen, learn_associations(archived, size), size)
+    suggested = suggest_tags(statuses, learn_associations(archived, size), size)
+    return lookup(suggested, archived.select("status_id").distinct(), ["status_id"], "anti")

@@ -1,19 +1,18 @@
 """Running aggregates along the whole time axis, without sorting it in one task.
 
-Time is split into cells of about a second, and those into cells of about 13 days. Each level is
-scanned within its cells and takes its starting value from the level above. Whatever the data, no
-cell has more than 2**20 entries, and the years 1 to 9999 have fewer top-level cells than that.
+Time is split into cells of 17 seconds, and those are grouped into cells of 19 hours. Each level is scanned
+within its cells and takes its starting value from the level above. The top level has one entry per
+19 hours that hold any data. Whatever the traffic, no scan covers more than 2**24 entries.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import epoch_micros
 
-_CELL_BITS = 20
-_LEVELS_ABOVE = 2
+_CELL_BITS = (24, 12)
 
 
 def sum_before(rows: DataFrame, time: str, value: Column, name: str) -> DataFrame:
@@ -34,13 +33,13 @@ def _before(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    def scan(entries: DataFrame, levels_above: int) -> DataFrame:
+    def scan(entries: DataFrame, cell_bits: Sequence[int]) -> DataFrame:
         earlier = Window.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-        if not levels_above:
+        if not cell_bits:
             return entries.withColumn("before", aggregate("amount").over(earlier))
-        entries = entries.withColumn("cell", F.shiftright("position", _CELL_BITS))
+        entries = entries.withColumn("cell", F.shiftright("position", cell_bits[0]))
         cells = entries.groupBy(F.col("cell").alias("position")).agg(aggregate("amount").alias("amount"))
-        starts = scan(cells, levels_above - 1).select(F.col("position").alias("cell"), "before")
+        starts = scan(cells, cell_bits[1:]).select(F.col("position").alias("cell"), "before")
         return (
             entries.withColumn("in_cell", aggregate("amount").over(earlier.partitionBy("cell")))
             .join(starts, "cell")
@@ -48,4 +47,4 @@ def _before(
         )
 
     entries = rows.withColumns({"position": epoch_micros(time), "amount": value})
-    return scan(entries, _LEVELS_ABOVE).select(*rows.columns, F.col("before").alias(name))
+    return scan(entries, _CELL_BITS).select(*rows.columns, F.col("before").alias(name))

@@ -33,6 +33,8 @@ def play(
     Rows are delivered unchanged and in order of arrival, in instalments small enough to bound the
     job's state. The job stops after each one and restarts from its checkpoint for the next. The last
     ends as a receiver would, with a heartbeat, ``silence`` seconds after the last row.
+
+    While it runs, the session's shuffle partitions are lowered to what an instalment needs.
     """
     spark = tables[0].sparkSession
     n_rows = sum(table.count() for table in tables)
@@ -42,23 +44,38 @@ def play(
 
     work = work_dir(spark, "playback")
     with temporary_tables(spark), setting(spark, "spark.sql.shuffle.partitions", partitions):
-        folders = [work_dir(spark, "deliveries") for _ in tables]
-        streams = []
-        for table, folder in zip(tables, folders):
-            closed = _with_heartbeat(table, latest + silence * MICROS)
-            _stage(closed, cuts, n_rows // instalments // partitions + 1, f"{folder}/staged")
-            files.make_folder(spark, f"{folder}/inbox")
-            streams.append(read_inbox(spark, f"{folder}/inbox", table.schema))
+        rows_per_file = max(n_rows // instalments // partitions + 1, _MIN_ROWS_PER_PARTITION)
+        closed = [_with_heartbeat(table, latest + silence * MICROS) for table in tables]
+        inboxes = [_StagedInbox(table, cuts, rows_per_file) for table in closed]
+        streams = [inbox.stream for inbox in inboxes]
         for instalment in range(len(cuts) + 1):
-            for folder in folders:
-                staged = f"{folder}/staged/instalment={instalment}"
-                if files.exists(spark, staged):
-                    files.move(spark, staged, f"{folder}/inbox/{instalment}")
+            for inbox in inboxes:
+                inbox.deliver(instalment)
             job(*streams, output=f"{work}/output", checkpoint=f"{work}/checkpoint").awaitTermination()
             _log.info("played instalment %d of %d", instalment + 1, len(cuts) + 1)
     return f"{work}/output"
 
 
+class _StagedInbox:
+    """A table cut into instalments, and the inbox through which they reach ``stream`` one at a time."""
+
+    def __init__(self, table: DataFrame, cuts: Sequence[int], rows_per_file: int):
+        self._spark = table.sparkSession
+        self._staged = work_dir(self._spark, "staged")
+        self._inbox = work_dir(self._spark, "inbox")
+        self._delivered = files.OwnFolders(self._spark)
+        _stage(table, cuts, rows_per_file, self._staged)
+        files.make_folder(self._spark, self._inbox)
+        self.stream = read_inbox(self._spark, self._inbox, table.schema)
+
+    def deliver(self, instalment: int) -> None:
+        """Move an instalment in. Old ones are cleared away, as every micro-batch lists the whole inbox."""
+        staged = f"{self._staged}/instalment={instalment}"
+        if files.exists(self._spark, staged):
+            files.move(self._spark, staged, self._delivered.claim(f"{self._inbox}/{instalment}"))
+            self._delivered.release(keep=2)
+
+
 def _state_partitions(table: DataFrame, batch_rows: int) -> int:
     """As many as a batch needs or the cores can use: each costs a file per batch, however little it holds."""
     needed, worthwhile = batch_rows // ROWS_PER_PARTITION + 1, batch_rows // _MIN_ROWS_PER_PARTITION + 1
@@ -94,8 +111,7 @@ def _stage(table: DataFrame, cuts: Sequence[int], rows_per_file: int, folder: st
     )
     if len(cuts) >= _MAX_FOLDERS_PER_TASK:
         dealt = dealt.hint("rebalance", F.col("instalment"))
-    writer = dealt.write.option("maxRecordsPerFile", max(rows_per_file, _MIN_ROWS_PER_PARTITION))
-    writer.partitionBy("instalment").parquet(folder)
+    dealt.write.option("maxRecordsPerFile", rows_per_file).partitionBy("instalment").parquet(folder)
 
 
 def _cuts_passed(instant: Column, cuts: Sequence[int], already: int = 0) -> Column:

@@ -33,17 +33,17 @@ END = 7_500 * 365 * 86400
 class LiveJob:
     """A job on an inbox of its own, started anew for each delivery."""
 
-    def __init__(self, spark, folder: Path, job):
-        self.spark, self.job = spark, job
+    def __init__(self, spark, folder: Path, job, table: str = "statuses"):
+        self.spark, self.job, self.table = spark, job, table
         self.inbox, self.output, self.checkpoint = folder / "inbox", folder / "output", folder / "checkpoint"
         self.numbers = itertools.count()
         self.inbox.mkdir(parents=True)
 
     def deliver(self, rows=(), heartbeat: float | None = None) -> "LiveJob":
-        write_file(self.inbox / f"{next(self.numbers)}.parquet", rows)
+        write_file(self.inbox / f"{next(self.numbers)}.parquet", rows, self.table)
         if heartbeat is not None:
             send_heartbeat(self.spark, str(self.inbox), at(heartbeat))
-        stream = read_inbox(self.spark, str(self.inbox), tables.STATUSES)
+        stream = read_inbox(self.spark, str(self.inbox), getattr(tables, self.table.upper()))
         self.job(stream, output=str(self.output), checkpoint=str(self.checkpoint)).awaitTermination()
         return self
 
@@ -190,6 +190,16 @@ def test_feed_messages_are_all_accounted_for(spark, odd_dir):
     assert all(reason for *_, reason in quarantine)
 
 
+def test_feed_ingest_loses_and_doubles_nothing_in_a_crash(spark, odd_dir, tmp_path):
+    messages = odd_tables()["feed_messages"]
+    job = LiveJob(spark, tmp_path, capture.start_feed_ingest, "feed_messages")
+    job.deliver(messages[:200]).lose_last_commit()
+    job.deliver(messages[200:])
+
+    assert_matches_sql(read_output(spark, f"{job.output}/statuses"), odd_dir, live.FEED_INGEST_SQL)
+    assert sum(n for (n,) in job.rows("n_messages", table="counts")) == len(messages)
+
+
 def test_a_late_status_counts_only_in_the_windows_still_open(live_job):
     lags = {"#prompt": 3.999, "#tardy": 4, "#last": 31.999, "#missed": 32}
     job = live_job(start_volume_with_cutoff)
