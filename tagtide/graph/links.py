@@ -73,9 +73,10 @@ def is_long() -> Column:
 
 
 def link_up(sets: DataFrame, measure: Column | None = None, group: Sequence[str] = ()) -> Links:
-    """The links of stored ``sets`` within each ``group``, each with a ``measure`` of the sets behind it.
+    """The links of ``sets`` within each ``group``, each with a ``measure`` of the sets behind it.
 
     By default that is its ``weight``: the statuses, other than those of the home, that hold both tags.
+    ``sets`` is read more than once, so store whatever is costly behind it.
     """
     measure = F.sum("n_statuses").alias("weight") if measure is None else measure
     members = memberships(sets.where(is_long()))

@@ -51,8 +51,9 @@ def neighbour_volumes(statuses: DataFrame, window: Sliding = BOARD_WINDOW) -> Da
         .groupBy("block", "tag")
         .agg(_sum_per_window("copies").alias("volume"))
     )
-    sets = blocks.select("block", "windows", F.array_distinct("tags").alias("tags"))
-    links = link_up(sets, F.bit_or("windows").alias("windows"), group=["block"])
+    in_any = F.bit_or("windows").alias("windows")
+    sets = blocks.where(F.size("tags") > 1).groupBy("block", F.array_distinct("tags").alias("tags"))
+    links = link_up(sets.agg(in_any), in_any, group=["block"])
     neighbourhoods = (
         _neighbour_groups(links, volumes)
         .groupBy("block", "tag")

@@ -12,7 +12,6 @@ _SETTINGS = {
     # Live and iterative jobs build the same plans again and again. These let them reuse generated code
     # and skip recording a Python call site for every column expression.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
