@@ -4,7 +4,7 @@ Spark's Arrow batches hold tens of megabytes of text, and arrays per word or let
 So each batch is worked off in portions that fit the processor's cache. A text is never cut.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,32 +13,54 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import portions
 
+Step = Callable[[pa.RecordBatch], dict]
+
 _PORTION_BYTES = 1 << 19
 _ROW_BYTES = 128
+_COMBINED_ROWS = 1 << 19
+
 
+def text_column(function: Callable[..., pa.Array], data_type: str, columns: Sequence[str] = ("text",)) -> Column:
+    """What ``function`` gives for ``columns``, the first of which holds texts. No other leaves the JVM."""
 
-def text_column(function: Callable[[pa.Array], pa.Array], data_type: str, column: str = "text") -> Column:
-    """The values that ``function`` gives for the texts in ``column``. Other columns never leave the JVM."""
+    def over_portions(*arrays: pa.Array) -> pa.Array:
+        parts = text_portions(arrays[0])
+        return pa.concat_arrays([function(*(array[part] for array in arrays)) for part in parts])
 
-    def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in _text_portions(texts)])
+    return F.arrow_udf(over_portions, data_type)(F.col(columns[0]).cast("string"), *columns[1:])
 
-    return F.arrow_udf(over_texts, data_type)(F.col(column).cast("string"))
 
+def map_texts(rows: DataFrame, function: Step, schema: str, combiner: Step | None = None) -> DataFrame:
+    """The rows that ``function`` makes, as arrays by column name, from portions of rows with a ``text``.
 
-def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """The rows that ``function`` makes, as arrays by column name, from portions of rows with a ``text``."""
+    A ``combiner`` then rewrites them about half a million at a time, ahead of a shuffle.
+    """
 
     def over_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(function(portion)) for portion in in_portions(batches))
+        parts = (batch[part] for batch in batches for part in text_portions(batch["text"]))
+        made = (pa.record_batch(function(part)) for part in parts)
+        return (pa.record_batch(combiner(block)) for block in _gathered(made)) if combiner else made
 
     return rows.mapInArrow(over_portions, schema)
 
 
-def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of bounded ``text``."""
-    return (batch[part] for batch in batches for part in _text_portions(batch["text"]))
+def text_portions(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive slices of ``texts`` that hold half a megabyte at most, or a single text."""
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, _PORTION_BYTES)
+
 
+def as_struct(**fields) -> pa.StructArray:
+    """Arrays of one length as the fields of a struct."""
+    return pa.record_batch(fields).to_struct_array()
 
-def _text_portions(texts: pa.Array) -> Iterator[slice]:
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, _PORTION_BYTES)
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += len(batch)
+        if n_rows >= _COMBINED_ROWS:
+            yield pa.concat_batches(held)
+            held, n_rows = [], 0
+    if n_rows:
+        yield pa.concat_batches(held)

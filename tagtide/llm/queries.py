@@ -4,9 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm import tables
+from tagtide.llm.decontamination import find_benchmark_passages
+from tagtide.llm.html_text import extract_text
+from tagtide.llm.language import identify_language, train_language_filters
+from tagtide.llm.licenses import scan_licenses
 from tagtide.llm.mixing import cyclic_weights, mix_sources, with_size_and_quality
+from tagtide.llm.near_duplicates import group_near_duplicates
 from tagtide.llm.pii import RECOGNIZERS, find_personal_data
 from tagtide.llm.quality import assess_quality
+from tagtide.llm.repeats import remove_repeated_passages
+from tagtide.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from tagtide.sources.scratch import materialize
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -31,6 +38,51 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is toxic, by a model that has not seen the labels of the held-out quarter."""
+    docs = tables.documents(spark, data_dir)
+    model = train_toxicity(docs, tables.labels(spark, data_dir).where(~tables.held_out()))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        tables.held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, all licence passages, and the ``license`` and ``dice`` of the longest; null if none."""
+    by_length = F.transform("licenses", lambda found: F.struct(found.n_words, found.alias("found")))
+    longest = F.array_max(by_length)["found"]
+    return scan_licenses(tables.documents(spark, data_dir)).select(
+        "doc_id", longest["license"].alias("license"), longest["dice"].alias("dice"), "licenses"
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group at 85% similarity of five-word shingles, and whether it is the one to keep."""
+    groups = group_near_duplicates(tables.documents(spark, data_dir), min_percent=85, width=5)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds benchmark items, how many, and which one it matches most closely."""
+    docs = tables.documents(spark, data_dir)
+    passages = find_benchmark_passages(docs, tables.benchmark(spark, data_dir))
+    leaks = passages.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"),
+        F.min_by("item_id", F.struct(-F.col("similarity"), "item_id")).alias("item_id"),
+        F.max("similarity").alias("similarity"),
+    )
+    return docs.join(leaks, "doc_id", "left").selectExpr(
+        "doc_id",
+        "n_items IS NOT NULL AS contaminated",
+        "coalesce(n_items, 0) AS n_items",
+        "item_id",
+        "coalesce(similarity, 0) AS similarity",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that a mix of the corpus's own size takes, with sources weighed 5, 2, 1."""
     docs = with_size_and_quality(tables.documents(spark, data_dir))
@@ -54,3 +106,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         (~base_failed & (F.col("quality") >= 0.5)).alias("kept"),
         "quality",
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words lie in 13-word passages of earlier ones, and a digest of the rest."""
+    cleaned = remove_repeated_passages(tables.documents(spark, data_dir), width=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, all of its visible text, with paragraphs, lists and tables laid out."""
+    return extract_text(tables.pages(spark, data_dir)).select("page_id", "url", "text")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its likeliest language, by filters that have not seen the held-out quarter."""
+    docs = tables.documents(spark, data_dir)
+    filters = train_language_filters(docs.where(~tables.held_out()))
+    guessed = identify_language(docs, filters)
+    return guessed.select("doc_id", tables.held_out().alias("held_out"), "lang_pred", "score")

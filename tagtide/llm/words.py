@@ -15,9 +15,10 @@ _CHUNK = 8
 
 @dataclass(frozen=True)
 class Words:
-    """The ``hashes`` of all words in order, the ``rows`` of their texts, and each text's ``bounds``."""
+    """All words in order: their ``hashes``, ``lengths`` in bytes and ``rows``; and each text's ``bounds``."""
 
     hashes: np.ndarray
+    lengths: np.ndarray
     rows: np.ndarray
     bounds: np.ndarray
 
@@ -59,8 +60,9 @@ def join_words(texts: pa.Array, kept: np.ndarray) -> pa.Array:
 
 def _words(texts: pa.Array, is_word_byte: bytes) -> Words:
     data, edges, bounds = _locate(texts, is_word_byte)
-    hashes = _hash_spans(data, edges[::2], edges[1::2] - edges[::2])
-    return Words(hashes, np.repeat(np.arange(len(texts)), np.diff(bounds)), bounds)
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    rows = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    return Words(_hash_spans(data, starts, lengths), lengths, rows, bounds)
 
 
 def _locate(texts: pa.Array, is_word_byte: bytes) -> tuple[bytes, np.ndarray, np.ndarray]:
