@@ -24,16 +24,11 @@ _TIME_FORMAT = (
 )
 
 # Fields are read as variants, which keep their JSON type; a string column would accept a number.
-_ENVELOPE = """
-    items array<struct<id variant, text variant, user variant, created_at variant,
-                       delete variant, limit variant, end_of_payload variant>>,
-    damage string
+_FIELDS = """
+    id variant, text variant, created_at variant, user struct<screen_name variant>,
+    delete struct<status struct<id variant>>, limit struct<track variant>
 """
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_feed(messages: DataFrame) -> DataFrame:
@@ -41,23 +36,26 @@ def parse_feed(messages: DataFrame) -> DataFrame:
 
     ``status_id``, ``created_at`` (in UTC), ``screen_name`` and ``text`` are each filled whenever the
     message has a sound value for them, whatever its kind. ``reason`` says what is wrong with a
-    rejected message and is null for all others.
+    rejected message and is null for all others. ``withdrawn_id`` and ``n_withheld`` are the numbers
+    in a delete and a limit notice.
     """
     # Catalyst does not look through a generator, so later filters cannot repeat the parsing.
-    parsed = messages.withColumn("envelope", F.explode(F.array(_envelope(F.col("payload")))))
-    message = _only_object(F.col("envelope"))
+    payload, keys, message = F.col("payload"), F.col("keys"), F.col("message")
+    parsed = messages.withColumn("keys", F.explode(F.array(_top_level_keys(payload)))).withColumn(
+        "message", F.explode(F.array(F.when(keys.isNotNull(), F.from_json(payload, _FIELDS))))
+    )
     fields = {
         "status_id": _of_type(message["id"], "BIGINT"),
         "text": _of_type(message["text"], "STRING"),
-        "screen_name": _of_type(F.try_variant_get(message["user"], "$.screen_name", "variant"), "STRING"),
+        "screen_name": _of_type(message["user"]["screen_name"], "STRING"),
         "created_at": _of_type(message["created_at"], "STRING"),
     }
     faults = F.concat_ws(", ", *[F.when(F.col(name).isNull(), F.lit(name)) for name in fields])
     kind = (
-        F.when(F.col("payload").isNull() | F.col("payload").rlike(r"\A[ \t\r\n]*\z"), "keepalive")
-        .when(message.isNull(), "malformed")
-        .when(message["delete"].isNotNull(), "delete")
-        .when(message["limit"].isNotNull(), "limit")
+        F.when(payload.isNull() | payload.rlike(r"\A[ \t\r\n]*\z"), "keepalive")
+        .when(keys.isNull(), "malformed")
+        .when(F.array_contains(keys, "delete"), "delete")
+        .when(F.array_contains(keys, "limit"), "limit")
         .when(faults == "", "status")
         .otherwise("invalid")
     )
@@ -69,7 +67,9 @@ def parse_feed(messages: DataFrame) -> DataFrame:
         .withColumn("created_at", _utc_time(F.col("created_at")))
         .withColumn("kind", kind)
         .withColumn("reason", reason)
-        .drop("envelope")
+        .withColumn("withdrawn_id", _of_type(message["delete"]["status"]["id"], "BIGINT"))
+        .withColumn("n_withheld", _of_type(message["limit"]["track"], "BIGINT"))
+        .drop("keys", "message")
     )
 
 
@@ -84,16 +84,19 @@ def statuses_from_feed(messages: DataFrame) -> DataFrame:
     )
 
 
-def _envelope(payload: Column) -> Column:
-    """Parse the payload in a list before an end mark, since Spark ignores what trails a JSON value."""
-    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(',{"end_of_payload":true}]}'))
-    return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
+def _top_level_keys(payload: Column) -> Column:
+    """The field names of a payload that is exactly one JSON object; null for any other.
+
+    Spark ignores what trails a JSON value, so the payload is parsed in a list, before an end mark. The mark
+    is the payload's own hash, which it cannot hold.
+    """
+    mark = F.sha2(payload, 256)
+    listed = F.concat(F.lit("["), payload, F.lit(',{"end":"'), mark, F.lit('"}]'))
 
+    def keys(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & (F.get(items, 1)["end"] == mark), F.map_keys(F.get(items, 0)))
 
-def _only_object(envelope: Column) -> Column:
-    items = envelope["items"]
-    ends_there = (F.array_size(items) == 2) & F.get(items, 1)["end_of_payload"].isNotNull()
-    return F.when(envelope["damage"].isNull() & ends_there, F.get(items, 0))
+    return F.transform(F.array(F.from_json(listed, "array<map<string, string>>", _STRICT_JSON)), keys)[0]
 
 
 def _of_type(value: Column, sql_type: str) -> Column:

@@ -52,6 +52,24 @@ def test_each_message_gets_the_first_kind_that_fits(spark):
     assert dict(zip(expected, parse(spark, expected, "kind"))) == expected
 
 
+def test_the_end_cannot_be_forged_and_repeated_keys_in_other_fields_do_no_harm(spark):
+    expected = {
+        status() + ',{"end_of_payload":1}]} junk': "malformed",
+        status() + ',{"end":"0"}] junk': "malformed",
+        '{}],"items":[' + status(): "malformed",
+        status().replace('"ann"', '"ann","lang":"en","lang":"en"'): "status",
+        '{"delete":{"a":1,"a":2}}': "delete",
+        '{"id":{"a":1,"a":2}}': "invalid",
+    }
+    assert dict(zip(expected, parse(spark, expected, "kind"))) == expected
+
+
+def test_a_field_of_the_wrong_shape_spoils_no_other(spark):
+    shapes = ["", 5, [{"text": "no"}], {"status": [{"text": "no"}], "track": {"text": "no"}}]
+    payloads = [json.dumps({name: shape, "text": "yes"}) for name in ("user", "delete", "limit") for shape in shapes]
+    assert set(parse(spark, payloads, "text")) == {"yes"}
+
+
 def test_damage_is_recognised_wherever_it_strikes(spark):
     rng = random.Random(3)
     whole = status(text='café "quoted" \\ #a', entities={"tags": [1, 2.5, None, {"x": True}]})
