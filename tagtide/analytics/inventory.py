@@ -7,6 +7,7 @@ from tagtide.analytics.monitoring import with_rate
 from tagtide.functions.clock import floor_div, slot_start
 from tagtide.operators.windows import spine
 from tagtide.sources.archive import FOLDER_SECONDS, folder_end, folder_millis, folder_name, folder_prefix
+from tagtide.sources.scratch import materialize
 
 
 def folder_inventory(archived: DataFrame) -> DataFrame:
@@ -33,8 +34,9 @@ def capture_summary(archived: DataFrame, prefix: str) -> DataFrame:
         F.count_distinct("status_id").alias("n_ids"),
         F.sum(F.length("text")).alias("n_chars"),
     )
+    contents = materialize(contents, "intervals")
     return with_rate(
-        spine(stored, "interval")
+        spine(contents, "interval")
         .join(contents, "interval", "left")
         .select(
             slot_start(F.col("interval") + 1, FOLDER_SECONDS).alias("interval_end"),

@@ -77,7 +77,7 @@ def delivery_outages(statuses: DataFrame, min_seconds: int = 30) -> DataFrame:
         F.min("received_at").alias("outage_end"), F.max("received_at").alias("latest")
     )
     outages = materialize(
-        max_before(arrivals, "outage_end", F.col("latest"), "outage_start")
+        max_before(materialize(arrivals, "arrivals"), "outage_end", F.col("latest"), "outage_start")
         .select(start, end, floor_div(micros_between(start, end), 1000).alias("duration_ms"))
         .where(F.col("duration_ms") >= min_seconds * 1000),
         "outages",
@@ -102,11 +102,12 @@ def lateness_audit(statuses: DataFrame, delays: Sequence[int] = AUDITED_DELAYS)
     time among all statuses that arrived before it.
     """
     dated = statuses.where(F.col("created_at").isNotNull())
-    arrivals = dated.groupBy("received_at").agg(F.max("created_at").alias("latest"))
-    fronts = max_before(arrivals, "received_at", F.col("latest"), "front")
     alike = dated.groupBy("received_at", "created_at").agg(
         F.count("*").alias("n_rows"), F.sum(tag_count()).alias("n_tags")
     )
+    alike = materialize(alike, "deliveries")
+    arrivals = materialize(alike.groupBy("received_at").agg(F.max("created_at").alias("latest")), "arrivals")
+    fronts = max_before(arrivals, "received_at", F.col("latest"), "front")
     fronted = lookup(alike, fronts, ["received_at"])
     behind = fronted.withColumn("behind", micros_between("created_at", "front"))
 

@@ -29,11 +29,16 @@ def _dated(statuses: DataFrame) -> DataFrame:
 
 def tick_table(statuses: DataFrame) -> DataFrame:
     """Each distinct ``created_at`` with its ``tick``, from 1. Reads no other column."""
-    times = _dated(statuses).select("created_at").distinct()
+    times = materialize(_dated(statuses).select("created_at").distinct(), "times")
     numbered = sum_before(times, "created_at", F.lit(1), "earlier")
     return numbered.select("created_at", (F.col("earlier") + 1).alias("tick"))
 
 
+def count_ticks(statuses: DataFrame) -> int:
+    """The length of a replay, before its windows drain."""
+    return _dated(statuses).select("created_at").distinct().count()
+
+
 def with_ticks(statuses: DataFrame) -> DataFrame:
     """The dated statuses, each with its ``tick``."""
     return lookup(_dated(statuses), tick_table(statuses), ["created_at"])
@@ -93,7 +98,7 @@ def tick_sizes(statuses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_statuses"), F.count_distinct("status_id").alias("n_ids"))
     )
     gap = floor_div(micros_between("previous", "created_at"), MICROS)
-    with_previous = max_before(sizes, "created_at", F.col("created_at"), "previous")
+    with_previous = max_before(materialize(sizes, "sizes"), "created_at", F.col("created_at"), "previous")
     return with_previous.withColumn("gap_seconds", gap).drop("previous")
 
 

@@ -18,14 +18,16 @@ COUNT_LINE = "%s (%s tweets)"
 USERS_LINE = "%s (%s Unique Users)"
 RATE_LINE = "Receiving: %s tweets per minutes"
 
+MAX_PRINTED_LINES = 10_000
+
 
 def heading(template: str, length: int) -> Column:
     """The heading of a board over windows of ``length``, from the column ``total_tags``."""
     return F.format_string(template.format(n=length), F.zeroifnull("total_tags"))
 
 
-def board_lines(boards: DataFrame, windows: DataFrame, length: int = BOARD_WINDOW.length) -> DataFrame:
-    """Render the three boards for each ``window_start`` in ``windows``; an empty one has headings only."""
+def board_lines(boards: DataFrame, length: int = BOARD_WINDOW.length) -> DataFrame:
+    """Render the three boards of each window. A row with only a ``window_start`` gives it its headings."""
     template = F.when(F.col("board") == "users", USERS_LINE).otherwise(COUNT_LINE)
     entry = F.struct("rank", F.printf(template, "tag", "score").alias("line"))
     entries = [
@@ -34,8 +36,7 @@ def board_lines(boards: DataFrame, windows: DataFrame, length: int = BOARD_WINDO
     ]
     sections = [F.array_prepend(board, heading(BOARD_HEADINGS[board], length)) for board in BOARDS]
     return (
-        boards.unionByName(windows, allowMissingColumns=True)
-        .groupBy("window_start")
+        boards.groupBy("window_start")
         .agg(F.max("total_tags").alias("total_tags"), *entries)
         .select("window_start", F.posexplode(F.concat(*sections)).alias("line_no", "line"))
         .withColumn("line_no", F.col("line_no") + 1)
@@ -46,29 +47,32 @@ def board_report(statuses: DataFrame, window: Sliding = BOARD_WINDOW) -> DataFra
     """What the live boards showed for these statuses, from the first window to the last."""
     panes = statuses.select(window.pane("received_at").alias("window"))
     windows = spine(panes, "window", beyond=window.span - 1).select(window.start())
-    return board_lines(trend_boards(statuses, "received_at", window), windows, window.length)
+    boards = trend_boards(statuses, "received_at", window)
+    return board_lines(boards.unionByName(windows, allowMissingColumns=True), window.length)
 
 
-def vote_lines(boards: DataFrame, windows: DataFrame, length: int) -> DataFrame:
-    """One ``line`` for each ``window_start`` in ``windows``, with its number of tracked tags, 0 if none."""
-    return (
-        boards.unionByName(windows, allowMissingColumns=True)
-        .groupBy("window_start")
-        .agg(F.max("total_tags").alias("total_tags"))
-        .select("window_start", heading(VOTES_HEADING, length).alias("line"))
-    )
+def vote_lines(boards: DataFrame, length: int) -> DataFrame:
+    """For each ``window_start``, its ``total_tags``, 0 if none is given, and the ``line`` that says so."""
+    totals = boards.groupBy("window_start").agg(F.zeroifnull(F.max("total_tags")).alias("total_tags"))
+    return totals.withColumn("line", heading(VOTES_HEADING, length))
 
 
-def replay_lines(boards: DataFrame, ticks: int) -> DataFrame:
-    """Render replay boards over windows of ``ticks``: per tick a heading, then its entries."""
-    rank, line_no = F.col("rank"), F.col("line_no")
-    line_numbers = F.when(rank == 1, F.lit([1, 2])).otherwise(F.array(rank + 1))
-    entry = F.format_string(COUNT_LINE, "tag", "volume")
-    line = F.when(line_no == 1, heading(REPLAY_HEADING, ticks)).otherwise(entry)
-    return boards.withColumn("line_no", F.explode(line_numbers)).select("tick", line_no, line.alias("line"))
+def replay_lines(boards: DataFrame, n_ticks: int, ticks: int) -> DataFrame:
+    """Render the boards of a replay of ``n_ticks`` over windows of ``ticks``.
+
+    Every tick has a heading, with tags or without, until the last window has drained.
+    """
+    every_tick = boards.sparkSession.range(1, n_ticks + ticks if n_ticks else 1).toDF("tick")
+    headings = every_tick.join(boards.where("rank = 1"), "tick", "left").select(
+        "tick", F.lit(1).alias("line_no"), heading(REPLAY_HEADING, ticks).alias("line")
+    )
+    return headings.union(boards.select("tick", F.col("rank") + 1, F.format_string(COUNT_LINE, "tag", "volume")))
 
 
-def print_lines(lines: DataFrame) -> None:
-    """Print the ``line`` of each row, ordered by the columns, fetching one partition at a time."""
-    for row in lines.orderBy(lines.columns).toLocalIterator():
+def print_lines(lines: DataFrame, limit: int = MAX_PRINTED_LINES) -> None:
+    """Print the ``line`` of the last ``limit`` rows, ordered by the columns, and say if there are more."""
+    latest = lines.orderBy(lines.columns, ascending=False).limit(limit + 1).collect()
+    if len(latest) > limit:
+        print(f"[only the last {limit} lines are printed; a report in a folder has all]")
+    for row in reversed(latest[:limit]):
         print(row.line, flush=True)

@@ -18,7 +18,7 @@ from tagtide.analytics.reports import print_lines
 from tagtide.jobs import archive_upkeep, summaries, volume_table
 from tagtide.jobs.replay import replay_archive
 from tagtide.plans.catalog import QUERIES
-from tagtide.session import build_session
+from tagtide.session import build_live_session, build_session
 from tagtide.sources import tables
 from tagtide.sources.archive import DEFAULT_PATTERN, DEFAULT_PREFIX, read_archive, write_archive
 from tagtide.sources.inbox import KAFKA_SCHEME, feed_stream, read_inbox, send_heartbeat, status_stream
@@ -30,7 +30,7 @@ from tagtide.streaming.episodes import start_tag_episodes
 from tagtide.streaming.floods import FLOOD_THRESHOLD, start_flood_alerts
 from tagtide.streaming.new_tags import start_new_tags
 from tagtide.streaming.redeliveries import start_first_deliveries
-from tagtide.streaming.runtime import CONSOLE
+from tagtide.streaming.runtime import CONSOLE, follow
 from tagtide.streaming.stories import start_story_tracking
 from tagtide.streaming.totals import start_tag_totals
 from tagtide.streaming.withdrawals import start_net_volume
@@ -47,7 +47,7 @@ _FLAGS = {
     "output": {"help": "folder for the result"},
     "pattern": {"help": "glob that selects archive folders"},
     "prefix": {"help": "name of this collector's archive folders"},
-    "quiet": {"help": "do not print the report", "action": "store_true"},
+    "quiet": {"help": "do not print the end of the report", "action": "store_true"},
     "report": {"help": f"folder for the text report, or '{CONSOLE}' to print it"},
     "sink": {"help": f"folder, or {KAFKA_SCHEME}host:port"},
     "source": {"help": f"inbox folder, or {KAFKA_SCHEME}host:port/topic with the raw feed"},
@@ -284,8 +284,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tagtide").setLevel(logging.INFO)
-    spark = spark or build_session(f"tagtide {command}")
+    spark = spark or (build_live_session if "checkpoint" in options else build_session)(f"tagtide {command}")
     with temporary_tables(spark):
         outcome = _COMMANDS[command](spark, **options)
         if isinstance(outcome, StreamingQuery):
-            outcome.awaitTermination()
+            follow(outcome)

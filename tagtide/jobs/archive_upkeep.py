@@ -3,6 +3,8 @@
 Each job can be run again, whether it failed or succeeded, and leaves the same rows.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,9 @@ from tagtide.sources.scratch import materialize
 
 BACKFILL_PREFIX = "created"
 UNDATED_PREFIX = "undated"
+ROWS_PER_RANGE = 1_000_000
 
-_CONSOLIDATED = f"{tables.STATUSES}, action string, id_range int"
-_ID_RANGE_BITS = 48
-_ID_RANGES = 64
+_CONSOLIDATED = f"{tables.STATUSES}, action string, id_range string"
 
 
 def backfill(statuses: DataFrame, root: str, prefix: str = BACKFILL_PREFIX) -> None:
@@ -71,7 +72,7 @@ def apply_deletions(root: str, notices: DataFrame) -> None:
     rewrite_partitions(spark, root, layout, remaining)
 
 
-def consolidate(archived: DataFrame, table: str) -> None:
+def consolidate(archived: DataFrame, table: str, rows_per_range: int = ROWS_PER_RANGE) -> None:
     """Write a new table with one row per archived status, marked with the ``action`` "kept".
 
     Of several copies, that in the greatest folder wins, then that with the least ``created_at``,
@@ -88,30 +89,38 @@ def consolidate(archived: DataFrame, table: str) -> None:
         .agg(F.max_by("copy", "folder").alias("copy"))
         .select("status_id", *[f"copy.{name}" for name in fields], F.lit("kept").alias("action"))
     )
-    replace_partitions(_with_id_range(winners), table, ["id_range"])
+    replace_partitions(_in_new_ranges(winners, archived.count() // rows_per_range + 1), table, ["id_range"])
 
 
-def merge_statuses(table: str, statuses: DataFrame) -> None:
+def merge_statuses(table: str, statuses: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> None:
     """Upsert the latest delivery of each status into a consolidated table.
 
     A delivery replaces the stored row whole, unless that row came from one at least as late. Its
     ``action`` is "updated" if the status was in the archive and "inserted" if it was not.
+
+    The table lies in narrow ranges of ids. A scan of the ids finds the ranges in which a row changes, and only
+    those are rewritten. New statuses get ranges of their own.
     """
     spark = statuses.sparkSession
     delivery = F.struct("created_at", "received_at", "screen_name", "text")
     latest = statuses.groupBy("status_id").agg(F.max_by(delivery, "received_at").alias("delivery"))
 
     def merged() -> DataFrame:
-        stored = touched_by(_read_table(spark, table), _with_id_range(statuses), "id_range")
-        arrived = F.col("delivery.received_at")
-        is_newer = arrived.isNotNull() & (F.col("received_at").isNull() | (arrived > F.col("received_at")))
-        action = F.when(is_newer & (F.col("action") == "kept"), "updated").otherwise(F.col("action"))
-        rows = stored.join(latest, "status_id", "full").select(
-            "status_id",
-            F.when(is_newer, F.col("delivery")).otherwise(delivery).alias("winner"),
-            F.coalesce(action, F.lit("inserted")).alias("action"),
+        stored = _read_table(spark, table)
+        least, greatest = statuses.agg(F.min("status_id"), F.max("status_id")).first()
+        nearby = stored.where(F.col("status_id").between(least, greatest))
+        is_newer = F.col("received_at").isNull() | (F.col("delivery.received_at") > F.col("received_at"))
+        action = F.when(F.col("action") == "kept", "updated").otherwise(F.coalesce("action", F.lit("inserted")))
+        changes = materialize(
+            latest.join(nearby, "status_id", "left")
+            .where(is_newer)
+            .select("status_id", "delivery.*", action.alias("action"), "id_range"),
+            "changes",
         )
-        return _with_id_range(rows.select("status_id", "winner.*", "action"))
+        replaced, added = changes.dropna(subset="id_range"), changes.where("id_range IS NULL")
+        unchanged = touched_by(stored, replaced, "id_range").join(replaced, "status_id", "anti")
+        added = _in_new_ranges(added, added.count() // rows_per_range + 1)
+        return unchanged.unionByName(replaced).unionByName(added)
 
     rewrite_partitions(spark, table, ["id_range"], merged)
 
@@ -125,7 +134,7 @@ def _read_table(spark: SparkSession, table: str) -> DataFrame:
     return files.read_folder(spark, table, _CONSOLIDATED)
 
 
-def _with_id_range(statuses: DataFrame) -> DataFrame:
-    """Partition by the high bits of the id: where ids rise with time, a merge touches few partitions."""
-    id_range = F.pmod(F.shiftright("status_id", _ID_RANGE_BITS), F.lit(_ID_RANGES))
-    return statuses.withColumn("id_range", id_range.cast("int"))
+def _in_new_ranges(statuses: DataFrame, n_ranges: int) -> DataFrame:
+    """Cut at quantiles of the id: where ids rise with time, a merge touches few ranges."""
+    id_range = F.concat_ws("-", F.lit(uuid.uuid4().hex), F.spark_partition_id())
+    return materialize(statuses.repartitionByRange(n_ranges, "status_id").withColumn("id_range", id_range), "ranges")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.analytics.replay import REPLAY_TICKS, replay_boards
+from tagtide.analytics.replay import REPLAY_TICKS, count_ticks, replay_boards
 from tagtide.analytics.reports import replay_lines
 from tagtide.sources.archive import read_archive
 
@@ -14,7 +14,8 @@ def replay_archive(
 
     Boards go to ``<output>/boards`` and their text lines to ``<output>/report``; neither may exist.
     """
-    replay_boards(read_archive(spark, root, pattern), ticks).write.parquet(f"{output}/boards")
+    statuses = read_archive(spark, root, pattern)
+    replay_boards(statuses, ticks).write.parquet(f"{output}/boards")
     boards = spark.read.parquet(f"{output}/boards")
-    replay_lines(boards, ticks).write.parquet(f"{output}/report")
+    replay_lines(boards, count_ticks(statuses), ticks).write.parquet(f"{output}/report")
     return boards

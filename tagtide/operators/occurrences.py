@@ -21,9 +21,11 @@ def with_tag_set(statuses: DataFrame, min_tags: int = 1) -> DataFrame:
     return statuses.withColumn("tags", F.explode(F.array(tag_set()))).where(F.size("tags") >= min_tags)
 
 
-def tag_occurrences(statuses: DataFrame) -> DataFrame:
+def tag_occurrences(statuses: DataFrame, keep_untagged: bool = False) -> DataFrame:
     """One row per hashtag occurrence: the status's columns, ``n_tags``, ``tag_no`` and ``tag``.
 
+    With ``keep_untagged``, a status without any has one row with a null ``tag``.
+
     The explode is an outer one on purpose. For an inner one Catalyst adds a filter on the tag list
     and pushes it to the scan, which cuts every text twice and, in a stream, hides statuses without
     tags from the watermark.
@@ -31,7 +33,7 @@ def tag_occurrences(statuses: DataFrame) -> DataFrame:
     return (
         with_tags(statuses)
         .select("*", F.posexplode_outer("tags").alias("tag_no", "tag"))
-        .where(F.col("tag").isNotNull())
+        .where(F.col("tag").isNotNull() | F.lit(keep_untagged))
         .withColumn("tag_no", F.col("tag_no") + 1)
         .drop("tags")
     )

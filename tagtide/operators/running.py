@@ -3,6 +3,8 @@
 Time is split into cells of 17 seconds, and those are grouped into cells of 19 hours. Each level is scanned
 within its cells and takes its starting value from the level above. The top level has one entry per
 19 hours that hold any data. Whatever the traffic, no scan covers more than 2**24 entries.
+
+The input is read once per level, so store whatever is costly behind it.
 """
 
 from collections.abc import Callable, Sequence

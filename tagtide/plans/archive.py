@@ -38,13 +38,16 @@ FROM {sql.tick_counts(sql.occurrences(sql.ticked(sql.CAPTURES)), "tag", "volume"
 
 def replay_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replay of the captures as the text that people read: per tick a heading and its top 10 tags."""
-    return reports.replay_lines(replay.replay_boards(_captures(spark, data_dir)), replay.REPLAY_TICKS)
+    captures = _captures(spark, data_dir)
+    return reports.replay_lines(replay.replay_boards(captures), replay.count_ticks(captures), replay.REPLAY_TICKS)
 
 
 REPLAY_REPORT_LINES_SQL = f"""
-WITH boards AS ({REPLAY_ARCHIVE_TOP10_SQL})
-SELECT DISTINCT tick, 1 AS line_no, 'Popular topics in last 10 seconds (' || total_tags || ' total):' AS line
-FROM boards
+WITH boards AS ({REPLAY_ARCHIVE_TOP10_SQL}),
+ticks AS (SELECT DISTINCT unnest(range(tick, tick + 10)) AS tick FROM {sql.ticked(sql.CAPTURES)})
+SELECT DISTINCT tick, 1 AS line_no,
+       'Popular topics in last 10 seconds (' || coalesce(total_tags, 0) || ' total):' AS line
+FROM ticks LEFT JOIN boards USING (tick)
 UNION ALL
 SELECT tick, rank + 1, tag || ' (' || volume || ' tweets)' FROM boards
 """

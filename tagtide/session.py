@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,3 +23,17 @@ def build_session(
     """Start a session in UTC. Sizing and ``spark.checkpoint.dir`` come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def build_live_session(
+    app_name: str = "tagtide", master: str | None = None, settings: Mapping[str, object] | None = None
+) -> SparkSession:
+    """A session for a live job. Unless told otherwise, it has a shuffle partition for every four cores.
+
+    Each partition commits its state in every micro-batch, so Spark's default of 200 takes far longer than a
+    batch may. The number is fixed when a job first starts on its checkpoint.
+    """
+    spark = build_session(app_name, master, settings)
+    if spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, max(spark.sparkContext.defaultParallelism // 4, 1))
+    return spark

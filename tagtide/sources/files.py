@@ -1,5 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Collection
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,12 +19,19 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files and folders in ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, f"{folder}/*")
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in ``folder`` that match the glob ``pattern``; none if it does not exist."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
     return [status.getPath().getName() for status in file_system.globStatus(location)]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small text file, without the cost of a Spark job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents, unless they exist."""
     file_system, location = _locate(spark, folder)
@@ -66,6 +76,11 @@ class OwnFolders:
 
     def release(self, keep: int = 0) -> None:
         """Remove the claimed folders, except for the ``keep`` latest."""
-        while len(self._folders) > keep:
-            file_system, location = _locate(self._spark, self._folders.pop(0))
+        self.release_all_but(self._folders[-keep:] if keep else [])
+
+    def release_all_but(self, needed: Collection[str]) -> None:
+        """Remove the claimed folders that are not ``needed``."""
+        for folder in [folder for folder in self._folders if folder not in needed]:
+            file_system, location = _locate(self._spark, folder)
             file_system.delete(location, True)
+            self._folders.remove(folder)

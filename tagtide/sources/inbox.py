@@ -22,7 +22,10 @@ _OFFSET_BITS = 48
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Stream the files under ``folder``, oldest first. ``MAX_FILES_SETTING`` limits those of a batch."""
+    """Stream the files under ``folder``, oldest first. ``MAX_FILES_SETTING`` limits those of a batch.
+
+    With that limit, the files must have been written in order of arrival too, as a receiver writes them.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files := spark.conf.get(MAX_FILES_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", max_files)

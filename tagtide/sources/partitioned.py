@@ -1,12 +1,17 @@
 """Changing a partitioned Parquet table in place, one writer at a time."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.operators.skew import lookup
 from tagtide.sources import files
 
+_PENDING = "_pending-"
+_MAX_LISTED_PARTITIONS = 10_000
+
 
 def replace_partitions(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions of ``table`` that ``rows`` covers, and leave all others alone.
@@ -29,20 +34,18 @@ def rewrite_partitions(
     The new rows are written aside in full before any partition is swapped. If the application dies
     during the swap, the next rewrite completes it from that copy before it reads the table.
     """
-    pending = f"{table}/_pending"
-    new_rows = f"{pending}/rows"
-    swapped = f"{new_rows}/_SWAPPED"
 
-    def swap() -> None:
-        replace_partitions(spark.read.parquet(new_rows), table, partition_by)
-        files.move(spark, f"{new_rows}/_SUCCESS", swapped)
+    def swap(pending: str) -> None:
+        replace_partitions(spark.read.parquet(f"{pending}/rows"), table, partition_by)
+        files.move(spark, f"{pending}/rows/_SUCCESS", f"{pending}/rows/_SWAPPED")
 
-    if files.exists(spark, f"{new_rows}/_SUCCESS"):
-        swap()
+    for name in files.names_in(spark, table, f"{_PENDING}*"):
+        if files.exists(spark, f"{table}/{name}/rows/_SUCCESS"):
+            swap(f"{table}/{name}")
     own = files.OwnFolders(spark)
-    own.claim(pending)
-    rewritten().write.parquet(new_rows, mode="overwrite")
-    swap()
+    pending = own.claim(f"{table}/{_PENDING}{uuid.uuid4().hex}")
+    rewritten().write.parquet(f"{pending}/rows")
+    swap(pending)
     own.release()
 
 
@@ -58,9 +61,12 @@ def upsert(changes: DataFrame, table: str, key: str, partition: str) -> None:
 
 
 def touched_by(stored: DataFrame, changes: DataFrame, partition: str) -> DataFrame:
-    """The partitions of ``stored`` in which ``changes`` has rows; the others are not read.
+    """The partitions of ``stored`` in which ``changes`` has rows.
 
-    Only partition values are collected, which are no more than the folders that Spark lists anyway.
+    If those are few they are named in the scan, so that the others are not read.
     """
-    values = [value for (value,) in changes.select(partition).distinct().collect()]
+    touched = changes.select(partition).distinct()
+    values = [value for (value,) in touched.take(_MAX_LISTED_PARTITIONS + 1)]
+    if len(values) > _MAX_LISTED_PARTITIONS:
+        return lookup(stored, touched, [partition], "semi")
     return stored.where(F.col(partition).isin(values))

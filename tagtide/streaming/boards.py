@@ -1,5 +1,7 @@
 """Live boards over sliding windows of arrival time. Each window is published once, when it closes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,7 @@ from tagtide.operators.standings import top_per_window
 from tagtide.operators.windows import Sliding
 from tagtide.sources.feed import parse_feed
 from tagtide.streaming.arrival import on_arrival_clock, only_tags_where, windows_of, with_bounds
+from tagtide.streaming.reporting import reporting_sink
 from tagtide.streaming.runtime import MicroBatch, start
 from tagtide.streaming.sliding import start_from_panes
 
@@ -34,9 +37,10 @@ def start_trend_boards(
     The state holds one row per pane, tag and account, never a set of accounts, so the audience of a
     hot tag is spread over all partitions. Only per-pane totals are copied into the sliding windows.
     """
+    user = F.when(F.col("tag").isNotNull(), F.col("screen_name")).alias("screen_name")
     scores = (
-        tag_occurrences(on_arrival_clock(statuses))
-        .groupBy(windows_of(window.panes), "tag", "screen_name")
+        tag_occurrences(on_arrival_clock(statuses), keep_untagged=True)
+        .groupBy(windows_of(window.panes), "tag", user)
         .agg(F.count("*").alias("volume"), F.sum("n_tags").alias("activeness"))
         .groupBy("window", "tag")
         .agg(*sums("volume", "activeness"), F.count("screen_name").alias("users"))
@@ -44,14 +48,14 @@ def start_trend_boards(
         .agg(*sums(*BOARDS))
     )
 
-    def publish(batch: MicroBatch) -> None:
-        ranked = top_tags(batch.rows, _BOUNDS, BOARDS, BOARD_SIZE)
-        boards = batch.publish(ranked.select(*_BOUNDS, "board", "rank", "tag", "score", "total_tags"), output)
-        if report:
-            windows = batch.unreported_windows(boards, window)
-            batch.report(board_lines(boards, windows, window.length), report)
+    def rank(closed: DataFrame) -> DataFrame:
+        return top_tags(closed, _BOUNDS, BOARDS, BOARD_SIZE)
+
+    def deliver(batch: MicroBatch, boards: DataFrame) -> None:
+        batch.publish(boards, output)
 
-    return start(with_bounds(scores), publish, checkpoint, every)
+    sink = reporting_sink(window, rank, deliver, partial(board_lines, length=window.length), report)
+    return start(with_bounds(scores), sink, checkpoint, every)
 
 
 def start_volume_board(

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtide.functions.clock import MINUTE, floor_div, slot
+from tagtide.functions.aggregates import sums
+from tagtide.functions.clock import MINUTE, slot
 from tagtide.operators.occurrences import tag_occurrences
 from tagtide.operators.skew import lookup
-from tagtide.sources import files
-from tagtide.sources.partitioned import replace_partitions
 from tagtide.streaming.arrival import on_arrival_clock
+from tagtide.streaming.ledger import Ledger
 from tagtide.streaming.runtime import MicroBatch, setting, start
 
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-_SLOTS_PER_PERIOD = 60
-_USES = "tag string, screen_name string, slot long"
+_EPISODE = ["tag", "first_received_at"]
+_USES = "tag string, screen_name string, slot long, n long"
 
 
 def start_tag_episodes(
@@ -25,6 +25,7 @@ def start_tag_episodes(
     Session windows find the episodes. The accounts stay out of the session state, where a tag that
     never falls silent would gather millions of them in one row. They go to a table of uses per slot
     of ``gap`` seconds, which no two episodes of a tag can share, and are counted when an episode ends.
+    Its uses are then entered again with a minus sign, so the table comes down to those of open episodes.
     """
     occurrences = tag_occurrences(on_arrival_clock(statuses))
     sessions = (
@@ -37,36 +38,28 @@ def start_tag_episodes(
         .drop("session_window")
     )
     uses = occurrences.select("tag", "screen_name", slot("received_at", gap).alias("slot"))
-    uses_table = f"{checkpoint}/uses"
+    open_uses = Ledger(statuses.sparkSession, f"{checkpoint}/uses", _USES, _net)
 
     def publish(batch: MicroBatch) -> None:
         both = batch.hold(batch.rows.distinct())
-        place = {"period": floor_div("slot", _SLOTS_PER_PERIOD), "batch": F.lit(batch.number)}
-        replace_partitions(both.select(uses.columns).dropna().withColumns(place), uses_table, list(place))
+        fresh = both.select(uses.columns).dropna().withColumn("n", F.lit(1).cast("long"))
         ended = both.select(sessions.columns).dropna()
-        batch.publish(_with_users(ended, uses_table, gap), output)
+        theirs = batch.hold(_uses_of(ended, open_uses.before(batch.number).union(fresh), gap))
+        audiences = theirs.groupBy(_EPISODE).agg(F.count_distinct("screen_name").alias("n_users"))
+        batch.publish(ended.join(audiences, _EPISODE, "left").fillna(0, ["n_users"]), output)
+        open_uses.add(batch.number, _net(fresh.union(theirs.select(*uses.columns, -F.col("n")))))
 
     with setting(statuses.sparkSession, _MERGE_BEFORE_SHUFFLE, True):
         return start(sessions.unionByName(uses, allowMissingColumns=True), publish, checkpoint, every)
 
 
-def _with_users(episodes: DataFrame, uses_table: str, gap: int) -> DataFrame:
-    """Add ``n_users``, reading only the periods of the table of uses that these episodes reach."""
-    spark, key = episodes.sparkSession, ["tag", "first_received_at"]
+def _uses_of(episodes: DataFrame, uses: DataFrame, gap: int) -> DataFrame:
+    """The uses within these episodes. Parquet statistics skip the slots that none of them reaches."""
     first, last = slot("first_received_at", gap), slot("last_received_at", gap)
-    (oldest,) = episodes.agg(floor_div(F.min(first), _SLOTS_PER_PERIOD)).first()
-    periods = [
-        f"{uses_table}/{name}"
-        for name in files.names_in(spark, uses_table)
-        if oldest is not None and name.startswith("period=") and int(name.removeprefix("period=")) >= oldest
-    ]
-    if not periods:
-        return episodes.withColumn("n_users", F.lit(0).cast("long"))
-    uses = spark.read.schema(_USES).parquet(*periods, recursiveFileLookup=True)
-    slots = episodes.select(*key, F.explode(F.sequence(first, last)).alias("slot"))
-    audiences = (
-        lookup(uses, slots, ["tag", "slot"])
-        .groupBy(key)
-        .agg(F.count_distinct("screen_name").alias("n_users"))
-    )
-    return episodes.join(audiences, key, "left").fillna(0, ["n_users"])
+    reached = uses.where(F.col("slot").between(*episodes.agg(F.min(first), F.max(last)).first()))
+    slots = episodes.select(*_EPISODE, F.explode(F.sequence(first, last)).alias("slot"))
+    return lookup(reached, slots, ["tag", "slot"])
+
+
+def _net(uses: DataFrame) -> DataFrame:
+    return uses.groupBy("tag", "screen_name", "slot").agg(*sums("n")).where("n <> 0").sortWithinPartitions("slot")

@@ -1,8 +1,5 @@
 """Alerts on accounts that post too fast."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagtide.functions.aggregates import sums
 from tagtide.functions.clock import MICROS, MINUTE, from_epoch_micros
 from tagtide.operators.load import account_instants, trailing_load
+from tagtide.operators.skew import lookup
 from tagtide.streaming.runtime import MicroBatch, start
 
 FLOOD_THRESHOLD = 10
@@ -42,7 +40,7 @@ def start_flood_alerts(
         )
         pausing = batch.kept("alerts", flooding.schema).where(instant > since - pause * MICROS)
         alerts = (
-            batch.keep("alerts", _spaced(flooding, pausing, pause * MICROS))
+            batch.keep("alerts", _spaced(batch, flooding, pausing, pause * MICROS))
             .where(instant >= since)
             .select("screen_name", from_epoch_micros(instant), "load")
         )
@@ -51,31 +49,21 @@ def start_flood_alerts(
     return start(statuses.select("screen_name", "received_at"), publish, checkpoint, every)
 
 
-def _spaced(flooding: DataFrame, pausing: DataFrame, distance: int) -> DataFrame:
-    """Per account, keep the first instant and then each that lies ``distance`` after the last one kept.
+def _spaced(batch: MicroBatch, flooding: DataFrame, pausing: DataFrame, distance: int) -> DataFrame:
+    """The ``pausing`` alerts, and per account each instant that lies ``distance`` after the alert before.
 
-    Each choice depends on the one before, so this step is sequential. Instants are therefore sorted and
-    packed per stretch beforehand, side by side, and it only leaps through the packs by binary search.
+    Each alert depends on the one before. So a step finds the next alert of all accounts at once, as a minimum
+    that no task has to see a whole account for. A batch shorter than the pause takes one step.
     """
 
-    def packed(instants: DataFrame) -> DataFrame:
-        pack = F.sort_array(F.collect_list(F.struct("instant", "load")))
-        return instants.groupBy("screen_name", "stretch").agg(
-            pack["instant"].alias("instants"), pack["load"].alias("loads")
-        )
-
-    def thin_out(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        account, allowed_from = None, 0
-        for chunk in chunks:
-            chosen = []
-            for name, stretch, instants, loads in chunk.itertuples(index=False):
-                if name != account:
-                    account, allowed_from = name, instants[0]
-                while (index := instants.searchsorted(allowed_from)) < len(instants):
-                    chosen.append((name, stretch, instants[index], loads[index]))
-                    allowed_from = instants[index] + max(distance, 1)
-            yield pd.DataFrame(chosen, columns=["screen_name", "stretch", "instant", "load"])
+    def next_alerts(latest: DataFrame, how: str) -> DataFrame:
+        pauses = latest.groupBy("screen_name").agg((F.max("instant") + max(distance, 1)).alias("resumes"))
+        allowed = lookup(flooding, pauses, ["screen_name"], how).where("instant >= coalesce(resumes, instant)")
+        firsts = (F.min_by(name, "instant").alias(name) for name in flooding.drop("screen_name").columns)
+        return batch.hold(allowed.groupBy("screen_name").agg(*firsts))
 
-    packs = packed(flooding).union(packed(pausing)).repartition("screen_name")
-    in_order = packs.sortWithinPartitions("screen_name", F.col("instants")[0])
-    return in_order.mapInPandas(thin_out, flooding.schema)
+    flooding = batch.hold(flooding)
+    alerts, latest = pausing, next_alerts(pausing, "left")
+    while not latest.isEmpty():
+        alerts, latest = alerts.unionByName(latest), next_alerts(latest, "inner")
+    return alerts

@@ -1,19 +1,15 @@
 """Announcing hashtags that the archive has never seen."""
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tagtide.functions.clock import epoch_micros, from_epoch_micros
 from tagtide.operators.occurrences import tag_occurrences
 from tagtide.sources import files
-from tagtide.streaming.runtime import start
+from tagtide.streaming.ledger import Ledger
+from tagtide.streaming.runtime import MicroBatch, start
+
+_ADOPTIONS = "tag string, screen_name string, received_at timestamp_ntz"
 
 
 def start_new_tags(
@@ -26,72 +22,33 @@ def start_new_tags(
 ) -> StreamingQuery:
     """Publish a tag that is not in ``archived`` once, as soon as ``min_users`` accounts have used it.
 
-    The archive's tags are listed when the job first starts and are kept with its checkpoint.
+    The archive's tags are listed when the job first starts and are kept with its checkpoint, as are the first
+    ``min_users`` accounts of each new tag.
     """
     spark, known_tags = statuses.sparkSession, f"{checkpoint}/known-tags"
     if not files.exists(spark, f"{known_tags}/_SUCCESS"):
         tag_occurrences(archived).select("tag").distinct().write.parquet(known_tags, mode="overwrite")
-
-    uses = tag_occurrences(statuses.where(F.col("screen_name").isNotNull())).select(
-        "tag", "screen_name", epoch_micros("received_at").alias("instant")
-    )
     known = spark.read.schema("tag string").parquet(known_tags)
-    announcements = _announcements(_earliest_users(uses, min_users).join(known, "tag", "anti"), min_users)
-    return start(announcements, lambda batch: batch.publish(batch.rows, output), checkpoint, every)
-
-
-def _earliest_users(uses: DataFrame, count: int) -> DataFrame:
-    """Reduce each chunk of rows to the first use by the ``count`` earliest accounts of each tag.
-
-    No other use can bear on an announcement, so a hot tag shrinks to a trickle before the shuffle.
-    Spark allows no aggregation of its own ahead of ``applyInPandasWithState``.
-    """
-
-    def reduce_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            firsts = (
-                pa.table(chunk)
-                .group_by(["tag", "screen_name"], use_threads=False)
-                .aggregate([("instant", "min")])
-                .rename_columns({"instant_min": "instant"})
-                .sort_by([("tag", "ascending"), ("instant", "ascending")])
-            )
-            tags = firsts["tag"]
-            yield from firsts[:count].to_batches()
-            yield from firsts[count:].filter(pc.not_equal(tags[count:], tags[:-count])).to_batches()
+    adoptions = Ledger(spark, f"{checkpoint}/adoptions", _ADOPTIONS, lambda uses: _earliest(uses, min_users))
 
-    return uses.mapInArrow(reduce_chunks, "tag string, screen_name string, instant long")
+    def with_enough_users(earliest: DataFrame) -> DataFrame:
+        times = F.min("received_at").alias("first_received_at"), F.max("received_at").alias("announced_at")
+        return earliest.groupBy("tag").agg(*times, F.count("*").alias("n")).where(f"n = {min_users}").drop("n")
 
+    def publish(batch: MicroBatch) -> None:
+        fresh = batch.hold(_earliest(batch.rows, min_users).join(known, "tag", "anti"))
+        earlier = _earliest(adoptions.before(batch.number).join(fresh, "tag", "semi"), min_users)
+        unannounced = fresh.join(with_enough_users(earlier), "tag", "anti")
+        waiting = earlier.join(unannounced, "tag", "semi")
+        batch.publish(with_enough_users(_earliest(waiting.union(unannounced), min_users)), output)
+        adoptions.add(batch.number, unannounced)
 
-def _announcements(uses: DataFrame, min_users: int) -> DataFrame:
-    """Per tag, remember its first use and up to ``min_users`` accounts; speak up on reaching that many."""
+    uses = tag_occurrences(statuses.where(F.col("screen_name").isNotNull()))
+    return start(uses.select("tag", "screen_name", "received_at"), publish, checkpoint, every)
 
-    def follow(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first_use, known = state.get if state.exists else (None, [])
-        wanted = min_users - len(known)
-        newcomers: dict[str, int] = {}
-        for chunk in chunks:
-            for name, instant in zip(chunk["screen_name"].tolist(), chunk["instant"].tolist()):
-                if name not in known:
-                    newcomers[name] = min(instant, newcomers.get(name, instant))
-            newcomers = dict(sorted(newcomers.items(), key=lambda entry: entry[1])[:wanted])
-        if not newcomers:
-            return
-        instants = list(newcomers.values())
-        first_use = instants[0] if first_use is None else min(first_use, instants[0])
-        state.update((first_use, [*known, *newcomers]))
-        if len(newcomers) == wanted:
-            yield pd.DataFrame({"tag": key, "first_use": [first_use], "announced": [instants[-1]]})
 
-    announced = uses.groupBy("tag").applyInPandasWithState(
-        follow,
-        "tag string, first_use long, announced long",
-        "first_use long, accounts array<string>",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return announced.select(
-        "tag",
-        from_epoch_micros("first_use").alias("first_received_at"),
-        from_epoch_micros("announced").alias("announced_at"),
-    )
+def _earliest(uses: DataFrame, count: int) -> DataFrame:
+    """The first use by each of a tag's first ``count`` accounts. Each partition is cut before the shuffle."""
+    firsts = uses.groupBy("tag", "screen_name").agg(F.min("received_at").alias("received_at"))
+    place = F.row_number().over(Window.partitionBy("tag").orderBy("received_at", "screen_name"))
+    return firsts.withColumn("place", place).where(F.col("place") <= count).drop("place")

@@ -5,16 +5,16 @@ import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.functions.clock import DAY, MICROS, epoch_micros, from_epoch_micros
 from tagtide.operators.skew import shuffle_width
 from tagtide.sources import files
-from tagtide.sources.inbox import read_inbox
+from tagtide.sources.inbox import MAX_FILES_SETTING, read_inbox
 from tagtide.sources.scratch import temporary_tables, work_dir
-from tagtide.streaming.runtime import setting
+from tagtide.streaming.runtime import follow
 
 ROWS_PER_PARTITION = 75_000
 FOREVER = 10_000 * 366 * DAY
@@ -34,7 +34,8 @@ def play(
     job's state. The job stops after each one and restarts from its checkpoint for the next. The last
     ends as a receiver would, with a heartbeat, ``silence`` seconds after the last row.
 
-    While it runs, the session's shuffle partitions are lowered to what an instalment needs.
+    An instalment is always read as one micro-batch, so no row can be late. If one is dropped all the
+    same, the playback fails.
     """
     spark = tables[0].sparkSession
     n_rows = sum(table.count() for table in tables)
@@ -43,24 +44,36 @@ def play(
     cuts, latest = _timetable(tables, instalments)
 
     work = work_dir(spark, "playback")
-    with temporary_tables(spark), setting(spark, "spark.sql.shuffle.partitions", partitions):
+    session = _playback_session(spark, partitions)
+    with temporary_tables(spark):
         rows_per_file = max(n_rows // instalments // partitions + 1, _MIN_ROWS_PER_PARTITION)
         closed = [_with_heartbeat(table, latest + silence * MICROS) for table in tables]
-        inboxes = [_StagedInbox(table, cuts, rows_per_file) for table in closed]
+        inboxes = [_StagedInbox(session, table, cuts, rows_per_file) for table in closed]
         streams = [inbox.stream for inbox in inboxes]
         for instalment in range(len(cuts) + 1):
             for inbox in inboxes:
                 inbox.deliver(instalment)
-            job(*streams, output=f"{work}/output", checkpoint=f"{work}/checkpoint").awaitTermination()
+            if n_dropped := follow(job(*streams, output=f"{work}/output", checkpoint=f"{work}/checkpoint")):
+                raise RuntimeError(f"the job dropped {n_dropped} rows of instalment {instalment + 1} as late")
             _log.info("played instalment %d of %d", instalment + 1, len(cuts) + 1)
     return f"{work}/output"
 
 
+def _playback_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session like ``spark``, with the partitions that an instalment needs and no limit on its files."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.unset(MAX_FILES_SETTING)
+    return session
+
+
 class _StagedInbox:
     """A table cut into instalments, and the inbox through which they reach ``stream`` one at a time."""
 
-    def __init__(self, table: DataFrame, cuts: Sequence[int], rows_per_file: int):
-        self._spark = table.sparkSession
+    def __init__(self, spark: SparkSession, table: DataFrame, cuts: Sequence[int], rows_per_file: int):
+        self._spark = spark
         self._staged = work_dir(self._spark, "staged")
         self._inbox = work_dir(self._spark, "inbox")
         self._delivered = files.OwnFolders(self._spark)

@@ -1,9 +1,12 @@
 """Starting a live job, and writing its output so that a repeated micro-batch does no harm."""
 
+import json
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,22 +15,25 @@ from pyspark.sql.types import StructType
 
 from tagtide.analytics.reports import print_lines
 from tagtide.functions.clock import MICROS, epoch_micros
-from tagtide.operators.windows import Sliding
 from tagtide.sources import files
 from tagtide.sources.scratch import temporary_tables, work_dir
-from tagtide.streaming.arrival import disorder_seconds
+from tagtide.streaming.arrival import DISORDER_SETTING, disorder_seconds
 
 CONSOLE = "-"
 
 _BEFORE_ALL_TIME = -(2**62)
+_POLL_SECONDS = 5
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class MicroBatch:
     """One micro-batch, as handed to a job's sink.
 
-    After a failure Spark runs a micro-batch again, with the same rows and number. Everything written
-    here goes to a folder named after that number, so a repeat replaces its own earlier attempt.
+    After a failure Spark runs a micro-batch again, with the same rows, number, starting time and
+    ``watermark``, which is in epoch microseconds. Everything written here goes to a folder named after
+    those, so a repeat replaces its own earlier attempt.
 
     Use the ``rows`` of a stateful query exactly once. What the methods return can be used freely, and
     is planned with adaptive execution, which Spark turns off inside such a query.
@@ -35,6 +41,8 @@ class MicroBatch:
 
     rows: DataFrame
     number: int
+    started: datetime
+    watermark: int
     spark: SparkSession
     checkpoint: str
     made: Mapping[str, files.OwnFolders]
@@ -46,7 +54,7 @@ class MicroBatch:
 
     def publish(self, rows: DataFrame, output: str) -> DataFrame:
         """Add ``rows`` to the table that ``read_output`` reads, and return them as written."""
-        return self._write(rows, f"{output}/batch={self.label}")
+        return self._write(rows, f"{output}/hour={self.started:%Y-%m-%dT%H}/batch={self.label}")
 
     def report(self, lines: DataFrame, destination: str) -> None:
         """Publish rows with a ``line`` of text, or print them if the destination is ``CONSOLE``."""
@@ -73,33 +81,29 @@ class MicroBatch:
             return files.no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(f"{folder}/{max(earlier)}")
 
-    def advance(self, name: str, initial: int, to: int) -> tuple[int, int]:
-        """Move the mark ``name``, which starts at ``initial`` and never goes back; return old and new.
+    def mark(self, name: str, initial: int | None = None) -> int | None:
+        """Where earlier micro-batches left the mark ``name``: in the name of a folder, ``<batch>=<mark>``."""
+        marks = [entry.split("=") for entry in files.names_in(self.spark, f"{self.checkpoint}/marks/{name}")]
+        return max((int(mark) for number, mark in marks if int(number) < self.number), default=initial)
 
-        A mark is one number, so it is kept as the name of an empty folder, ``<batch>=<mark>``.
-        """
+    def advance(self, name: str, initial: int, to: int) -> tuple[int, int]:
+        """Move the mark ``name``, which starts at ``initial`` and never goes back; return old and new."""
         folder = f"{self.checkpoint}/marks/{name}"
-        marks = [entry.split("=") for entry in files.names_in(self.spark, folder)]
-        old = max((int(mark) for number, mark in marks if int(number) < self.number), default=initial)
+        old = self.mark(name, initial)
         new = max(old, to)
         files.make_folder(self.spark, self.made[folder].claim(f"{folder}/{self.number}={new}"))
         self.made[folder].release(keep=2)
         return old, new
 
-    def unreported_windows(self, results: DataFrame, window: Sliding) -> DataFrame:
-        """``window_start`` of the windows in ``results``, and of the silent ones since the last call."""
-        number = window.pane("window_start") + (window.span - 1)
-        first, last = results.agg(F.min(number), F.max(number)).first()
-        unreported = (0, 0) if first is None else self.advance("reported", first, last + 1)
-        return self.spark.range(*unreported).toDF("window").select(window.start())
-
     def completed_span(self) -> tuple[int, int]:
         """The arrival times ``[start, end)``, in epoch microseconds, that are complete with this batch.
 
-        The spans of successive batches adjoin, and a later batch can bring no row of an earlier span.
+        The spans of successive batches adjoin. Rows of an earlier span come too late, and are logged.
         """
-        end = epoch_micros(F.max("received_at")) - disorder_seconds(self.spark) * MICROS
-        (reached,) = self.rows.agg(F.coalesce(end, F.lit(_BEFORE_ALL_TIME))).first()
+        instant = epoch_micros("received_at")
+        end = F.coalesce(F.max(instant) - disorder_seconds(self.spark) * MICROS, F.lit(_BEFORE_ALL_TIME))
+        reached, n_late = self.rows.agg(end, F.count_if(instant < self.mark("clock", _BEFORE_ALL_TIME))).first()
+        _warn_of_late_rows(self.number, n_late)
         return self.advance("clock", _BEFORE_ALL_TIME, reached)
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
@@ -119,17 +123,41 @@ def start(
     made = defaultdict(lambda: files.OwnFolders(spark))
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        # A sink is told neither time. Spark records both in the second line of the batch's offsets.
+        times = json.loads(files.read_text(spark, f"{checkpoint}/offsets/{number}").splitlines()[1])
+        started = datetime.fromtimestamp(times["batchTimestampMs"] / 1000, timezone.utc)
         with temporary_tables(spark):
-            sink(MicroBatch(rows, number, spark, checkpoint, made))
+            sink(MicroBatch(rows, number, started, times["batchWatermarkMs"] * 1000, spark, checkpoint, made))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()
 
 
-def read_output(spark: SparkSession, output: str) -> DataFrame:
-    """All rows that a job has published to ``output``."""
-    return spark.read.parquet(output).drop("batch")
+def follow(query: StreamingQuery) -> int:
+    """Wait for a job to end, and log and count what its watermark drops.
+
+    Spark counts rows as they reach the state, where each may stand for several statuses.
+    """
+    n_dropped, next_batch, ended = 0, 0, False
+    while not ended:
+        ended = query.awaitTermination(_POLL_SECONDS)
+        for progress in query.recentProgress:
+            n_late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if n_late and progress.batchId >= next_batch:
+                _warn_of_late_rows(progress.batchId, n_late)
+                n_dropped, next_batch = n_dropped + n_late, progress.batchId + 1
+    return n_dropped
+
+
+def _warn_of_late_rows(batch: int, n_late: int) -> None:
+    if n_late:
+        _log.warning("batch %d: %d rows came too late to count; see %s", batch, n_late, DISORDER_SETTING)
+
+
+def read_output(spark: SparkSession, output: str, hours: str = "*") -> DataFrame:
+    """The rows that a job published to ``output`` in the UTC ``hours``, a glob such as ``2024-03-01T*``."""
+    return spark.read.parquet(f"{output}/hour={hours}", recursiveFileLookup=True)
 
 
 @contextmanager

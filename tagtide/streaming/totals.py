@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.operators.occurrences import with_tags
-from tagtide.sources import files
-from tagtide.sources.partitioned import upsert
-from tagtide.streaming.runtime import MicroBatch, start
+from tagtide.streaming.ledger import Ledger
+from tagtide.streaming.runtime import start
 
 _SCHEMA = (
     "tag string, volume bigint, n_statuses bigint, activeness bigint, "
-    "first_received_at timestamp_ntz, last_received_at timestamp_ntz, bucket int"
+    "first_received_at timestamp_ntz, last_received_at timestamp_ntz"
 )
-_BUCKETS = 16
 
 
 def start_tag_totals(
@@ -22,7 +20,7 @@ def start_tag_totals(
     """After each batch, upsert the totals of the tags that it touched into the table at ``output``.
 
     The running totals live in Spark's state, and the table is given totals rather than increments, so
-    a batch that runs twice is not counted twice.
+    a batch that runs twice is not counted twice. Read the table with ``read_tag_totals``.
     """
     tags, position = F.col("tags"), F.col("position")
     totals = (
@@ -38,15 +36,18 @@ def start_tag_totals(
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )
-        .withColumn("bucket", F.pmod(F.hash("tag"), F.lit(_BUCKETS)))
     )
+    table = _table(statuses.sparkSession, output)
+    return start(totals, lambda batch: table.add(batch.number, batch.rows), checkpoint, every, "update")
 
-    def store(batch: MicroBatch) -> None:
-        upsert(batch.hold(batch.rows), output, "tag", "bucket")
 
-    return start(totals, store, checkpoint, every, "update")
+def read_tag_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The table that ``start_tag_totals`` keeps, one row per tag."""
+    return _table(spark, table).read()
 
 
-def read_tag_totals(spark: SparkSession, table: str) -> DataFrame:
-    """The table that ``start_tag_totals`` keeps."""
-    return files.read_folder(spark, table, _SCHEMA).drop("bucket")
+def _table(spark: SparkSession, folder: str) -> Ledger:
+    def latest(totals: DataFrame) -> DataFrame:
+        return totals.groupBy("tag").agg(F.max_by(F.struct("*"), "volume").alias("row")).select("row.*")
+
+    return Ledger(spark, folder, _SCHEMA, latest)

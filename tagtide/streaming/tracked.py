@@ -1,18 +1,22 @@
 """Following keywords: the most used hashtags of each second among the statuses that hold them."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.analytics.reports import vote_lines
+from tagtide.functions.aggregates import sums
+from tagtide.functions.clock import MICROS, slot_start
 from tagtide.operators.occurrences import tag_occurrences
 from tagtide.operators.ranking import top_tags
 from tagtide.operators.tracks import INLINE_CHARACTERS, is_tracked, match_by_join, match_inline, small_tracks
 from tagtide.operators.windows import Sliding
 from tagtide.sources.inbox import KAFKA_SCHEME
 from tagtide.streaming.arrival import on_arrival_clock, only_tags_where, windows_of, with_bounds
+from tagtide.streaming.reporting import reporting_sink
 from tagtide.streaming.runtime import MicroBatch, start
 
 SECOND = Sliding(length=1, step=1)
@@ -51,29 +55,24 @@ def start_topic_publisher(
     """Publish each second's top tags among the statuses that hold one of ``keywords``.
 
     ``output`` is a folder, which gets each message exactly once, or ``kafka://host:port``, which gets
-    it at least once and needs Spark's Kafka connector. ``report`` gets one line per second, also
-    for those without a tag once a later one has some.
+    it at least once and needs Spark's Kafka connector. ``report`` gets one line for every second from
+    the first status on, whether anything matches or not.
     """
     tracked = only_tags_where(statuses, is_tracked(keywords))
     volumes = (
-        tag_occurrences(on_arrival_clock(tracked))
+        tag_occurrences(on_arrival_clock(tracked), keep_untagged=True)
         .groupBy(windows_of(SECOND), "tag")
         .agg(F.count("*").alias("volume"))
     )
 
-    def publish(batch: MicroBatch) -> None:
-        messages = topic_messages(batch.rows, topic)
+    def deliver(batch: MicroBatch, messages: DataFrame) -> None:
         if output.startswith(KAFKA_SCHEME):
-            messages = batch.hold(messages)
-            servers = output.removeprefix(KAFKA_SCHEME)
-            messages.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+            messages.write.save(format="kafka", **{"kafka.bootstrap.servers": output.removeprefix(KAFKA_SCHEME)})
         else:
-            messages = batch.publish(messages, output)
-        if report:
-            seconds = batch.unreported_windows(messages, SECOND)
-            batch.report(vote_lines(messages, seconds, SECOND.length), report)
+            batch.publish(messages, output)
 
-    return start(with_bounds(volumes), publish, checkpoint, every)
+    rank, render = partial(topic_messages, topic=topic), partial(vote_lines, length=SECOND.length)
+    return start(with_bounds(volumes), reporting_sink(SECOND, rank, deliver, render, report), checkpoint, every)
 
 
 def start_track_boards(
@@ -86,25 +85,23 @@ def start_track_boards(
 ) -> StreamingQuery:
     """Publish each second's top tags for every track of a keyword table, from one pass over the stream.
 
-    A short table is matched while reading. With a long one, the state holds each open second's distinct
-    texts, which are joined to the keywords when it closes. The two forms cannot share a checkpoint.
+    Between batches the job keeps only the volumes of the open seconds, however the keywords are matched.
+    So the table may change, to any size, between two runs on one checkpoint.
     """
-    group = ["track_name", "window_start"]
+    group, pane = ["track_name", "window_start"], F.col("pane")
     tracks = small_tracks(keywords, inline_characters)
-    clocked = on_arrival_clock(statuses)
-    if tracks is None:
-        counts = clocked.groupBy(windows_of(SECOND), "text").count()
-    else:
-        occurrences = tag_occurrences(match_inline(clocked, tracks))
-        counts = occurrences.groupBy(windows_of(SECOND), "track_name", "tag").count()
 
     def publish(batch: MicroBatch) -> None:
-        if tracks is None:
-            matched = tag_occurrences(match_by_join(batch.hold(batch.rows), keywords))
-            volumes = matched.groupBy(*group, "tag").agg(F.sum("count").alias("volume"))
-        else:
-            volumes = batch.rows.withColumnRenamed("count", "volume")
-        boards = top_tags(volumes, group, ["volume"], TOP_TAGS).withColumnRenamed("score", "volume")
+        first, until = (micros // MICROS for micros in batch.completed_span())
+        tagged = batch.rows.where(F.col("text").contains("#"))
+        matched = match_by_join(tagged, keywords) if tracks is None else match_inline(tagged, tracks)
+        fresh = tag_occurrences(matched).select(
+            SECOND.pane("received_at"), "track_name", "tag", F.lit(1).cast("long").alias("volume")
+        )
+        unpublished = batch.kept("volumes", fresh.schema).union(fresh).where(pane >= first)
+        volumes = batch.keep("volumes", unpublished.groupBy(pane, "track_name", "tag").agg(*sums("volume")))
+        closed = volumes.where(pane < until).withColumn("window_start", slot_start(pane, SECOND.step))
+        boards = top_tags(closed, group, ["volume"], TOP_TAGS).withColumnRenamed("score", "volume")
         batch.publish(boards.select(*group, "rank", "tag", "volume", "total_tags"), output)
 
-    return start(with_bounds(counts), publish, checkpoint, every)
+    return start(statuses.select("received_at", "text"), publish, checkpoint, every)

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tagtide.plans.catalog import QUERIES, sql_of
+from tagtide.sources.inbox import MAX_FILES_SETTING
 from tests.sql_check import assert_matches_sql
 
 STATED = [name for name in QUERIES if sql_of(name)]
@@ -16,7 +17,11 @@ CASES = [
 
 
 def checked_rows(spark, data_dir: str, name: str) -> int:
-    """Run a query, hold it to its SQL if it has any, and count its rows."""
+    """Run a query, hold it to its SQL if it has any, and count its rows.
+
+    The limit on the files of a micro-batch must change nothing, though an instalment has several.
+    """
+    spark.conf.set(MAX_FILES_SETTING, 1)
     result = QUERIES[name](spark, data_dir)
     return assert_matches_sql(result, data_dir, sql_of(name)) if name in STATED else len(result.collect())
 

@@ -97,6 +97,17 @@ def test_merging_again_or_merging_older_deliveries_changes_nothing(spark, root):
         archive_upkeep.consolidate(archived(spark), root)
 
 
+def test_a_small_merge_rewrites_only_the_range_that_it_changes(spark, root):
+    archive_upkeep.consolidate(archived(spark, *[(n, "a", "old") for n in range(2, 2002)]), root, 100)
+    before = data_files(root)
+    archive_upkeep.merge_statuses(root, frame(spark, posts((0, "ann", "added"), (0, "ann", "changed"))))
+    written = data_files(root) - before
+
+    assert len(before) > 15 and len(before - data_files(root)) == 1
+    assert spark.read.parquet(*map(str, written)).count() < 200
+    assert archive_upkeep.read_consolidated(spark, root).count() == 2001
+
+
 def test_a_second_repair_counts_nothing_twice(spark, root):
     statuses = frame(spark, posts((0, "ann", "#a #b")) + [Status(2, at(0), at(500), "bo", "#a #c")])
     volume_table.store_on_time_volumes(statuses, root)
@@ -124,6 +135,7 @@ def test_a_rewrite_that_died_while_swapping_is_completed_by_the_next(spark, root
         upsert(("b", 2, 0))
     upsert(("c", 1, 1))
     assert rows_of(spark.read.parquet(root)) == [("a", 1, 0), ("b", 2, 0), ("c", 1, 1)]
+    assert len(list(Path(root).glob("_pending*"))) == 1
 
 
 def test_history_keeps_the_days_that_a_run_does_not_cover(spark, root):

@@ -6,13 +6,14 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tagtide.analytics.inventory import capture_summary
 from tagtide.analytics.reports import board_report
 from tagtide.plans import live
 from tagtide.sources import tables
 from tagtide.sources.archive import read_archive
-from tagtide.sources.inbox import read_inbox, send_heartbeat
+from tagtide.sources.inbox import MAX_FILES_SETTING, read_inbox, send_heartbeat
 from tagtide.streaming import boards, capture, tracked
 from tagtide.streaming.cutoff import start_volume_with_cutoff
 from tagtide.streaming.episodes import start_tag_episodes
@@ -20,7 +21,7 @@ from tagtide.streaming.floods import start_flood_alerts
 from tagtide.streaming.new_tags import start_new_tags
 from tagtide.streaming.playback import play
 from tagtide.streaming.redeliveries import start_first_deliveries
-from tagtide.streaming.runtime import read_output, start
+from tagtide.streaming.runtime import follow, read_output, start
 from tagtide.streaming.totals import read_tag_totals, start_tag_totals
 from tagtide.streaming.withdrawals import start_net_volume
 from tests.made_up import Status, at, frame, odd_tables, posts, rows_of, write_file
@@ -36,7 +37,7 @@ class LiveJob:
     def __init__(self, spark, folder: Path, job, table: str = "statuses"):
         self.spark, self.job, self.table = spark, job, table
         self.inbox, self.output, self.checkpoint = folder / "inbox", folder / "output", folder / "checkpoint"
-        self.numbers = itertools.count()
+        self.numbers, self.n_dropped = itertools.count(), 0
         self.inbox.mkdir(parents=True)
 
     def deliver(self, rows=(), heartbeat: float | None = None) -> "LiveJob":
@@ -44,7 +45,7 @@ class LiveJob:
         if heartbeat is not None:
             send_heartbeat(self.spark, str(self.inbox), at(heartbeat))
         stream = read_inbox(self.spark, str(self.inbox), getattr(tables, self.table.upper()))
-        self.job(stream, output=str(self.output), checkpoint=str(self.checkpoint)).awaitTermination()
+        self.n_dropped = follow(self.job(stream, output=str(self.output), checkpoint=str(self.checkpoint)))
         return self
 
     def lose_last_commit(self) -> None:
@@ -104,17 +105,18 @@ def test_boards_appear_as_their_windows_close_and_silent_ones_are_reported(spark
 
     assert set(job.deliver(statuses[:2]).rows("window_end")) == {(at(2),), (at(4),)}
     job.deliver(heartbeat=34)
-    job.deliver(statuses[2:], heartbeat=100)
+    job.deliver(statuses[2:], heartbeat=72)
 
     reported = read_output(spark, str(tmp_path / "report"))
     assert rows_of(reported) == rows_of(board_report(frame(spark, statuses)))
 
 
-def test_rows_a_little_out_of_order_count_and_those_for_closed_windows_do_not(live_job):
+def test_rows_a_little_out_of_order_count_and_those_for_closed_windows_do_not(live_job, caplog):
     job = live_job(tracked.start_topic_publisher, keywords=[])
     job.deliver(posts((0, "ann", "#first"), (10, "ann", "#ahead")))
     job.deliver(posts((8.5, "bo", "#behind"), (0.5, "bo", "#lost")), heartbeat=20)
     assert job.rows("window_start", "value") == [(at(0), "#first"), (at(8), "#behind"), (at(10), "#ahead")]
+    assert job.n_dropped == 1 and "1 rows came too late" in caplog.text
 
 
 def test_topic_messages_are_written_best_first_and_each_second_is_reported(spark, live_job, capsys):
@@ -128,16 +130,32 @@ def test_topic_messages_are_written_best_first_and_each_second_is_reported(spark
     assert capsys.readouterr().out.splitlines() == [
         "Popular Hash Votes in last 1 seconds (4 total):",
         "Popular Hash Votes in last 1 seconds (1 total):",
+        *["Popular Hash Votes in last 1 seconds (0 total):"] * 5,
     ]
 
 
-def test_seconds_without_a_tracked_tag_are_reported_as_zero_across_a_crash(spark, live_job, tmp_path):
-    job = live_job(tracked.start_topic_publisher, keywords=["show"], report=str(tmp_path / "report"))
-    job.deliver(posts((0, "ann", "show #a"), (3, "bo", "#untracked"))).lose_last_commit()
-    job.deliver(posts((4, "cy", "show #b #c")), heartbeat=9)
-    assert rows_of(read_output(spark, str(tmp_path / "report"))) == [
-        (at(second), f"Popular Hash Votes in last 1 seconds ({total} total):")
-        for second, total in enumerate([1, 0, 0, 0, 2])
+def test_the_kafka_writer_gets_the_servers_and_the_messages_best_first(live_job, monkeypatch):
+    sent = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: sent.append((options, writer._df.collect())))
+    job = live_job(tracked.start_topic_publisher, keywords=[])
+    job.output = "kafka://made-up-broker:9092"
+    job.deliver(posts((0, "ann", "#d #c #c #b #a")), heartbeat=9)
+
+    assert all(options == {"format": "kafka", "kafka.bootstrap.servers": "made-up-broker:9092"} for options, _ in sent)
+    messages = [(row.topic, row.key, row.value) for _, rows in sent for row in rows]
+    assert messages == [("Hashtag", None, tag) for tag in ("#c", "#a", "#b")]
+
+
+@pytest.mark.parametrize(("keyword", "totals"), [("show", [0, 0, 1, 0, 0, 0, 2, 0, 0]), ("never", [0] * 9)])
+def test_every_second_that_the_clock_passes_is_reported_across_a_crash(spark, live_job, tmp_path, keyword, totals):
+    report = str(tmp_path / "report")
+    job = live_job(tracked.start_topic_publisher, keywords=[keyword], report=report)
+    job.deliver(posts((0, "bo", None), (2, "ann", "show #a"), (5, "bo", "#untracked"))).lose_last_commit()
+    assert read_output(spark, report).count() == 3
+    job.deliver(posts((6, "cy", "show #b #c")), heartbeat=11)
+    assert rows_of(read_output(spark, report)) == [
+        (at(second), total, f"Popular Hash Votes in last 1 seconds ({total} total):")
+        for second, total in enumerate(totals)
     ]
 
 
@@ -255,6 +273,35 @@ def test_a_keyword_table_too_long_to_inline_gives_the_same_boards(spark, odd_dir
     assert_matches_sql(read_output(spark, output), odd_dir, live.STREAM_TRACK_TOP3_SQL)
 
 
+def test_keywords_may_outgrow_the_inline_limit_between_two_runs(spark, live_job):
+    few = [("t", "show")]
+    many = few + [("t", f"made-up-keyword-{number}") for number in range(700)]
+    job = live_job(tracked.start_track_boards, keywords=frame(spark, few, "track_keywords"))
+    job.deliver(posts((0, "ann", "show #a"), (5, "bo", "show #b"))).lose_last_commit()
+    job.job = partial(tracked.start_track_boards, keywords=frame(spark, many, "track_keywords"))
+    job.deliver(posts((5.5, "cy", "made-up-keyword-69 #b"), (6, "di", "#untracked")), heartbeat=20)
+    assert job.rows("window_start", "tag", "volume") == [(at(0), "#a", 1), (at(5), "#b", 2)]
+
+
+def test_a_small_batch_adds_only_its_own_tags_to_the_totals(spark, live_job):
+    job = live_job(start_tag_totals)
+    job.deliver(posts(*[(0, "ann", f"#t{number}") for number in range(500)]))
+    history = set(job.output.rglob("*.parquet"))
+    job.deliver(posts((1, "bo", "#t7")))
+    written = set(job.output.rglob("*.parquet")) ^ history
+    assert rows_of(spark.read.parquet(*map(str, written)), "tag", "volume") == [("#t7", 2)]
+
+
+def test_playback_fails_if_the_job_drops_rows(spark):
+    def by_creation(stream, output, checkpoint):
+        clocked = stream.withColumn("received_at", stream["created_at"])
+        return tracked.start_topic_publisher(clocked, output, checkpoint, keywords=[])
+
+    statuses = [Status(number, at(-100 * number), at(number), "ann", "#a") for number in range(6)]
+    with pytest.raises(RuntimeError, match="as late"):
+        play(by_creation, frame(spark, statuses))
+
+
 @pytest.mark.parametrize("instalments", [4, 17])
 def test_playback_delivers_every_row_in_order_and_ends_with_a_heartbeat(spark, instalments):
     statuses = posts(*[(second * 7 % 20, "ann", None) for second in range(20)])
@@ -264,6 +311,8 @@ def test_playback_delivers_every_row_in_order_and_ends_with_a_heartbeat(spark, i
         arrivals = stream.select("received_at", "status_id")
         return start(arrivals, lambda batch: batches.append(rows_of(batch.rows)), checkpoint)
 
-    play(record, frame(spark, statuses), silence=5, min_instalments=instalments)
+    capped = spark.newSession()
+    capped.conf.set(MAX_FILES_SETTING, 1)
+    play(record, frame(capped, statuses).repartition(4), silence=5, min_instalments=instalments)
     assert len(batches) == instalments
     assert sum(batches, []) == sorted((row.received_at, row.status_id) for row in statuses) + [(at(24), None)]
