@@ -6,12 +6,12 @@ becomes one node of a smaller graph and the moving starts again.
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.aggregates import sum_if, sums
 from tagtide.graph.components import compose, name_groups, rename_ends
-from tagtide.graph.links import LONG_SET, is_long, links_within, memberships, tag_sets, weighted_links
+from tagtide.graph.links import households, meetings, memberships, tag_sets
 from tagtide.operators.skew import lookup
 from tagtide.sources.scratch import Steps, materialize
 
@@ -19,16 +19,17 @@ from tagtide.sources.scratch import Steps, materialize
 def tag_communities(statuses: DataFrame, min_gain: float = 0.05) -> DataFrame:
     """Every linked tag with the least tag and the size of its community.
 
+    Tags that lie in exactly the same statuses start as one node, so the links among them are never listed.
     Work goes on for as long as it raises modularity by at least the share ``min_gain``.
     """
-    sets = materialize(tag_sets(statuses, min_tags=2), "tag-sets")
-    levels: list[DataFrame] = []
-    if sets.where(is_long()).isEmpty():
-        links = weighted_links(sets).toDF("node", "other", "weight")
-    else:
-        members = materialize(memberships(sets), "members")
-        levels.append(materialize(_merge_long_sets(members), "groups"))
-        links = _group_links(members, levels[0])
+    members = materialize(memberships(tag_sets(statuses, min_tags=2)), "members")
+    twins = name_groups(households(members).toDF("node", "group"), "household")
+    levels = [materialize(twins.selectExpr("node", "household AS group"), "groups")]
+    links = (
+        meetings(lookup(members, levels[0].toDF("tag", "household"), ["tag"]))
+        .groupBy(F.col("household").alias("node"), "other")
+        .agg(F.expr("sum(n_statuses * n_own * (n_tags - int(household = other))) AS weight"))
+    )
     while True:
         edges = materialize(links, "links")
         groups, before, after = _move_nodes(edges, min_gain, seed=len(levels))
@@ -38,34 +39,6 @@ def tag_communities(statuses: DataFrame, min_gain: float = 0.05) -> DataFrame:
         links = rename_ends(edges, groups).groupBy("node", "other").agg(*sums("weight"))
 
 
-def _merge_long_sets(members: DataFrame) -> DataFrame:
-    """A first ``group`` per ``node``: the tags that owe most of their link weight to one long set share one.
-
-    They would end up together anyway, and this way the links among them are never listed.
-    """
-    weight = F.col("n_statuses") * (F.col("n_tags") - 1)
-    heaviest = F.max(F.when(F.col("n_tags") > LONG_SET, F.struct(weight.alias("weight"), "set_id")))
-    owner = F.when(2 * heaviest["weight"] > F.sum(weight), heaviest["set_id"])
-    tags = members.groupBy(F.col("tag").alias("node")).agg(owner.alias("set_id"))
-    together = Window.partitionBy("set_id", F.when(F.col("set_id").isNull(), F.col("node")))
-    return tags.select("node", F.min("node").over(together).alias("group"))
-
-
-def _group_links(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``weight`` of the links from each group, as ``node``, to itself and to each ``other``."""
-    shares = (
-        lookup(members, groups.withColumnRenamed("node", "tag"), ["tag"])
-        .groupBy("set_id", "n_statuses", "group")
-        .agg(F.count("*").alias("n"))
-    )
-    parties = F.sort_array(F.collect_list(F.struct("group", "n"))).alias("tags")
-    between = links_within(shares.groupBy("set_id", "n_statuses").agg(parties)).selectExpr(
-        "tag.group AS node", "other_tag.group AS other", "n_statuses * tag.n * other_tag.n AS weight"
-    )
-    inside = shares.where("n > 1").selectExpr("group", "group", "n_statuses * n * (n - 1)")
-    return between.union(inside).groupBy("node", "other").agg(*sums("weight"))
-
-
 def _improved(before: float, after: float, min_gain: float) -> bool:
     return after - before > min_gain * abs(after)
 

@@ -21,7 +21,7 @@ def core_numbers(statuses: DataFrame) -> DataFrame:
     """
     sets = materialize(tag_sets(statuses), "tag-sets")
     links = link_up(sets)
-    links = replace(links, listed=materialize(links.beyond_home(), "links"))
+    links = replace(links, listed=materialize(links.untied(), "links"))
     floors = sets.select(F.explode("tags").alias("tag"), (F.size("tags") - 1).alias("floor"))
 
     steps = Steps(statuses.sparkSession, "cores")
@@ -32,11 +32,11 @@ def core_numbers(statuses: DataFrame) -> DataFrame:
         .fillna(0)
         .withColumns({"estimate": F.col("n_neighbours"), "fell": F.lit(True)})
     )
-    has_homes = not links.homes.isEmpty()
+    has_ties = not links.ties.isEmpty()
     while not state.where("fell").isEmpty():
         neighbours = _listed_estimates(links, state)
-        if has_homes:
-            neighbours = neighbours.union(_estimates_at_home(links, state))
+        if has_ties:
+            neighbours = neighbours.union(_tied_estimates(links, state))
         state = steps.save(_lower(state, neighbours))
     return state.select("tag", "n_neighbours", F.col("estimate").cast("int").alias("core_number"))
 
@@ -51,12 +51,13 @@ def _listed_estimates(links: Links, state: DataFrame) -> DataFrame:
     )
 
 
-def _estimates_at_home(links: Links, state: DataFrame) -> DataFrame:
-    """The same for the neighbours that its home stands for, counted once for all tags of that home."""
-    households = lookup(links.members, state, ["tag"]).groupBy("set_id", F.col("estimate").alias("theirs"))
-    residents = links.homes.join(state.where(_IS_OPEN), "tag")
-    return lookup(residents, households.count(), ["set_id"]).selectExpr(
-        "tag", "theirs", "count - int(theirs = estimate) AS n"
+def _tied_estimates(links: Links, state: DataFrame) -> DataFrame:
+    """The same for the neighbours that ties stand for, counted once for all tags of a household."""
+    members = links.members.join(state, "tag")
+    own = members.groupBy(F.col("household").alias("other"), F.col("estimate").alias("theirs")).count()
+    around = lookup(links.ties, own, ["other"]).groupBy("household", "theirs").agg(F.sum("count").alias("n"))
+    return lookup(members.where(_IS_OPEN), around, ["household"]).selectExpr(
+        "tag", "theirs", "n - int(theirs = estimate) AS n"
     )
 
 

@@ -8,12 +8,13 @@ to the input. Only results that are about the links themselves list any.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.operators.occurrences import with_tag_set
 from tagtide.operators.ranking import top_k
-from tagtide.operators.skew import lookup, spread
+from tagtide.operators.skew import combinations, lookup
+from tagtide.sources.files import no_rows
 from tagtide.sources.scratch import materialize
 
 LONG_SET = 128
@@ -23,36 +24,40 @@ LONG_SET = 128
 class Links:
     """All links of some tag sets, in a form that does not grow with the square of a long set.
 
-    A set with more than ``LONG_SET`` tags is stored as its ``members``. The longest such set that holds
-    a tag is its entry in ``homes``, which stands for its links to all the others there. Its links
-    through any other set are ``listed`` as ``tag`` and ``other_tag``; where the home has that link as
-    well, the column ``home`` holds the home's row.
+    Tags that lie in exactly the same sets of more than ``LONG_SET`` tags are ``members`` of one ``household``,
+    so two long lists that differ in a tag make three households. ``ties`` link each household to itself and
+    to every ``other`` in those sets, which has ``n_tags`` members. The links of shorter sets are ``listed`` as
+    ``tag`` and ``other_tag``. Where a tie stands for the same link, the column ``tie`` holds its row.
     """
 
     listed: DataFrame
-    homes: DataFrame
     members: DataFrame
+    ties: DataFrame
 
-    def beyond_home(self) -> DataFrame:
-        """The listed links that no home stands for."""
-        return self.listed.where(F.col("home").isNull())
+    def untied(self) -> DataFrame:
+        """The listed links that no tie stands for."""
+        return self.listed.where(F.col("tie").isNull())
 
     def degrees(self) -> DataFrame:
         """``n_neighbours`` of every ``tag`` that has one."""
-        at_home = self.homes.select("tag", (F.col("n_tags") - 1).alias("n"))
-        counts = at_home.union(self.beyond_home().select("tag", F.lit(1)))
+        reach = self.ties.groupBy("household").agg((F.sum("n_tags") - 1).alias("n"))
+        tied = lookup(self.members, reach, ["household"]).select("tag", "n")
+        counts = tied.union(self.untied().select("tag", F.lit(1)))
         return counts.groupBy("tag").agg(F.sum("n").alias("n_neighbours"))
 
     def contenders(self, size: int) -> DataFrame:
         """Every link that can be among the ``size`` strongest of its ``tag``, with its full ``weight``.
 
-        Partners that a tag meets only at home all tie, so only the first few in the sorted set can.
+        By ties alone, all members of a household rank their partners alike, so only its best few can.
         """
-        full_weight = F.col("weight") + F.zeroifnull("home.n_statuses")
+        full_weight = F.col("weight") + F.zeroifnull("tie.weight")
         listed = self.listed.select("tag", "other_tag", full_weight.alias("weight"))
-        first_few = self.members.where(F.col("position") <= size).selectExpr("set_id", "tag AS other_tag")
-        at_home = lookup(self.homes, first_few, ["set_id"]).where("tag <> other_tag")
-        both = listed.union(at_home.select("tag", "other_tag", "n_statuses"))
+        by_name = F.row_number().over(Window.partitionBy("household").orderBy("tag"))
+        first_few = self.members.withColumn("place", by_name).where(F.col("place") <= size + 1)
+        partners = lookup(self.ties, first_few.selectExpr("household AS other", "tag AS other_tag"), ["other"])
+        best = top_k(partners, ["household"], "weight", size + 1, key="other_tag")
+        tied = lookup(self.members, best, ["household"]).where("tag <> other_tag")
+        both = listed.union(tied.select(listed.columns))
         return both.groupBy("tag", "other_tag").agg(F.max("weight").alias("weight"))
 
 
@@ -67,67 +72,59 @@ def memberships(sets: DataFrame) -> DataFrame:
     return numbered.select("*", F.posexplode("tags").alias("position", "tag")).drop("tags")
 
 
-def is_long() -> Column:
-    """Whether a set of ``tags`` is too long to list its links."""
-    return F.size("tags") > LONG_SET
+def households(members: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Each ``tag`` of ``memberships`` with a ``household``: 128 bits that stand for the sets it lies in."""
+    halves = [F.bit_xor(F.xxhash64("set_id", F.lit(name))).alias(name) for name in ("high", "low")]
+    return members.groupBy(*group, "tag").agg(F.struct(*halves).alias("household"))
 
 
-def link_up(sets: DataFrame, measure: Column | None = None, group: Sequence[str] = ()) -> Links:
-    """The links of ``sets`` within each ``group``, each with a ``measure`` of the sets behind it.
+def meetings(members: DataFrame) -> DataFrame:
+    """For ``memberships`` with a ``household``: each set's pairs of those, each with itself too.
 
-    By default that is its ``weight``: the statuses, other than those of the home, that hold both tags.
-    ``sets`` is read more than once, so store whatever is costly behind it.
+    The ``household`` has ``n_own`` tags and the ``other`` has ``n_tags``. Columns of the set are kept.
     """
-    measure = F.sum("n_statuses").alias("weight") if measure is None else measure
-    members = memberships(sets.where(is_long()))
-    members = members.limit(0) if members.isEmpty() else materialize(members, "long-sets")
-    homes = top_k(members, [*group, "tag"], "n_tags", 1, key="set_id").drop("rank", "position")
-
-    pairs = links_within(sets.where(~is_long()))
-    pairs = pairs.union(_visitors_links(members, homes).select(pairs.columns))
-    housemates = members.select("set_id", F.col("tag").alias("other_tag"), F.lit(True).alias("is_housemate"))
-    home_rows = homes.select(*group, "tag", "set_id", F.struct("*").alias("home"))
-    listed = (
-        pairs.groupBy(*group, "tag", "other_tag")
-        .agg(measure)
-        .transform(lookup, home_rows, [*group, "tag"], "left")
-        .transform(lookup, housemates, ["set_id", "other_tag"], "left")
-        .withColumn("home", F.when(F.col("is_housemate"), F.col("home")))
-        .drop("set_id", "is_housemate")
+    of_set = members.drop("position", "tag", "n_tags", "household").columns
+    parties = members.groupBy(*of_set, "household").count()
+    lists = parties.groupBy(of_set).agg(F.sort_array(F.collect_list(F.struct("household", "count"))).alias("one"))
+    return combinations(lists.withColumn("two", F.col("one")), "one", "two").selectExpr(
+        *of_set, "one.household", "one.count AS n_own", "two.household AS other", "two.count AS n_tags"
     )
-    return Links(listed, homes, members)
 
 
-def _visitors_links(members: DataFrame, homes: DataFrame) -> DataFrame:
-    """Links from each tag to the members of its long sets other than its home, joined slice by slice."""
-    slices = F.sequence(F.lit(0), F.col("n_tags") - 1, F.lit(LONG_SET))
-    visitors = members.join(homes, ["set_id", "tag"], "anti").withColumn("slice", F.explode(slices))
-    start = F.col("position") - F.col("position") % LONG_SET
-    hosts = members.select("set_id", start.alias("slice"), F.col("tag").alias("other_tag"))
-    return spread(visitors, "set_id", "slice").join(hosts, ["set_id", "slice"]).where("tag <> other_tag")
+def link_up(sets: DataFrame, measure: Column | None = None, group: Sequence[str] = ()) -> Links:
+    """The links of ``sets`` within each ``group``, each with a ``measure`` of the sets behind it.
 
+    By default that is its ``weight``: the number of statuses that hold both tags. ``sets`` is read more than
+    once, so store whatever is costly behind it.
+    """
+    measure = F.sum("n_statuses").alias("weight") if measure is None else measure
+    is_long = F.size("tags") > LONG_SET
+    any_long = not sets.where(is_long).isEmpty()
 
-def links_within(sets: DataFrame) -> DataFrame:
-    """Replace the ``tags`` of each row by its links, as ``tag`` and ``other_tag`` in both directions.
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        return materialize(rows, name) if any_long else no_rows(sets.sparkSession, rows.schema)
 
-    No row is expanded by more than ``LONG_SET`` squared: a longer set is first cut into square tiles
-    of that size, which are spread over the cluster.
-    """
-    starts = F.sequence(F.lit(1), F.size("tags"), F.lit(LONG_SET))
-    return (
-        sets.where(F.size("tags") > 1)
-        .withColumn("down", F.explode(starts))
-        .withColumn("across", F.explode(starts))
-        .withColumns({side: F.slice("tags", F.col(side), LONG_SET) for side in ("down", "across")})
-        .drop("tags")
-        .transform(spread, "down", "across", *[name for name in sets.columns if name != "tags"])
-        .withColumn("tag", F.explode("down"))
-        .withColumn("other_tag", F.explode("across"))
-        .where(F.col("tag") != F.col("other_tag"))
-        .drop("down", "across")
+    in_long_sets = stored(memberships(sets.where(is_long)), "long-sets")
+    members = stored(households(in_long_sets, group), "households")
+    met = meetings(lookup(in_long_sets, members, [*group, "tag"]))
+    ties = stored(met.groupBy("household", "other", "n_tags").agg(measure), "ties")
+
+    others = members.withColumnsRenamed({"tag": "other_tag", "household": "other"})
+    tie_rows = ties.select("household", "other", F.struct("*").alias("tie"))
+    listed = (
+        links_within(sets.where(~is_long))
+        .groupBy(*group, "tag", "other_tag")
+        .agg(measure)
+        .transform(lookup, members, [*group, "tag"], "left")
+        .transform(lookup, others, [*group, "other_tag"], "left")
+        .transform(lookup, tie_rows, ["household", "other"], "left")
+        .drop("household", "other")
     )
+    return Links(listed, members, ties)
 
 
-def weighted_links(sets: DataFrame) -> DataFrame:
-    """Each link in both directions, with its ``weight``: the statuses that hold both tags."""
-    return links_within(sets).groupBy("tag", "other_tag").agg(F.sum("n_statuses").alias("weight"))
+def links_within(sets: DataFrame) -> DataFrame:
+    """Replace the ``tags`` of each row by its links, as ``tag`` and ``other_tag`` in both directions."""
+    both_sides = sets.where(F.size("tags") > 1).withColumnRenamed("tags", "tag")
+    pairs = combinations(both_sides.withColumn("other_tag", F.col("tag")), "tag", "other_tag")
+    return pairs.where(F.col("tag") != F.col("other_tag"))

@@ -12,6 +12,8 @@ from tagtide.operators.skew import lookup
 from tagtide.operators.windows import Sliding
 from tagtide.sources.scratch import materialize
 
+_VOLUME = "volume[{offset}]"
+
 
 def neighbour_counts(statuses: DataFrame) -> DataFrame:
     """The number of distinct neighbours of every tag that has one."""
@@ -46,19 +48,12 @@ def neighbour_volumes(statuses: DataFrame, window: Sliding = BOARD_WINDOW) -> Da
         "pane-posts",
     )
     blocks = in_blocks(pane_runs(posts, window.span)).withColumn("windows", window_mask())
-    volumes = (
-        blocks.withColumn("tag", F.explode("tags"))
-        .groupBy("block", "tag")
-        .agg(_sum_per_window("copies").alias("volume"))
-    )
+    per_tag = blocks.withColumn("tag", F.explode("tags")).groupBy("block", "tag")
+    volumes = per_tag.agg(_sum_per_window("copies").alias("volume"))
     in_any = F.bit_or("windows").alias("windows")
     sets = blocks.where(F.size("tags") > 1).groupBy("block", F.array_distinct("tags").alias("tags"))
-    links = link_up(sets.agg(in_any), in_any, group=["block"])
-    neighbourhoods = (
-        _neighbour_groups(links, volumes)
-        .groupBy("block", "tag")
-        .agg(_sum_per_window("n").alias("counts"), _sum_per_window("volume[{offset}]").alias("theirs"))
-    )
+    links = link_up(materialize(sets.agg(in_any), "block-sets"), in_any, group=["block"])
+    neighbourhoods = _add_up(_neighbour_groups(links, volumes), "block", "tag")
     offset = F.col("offset")
     return (
         neighbourhoods.join(volumes, ["block", "tag"])
@@ -78,27 +73,32 @@ def neighbour_volumes(statuses: DataFrame, window: Sliding = BOARD_WINDOW) -> Da
 def _neighbour_groups(links: Links, volumes: DataFrame) -> DataFrame:
     """Per block and tag, groups of ``n`` neighbours with their joint ``volume``, valid in ``windows``.
 
-    A listed link is a group of one. A home is a group of all its members, less one for the tag itself.
+    A listed link is a group of one. All that a household is tied to are one group, less the tag itself.
     """
     columns = ["block", "tag", "windows", "n", "volume"]
-    away_from_home = F.col("windows").bitwiseAND(F.bitwise_not(F.zeroifnull("home.windows")))
-    their_volumes = volumes.withColumnRenamed("tag", "other_tag")
-    listed = lookup(links.listed, their_volumes, ["block", "other_tag"], "left")
-    household_volumes = (
-        lookup(links.members, volumes, ["block", "tag"])
-        .groupBy("set_id")
-        .agg(_sum_per_window("volume[{offset}]").alias("joint"))
-    )
-    others = F.zip_with("joint", "volume", lambda joint, own: joint - own)
-    at_home = lookup(links.homes, household_volumes, ["set_id"]).join(volumes, ["block", "tag"])
-    return (
-        listed.withColumns({"windows": away_from_home, "n": F.lit(1)})
-        .select(columns)
-        .union(at_home.withColumns({"n": F.col("n_tags") - 1, "volume": others}).select(columns))
+    untied = F.col("windows").bitwiseAND(F.bitwise_not(F.zeroifnull("tie.windows")))
+    listed = lookup(links.listed, volumes.withColumnRenamed("tag", "other_tag"), ["block", "other_tag"], "left")
+    listed = listed.withColumns({"windows": untied, "n": F.array_repeat(F.lit(1), BLOCK)})
+
+    members = links.members.join(volumes, ["block", "tag"]).withColumn("windows", F.lit(-1).cast("long"))
+    joint = members.groupBy(F.col("household").alias("other")).agg(_sum_per_window(_VOLUME).alias("volume"))
+    ties = lookup(links.ties, joint, ["other"]).withColumn("n", F.array_repeat("n_tags", BLOCK))
+    tied = lookup(members, _add_up(ties, "household"), ["household"]).withColumns(
+        {
+            "n": F.expr("transform(counts, n -> greatest(n - 1, 0))"),
+            "volume": F.expr("transform(theirs, (joint, i) -> greatest(joint - volume[i], 0))"),
+        }
     )
+    return listed.select(columns).union(tied.select(columns))
+
+
+def _add_up(groups: DataFrame, *keys: str) -> DataFrame:
+    """Per window of a block, the ``counts`` of neighbours in the groups, and as ``theirs`` their volume."""
+    counts, volumes = _sum_per_window("n[{offset}]"), _sum_per_window(_VOLUME)
+    return groups.groupBy(*keys).agg(counts.alias("counts"), volumes.alias("theirs"))
 
 
 def _sum_per_window(amount: str) -> Column:
     """For each ``{offset}`` in a block, the sum of ``amount`` over the rows that have it in ``windows``."""
     terms = [f"getbit(windows, {offset}) * {amount.format(offset=offset)}" for offset in range(BLOCK)]
-    return F.array(*[F.expr(f"sum({term})") for term in terms])
+    return F.expr("array(" + ", ".join(f"sum({term})" for term in terms) + ")")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # More shards would only leave each of them too few rows to reduce.
 _MAX_SHARDS_PER_GROUP = 128
+_TILE = 128
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -22,6 +23,18 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_width(rows), *keys)
 
 
+def combinations(rows: DataFrame, first: str, second: str) -> DataFrame:
+    """Replace the arrays ``first`` and ``second`` of each row by every pair of their elements.
+
+    The pairs are cut into square tiles, which are spread over the cluster before they are expanded.
+    """
+    for side in (first, second):
+        starts = F.sequence(F.lit(1), F.greatest(F.size(side), F.lit(1)), F.lit(_TILE))
+        rows = rows.withColumn("tile", F.explode(starts)).withColumn(side, F.slice(side, F.col("tile"), _TILE))
+    tiles = rows.drop("tile")
+    return spread(tiles, *tiles.columns).withColumn(first, F.explode(first)).withColumn(second, F.explode(second))
+
+
 def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
     """One of ``buckets`` equal ranges of the hash of ``keys``, numbered from 0.
 

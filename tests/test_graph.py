@@ -10,8 +10,9 @@ from tagtide.graph.cores import core_numbers
 from tagtide.graph.distances import degrees_from_leader
 from tagtide.graph.itemsets import frequent_sets
 from tagtide.graph.links import link_up, tag_sets
-from tagtide.graph.neighbours import closest_partners, neighbour_counts
+from tagtide.graph.neighbours import closest_partners, neighbour_counts, neighbour_volumes
 from tagtide.graph.pagerank import tag_pagerank
+from tagtide.graph.stories import track_stories
 from tests import brute_force
 from tests.made_up import frame, odd_tables, posts, read_statuses, rows_of, tags_in
 
@@ -72,6 +73,23 @@ def test_the_links_of_one_huge_status_are_counted_without_being_listed(spark):
     assert rows_of(partners, "rank", "other_tag", "n_together") == [(1, "#t39999", 3), (2, "#t00000", 2)]
 
 
+def test_two_huge_lists_that_differ_in_one_tag_are_three_households(spark):
+    shared = " ".join(f"#t{index:05}" for index in range(19_999))
+    lists = [f"{shared} #x", f"{shared} #y"]
+    statuses = statuses_of(spark, lists)
+
+    links = link_up(tag_sets(statuses))
+    assert (links.listed.count(), links.ties.count(), links.members.count()) == (0, 7, 20_001)
+    assert Counter(rows_of(neighbour_counts(statuses), "n_neighbours")) == {(20_000,): 19_999, (19_999,): 2}
+    assert set(rows_of(core_numbers(statuses), "core_number")) == {(19_999,)}
+    partners = closest_partners(statuses, size=1).groupBy("other_tag", "n_together").count()
+    assert rows_of(partners) == [("#t00000", 1, 2), ("#t00000", 2, 19_998), ("#t00001", 2, 1)]
+    volumes = neighbour_volumes(statuses).groupBy("volume", "n_neighbours", "neighbour_volume").count()
+    assert rows_of(volumes) == [(1, 19_999, 39_998, 15 * 2), (2, 20_000, 39_998, 15 * 19_999)]
+    burst = frame(spark, posts((0, None, "#quiet"), *[(3600, None, text) for text in lists * 4]))
+    assert rows_of(track_stories(burst), "n_tags") == [(20_001,)]
+
+
 def test_components(statuses, graph):
     expected = sorted((tag, *component) for tag, component in brute_force.components(graph).items())
     assert rows_of(tag_components(statuses)) == expected
@@ -130,6 +148,15 @@ def test_communities_come_close_to_louvain(spark, small_dir, texts, shape):
     assert brute_force.modularity(graph, community) >= 0.9 * brute_force.louvain_modularity(graph)
 
 
+@pytest.mark.parametrize("n_tags", [128, 130, 1000])
+def test_one_long_list_does_not_fuse_the_pairs_within_it(spark, n_tags):
+    tags = [f"#t{index:03}" for index in range(n_tags)]
+    texts = [" ".join(tags)] + [f"{one} {other}" for one, other in zip(tags[::2], tags[1::2])] * 100
+    graph = brute_force.tag_graph(texts)
+    community = dict(rows_of(tag_communities(statuses_of(spark, texts)), "tag", "community"))
+    assert brute_force.modularity(graph, community) >= 0.9 * brute_force.louvain_modularity(graph)
+
+
 def test_frequent_sets(statuses, texts):
     expected = [
         (tag_set, len(tag_set.split(" ")), count, count / len(texts))
