@@ -38,14 +38,6 @@ def word_set(text: Column | str = "text") -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
 
 
-def passages(text: Column | str = "text", pieces: int = 64) -> Column:
-    """All of ``text``, cut into passages of at most ``pieces`` pieces. An ordinary status is one passage.
-
-    Models relate the words and tags of a passage, so their work grows with a text's length, not its square.
-    """
-    return F.regexp_extract_all(text, F.lit(f"(?:[^ ]++ *+){{1,{pieces}}}"), 0)
-
-
 def reposted_account(text: Column | str = "text") -> Column:
     """The account in a text that starts like ``RT @name:``; null if it is no repost."""
     return F.get(F.regexp_extract_all(text, F.lit(_REPOST), 1), 0)

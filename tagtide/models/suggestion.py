@@ -6,10 +6,10 @@ A tag's score is its general popularity plus the evidence that each word of the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.text import passages, tag_count, word_set
+from tagtide.functions.text import tag_count, word_set
 from tagtide.operators.occurrences import with_tag_set
 from tagtide.operators.ranking import top_k, top_overall
-from tagtide.operators.skew import lookup
+from tagtide.operators.skew import combinations, lookup
 from tagtide.sources.scratch import materialize
 
 # Stands for "any word" and for "any tag"; real ones are never empty.
@@ -27,14 +27,11 @@ def learn_associations(statuses: DataFrame, size: int = 3) -> DataFrame:
     the ``size`` most popular ones under the empty word makes the model's choice exact over all tags.
     """
     word, tag, together = F.col("word"), F.col("tag"), F.col("count")
-    counts = materialize(
-        with_tag_set(statuses.select(F.explode(passages()).alias("text")))
-        .select("tags", F.explode(F.array_append(word_set(), _ANY)).alias("word"))
-        .withColumn("tag", F.explode(F.array_append("tags", _ANY)))
-        .groupBy(word, tag)
-        .count(),
-        "word-tag-counts",
+    posts = with_tag_set(statuses).select(
+        F.array_append(word_set(), _ANY).alias("word"), F.array_append("tags", _ANY).alias("tag")
     )
+    pairs = combinations(posts.groupBy(word, tag).count(), "word", "tag")
+    counts = materialize(pairs.groupBy(word, tag).agg(F.sum(together).alias("count")), "word-tag-counts")
     n_tagged = counts.where((word == _ANY) & (tag == _ANY)).select(together).scalar()
     tags = counts.where((word == _ANY) & (tag != _ANY)).select(tag, (together / n_tagged).alias("popularity"))
     words = counts.where((word != _ANY) & (tag == _ANY)).select(word, together.alias("with_word"))
@@ -73,5 +70,5 @@ def suggest_tags(statuses: DataFrame, associations: DataFrame, size: int = 3) ->
 
 def suggest_for_new_statuses(archived: DataFrame, statuses: DataFrame, size: int = 3) -> DataFrame:
     """Learn from ``archived`` alone and suggest tags for the ``statuses`` that are not in it."""
-    suggested = suggest_tags(statuses, learn_associations(archived, size), size)
-    return lookup(suggested, archived.select("status_id").distinct(), ["status_id"], "anti")
+    new = lookup(statuses, archived.select("status_id").distinct(), ["status_id"], "anti")
+    return suggest_tags(new, learn_associations(archived, size), size)

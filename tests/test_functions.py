@@ -42,12 +42,6 @@ def test_words_agree_with_splitting(spark, jumbles):
     assert [set(words) for words in evaluate(spark, jumbles, text.word_set("value"))] == expected
 
 
-def test_passages_are_short_and_together_hold_the_whole_text(spark, jumbles):
-    for jumble, passages in zip(jumbles, evaluate(spark, jumbles, text.passages("value", pieces=2))):
-        assert "".join(passages) == jumble.lstrip(" ")
-        assert all(len(list(filter(None, passage.split(" ")))) <= 2 for passage in passages)
-
-
 def test_a_repost_names_its_source_at_the_very_start(spark):
     cases = {"RT @ann: RT @bo: hi": "ann", "see RT @ann: hi": None, "RT @ann hi: x": None, None: None}
     assert evaluate(spark, cases, text.reposted_account("value")) == list(cases.values())

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.analytics.keywords import keyword_candidates
-from tagtide.models import embeddings, forecast, spam, suggestion
+from tagtide.models import board_entry, embeddings, forecast, spam, suggestion
 from tagtide.models.shapes import shape_clusters
 from tagtide.plans import models
 from tagtide.sources import tables
@@ -174,6 +174,41 @@ def test_tags_of_one_subject_come_out_similar_though_never_used_together(spark):
     assert np.mean([tag.split("-")[0] == other.split("-")[0] for tag, other in pairs]) >= 0.95
 
 
+def test_a_word_far_from_its_tag_is_learned_and_a_long_text_counts_once(spark):
+    filler = " ".join(f"w{index}" for index in range(1000))
+    archived = frame(spark, posts(*[(0, "ann", f"rain {filler} #wet")] * 20, *[(0, "bo", "sun #dry")] * 30))
+    associations = suggestion.learn_associations(archived)
+    (suggested,) = suggestion.suggest_tags(frame(spark, posts((0, "cy", "rain"))), associations).collect()
+    assert suggested.suggestions == ["#wet", "#dry"]
+
+    scattered = frame(spark, posts((0, "ann", f"#a {filler} " * 6), (1, "bo", "#a #b")))
+    assert rows_of(embeddings.learn_vectors(scattered), "tag", "n_texts") == [("#a", 2), ("#b", 1)]
+
+
+def test_nearest_tags_are_found_in_a_crowded_cell(spark):
+    rng = np.random.default_rng(4)
+    points = 1 + np.repeat(rng.normal(size=(200, 16)), 6, axis=0) / 100 + rng.normal(size=(1200, 16)) / 1000
+    points = np.vstack([points, -np.ones((100, 16))])
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows = [(str(index), point.tolist()) for index, point in enumerate(points)]
+    vectors = spark.createDataFrame(rows, "tag string, vector array<float>")
+
+    found = rows_of(embeddings.nearest_tags(vectors, F.lit(True), 5, cell_size=32), "tag", "other_tag")
+    assert len(found) == 5 * len(points)
+    assert np.mean([min(int(tag) // 6, 200) == min(int(other) // 6, 200) for tag, other in found]) >= 0.95
+
+
+def test_a_board_entry_prediction_uses_no_row_received_after_its_minute(spark, medium_dir, last_minute):
+    statuses, cut = tables.statuses(spark, medium_dir), f"TIMESTAMP_NTZ '{last_minute - 15 * MINUTE}'"
+    altered = statuses.withColumn("text", F.expr(f"if(received_at < {cut}, text, '#later')"))
+    before, after = (
+        rows_of(board_entry.predict_board_entries(rows).where(f"minute_start < {cut}").drop("entered"))
+        for rows in (statuses, altered)
+    )
+    assert before and [row[:3] for row in before] == [row[:3] for row in after]
+    assert [row[3] for row in before] == pytest.approx([row[3] for row in after], abs=1e-4)
+
+
 def test_a_track_is_offered_the_tags_that_resemble_its_own(spark):
     embedded = spark.createDataFrame(
         [
