@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.arrays import as_lists, combine, distinct_per_row, scramble
+from tagtide.llm.arrays import combine, distinct_per_row, scramble
 from tagtide.llm.batches import as_struct, map_texts
 from tagtide.llm.words import split_words
 

@@ -1,4 +1,9 @@
-"""Ready-made corpus queries: each applies one operator, with production settings, to a whole table."""
+"""Ready-made corpus queries: each applies one operator, with production settings, to a whole table.
+
+Where plain SQL can state a result, that statement stands beside the query, in DuckDB's dialect.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +24,8 @@ from tagtide.sources.scratch import materialize
 BASE_KINDS = ("email", "ip", "card", "phone")
 SOURCE_WEIGHTS = (5, 2, 1)
 
+_WORDS_SQL = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its spans of personal data, and counts and a digest of the four commonest kinds."""
@@ -65,6 +72,25 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+NEAR_DUPLICATES_SQL = f"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([w[i:i + 4] FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
+    FROM (SELECT doc_id, {_WORDS_SQL} AS w FROM lowered) WHERE len(w) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION SELECT other, origin FROM reached JOIN links USING (doc_id) WHERE origin < other)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reached.doc_id) AS n_shingles,
+       min(origin) AS component_id, doc_id = component_id AS kept
+FROM reached GROUP BY doc_id
+"""
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds benchmark items, how many, and which one it matches most closely."""
     docs = tables.documents(spark, data_dir)
@@ -114,6 +140,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH words AS (
+    SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS place
+    FROM (SELECT doc_id, {_WORDS_SQL} AS w FROM documents)),
+windows AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS w
+    FROM words),
+judged AS (SELECT *, len(w) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY w) AS repeated FROM windows),
+marked AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
+    FROM judged)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web page, all of its visible text, with paragraphs, lists and tables laid out."""
     return extract_text(tables.pages(spark, data_dir)).select("page_id", "url", "text")
