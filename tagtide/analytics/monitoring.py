@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.analytics.reports import RATE_LINE
-from tagtide.functions.aggregates import sum_if
+from tagtide.functions.aggregates import sum_if, sums
 from tagtide.functions.clock import MICROS, MINUTE, floor_div, floor_time, micros_between, slot, slot_start
 from tagtide.functions.text import tag_count
 from tagtide.operators.running import max_before
@@ -66,6 +66,26 @@ def feed_health(messages: DataFrame) -> DataFrame:
     )
 
 
+def withheld_statuses(messages: DataFrame) -> DataFrame:
+    """For every minute of the feed, its limit notices and the statuses that the service ``withheld``.
+
+    A notice counts from the opening of its ``connection_id``, and may come again or out of order. So a
+    minute adds the rise of each connection's greatest number so far.
+    """
+    total = F.when(F.col("n_withheld") >= 0, F.col("n_withheld"))
+    per_connection = materialize(
+        parse_feed(messages)
+        .groupBy("connection_id", slot("received_at", MINUTE).alias("minute"))
+        .agg(F.count(total).alias("n_notices"), F.zeroifnull(F.max(total)).alias("total")),
+        "connection-minutes",
+    )
+    earlier = Window.partitionBy("connection_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    rise = F.greatest(F.col("total") - F.zeroifnull(F.max("total").over(earlier)), F.lit(0))
+    minutes = per_connection.withColumn("withheld", rise).groupBy("minute").agg(*sums("n_notices", "withheld"))
+    filled = spine(per_connection, "minute").join(minutes, "minute", "left").fillna(0)
+    return filled.select(slot_start("minute", MINUTE).alias("minute_start"), "n_notices", "withheld")
+
+
 def delivery_outages(statuses: DataFrame, min_seconds: int = 30) -> DataFrame:
     """Gaps between arrivals, each with the statuses that were posted in it and delivered after it.
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.analytics.lateness import DEFAULT_DELAY
 from tagtide.analytics.reports import print_lines
-from tagtide.jobs import archive_upkeep, summaries, volume_table
+from tagtide.jobs import archive_upkeep, retention, summaries, volume_table
 from tagtide.jobs.replay import replay_archive
 from tagtide.plans.catalog import QUERIES
 from tagtide.session import build_live_session, build_session
@@ -25,6 +25,7 @@ from tagtide.sources.inbox import KAFKA_SCHEME, feed_stream, read_inbox, send_he
 from tagtide.sources.scratch import temporary_tables
 from tagtide.streaming import boards, tracked
 from tagtide.streaming.capture import start_capture, start_feed_ingest
+from tagtide.streaming.current import start_current_statuses
 from tagtide.streaming.cutoff import start_volume_with_cutoff
 from tagtide.streaming.episodes import start_tag_episodes
 from tagtide.streaming.floods import FLOOD_THRESHOLD, start_flood_alerts
@@ -39,6 +40,7 @@ _FLAGS = {
     "archive": {"help": "root folder of the archive"},
     "checkpoint": {"help": "folder from which the job restarts"},
     "data": {"help": "folder of <table>.parquet tables"},
+    "days": {"help": "days for which archive folders are retained", "type": int},
     "delay": {"help": "seconds for which a window stays open after its end", "type": int},
     "every": {"help": "keep running, with a batch this often ('2 seconds'); default: catch up and stop"},
     "keywords": {"help": "words to follow, in any case", "nargs": "+"},
@@ -111,6 +113,12 @@ def feed_board(spark, source, output, checkpoint, every=None):
     return boards.start_feed_board(feed_stream(spark, source), output, checkpoint, every)
 
 
+@_command
+def current_statuses(spark, source, table, checkpoint, every=None):
+    """Keep a table of the raw feed's statuses that have not been withdrawn."""
+    return start_current_statuses(feed_stream(spark, source), table, checkpoint, every)
+
+
 @_command
 def distinct_users_board(spark, source, output, checkpoint, every=None):
     """Keep the board of tags by truly distinct accounts."""
@@ -198,6 +206,13 @@ def compact(spark, archive, output, pattern="*"):
     archive_upkeep.compact(spark, archive, pattern, output)
 
 
+@_command
+def retire(spark, archive, table, days=retention.RETENTION_DAYS):
+    """Keep the daily tag volumes of old archive folders in a history, and list the folders that can go."""
+    retention.retire_folders(spark, archive, table, days)
+    print_lines(retention.retired_folders(spark, table).toDF("line"))
+
+
 @_command
 def backfill(spark, statuses, archive, prefix=archive_upkeep.BACKFILL_PREFIX):
     """File stored statuses into archive folders by creation time."""

@@ -33,9 +33,14 @@ def tag_set(text: Column | str = "text") -> Column:
     return F.sort_array(F.array_distinct(hashtags(text)))
 
 
+def words_as_written(text: Column | str = "text") -> Column:
+    """The distinct words of ``text``: non-empty pieces without any hash sign."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))
+
+
 def word_set(text: Column | str = "text") -> Column:
-    """The distinct lower-cased words of ``text``: non-empty pieces without any hash sign."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
+    """The distinct lower-cased words of ``text``."""
+    return words_as_written(F.lower(text))
 
 
 def reposted_account(text: Column | str = "text") -> Column:

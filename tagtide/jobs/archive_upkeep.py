@@ -32,15 +32,36 @@ def backfill(statuses: DataFrame, root: str, prefix: str = BACKFILL_PREFIX) -> N
     archive.write_archive(statuses.withColumn("folder", folder), root, part=f"backfill-{prefix}")
 
 
-def compact(spark: SparkSession, root: str, pattern: str, target: str) -> None:
-    """Copy the matching folders to the archive at ``target``, each as a few large files.
+def compact(spark: SparkSession, root: str, pattern: str, target: str, file_bytes: int = 128 << 20) -> None:
+    """Copy the matching folders to the archive at ``target``, each as files of about ``file_bytes``.
 
     A capture adds a part to a folder with every micro-batch, which is slow to list and to read. The
     originals stay where they are, for their owner to retire.
     """
     if target.rstrip("/") == root.rstrip("/"):
         raise ValueError("compact into another archive, or every status would be stored twice")
-    archive.write_archive(archive.read_archive(spark, root, pattern), target, part="compacted")
+    statuses = archive.read_archive(spark, root, pattern)
+    if statuses.isEmpty():
+        return
+    n_merged = F.least("n_files", F.ceil(F.col("n_bytes") / file_bytes))
+    dealt = statuses.withColumn("draw", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    (
+        lookup(dealt, folder_files(statuses), ["folder"])
+        .repartition("folder", F.pmod("draw", n_merged))
+        .select(statuses.columns)
+        .withColumn("part", F.lit("compacted"))
+        .write.partitionBy(*archive.LAYOUT)
+        .option("partitionOverwriteMode", "dynamic")
+        .parquet(target, mode="overwrite")
+    )
+
+
+def folder_files(stored: DataFrame) -> DataFrame:
+    """``n_files`` and ``n_bytes`` of each ``folder`` in the result of ``read_archive``."""
+    if stored.isEmpty():
+        return files.no_rows(stored.sparkSession, "folder string, n_files long, n_bytes long")
+    each_file = stored.select("folder", "_metadata.file_path", "_metadata.file_size").distinct()
+    return each_file.groupBy("folder").agg(F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes"))
 
 
 def apply_deletions(root: str, notices: DataFrame) -> None:

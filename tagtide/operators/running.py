@@ -17,14 +17,14 @@ from tagtide.functions.clock import epoch_micros
 _CELL_BITS = (24, 12)
 
 
-def sum_before(rows: DataFrame, time: str, value: Column, name: str) -> DataFrame:
-    """Add, as ``name``, the sum of ``value`` over all earlier rows. Times must be distinct."""
-    return _before(rows, time, value, name, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+def sum_before(rows: DataFrame, time: str, value: Column, name: str, group: Sequence[str] = ()) -> DataFrame:
+    """Add, as ``name``, the sum of ``value`` over the earlier rows of a ``group``, whose times must differ."""
+    return _before(rows, time, value, name, group, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
-def max_before(rows: DataFrame, time: str, value: Column, name: str) -> DataFrame:
-    """Add, as ``name``, the greatest ``value`` of all earlier rows. Times must be distinct."""
-    return _before(rows, time, value, name, F.max, F.greatest)
+def max_before(rows: DataFrame, time: str, value: Column, name: str, group: Sequence[str] = ()) -> DataFrame:
+    """Add, as ``name``, the greatest ``value`` of the earlier rows of a ``group``, whose times must differ."""
+    return _before(rows, time, value, name, group, F.max, F.greatest)
 
 
 def _before(
@@ -32,19 +32,20 @@ def _before(
     time: str,
     value: Column,
     name: str,
+    group: Sequence[str],
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     def scan(entries: DataFrame, cell_bits: Sequence[int]) -> DataFrame:
-        earlier = Window.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy(*group).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
         if not cell_bits:
             return entries.withColumn("before", aggregate("amount").over(earlier))
         entries = entries.withColumn("cell", F.shiftright("position", cell_bits[0]))
-        cells = entries.groupBy(F.col("cell").alias("position")).agg(aggregate("amount").alias("amount"))
-        starts = scan(cells, cell_bits[1:]).select(F.col("position").alias("cell"), "before")
+        cells = entries.groupBy(*group, F.col("cell").alias("position"))
+        starts = scan(cells.agg(aggregate("amount").alias("amount")), cell_bits[1:])
         return (
-            entries.withColumn("in_cell", aggregate("amount").over(earlier.partitionBy("cell")))
-            .join(starts, "cell")
+            entries.withColumn("in_cell", aggregate("amount").over(earlier.partitionBy(*group, "cell")))
+            .join(starts.select(*group, F.col("position").alias("cell"), "before"), [*group, "cell"])
             .withColumn("before", combine(F.col("before"), F.col("in_cell")))
         )
 

@@ -4,15 +4,27 @@ Jobs that work on stored folders first lay the archive table out as such, in scr
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide.analytics import inventory, replay, reports
-from tagtide.jobs import archive_upkeep
+from tagtide.jobs import archive_upkeep, retention
 from tagtide.jobs.replay import replay_archive
+from tagtide.operators.skew import lookup
 from tagtide.plans import sql
 from tagtide.sources import tables
-from tagtide.sources.archive import DEFAULT_PATTERN, folder_millis, is_capture, read_archive, write_archive
+from tagtide.sources.archive import (
+    DEFAULT_PATTERN,
+    LAYOUT,
+    folder_millis,
+    is_capture,
+    read_archive,
+    write_archive,
+)
+from tagtide.sources.partitioned import replace_partitions
 from tagtide.sources.scratch import work_dir
 
+_PARTS_PER_FOLDER = 12
+
 
 def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.archived_statuses(spark, data_dir).where(is_capture())
@@ -204,3 +216,33 @@ SELECT *, 'kept' AS action FROM stored ANTI JOIN live USING (status_id)
 UNION ALL SELECT *, 'updated' FROM live SEMI JOIN stored USING (status_id)
 UNION ALL SELECT *, 'inserted' FROM live ANTI JOIN stored USING (status_id)
 """
+
+
+def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small parts of every archive folder; give each row with its folder's parts before and after."""
+    scattered, merged = work_dir(spark, "archive"), work_dir(spark, "compacted")
+    part = F.pmod(F.xxhash64("status_id"), F.lit(_PARTS_PER_FOLDER))
+    replace_partitions(tables.archived_statuses(spark, data_dir).withColumn("part", part), scattered, LAYOUT)
+    archive_upkeep.compact(spark, scattered, "*", merged)
+    rows = read_archive(spark, merged).select("status_id", "folder", "created_at", "screen_name", "text")
+    for name, root in (("parts_before", scattered), ("parts_after", merged)):
+        counts = archive_upkeep.folder_files(read_archive(spark, root))
+        rows = lookup(rows, counts, ["folder"]).select(*rows.columns, F.col("n_files").alias(name))
+    return rows
+
+
+def archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retire the folders older than a week; give each tag's daily volume in the history and in the rest."""
+    root, history = _stored_archive(spark, data_dir), work_dir(spark, "history")
+    retention.retire_folders(spark, root, history)
+    return retention.volumes_by_day(spark, root, history)
+
+
+ARCHIVE_RETENTION_SQL = f"""
+WITH dated AS (
+    SELECT *, try_cast(regexp_extract(folder, '-([0-9]{{1,13}})$', 1) AS BIGINT) AS millis FROM archived_statuses),
+judged AS (SELECT *, coalesce(millis < max(millis) OVER () - 7 * 86400000, false) AS expired FROM dated)
+SELECT {sql.floor_time("created_at", 86400)} AS day_start, tag,
+       count(*) FILTER (expired) AS expired_volume, count(*) FILTER (NOT expired) AS kept_volume
+FROM {sql.occurrences("judged")} WHERE created_at IS NOT NULL GROUP BY ALL
+"""

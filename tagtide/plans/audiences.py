@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.analytics import audiences, keywords
+from tagtide.analytics import audiences, cascades, keywords
 from tagtide.operators.tracks import match_tracks
 from tagtide.plans import sql
 from tagtide.sources import tables
@@ -165,3 +165,24 @@ SELECT tag, count(DISTINCT status.status_id) AS n_statuses, count(DISTINCT notic
        n_withdrawn / n_statuses AS withdrawn_share
 FROM {sql.occurrences()} status LEFT JOIN deletion_notices notice USING (status_id) GROUP BY tag
 """
+
+
+def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each status that was reposted, with how far and how fast it spread."""
+    return cascades.repost_cascades(tables.statuses(spark, data_dir))
+
+
+REPOST_CASCADES_SQL = """
+WITH posts AS (SELECT DISTINCT ON (status_id) * FROM statuses ORDER BY status_id, received_at),
+reposts AS (SELECT *, regexp_extract(text, '(?s)^RT @([^ :]+): (.*)', ['name', 'quote']) AS rt FROM posts),
+traced AS (
+    SELECT DISTINCT ON (repost.status_id) source.*, repost.screen_name AS by_name, repost.received_at AS time
+    FROM reposts repost JOIN posts source ON source.screen_name = rt.name AND rt.name <> ''
+    WHERE source.received_at < repost.received_at
+      AND (source.text = rt.quote OR ends_with(rt.quote, '…') AND starts_with(source.text, left(rt.quote, -1)))
+    ORDER BY repost.status_id, source.received_at DESC, source.status_id DESC)
+SELECT status_id, screen_name, received_at, count(*) AS n_reposts, count(DISTINCT by_name) AS n_users,
+       min(time) AS first_repost_at, list_sort(list(time))[(count(*) + 1) // 2] AS half_time,
+       max(time) AS last_repost_at
+FROM traced GROUP BY status_id, screen_name, received_at
+"""

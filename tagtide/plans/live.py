@@ -19,6 +19,7 @@ from tagtide.streaming.boards import (
     start_velocity_board,
 )
 from tagtide.streaming.capture import start_capture, start_feed_ingest
+from tagtide.streaming.current import read_current_statuses, start_current_statuses
 from tagtide.streaming.cutoff import start_volume_with_cutoff
 from tagtide.streaming.episodes import start_tag_episodes
 from tagtide.streaming.floods import start_flood_alerts
@@ -28,7 +29,7 @@ from tagtide.streaming.redeliveries import start_first_deliveries
 from tagtide.streaming.runtime import read_output
 from tagtide.streaming.stories import start_story_tracking
 from tagtide.streaming.totals import read_tag_totals, start_tag_totals
-from tagtide.streaming.tracked import start_topic_publisher, start_track_boards
+from tagtide.streaming.tracked import SECOND, start_topic_publisher, start_track_boards
 from tagtide.streaming.withdrawals import start_net_volume
 
 
@@ -42,8 +43,12 @@ LIVE_TREND_BOARDS_SQL = f"SELECT * FROM {sql.boards('received_at')}"
 
 def tracked_top_tags_to_topic(spark: SparkSession, data_dir: str, keyword: str = SHOW_KEYWORD) -> DataFrame:
     """The messages that carry each second's three most used tags among statuses holding ``keyword``."""
-    job = partial(start_topic_publisher, keywords=[keyword], report=work_dir(spark, "report"))
-    return read_output(spark, play(job, tables.statuses(spark, data_dir)))
+    return read_output(spark, _follow_keyword(spark, data_dir, keyword, work_dir(spark, "report")))
+
+
+def _follow_keyword(spark: SparkSession, data_dir: str, keyword: str, report: str) -> str:
+    job = partial(start_topic_publisher, keywords=[keyword], report=report)
+    return play(job, tables.statuses(spark, data_dir), silence=SECOND.length + disorder_seconds(spark))
 
 
 TRACKED_TOP_TAGS_TO_TOPIC_SQL = f"""
@@ -53,6 +58,24 @@ FROM {sql.volumes("received_at", 1, 1, "tracked")} WHERE rank <= 3
 """
 
 
+def tracked_report_lines(spark: SparkSession, data_dir: str, keyword: str = SHOW_KEYWORD) -> DataFrame:
+    """The report on a tracked keyword: a line for every second, through silence too."""
+    report = work_dir(spark, "report")
+    _follow_keyword(spark, data_dir, keyword, report)
+    return read_output(spark, report)
+
+
+TRACKED_REPORT_LINES_SQL = f"""
+WITH seconds AS (
+    SELECT unnest(generate_series(min(second), max(second), INTERVAL 1 SECOND)) AS window_start
+    FROM (SELECT {sql.floor_time("received_at", 1)} AS second FROM statuses)),
+totals AS (
+    SELECT DISTINCT window_start, coalesce(total_tags, 0) AS total_tags
+    FROM seconds LEFT JOIN ({TRACKED_TOP_TAGS_TO_TOPIC_SQL}) USING (window_start))
+SELECT *, 'Popular Hash Votes in last 1 seconds (' || total_tags || ' total):' AS line FROM totals
+"""
+
+
 def archive_status_stream(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Capture the stream into ten-minute folders; give what each holds and its receiving rate."""
     job = partial(start_capture, prefix=prefix, report=work_dir(spark, "report"))
@@ -104,6 +127,22 @@ FROM {sql.volumes("received_at", source=sql.FEED)} WHERE rank <= 10
 """
 
 
+def feed_to_current_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statuses of the raw feed that no delete notice has withdrawn, as the stream leaves their table."""
+    return read_current_statuses(spark, play(start_current_statuses, tables.feed_messages(spark, data_dir)))
+
+
+FEED_TO_CURRENT_TABLE_SQL = f"""
+WITH messages AS {sql.FEED},
+withdrawn AS (
+    SELECT try_cast(object ->> '$.delete.status.id' AS BIGINT) AS status_id
+    FROM messages WHERE json_type(object, '$.delete.status.id') IN ('BIGINT', 'UBIGINT'))
+SELECT DISTINCT ON (status_id) status_id, received_at, created_at, screen_name, text
+FROM messages ANTI JOIN withdrawn USING (status_id) WHERE kind = 'status'
+ORDER BY status_id, received_at, message_id
+"""
+
+
 def stream_distinct_users_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live top-10 board by truly distinct accounts in the last 30 seconds."""
     return read_output(spark, play(start_distinct_users_board, tables.statuses(spark, data_dir)))

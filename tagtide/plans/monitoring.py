@@ -48,6 +48,31 @@ GROUP BY minute_start, kind
 """
 
 
+def feed_withheld_1m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute, how many statuses the service withheld from the rate-limited connections."""
+    return monitoring.withheld_statuses(tables.connection_messages(spark, data_dir))
+
+
+FEED_WITHHELD_1M_SQL = f"""
+WITH messages AS (
+    SELECT connection_id, {sql.floor_time("received_at", 60)} AS minute_start,
+           CASE WHEN json_valid(payload) THEN payload -> '$.limit.track' END AS number
+    FROM connection_messages),
+notices AS (
+    SELECT *, try_cast(number AS BIGINT) AS track
+    FROM messages WHERE json_type(number) IN ('BIGINT', 'UBIGINT') AND track >= 0),
+rises AS (
+    SELECT minute_start, greatest(0, track - coalesce(max(track) OVER earlier, 0)) AS rise FROM notices
+    WINDOW earlier AS (
+        PARTITION BY connection_id ORDER BY minute_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+minutes AS (
+    SELECT unnest(generate_series(min(minute_start), max(minute_start), INTERVAL 1 MINUTE)) AS minute_start
+    FROM messages)
+SELECT minute_start, count(rise) AS n_notices, coalesce(sum(rise), 0)::BIGINT AS withheld
+FROM minutes LEFT JOIN rises USING (minute_start) GROUP BY minute_start
+"""
+
+
 def delivery_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which nothing was received, and how many of their statuses came afterwards."""
     return monitoring.delivery_outages(tables.statuses(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.analytics import trends
+from tagtide.analytics import digest, trends
 from tagtide.jobs import summaries, volume_table
 from tagtide.plans import sql
 from tagtide.sources import tables
@@ -128,3 +128,34 @@ SELECT window_start, window_end, tag, count(*) AS volume,
        CASE late_volume WHEN 0 THEN 'kept' WHEN volume THEN 'inserted' ELSE 'updated' END AS action
 FROM {sql.windowed(sql.occurrences(), "created_at")} GROUP BY window_start, window_end, tag
 """
+
+
+def trend_digest_10m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top 10 tags of every ten minutes, with the words that set their statuses apart and a typical one."""
+    return digest.trend_digest(tables.statuses(spark, data_dir))
+
+
+TREND_DIGEST_10M_SQL = f"""
+WITH posts AS (
+    SELECT status_id, text, {sql.floor_time("received_at", 600)} AS interval_start,
+           list_distinct([w FOR w IN string_split(text, ' ') IF w <> '' AND NOT contains(w, '#')]) AS own
+    FROM statuses),
+volumes AS (SELECT interval_start, tag, count(*) AS volume FROM {sql.occurrences("posts")} GROUP BY ALL),
+holders AS (
+    SELECT *, count(*) OVER (PARTITION BY interval_start, tag) AS with_tag
+    FROM {sql.ranked("volumes", "interval_start", "volume")} JOIN posts USING (interval_start)
+    WHERE rank <= 10 AND list_contains({sql.TAGS}, tag)),
+excesses AS (
+    SELECT interval_start, tag, word, count(*) * any_value(n_rows) - any_value(with_tag * with_word) AS excess
+    FROM (SELECT *, unnest(own) AS word FROM holders)
+    JOIN (SELECT interval_start, word, count(*) AS with_word
+          FROM (SELECT *, unnest(own) AS word FROM posts) GROUP BY ALL) USING (interval_start, word)
+    JOIN (SELECT interval_start, count(*) AS n_rows FROM posts GROUP BY ALL) USING (interval_start)
+    GROUP BY ALL),
+lists AS (
+    SELECT interval_start, tag, list(word ORDER BY excess DESC, word)[:5] AS listed
+    FROM excesses WHERE excess > 0 GROUP BY ALL)
+SELECT interval_start, rank, tag, volume, coalesce(listed, []) AS words,
+       first(status_id ORDER BY len(list_intersect(listed, own)) DESC, length(text), status_id) AS example_id
+FROM holders LEFT JOIN lists USING (interval_start, tag) GROUP BY ALL
+"""

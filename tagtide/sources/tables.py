@@ -15,6 +15,7 @@ ARCHIVED_STATUSES = (
     "status_id bigint, folder string, created_at timestamp_ntz, screen_name string, text string"
 )
 FEED_MESSAGES = "message_id bigint, received_at timestamp_ntz, payload string"
+CONNECTION_MESSAGES = "message_id bigint, connection_id bigint, received_at timestamp_ntz, payload string"
 DELETION_NOTICES = "status_id bigint, received_at timestamp_ntz"
 ACCOUNT_LABELS = "screen_name string, is_spam boolean"
 TRACK_KEYWORDS = "track_name string, keyword string"
@@ -39,6 +40,11 @@ def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "feed_messages", FEED_MESSAGES)
 
 
+def connection_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unparsed feeds of several rate-limited connections, one row per message."""
+    return _read(spark, data_dir, "connection_messages", CONNECTION_MESSAGES)
+
+
 def deletion_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notices that a status was withdrawn by its author."""
     return _read(spark, data_dir, "deletion_notices", DELETION_NOTICES)

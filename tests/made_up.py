@@ -18,6 +18,7 @@ TABLES = (
     "statuses",
     "archived_statuses",
     "feed_messages",
+    "connection_messages",
     "deletion_notices",
     "account_labels",
     "track_keywords",
@@ -154,10 +155,18 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         altered = [json.dumps(message | change) for change in ({"delete": None}, {"id": 2**63}, {"text": 5})]
         return rng.choice([*[whole] * 20, *others, *altered])
 
+    def limit_notice() -> str:
+        return json.dumps({"limit": rng.choice([{"track": rng.choice([*range(-1, 30), 2**63, 1.5, "7"])}, 7])})
+
+    quoted = [Status(908, at(6), at(6), "bo", "#hot #a #a"), Status(909, None, at(9), None, "RT @bo: #h…")]
     return {
-        "statuses": statuses,
+        "statuses": statuses + quoted,
         "archived_statuses": archived + archived[:20],
         "feed_messages": [(index * 3, row.received_at, payload(row)) for index, row in enumerate(statuses)],
+        "connection_messages": [
+            (index, index % 7, row.received_at, rng.choice([payload(row), limit_notice()]))
+            for index, row in enumerate(statuses)
+        ],
         "deletion_notices": notices + notices[:10],
         "account_labels": [("spammer", True), ("", True), ("ann", False), ("absent", True)],
         "track_keywords": [

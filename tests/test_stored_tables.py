@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tagtide.analytics.estimates import reach
-from tagtide.jobs import archive_upkeep, summaries, volume_table
+from tagtide.jobs import archive_upkeep, retention, summaries, volume_table
 from tagtide.jobs.replay import replay_archive
-from tagtide.sources import partitioned
+from tagtide.plans.archive import archive_compaction
+from tagtide.sources import partitioned, tables
 from tagtide.sources.archive import folder_name, read_archive, write_archive
 from tests.made_up import Status, at, frame, posts, rows_of
 
@@ -149,3 +150,23 @@ def test_folder_sketches_from_different_runs_merge(spark, root):
     summaries.store_folder_sketches(archived(spark, (1, "c-1", "#a #b"), (2, "c-2", "#stale")), root)
     summaries.store_folder_sketches(archived(spark, (2, "c-2", "#b"), (3, "c-2", "#c")), root)
     assert rows_of(reach(summaries.read_folder_sketches(spark, root))) == [(3, 3, 1)]
+
+
+def test_compaction_keeps_every_row_and_leaves_a_small_folder_one_part(spark, odd_dir):
+    stored, result = tables.archived_statuses(spark, odd_dir), archive_compaction(spark, odd_dir)
+    assert result.select(stored.columns).exceptAll(stored).isEmpty() and result.count() == stored.count()
+    assert result.where("parts_before < 2 OR parts_after <> 1").isEmpty()
+
+
+def test_retiring_twice_or_after_a_partial_removal_counts_each_occurrence_once(spark, root, tmp_path):
+    week, history = 7 * 86_400_000, str(tmp_path / "history")
+    write_archive(archived(spark, (1, "c-0", "#a #a"), (2, "c-1", "#a"), (3, f"c-{week + 1}", "#b")), root)
+    write_archive(archived(spark, (4, "c-0", "#a"), (5, "d-0", None), (6, "undated", "#a")), root, part="more")
+    retention.retire_folders(spark, root, history)
+    for path in data_files(f"{root}/folder=c-0/part=more"):
+        path.unlink()
+    retention.retire_folders(spark, root, history)
+
+    assert rows_of(retention.retired_folders(spark, history)) == [("c-0",), ("d-0",)]
+    volumes = retention.volumes_by_day(spark, root, history)
+    assert rows_of(volumes, "tag", "expired_volume", "kept_volume") == [("#a", 3, 2), ("#b", 0, 1)]

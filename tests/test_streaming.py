@@ -1,6 +1,7 @@
 """The live jobs: when they publish, and that batch cuts, restarts and repeated batches change nothing."""
 
 import itertools
+import json
 from collections import Counter
 from functools import partial
 from pathlib import Path
@@ -15,6 +16,7 @@ from tagtide.sources import tables
 from tagtide.sources.archive import read_archive
 from tagtide.sources.inbox import MAX_FILES_SETTING, read_inbox, send_heartbeat
 from tagtide.streaming import boards, capture, tracked
+from tagtide.streaming.current import read_current_statuses, start_current_statuses
 from tagtide.streaming.cutoff import start_volume_with_cutoff
 from tagtide.streaming.episodes import start_tag_episodes
 from tagtide.streaming.floods import start_flood_alerts
@@ -218,6 +220,25 @@ def test_feed_ingest_loses_and_doubles_nothing_in_a_crash(spark, odd_dir, tmp_pa
     assert sum(n for (n,) in job.rows("n_messages", table="counts")) == len(messages)
 
 
+def test_a_withdrawn_status_stays_out_across_a_crash_and_the_first_delivery_wins(spark, tmp_path):
+    def status(number, text):
+        created_at = "Fri Mar 01 02:00:05 +0000 2024"
+        return {"created_at": created_at, "id": number, "text": text, "user": {"screen_name": "ann"}}
+
+    def notice(number):
+        return {"delete": {"status": {"id": number}}}
+
+    def deliver(second, *payloads):
+        job.deliver([(second + n, at(second), json.dumps(payload)) for n, payload in enumerate(payloads)])
+        return rows_of(read_current_statuses(spark, str(job.output)), "status_id", "text")
+
+    job = LiveJob(spark, tmp_path, start_current_statuses, "feed_messages")
+    assert deliver(0, status(1, "a"), status(1, "later"), status(2, "b"), notice(3)) == [(1, "a"), (2, "b")]
+    job.lose_last_commit()
+    assert deliver(10, notice(2), status(3, "c"), notice("1")) == [(1, "a")]
+    assert deliver(20, status(2, "b"), status(1, "again")) == [(1, "a")]
+
+
 def test_a_late_status_counts_only_in_the_windows_still_open(live_job):
     lags = {"#prompt": 3.999, "#tardy": 4, "#last": 31.999, "#missed": 32}
     job = live_job(start_volume_with_cutoff)

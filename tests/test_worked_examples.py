@@ -1,5 +1,7 @@
 """Ready-made queries on a few made-up rows, against results worked out by hand."""
 
+import json
+
 import pytest
 
 from tagtide.plans.catalog import QUERIES
@@ -106,7 +108,8 @@ def test_redelivery_audit(run):
 
 def test_track_keyword_yield(run):
     keywords = [("t", "Show"), ("t", "showtime"), ("t", "unused"), ("t", None)]
-    assert run("track_keyword_yield", statuses=posts((0, "a", "SHOW"), (1, "b", "showtime")), track_keywords=keywords) == [
+    statuses = posts((0, "ann", "SHOW"), (1, "bo", "showtime"))
+    assert run("track_keyword_yield", statuses=statuses, track_keywords=keywords) == [
         ("t", "show", 2, 1),
         ("t", "showtime", 1, 0),
         ("t", "unused", 0, 0),
@@ -135,3 +138,41 @@ def test_a_replay_reports_every_tick_with_tags_or_without(run):
         [(tick, 1, f"Popular topics in last 10 seconds ({int(4 <= tick < 14)} total):") for tick in range(1, 30)]
         + [(tick, 2, "#a (1 tweets)") for tick in range(4, 14)]
     )
+
+
+def test_withheld_statuses_are_the_rise_of_each_connection(run):
+    notices = [(1, 0, 5), (1, 1, 5), (2, 2, 3), (1, 120, 4), (2, 121, 10), (1, 180, -1)]
+    messages = [(n, via, at(s), json.dumps({"limit": {"track": total}})) for n, (via, s, total) in enumerate(notices)]
+    assert run("feed_withheld_1m", connection_messages=messages) == [
+        (at(0), 3, 8),
+        (at(60), 0, 0),
+        (at(120), 2, 7),
+        (at(180), 0, 0),
+    ]
+
+
+def test_a_digest_lists_telling_words_and_the_status_with_most_of_them(run):
+    texts = ["the Goal #a #a", "the Goal win #a", "the goal", "the #b"]
+    assert run("trend_digest_10m", statuses=posts(*[(0, "ann", text) for text in texts])) == [
+        (at(0), 1, "#a", 3, ["Goal", "win"], 2),
+        (at(0), 2, "#b", 1, [], 4),
+    ]
+
+
+def test_a_repost_goes_to_the_last_earlier_status_that_it_quotes(run):
+    statuses = posts(
+        (0, "ann", "big\nnews"),
+        (90_000, "bo", "RT @ann: big\nnews"),
+        (90_000, "ann", "big\nnews"),
+        (90_000, "ann", "big day"),
+        (90_001, None, "RT @ann: big…"),
+        (90_002, "cy", "RT @ann: big day"),
+        (90_050, "cy", "RT @ann: …"),
+        (90_060, "di", "RT @bo: RT @ann: big\nnews"),
+        (90_070, "ed", "RT @Ann: big day"),
+    )
+    assert run("repost_cascades", statuses=statuses + [statuses[1]._replace(received_at=at(99_000))]) == [
+        (1, "ann", at(0), 1, 1, at(90_000), at(90_000), at(90_000)),
+        (2, "bo", at(90_000), 1, 1, at(90_060), at(90_060), at(90_060)),
+        (4, "ann", at(90_000), 3, 1, at(90_001), at(90_002), at(90_050)),
+    ]
