@@ -43,7 +43,7 @@ def test_copies_and_edits_are_found_with_their_exact_similarity_in_any_number_of
     rng = random.Random(13)
     items = [prose(rng, n) for n in [5, 6, 9, 400, *range(14, 70)]]
     planted = items + [edited(rng, item, len(item) // 25) for item in items]
-    texts = [prose(rng, rng.choice([0, 7, 8180, 30_000])) + words + prose(rng, i % 3) for i, words in enumerate(planted)]
+    texts = [prose(rng, rng.choice([0, 7, 8180, 30_000])) + words + prose(rng, len(words) % 3) for words in planted]
     texts += [rng.sample(item, len(item)) for item in items[3:]] + [items[20][:15], items[20][15:]]
     docs = frame(spark, ((i, ",\n".join(words).upper()) for i, words in enumerate(texts)))
     benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], ITEMS)

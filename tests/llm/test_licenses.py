@@ -35,7 +35,8 @@ def test_notices_are_told_from_their_neighbours_and_from_lookalikes(spark):
 def test_pruning_loses_no_passage_that_brute_force_finds(spark):
     rng = random.Random(17)
     templates = [prose(rng, n) for n in (20, 35, 60)]
-    texts = [prose(rng, 5) + edited(rng, words, n % 6)[n % 9 :] + prose(rng, 5) for words in templates for n in range(25)]
+    damaged = [edited(rng, words, n % 6)[n % 9 :] for words in templates for n in range(25)]
+    texts = [prose(rng, 5) + words + prose(rng, 5) for words in damaged]
 
     def dice(one, other):
         one, other = set(zip(one, one[1:])), set(zip(other, other[1:]))

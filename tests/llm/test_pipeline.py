@@ -21,9 +21,11 @@ def test_each_stage_takes_effect_and_copes_with_odd_rows(spark, tmp_path):
     words = {i: prose(rng, 120) + ["turniphead"] * (i < 30) for i in range(150)}
     words |= {150: edited(rng, words[40], 1), 151: prose(rng, 50_000) + item, 152: ["mail", "ann@example.org"]}
     documents = [(i, " ".join(text), "en", "ab"[i % 2], 0) for i, text in words.items()]
-    documents += [documents[41], (153, None, None, None, None), (154, "", "en", "a", 0), (None, "nameless", "en", None, 8)]
+    documents += [documents[41], (153, None, None, None, None), (154, "", "en", "a", 0)]
+    documents += [(None, "nameless", "en", None, 8)]
     labels = [(i, None, int(i < 30)) for i in range(150)] + [(None, 1, 1), (153, 1, None)]
-    folder = write_corpus(spark, tmp_path, documents=documents, labels=labels, benchmark=[(1, " ".join(item)), (2, None)])
+    benchmark = [(1, " ".join(item)), (2, None)]
+    folder = write_corpus(spark, tmp_path, documents=documents, labels=labels, benchmark=benchmark)
 
     docs, dropped = tables.documents(spark, folder), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
