@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from tagtide.llm import queries
+from tagtide.llm.__main__ import main
 from tests.llm.test_pii import PLAIN
 from tests.llm.test_quality import plain_counts
 from tests.sql_check import assert_matches_sql
@@ -79,8 +80,9 @@ def test_quality_verdicts(beside_documents, table):
     assert (judged.kept == judged.quality).mean() > 0.97 and not rows.query("base_failed").kept.any()
 
 
-def test_page_texts(spark, medium_dir, table):
-    texts = queries.page_texts(spark, medium_dir).toPandas().text
+def test_page_texts_from_the_command_line(spark, medium_dir, table, tmp_path):
+    main(["page_texts", medium_dir, f"{tmp_path}/texts"], spark)
+    texts = pd.read_parquet(tmp_path / "texts").text
     assert len(texts) == len(table("pages")) and texts.str.contains("©").all()
     assert not texts.str.contains(r"</?p>|track\(|margin:").any()
 
