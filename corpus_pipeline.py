@@ -1,9 +1,11 @@
-"""From a raw corpus to a training mix, in five stages.
+"""From a raw corpus to a training mix, in five stages: ``python corpus_pipeline.py DATA OUTPUT``.
 
 Each stage is a function of ``(spark, docs, data_dir)``. Its result is written as Parquet and read again as the
 next one's ``docs``. All but the last return the columns of ``documents`` and no others.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from tagtide.llm.near_duplicates import drop_near_duplicates
 from tagtide.llm.pii import redact
 from tagtide.llm.queries import SOURCE_WEIGHTS
 from tagtide.llm.toxicity import drop_toxic, train_toxicity
-from tagtide.sources.scratch import Steps
+from tagtide.session import build_session
+from tagtide.sources.scratch import Steps, temporary_tables
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -71,3 +74,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = steps.save(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into a training mix.")
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with temporary_tables(spark):
+        run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
