@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from tagtide.graph.components import connected_groups, name_groups
 from tagtide.llm.arrays import changes
 from tagtide.llm.minhash import shingle_sets, side_for, sketch, table_keys
-from tagtide.llm.stages import in_stages
+from tagtide.llm.stages import in_stages, light_side
 from tagtide.operators.skew import lookup
 from tagtide.sources.scratch import materialize
 
 _SET = ["doc_id", "set_hash"]
+_TILE = ["leader", "tile"]
+_LINKS = "leader long, doc_id long, root long"
 # A document takes one seat in a block for so many shingles.
 _SHINGLES_PER_SEAT = 1024
 _COLUMNS_AT_ONCE = 4096
@@ -50,7 +52,7 @@ def group_near_duplicates(
         sketches = materialize(sketch(texts, width, side_for(min_percent / 100)), "sketches")
         classed = _with_first_copy(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"))
         circles = materialize(_circles(classed.where("doc_id = root")), "circles")
-        candidates = texts.join(circles.select("doc_id"), "doc_id", "semi").distinct()
+        candidates = texts.join(light_side(circles.select("doc_id").distinct()), "doc_id", "semi").distinct()
         sets = materialize(shingle_sets(candidates, width), "shingle-sets")
         links = _verified_links(circles, sets, min_percent, block_size).union(classed.select("doc_id", "root"))
         groups = connected_groups(links.where("doc_id <> root").toDF("node", "other"))
@@ -69,11 +71,10 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """
     groups = group_near_duplicates(docs, **settings)
     firsts = groups.where("doc_id = component_id").groupBy("doc_id").count()
-    repeated = firsts.where("count > 1").select("doc_id")
-    unwanted = groups.where("doc_id <> component_id").select("doc_id").union(repeated)
-    one_each = docs.join(materialize(repeated, "repeated-ids"), "doc_id", "semi").groupBy("doc_id")
-    one_each = one_each.agg(F.min_by(F.struct("*"), F.struct("text")).alias("row")).select("row.*")
-    unwanted = materialize(unwanted, "unwanted-ids")
+    repeated = light_side(firsts.where("count > 1").select("doc_id"))
+    unwanted = light_side(groups.where("doc_id <> component_id").select("doc_id").union(repeated))
+    least_text = F.min_by(F.struct("*"), F.struct("text")).alias("row")
+    one_each = docs.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(least_text).select("row.*")
     return docs.join(unwanted, docs["doc_id"] == unwanted["doc_id"], "anti").unionByName(one_each)
 
 
@@ -93,8 +94,8 @@ def _verified_links(circles: DataFrame, sets: DataFrame, min_percent: int, block
     """Rows of ``doc_id`` and ``root`` that connect the same documents as all links within circles do."""
 
     def compare(seats: DataFrame) -> DataFrame:
-        tiles = seats.select("leader", "tile", "pivot", *_SET).join(sets, _SET).groupBy("leader", "tile")
-        return tiles.applyInArrow(lambda tile: _forest(tile, min_percent), "leader long, doc_id long, root long")
+        tiles = sets.join(light_side(seats.select(*_SET, *_TILE, "pivot")), _SET).groupBy(_TILE)
+        return tiles.applyInArrow(lambda tile: _forest(tile, min_percent), _LINKS)
 
     members = materialize(_members(circles, sets, min_percent, block_size), "members")
     is_pivot = F.col("doc_id") == F.col("pivot")

@@ -1,10 +1,13 @@
-"""Jobs of several heavy steps that need only as much disk as the heaviest."""
+"""Keeping down the disk that jobs of several heavy steps need."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tagtide.sources.scratch import temporary_tables, work_dir
+from tagtide.sources.scratch import materialize, temporary_tables, work_dir
+
+MAX_BROADCAST_VALUES = 4_000_000
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -25,3 +28,13 @@ def in_stages(spark: SparkSession, name: str, job: Callable[[], DataFrame]) -> D
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(result.schema).parquet(folder)
+
+
+def light_side(numbers: DataFrame) -> DataFrame:
+    """Store and count rows of ``numbers`` that will be joined to texts.
+
+    Up to ``MAX_BROADCAST_VALUES`` they are broadcast, so that the texts stay where they are. More are
+    joined by a shuffle, with the same result.
+    """
+    stored = materialize(numbers, "join-side")
+    return F.broadcast(stored) if stored.count() * len(stored.columns) <= MAX_BROADCAST_VALUES else stored
