@@ -33,7 +33,7 @@ _COLUMNS_AT_ONCE = 4096
 
 
 def group_near_duplicates(
-    docs: DataFrame, min_percent: int = 80, width: int = 5, block_size: int = 256
+    docs: DataFrame, min_percent: int = 80, width: int = 5, block_size: int = 128
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and as ``component_id`` the least id that links lead to.
 
