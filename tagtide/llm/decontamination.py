@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tagtide.llm.arrays import HashIndex, combine, expand, portions
 from tagtide.llm.batches import map_texts
 from tagtide.llm.simhash import BitCounts, HammingIndex
+from tagtide.llm.stages import light_side
 from tagtide.llm.words import Words, folded_words
 from tagtide.sources.scratch import materialize
 
@@ -60,7 +61,7 @@ def find_benchmark_passages(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows of the documents in which ``find_benchmark_passages`` finds nothing, unchanged."""
-    leaks = find_benchmark_passages(docs, benchmark, **settings).select("doc_id").distinct()
+    leaks = light_side(find_benchmark_passages(docs, benchmark, **settings).select("doc_id").distinct())
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "anti")
 
 
