@@ -1,36 +1,19 @@
 """Groups of near-duplicate documents: MinHash proposes candidates, and their full shingle sets decide.
 
-1. Documents with equal sets are tied to the first of them, which alone goes on.
-2. Each MinHash bucket is led by its least id. All buckets of one leader form a *circle*, so two candidates
-   share a circle, and a document has one row per circle however many candidates it has.
-3. A member leaves if so many of its shingles are in no other candidate that it cannot reach the threshold.
-4. A circle is dealt into blocks of bounded size, most often one. A task compares the sets of a block, together
-   with the circle's most typical member, the *pivot*, and returns a spanning forest, never the pairs.
-5. Members tied to the pivot need not meet each other. Only the others are held against every block.
-
-A crowd of near copies thus costs time in proportion to its size and is spread over many tasks, with no cap.
+Documents with equal sets are tied to the first of them, which alone enters the MinHash tables. Only documents
+that share a bucket have their sets built and compared (see ``circles``). The links are then followed to groups.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.graph.components import connected_groups, name_groups
-from tagtide.llm.arrays import changes
+from tagtide.llm.circles import circles_of, verified_links
 from tagtide.llm.minhash import shingle_sets, side_for, sketch, table_keys
 from tagtide.llm.stages import in_stages, light_side
 from tagtide.operators.skew import lookup
 from tagtide.sources.scratch import materialize
 
-_SET = ["doc_id", "set_hash"]
-_TILE = ["leader", "tile"]
-_LINKS = "leader long, doc_id long, root long"
-# A document takes one seat in a block for so many shingles.
-_SHINGLES_PER_SEAT = 1024
-_COLUMNS_AT_ONCE = 4096
-
 
 def group_near_duplicates(
     docs: DataFrame, min_percent: int = 80, width: int = 5, block_size: int = 128
@@ -51,10 +34,10 @@ def group_near_duplicates(
     def job() -> DataFrame:
         sketches = materialize(sketch(texts, width, side_for(min_percent / 100)), "sketches")
         classed = _with_first_copy(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"))
-        circles = materialize(_circles(classed.where("doc_id = root")), "circles")
+        circles = circles_of(table_keys(classed.where("doc_id = root")))
         candidates = texts.join(light_side(circles.select("doc_id").distinct()), "doc_id", "semi").distinct()
         sets = materialize(shingle_sets(candidates, width), "shingle-sets")
-        links = _verified_links(circles, sets, min_percent, block_size).union(classed.select("doc_id", "root"))
+        links = verified_links(circles, sets, min_percent, block_size).union(classed.select("doc_id", "root"))
         groups = connected_groups(links.where("doc_id <> root").toDF("node", "other"))
         components = name_groups(groups, "least").select(F.col("node").alias("doc_id"), "least")
         return sketches.join(components, "doc_id", "left").select(
@@ -82,99 +65,3 @@ def _with_first_copy(sketches: DataFrame) -> DataFrame:
     identity = ["set_hash", "set_check"]
     firsts = sketches.groupBy(identity).agg(F.min("doc_id").alias("root"))
     return lookup(sketches, firsts, identity)
-
-
-def _circles(sketches: DataFrame) -> DataFrame:
-    keys = table_keys(sketches)
-    buckets = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    return lookup(keys, buckets.where("n > 1").drop("n"), ["key"]).select("leader", "doc_id").distinct()
-
-
-def _verified_links(circles: DataFrame, sets: DataFrame, min_percent: int, block_size: int) -> DataFrame:
-    """Rows of ``doc_id`` and ``root`` that connect the same documents as all links within circles do."""
-
-    def compare(seats: DataFrame) -> DataFrame:
-        tiles = sets.join(light_side(seats.select(*_SET, *_TILE, "pivot")), _SET).groupBy(_TILE)
-        return tiles.applyInArrow(lambda tile: _forest(tile, min_percent), _LINKS)
-
-    members = materialize(_members(circles, sets, min_percent, block_size), "members")
-    is_pivot = F.col("doc_id") == F.col("pivot")
-    tiles = F.when(is_pivot, F.expr("sequence(0L, n_blocks - 1)")).otherwise(F.array(_block_among("n_blocks")))
-    within = materialize(compare(members.withColumn("tile", F.explode(tiles))), "links")
-    across = materialize(compare(_seats_across_blocks(members, within, min_percent)), "links")
-    return within.union(across).select("doc_id", "root")
-
-
-def _members(circles: DataFrame, sets: DataFrame, min_percent: int, block_size: int) -> DataFrame:
-    """The members that could have a link, each with its circle's ``n_blocks``, ``pivot`` and ``smallest`` set."""
-    holders = sets.select("set_hash", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    lone = holders.agg(F.min("set_hash").alias("set_hash"), F.count("*").alias("n")).where("n = 1")
-    size = F.col("size")
-    hopeful = (
-        sets.select(*_SET, F.size("shingles").cast("long").alias("size"))
-        .join(lone.groupBy("set_hash").count(), "set_hash", "left")
-        .select(*_SET, size, (size - F.zeroifnull("count")).alias("shared"))
-        .where(100 * F.col("shared") >= min_percent * size)
-        .withColumn("room", F.least(F.ceil(size / _SHINGLES_PER_SEAT) / block_size, F.lit(0.5)))
-    )
-    members = materialize(circles.join(hopeful, "doc_id"), "hopeful")
-    summaries = members.groupBy("leader").agg(
-        F.count("*").alias("n_members"),
-        F.ceil(F.sum("room")).alias("n_blocks"),
-        F.min_by("doc_id", F.struct(size - F.col("shared"), -size, "doc_id")).alias("pivot"),
-        F.min(size).alias("smallest"),
-    )
-    return lookup(members, summaries.where("n_members > 1"), ["leader"])
-
-
-def _seats_across_blocks(members: DataFrame, links: DataFrame, min_percent: int) -> DataFrame:
-    """Deal split circles anew, loose members first. A ``tile`` is a block of those with any other block."""
-    could_match_smallest = F.expr(f"shared * {100 + min_percent} >= {min_percent} * (size + smallest)")
-    ties = links.select("leader", "doc_id", F.col("root").alias("pivot"), F.lit(True).alias("tied")).distinct()
-    crowd = members.where((F.col("n_blocks") > 1) & could_match_smallest)
-    crowd = crowd.join(ties, ["leader", "doc_id", "pivot"], "left").fillna({"tied": False})
-    sizes = crowd.groupBy("leader").agg(
-        F.expr("ceil(sum(if(tied, 0, room))) AS n_loose"), F.expr("ceil(sum(if(tied, room, 0))) AS n_tied")
-    )
-    own = F.when(F.col("tied"), F.col("n_loose") + _block_among("n_tied")).otherwise(_block_among("n_loose"))
-    return (
-        lookup(crowd, sizes.where("n_loose > 0"), ["leader"])
-        .withColumn("other", F.explode(F.expr("sequence(0L, n_loose + if(tied, 0, n_tied) - 1)")))
-        .withColumn("tile", F.shiftleft(F.least(own, "other"), 32) + F.greatest(own, "other"))
-    )
-
-
-def _block_among(n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64("leader", "set_hash"), F.col(n_blocks))
-
-
-def _forest(tile: pa.Table, min_percent: int) -> pa.Table:
-    """Each linked member of a tile with the ``root`` of its tree, which is the pivot wherever that is in it."""
-    sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
-    shared = _intersections(pc.list_flatten(tile["shingles"]).to_numpy(), sizes)
-    linked = 100 * shared >= min_percent * (sizes[:, None] + sizes - shared)
-    np.fill_diagonal(linked, False)
-    ids = tile["doc_id"].to_numpy()
-    roots, waiting = ids.copy(), linked.any(axis=1)
-    for root in np.lexsort((ids, ids != tile["pivot"].to_numpy())):
-        reached = [root] if waiting[root] else []
-        while len(reached):
-            roots[reached], waiting[reached] = ids[root], False
-            reached = np.flatnonzero(linked[reached].any(axis=0) & waiting)
-    return pa.table({"leader": tile["leader"], "doc_id": ids, "root": roots}).filter(linked.any(axis=1))
-
-
-def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many shingles any two of the sets share: the product of their incidence matrix with itself."""
-    order = np.argsort(shingles)
-    first = changes(shingles[order])
-    held_twice = ~(first & np.append(first[1:], True))
-    sets = np.repeat(np.arange(len(sizes)), sizes)[order[held_twice]]
-    columns = np.cumsum(first[held_twice]) - 1
-    shared = np.zeros((len(sizes), len(sizes)), np.int64)
-    cuts = np.flatnonzero(changes(columns // _COLUMNS_AT_ONCE))
-    for some_sets, some_columns in zip(np.split(sets, cuts)[1:], np.split(columns % _COLUMNS_AT_ONCE, cuts)[1:]):
-        incidence = np.zeros((len(sizes), some_columns[-1] + 1), np.float32)
-        incidence[some_sets, some_columns] = 1
-        shared += (incidence @ incidence.T).astype(np.int64)
-    return shared

@@ -1,10 +1,12 @@
 import itertools
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.llm.minhash import miss_rate, sketch, table_keys
+from tagtide.llm import circles
+from tagtide.llm.minhash import miss_rate, shingle_sets, sketch, table_keys
 from tagtide.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, with_clashes, words_in
 
@@ -27,11 +29,14 @@ def brute_force(rows, min_percent):
 
 @pytest.fixture(scope="module")
 def rows():
-    """A crowd around one text, a chain of small edits, pairs at the threshold, boilerplate and odd texts."""
+    """Two crowds with one bridge, a chain of small edits, pairs at the threshold, boilerplate and odd texts."""
     rng = random.Random(14)
     base, boilerplate = prose(rng, 150), prose(rng, 60)
     texts = [edited(rng, base, rng.randint(1, 5)) for _ in range(200)]
     texts += [edited(rng, words, 1) for words in texts[:40]]
+    bridge = edited(rng, base, 2)
+    cousin = edited(rng, bridge, 2)
+    texts += [base, bridge, cousin, *(edited(rng, words, 1) for words in (base, cousin) * 90)]
     texts += itertools.accumulate(range(40), lambda words, _: edited(rng, words, 2), initial=prose(rng, 200))
     texts += [boilerplate + prose(rng, rng.randrange(1, 30)) for _ in range(60)]
     for n_shared in (79, 80, 84, 85):
@@ -49,6 +54,22 @@ def test_groups_equal_brute_force_however_crowds_are_split(spark, rows, min_perc
     assert sorted(groups.collect()) == brute_force(rows, min_percent)
 
 
+def test_similar_families_are_peeled_apart_without_comparing_all_their_blocks(spark, monkeypatch):
+    rng, seats = random.Random(19), []
+    one = prose(rng, 150)
+    other = ["changed" if i % 30 == 29 else word for i, word in enumerate(one)]
+    texts = [edited(rng, base, 1) for base in (one, other) * 400] + [prose(rng, 150)]
+    rows = list(enumerate(map(" ".join, texts)))
+    docs = frame(spark, rows)
+    monkeypatch.setattr(circles, "light_side", lambda side: seats.append(side.count()) or side)
+
+    links = circles.verified_links(docs.selectExpr("0L AS leader", "doc_id"), shingle_sets(docs, 5), 85, 16).collect()
+    trees = Counter(row.root for row in set(links))
+    assert [size for _, size in trees.most_common(2)] == [400, 400]
+    assert all(row.doc_id % 2 == row.root % 2 for row in links)
+    assert sum(seats) < 2 * len(rows)
+
+
 def test_keys_meet_as_often_as_the_formula_says(spark):
     rng = random.Random(15)
     wholes = [prose(rng, 54) for _ in range(2000)]
