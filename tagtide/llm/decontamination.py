@@ -28,6 +28,7 @@ _WINDOWS_AT_ONCE = 1 << 13
 _WORDS_VERIFIED_AT_ONCE = 1 << 18
 _SHORT_WORD, _MAX_WORD_WEIGHT = 4, 12
 _ITEM_BYTES = 128
+_PIECE_WORDS = 128
 
 
 def find_benchmark_passages(
@@ -42,9 +43,11 @@ def find_benchmark_passages(
 
     Words are runs of letters and digits in any case; ``first_word`` counts them from 0, and the earliest of
     equal passages is given. A whole copy of an item is always found, and an edited one if it stays within
-    ``radius`` bits. A radius of 7 or 3 is much faster on a large benchmark. Items that are null or shorter than
-    ``min_words`` would match ordinary prose, and are ignored. Null texts match nothing. Rows that share an id,
-    even null, count as one, and other columns are ignored.
+    ``radius`` bits. A radius of 7 or 3 is much faster on a large benchmark. An item of over 128 words is sought
+    in overlapping pieces of that length, of which any one is a match.
+
+    Items that are null or shorter than ``min_words`` would match ordinary prose, and are ignored. Null texts
+    match nothing. Rows that share an id, even null, count as one, and other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -71,6 +74,13 @@ def _best_passages(matches: DataFrame) -> DataFrame:
     return matches.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
+def _pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and length of each short text, and of half-overlapping pieces that cover each long one."""
+    surplus, stride = np.maximum(words.counts - _PIECE_WORDS, 0), _PIECE_WORDS // 2
+    rows, steps = expand(0, (surplus + stride - 1) // stride + 1)
+    return rows, words.bounds[rows] + np.minimum(steps * stride, surplus[rows]), (words.counts - surplus)[rows]
+
+
 def _window_widths(lengths: np.ndarray) -> np.ndarray:
     """Round each length down to a ladder of odd widths about a quarter apart, so that few are scanned."""
     ladder = [1]
@@ -102,13 +112,13 @@ class _ItemIndex:
 
     def __init__(self, items: pa.Table, min_similarity: float, radius: int, min_words: int):
         words = folded_words(items["text"].combine_chunks())
-        self._ids, self._lengths = items["item_id"].combine_chunks(), words.counts
-        self._min_similarity = min_similarity
+        rows, starts, self._lengths = _pieces(words)
+        self._ids, self._min_similarity = items["item_id"].combine_chunks().take(rows), min_similarity
 
-        owners, bigrams, weights = _weighted_bigrams(words, words.bounds[:-1], self._lengths)
+        owners, bigrams, weights = _weighted_bigrams(words, starts, self._lengths)
         keys = combine(bigrams, owners)
         self._bigrams, self._weights = HashIndex(np.sort(keys)), weights[np.argsort(keys)]
-        self._total_weights = np.bincount(owners, weights, len(items))
+        self._total_weights = np.bincount(owners, weights, len(rows))
 
         usable = np.flatnonzero(self._lengths >= min_words)
         features, n_features = _features(words), self._lengths - 1
@@ -116,7 +126,7 @@ class _ItemIndex:
         self._by_width = {}
         for width in np.unique(widths).tolist():
             ends = [(item, at) for item in usable[widths == width] for at in {0, n_features[item] - width}]
-            windows = (features[words.bounds[item] + at :][:width] for item, at in ends)
+            windows = (features[starts[item] + at :][:width] for item, at in ends)
             fingerprints = np.concatenate([BitCounts(window, width).fingerprints(width) for window in windows])
             self._by_width[width] = HammingIndex(fingerprints, radius), np.array(ends)
 

@@ -41,7 +41,7 @@ def similarity(one, other):
 
 def test_copies_and_edits_are_found_with_their_exact_similarity_in_any_number_of_blocks(spark):
     rng = random.Random(13)
-    items = [prose(rng, n) for n in [5, 6, 9, 400, *range(14, 70)]]
+    items = [prose(rng, n) for n in [5, 6, 9, 128, *range(14, 70)]]
     planted = items + [edited(rng, item, len(item) // 25) for item in items]
     texts = [prose(rng, rng.choice([0, 7, 8180, 30_000])) + words + prose(rng, len(words) % 3) for words in planted]
     texts += [rng.sample(item, len(item)) for item in items[3:]] + [items[20][:15], items[20][15:]]
@@ -55,7 +55,14 @@ def test_copies_and_edits_are_found_with_their_exact_similarity_in_any_number_of
         passage = texts[row.doc_id][row.first_word :][: row.n_words]
         assert row.item_id == row.doc_id % len(items)
         assert row.similarity == pytest.approx(similarity(passage, items[row.item_id]))
-    assert sorted(find_benchmark_passages(docs, benchmark, block_bytes=20_000).collect()) == found
+    assert sorted(find_benchmark_passages(docs, benchmark, block_bytes=15_000).collect()) == found
+
+
+def test_any_long_part_of_a_very_long_item_is_found(spark):
+    item = prose(random.Random(20), 20_000)
+    docs = frame(spark, enumerate(" ".join(words) for words in (item, item[7777:7977], item[-128:], item[::-1])))
+    found = find_benchmark_passages(docs, spark.createDataFrame([(5, " ".join(item))], ITEMS))
+    assert sorted(row[:3] for row in found.collect()) == [(0, 5, 1), (1, 5, 1), (2, 5, 1)]
 
 
 def test_odd_rows_clashing_columns_and_no_rows(spark):
