@@ -1,7 +1,7 @@
 """A tree of the visible part of an HTML page, with the tags that authors may leave out put back."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -96,7 +96,7 @@ class _TreeBuilder:
     def __init__(self):
         self.root = Element("body")
         self._stack = [self.root]
-        self._n_open = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
 
     def text(self, text: str) -> None:
         """Add text to the innermost open element."""
@@ -115,11 +115,11 @@ class _TreeBuilder:
         element = _element(tag, source, self._stack[-1])
         if element.displayed:
             self._attach(element)
-        foreign = tag in ("svg", "math") or self._n_open["svg"] or self._n_open["math"]
+        foreign = tag in ("svg", "math") or self._depths["svg"] or self._depths["math"]
         if tag in _VOID or foreign and source.endswith("/"):
             return False
+        self._depths[tag].append(len(self._stack))
         self._stack.append(element)
-        self._n_open[tag] += 1
         return True
 
     def end(self, tag: str) -> None:
@@ -135,15 +135,15 @@ class _TreeBuilder:
             self._close({tag}, scope)
 
     def _close(self, tags: frozenset[str], scope: frozenset[str]) -> bool:
-        if any(self._n_open[tag] for tag in tags):
-            for depth in range(len(self._stack) - 1, 0, -1):
-                if self._stack[depth].tag in tags:
-                    while len(self._stack) > depth:
-                        self._n_open[self._stack.pop().tag] -= 1
-                    return True
-                if self._stack[depth].tag in scope:
-                    break
-        return False
+        depth = self._innermost(tags)
+        if not depth or depth < len(self._stack) - 1 and depth < self._innermost(scope):
+            return False
+        while len(self._stack) > depth:
+            self._depths[self._stack.pop().tag].pop()
+        return True
+
+    def _innermost(self, tags: frozenset[str]) -> int:
+        return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
 
     def _attach(self, node: Element | str) -> None:
         self._stack[min(len(self._stack) - 1, _MAX_DEPTH)].children.append(node)
