@@ -4,8 +4,10 @@ A written table outlives any executor, cuts the lineage of iterative jobs, and g
 true size instead of an estimate.
 """
 
+import atexit
 import itertools
 import logging
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -25,14 +27,16 @@ _temporary_folders: ContextVar[OwnFolders | None] = ContextVar("temporary_folder
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session that has none gets a temporary one."""
+    """The session's checkpoint folder. Only a local session that has none gets a temporary one, until Python ends."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if context.master.partition("[")[0] not in _ONE_MACHINE:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tagtide-"))
+    folder = tempfile.mkdtemp(prefix="tagtide-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
