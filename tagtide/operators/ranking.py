@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.skew import sharded
 
+# The frame of a whole group. With the same order as the ranking, both need only one sort.
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def best_first(group: Sequence[str], score: str, key: str) -> WindowSpec:
     """The order of a ranking within each ``group``, framed from the best row to the current one."""
@@ -35,31 +38,28 @@ def top_tags(rows: DataFrame, group: Sequence[str], scores: Sequence[str], k: in
     Each comes with its ``score``, its ``rank`` and the group's ``total_tags``. Every shard of a group
     nominates its own best and reports its size, so the input is read once, as a micro-batch must be,
     and no task sees a whole group.
+
+    Live jobs build this plan for every micro-batch. As SQL text, it takes far fewer calls into the JVM.
     """
-    in_shard = best_first([*group, "board_no", "shard"], "score", "tag")
-    on_board = best_first([*group, "board_no"], "score", "tag")
-    place = F.col("place")
-    nominated = (
-        sharded(rows, group, ["tag"])
-        .select("shard", *group, "tag", F.posexplode(F.array(*scores)).alias("board_no", "score"))
-        .withColumn("place", F.row_number().over(in_shard))
-        .withColumn("entrants", F.count("*").over(_whole(in_shard)))
-        .where(place <= k)
-    )
-    shard_size = F.when(place == 1, F.col("entrants"))
+    board = ", ".join([*group, "board_no"])
+    in_shard, on_board = (f"PARTITION BY {keys} ORDER BY score DESC, tag" for keys in (f"{board}, shard", board))
     return (
-        nominated.withColumn("total_tags", F.sum(shard_size).over(_whole(on_board)))
-        .withColumn("rank", F.row_number().over(on_board))
-        .where(F.col("rank") <= k)
-        .select(*group, board_name(scores), "rank", "tag", "score", "total_tags")
+        sharded(rows, group, ["tag"])
+        .selectExpr("shard", *group, "tag", f"posexplode(array({', '.join(scores)})) AS (board_no, score)")
+        .selectExpr("*", f"row_number() OVER ({in_shard}) AS place", f"count(*) OVER ({in_shard} {_WHOLE}) AS n")
+        .where(f"place <= {k}")
+        .selectExpr(
+            *group,
+            f"array({', '.join(map(repr, scores))})[board_no] AS board",
+            f"row_number() OVER ({on_board}) AS rank",
+            "tag",
+            "score",
+            f"sum(if(place = 1, n, NULL)) OVER ({on_board} {_WHOLE}) AS total_tags",
+        )
+        .where(f"rank <= {k}")
     )
 
 
 def board_name(scores: Sequence[str]) -> Column:
     """As ``board``, the name of the score whose position is in the column ``board_no``."""
     return F.lit(list(scores))[F.col("board_no")].alias("board")
-
-
-def _whole(order: WindowSpec) -> WindowSpec:
-    """The frame of a whole group. It keeps ``order`` so that both need only one sort."""
-    return order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -5,6 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# On a local disk, Spark's default manager of checkpoint files starts several processes for each one.
+_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -36,4 +39,6 @@ def build_live_session(
     spark = build_session(app_name, master, settings)
     if spark.conf.get(_PARTITIONS, None) is None:
         spark.conf.set(_PARTITIONS, max(spark.sparkContext.defaultParallelism // 4, 1))
+    if spark.sparkContext.master.partition("[")[0] == "local" and spark.conf.get(_FILE_MANAGER, None) is None:
+        spark.conf.set(_FILE_MANAGER, _PLAIN_FILES)
     return spark

@@ -2,14 +2,22 @@
 
 from collections.abc import Collection
 from contextlib import closing
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+@cache
+def _path_class(context: SparkContext):
+    """Looking a class up by name costs more than most file operations."""
+    return context._jvm.org.apache.hadoop.fs.Path
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark.sparkContext)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -22,7 +22,8 @@ from tagtide.streaming.arrival import DISORDER_SETTING, disorder_seconds
 CONSOLE = "-"
 
 _BEFORE_ALL_TIME = -(2**62)
-_POLL_SECONDS = 5
+# Spark remembers the progress of 100 micro-batches, which take longer than this.
+_POLL_SECONDS = 30
 
 _log = logging.getLogger(__name__)
 

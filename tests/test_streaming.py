@@ -247,11 +247,13 @@ def test_a_late_status_counts_only_in_the_windows_still_open(live_job):
     assert job.rows("missed_windows", "text", table="late") == [(1, "#tardy"), (14, "#last"), (15, "#missed")]
 
 
-def test_an_episode_survives_a_gap_of_exactly_a_minute_and_a_restart(live_job):
+def test_an_episode_survives_a_gap_of_exactly_a_minute_and_a_restart(spark, live_job):
     job = live_job(start_tag_episodes)
     assert job.deliver(posts((3590, "ann", "#a"), (3591, None, "#a")), heartbeat=3651).rows() == []
     job.deliver(posts((3651, "ann", "#a #a"), (3652, "bo", "#a"), (3712.000001, "cy", "#a")), heartbeat=3720)
     assert job.rows() == [("#a", at(3590), at(3652), 5, 2)]
+    uses = spark.read.parquet(f"{job.checkpoint}/uses/*").groupBy("screen_name").sum("n")
+    assert [name for name, n in rows_of(uses) if n] == ["cy"]
 
 
 def test_a_flood_alert_counts_simultaneous_rows_from_two_batches_and_then_pauses(live_job):
