@@ -74,7 +74,7 @@ class Element:
 def parse(html: str) -> Element:
     """The root of the visible elements and text. Any string parses."""
     builder, position = _TreeBuilder(), 0
-    html = _OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿").replace("\r\n", "\n").replace("\0", ""))
+    html = _OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", ""))
     while markup := _MARKUP.search(html, position):
         builder.text(unescape(html[position : markup.start()]))
         position, tag = markup.end(), (markup["tag"] or "").lower()

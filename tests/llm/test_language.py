@@ -49,7 +49,7 @@ def test_correction_takes_out_the_false_positives_of_a_crowded_filter(training,
 
 
 def test_odd_rows_clashing_columns_and_no_rows(spark, filters):
-    docs = frame(spark, [(None, text) for text in [None, "", " \n", "12 + 3 😀", "́", None, "中", "x"]])
+    docs = frame(spark, [(None, text) for text in [None, "", " \n", "12 + 3 😀", "\u0301", None, "中", "x"]])
     rows = identify_language(with_clashes(docs, "score lang_pred"), filters).collect()
     assert [(row.lang_pred, row.score) for row in rows[:6]] == [("und", 0)] * 6
     assert all(row.lang_pred in LANGUAGES and 0 <= row.score <= 1 for row in rows[6:])

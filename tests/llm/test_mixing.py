@@ -16,7 +16,7 @@ def mixed(spark, rows, weights, **settings):
 
 
 def test_weights_go_round_in_code_point_order_with_null_last(spark):
-    sources = ["", "Z", "a", *(f"s{i:03}" for i in range(200)), "é", "￿", "😀", None]
+    sources = ["", "Z", "a", *(f"s{i:03}" for i in range(200)), "é", "\uffff", "😀", None]
     docs = spark.createDataFrame([(source,) for source in sources[::-1] * 2], "source string")
     assert dict(cyclic_weights(docs, [5, 2, 1]).collect()) == dict(zip(sources, [5, 2, 1] * 100))
 
