@@ -1,6 +1,7 @@
 """Keeping down the disk that jobs of several heavy steps need."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,21 +13,28 @@ MAX_BROADCAST_VALUES = 4_000_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def in_stages(spark: SparkSession, name: str, job: Callable[[], DataFrame]) -> DataFrame:
-    """Store the result of ``job``, and remove the tables that it wrote on the way.
+@contextmanager
+def lean_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables written in this block when it ends, and each step's shuffle files when that does.
 
-    Each step of the job ends in a table, which outlives any executor. So its shuffle files are freed at
-    once, instead of whenever the JVM next collects garbage.
+    A step ends in a table, which outlives any executor. Its shuffle files would otherwise stay until the
+    JVM next collects garbage.
     """
-    folder = work_dir(spark, name)
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         with temporary_tables(spark):
-            result = job()
-            result.write.parquet(folder)
+            yield
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
+
+
+def in_stages(spark: SparkSession, name: str, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run ``job`` in ``lean_steps``, and store its result."""
+    folder = work_dir(spark, name)
+    with lean_steps(spark):
+        result = job()
+        result.write.parquet(folder)
     return spark.read.schema(result.schema).parquet(folder)
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tagtide.llm.arrays import HashIndex, as_lists, combine, distinct_per_row
 from tagtide.llm.batches import map_texts, text_column
 from tagtide.llm.ftrl import Ftrl, sigmoid
+from tagtide.llm.stages import lean_steps
 from tagtide.llm.words import folded_words
-from tagtide.sources.scratch import materialize, temporary_tables
+from tagtide.sources.scratch import materialize
 
 THRESHOLD = 0.3
 
@@ -59,7 +60,7 @@ def train_toxicity(
     and of conflicting labels toxic wins. The model has at most ``max_features`` weights of 16 bytes each.
     Without a toxic example it scores every text 0.
     """
-    with temporary_tables(docs.sparkSession):
+    with lean_steps(docs.sparkSession):
         examples = materialize(_sample(docs, labels, max_examples), "examples")
         toxic = examples.where("label = 1")
         if toxic.isEmpty():
