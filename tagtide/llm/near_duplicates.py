@@ -16,7 +16,7 @@ from tagtide.sources.scratch import materialize
 
 
 def group_near_duplicates(
-    docs: DataFrame, min_percent: int = 80, width: int = 5, block_size: int = 128
+    docs: DataFrame, min_percent: int = 80, width: int = 5, block_size: int = 96
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and as ``component_id`` the least id that links lead to.
 
