@@ -1,4 +1,4 @@
-"""Keeping down the disk that jobs of several heavy steps need."""
+"""Keeping down the disk and memory that jobs of several heavy steps need."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,7 +10,11 @@ from tagtide.sources.scratch import materialize, temporary_tables, work_dir
 
 MAX_BROADCAST_VALUES = 4_000_000
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Several copies of an Arrow batch lie outside the heap, which these steps also fill.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @contextmanager
@@ -20,13 +24,15 @@ def lean_steps(spark: SparkSession) -> Iterator[None]:
     A step ends in a table, which outlives any executor. Its shuffle files would otherwise stay until the
     JVM next collects garbage.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key) for key in _LEAN_SETTINGS}
+    for key, value in _LEAN_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         with temporary_tables(spark):
             yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def in_stages(spark: SparkSession, name: str, job: Callable[[], DataFrame]) -> DataFrame:
