@@ -9,16 +9,19 @@ circle, and a document has one row per circle however many candidates it has.
 3. Members *tied* to the pivot need not meet each other. Only the *loose* ones are held against every block.
 4. If those fill more than a few blocks, the tied family is peeled off: it meets only the loose members that
    overlap it enough, and the loose ones start again with a pivot of their own.
+5. A crowd that is still large is held together by common text, such as the template of a web site. Its members
+   get new circles by their rarest shingles, which parts the pages of a site and loses no link.
 
-A family of near copies thus costs time in proportion to its size, and is spread over many tasks.
+A family of near copies, or a site, thus costs time in proportion to its size, and is spread over many tasks.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import changes
@@ -31,8 +34,9 @@ _TILE = ["leader", "tile"]
 _LINKS = "leader long, doc_id long, root long"
 # A document takes one seat in a block for so many shingles.
 _SHINGLES_PER_SEAT = 1024
-# Another round pays if the loose members fill many blocks and the family is a fair part of its circle.
-_WORTH_PEELING = "(n_loose > 8 AND n_tied > 1 AND 16 * n_tied >= n_loose)"
+_LARGE = "n_loose > 8"
+# Another pass pays if the loose members fill many blocks and the family is a fair part of its circle.
+_WORTH_PEELING = f"({_LARGE} AND n_tied > 1 AND 16 * n_tied >= n_loose)"
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -45,26 +49,47 @@ def circles_of(keys: DataFrame) -> DataFrame:
 
 def verified_links(circles: DataFrame, sets: DataFrame, min_percent: int, block_size: int) -> DataFrame:
     """Rows of ``doc_id`` and ``root`` that connect the same documents as all links within ``circles`` do."""
-    hopeful = materialize(_hopeful(sets, min_percent, block_size), "hopeful")
+    hopeful, links = materialize(_hopeful(sets, min_percent, block_size), "hopeful"), []
 
     def compare(seats: DataFrame) -> DataFrame:
         tiles = sets.join(light_side(seats.select(*_SET, *_TILE, "pivot")), _SET).groupBy(_TILE)
-        return materialize(tiles.applyInArrow(lambda tile: _forest(tile, min_percent), _LINKS), "links")
-
-    links = []
-    while circles is not None:
-        members = _with_pivots(circles.join(hopeful, "doc_id"))
-        links.append(compare(_seats_within_blocks(members)))
-        crowds = _with_block_counts(_crowds(members, links[-1], min_percent))
-        peeled, circles = crowds.where(_WORTH_PEELING), None
-        if not peeled.isEmpty():
+        links.append(materialize(tiles.applyInArrow(lambda tile: _forest(tile, min_percent), _LINKS), "links"))
+        return links[-1]
+
+    def peel(circles: DataFrame) -> Iterator[DataFrame]:
+        """Compare within blocks, family after family, and give the crowds whose blocks have yet to meet."""
+        while True:
+            members = _with_pivots(circles.join(hopeful, "doc_id"))
+            crowds = _with_block_counts(_crowds(members, compare(_seats_within_blocks(members)), min_percent))
+            yield crowds.where(f"NOT {_WORTH_PEELING}")
+            peeled = crowds.where(_WORTH_PEELING)
+            if peeled.isEmpty():
+                return
+            yield _with_block_counts(_family_and_rim(peeled, sets, min_percent))
             circles = peeled.where("NOT tied").select("leader", "doc_id").distinct()
-            rims = _with_block_counts(_family_and_rim(peeled, sets, min_percent))
-            crowds = crowds.where(f"NOT {_WORTH_PEELING}").unionByName(rims)
-        links.append(compare(_seats_across_blocks(crowds)))
+
+    crowds = reduce(DataFrame.unionByName, peel(circles))
+    if not crowds.where(_LARGE).isEmpty():
+        crowded = sets.join(crowds.where(_LARGE), _SET, "semi")
+        regrouped = circles_of(materialize(rarest_shingles(crowded, min_percent), "rarest-shingles"))
+        crowds = reduce(DataFrame.unionByName, peel(regrouped), crowds.where(f"NOT {_LARGE}"))
+    if not crowds.isEmpty():
+        compare(_seats_across_blocks(crowds))
     return reduce(DataFrame.union, links).select("doc_id", "root")
 
 
+def rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
+    """Each ``doc_id`` with its rarest shingles as ``key``: so many that the others alone cannot make a link.
+
+    All sets rank shingles alike, so two linked ones both list the rarest that they share (Bayardo et al., 2007).
+    """
+    held = sets.select(*_SET, F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("key"))
+    counted = lookup(held, held.groupBy("key").count().hint("merge"), ["key"], "left")
+    n_rarer = F.dense_rank().over(Window.partitionBy(_SET).orderBy("count", "key")) - 1
+    ranked = counted.withColumn("needed", 100 * (F.col("size") - n_rarer) >= min_percent * F.col("size"))
+    return ranked.where("needed AND count > 1").select("doc_id", "key")
+
+
 def _hopeful(sets: DataFrame, min_percent: int, block_size: int) -> DataFrame:
     """The sets that could have a link: their ``size``, its ``shared`` part, and their ``room`` in a block."""
     holders = sets.select("set_hash", F.explode("shingles").alias("shingle")).groupBy("shingle")

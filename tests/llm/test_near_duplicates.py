@@ -1,4 +1,5 @@
 import itertools
+import math
 import random
 from collections import Counter
 
@@ -10,6 +11,8 @@ from tagtide.llm.minhash import miss_rate, shingle_sets, sketch, table_keys
 from tagtide.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, with_clashes, words_in
 
+SETS = "doc_id long, set_hash long, shingles array<long>"
+
 
 def shingles(text):
     words = [word.encode().lower() for word in words_in(text)]
@@ -70,6 +73,32 @@ def test_similar_families_are_peeled_apart_without_comparing_all_their_blocks(sp
     assert sum(seats) < 2 * len(rows)
 
 
+def test_pages_of_one_template_meet_only_their_own_copies(spark, monkeypatch):
+    rng, seats = random.Random(21), []
+    template = prose(rng, 100)
+    pages = [prose(rng, 40) for _ in range(400)]
+    rows = list(enumerate(" ".join(template + own) for page in pages for own in (page, edited(rng, page, 1))))
+    docs = frame(spark, rows)
+    monkeypatch.setattr(circles, "light_side", lambda side: seats.append(side.count()) or side)
+
+    links = circles.verified_links(docs.selectExpr("0L AS leader", "doc_id"), shingle_sets(docs, 5), 85, 16)
+    assert {tuple(sorted(row)) for row in links.where("doc_id <> root").collect()} == {
+        (i, i + 1) for i in range(0, len(rows), 2)
+    }
+    assert sum(seats) < 3 * len(rows)
+
+
+@pytest.mark.parametrize("min_percent", [50, 80, 85, 100])
+def test_sets_right_at_the_threshold_share_one_of_their_rarest_shingles(spark, min_percent):
+    rows = []
+    for size in range(1, 60):
+        whole = [100 * size + i for i in range(size)]
+        rows += [(size, 0, whole), (-size, 1, whole[: math.ceil(size * min_percent / 100)])]
+    keys = circles.rarest_shingles(spark.createDataFrame(rows * 2, SETS), min_percent).distinct()
+    met = keys.groupBy("key").agg(F.max("doc_id").alias("size"), F.count("*").alias("n")).where("n = 2")
+    assert {row.size for row in met.collect()} == set(range(1, 60))
+
+
 def test_keys_meet_as_often_as_the_formula_says(spark):
     rng = random.Random(15)
     wholes = [prose(rng, 54) for _ in range(2000)]
