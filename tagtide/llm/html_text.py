@@ -27,9 +27,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Add the visible ``text`` of ``html``, in place of any column of that name.
 
     Left out are comments, the title, scripts, styles, templates, fallback content, closed dialogs and
-    details, and whatever a ``hidden`` attribute or an inline style hides. Style sheets are not read. Broken or
-    cut-off markup is repaired, never refused. Null gives null, and a page with nothing to see the empty
-    string. Each row is rendered alone, and other columns pass through.
+    details, and whatever a ``hidden`` attribute, an inline style or a simple rule of an earlier ``style`` element
+    hides. Linked style sheets are not fetched. Broken or cut-off markup is repaired, never refused. Null gives
+    null, and a page with nothing to see the empty string. Each row is rendered alone, and other columns pass through.
     """
 
     def texts(htmls: pa.Array) -> pa.Array:

@@ -5,6 +5,8 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
+from tagtide.llm.html_style import StyleRules
+
 # Groups of elements, as the HTML standard defines them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -97,10 +99,14 @@ class _TreeBuilder:
         self.root = Element("body")
         self._stack = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
+        self._rules = StyleRules()
 
     def text(self, text: str) -> None:
-        """Add text to the innermost open element."""
-        if text and self._stack[-1].visible and self._stack[-1].displays(None):
+        """Add text to the innermost open element. That of a ``style`` holds rules for the elements after it."""
+        if self._stack[-1].tag == "style" and not self._depths["template"]:
+            media = self._stack[-1].attributes.get("media", "").strip().lower()
+            self._rules.read(text if media in ("", "all", "screen") else f"@media {{{text}}}")
+        elif text and self._stack[-1].visible and self._stack[-1].displays(None):
             self._attach(text)
 
     def start(self, tag: str, source: str = "") -> bool:
@@ -112,7 +118,7 @@ class _TreeBuilder:
             self._close({"p"}, _SCOPE)
         if tag in CELLS and self._stack[-1].tag in SECTIONS | {"table"}:
             self.start("tr")
-        element = _element(tag, source, self._stack[-1])
+        element = _element(tag, source, self._stack[-1], self._rules)
         if element.displayed:
             self._attach(element)
         foreign = tag in ("svg", "math") or self._depths["svg"] or self._depths["math"]
@@ -149,10 +155,9 @@ class _TreeBuilder:
         self._stack[min(len(self._stack) - 1, _MAX_DEPTH)].children.append(node)
 
 
-def _element(tag: str, source: str, parent: Element) -> Element:
+def _element(tag: str, source: str, parent: Element, rules: StyleRules) -> Element:
     attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
-    declarations = (part.partition(":") for part in attributes.get("style", "").lower().split(";") if part)
-    style = {name.strip(): value.replace("!important", "").strip() for name, _, value in declarations}
+    style = rules.style_of(tag, attributes)
     hidden = (
         tag in _NEVER_SHOWN
         or "hidden" in attributes

@@ -31,6 +31,35 @@ def test_layout(page, text):
     assert render(page) == text
 
 
+SHEETS = {
+    ".ad, #c { color: red; DISPLAY: none !important }": "a",
+    "@import 'x'; /* b { display: none } */ I { visibility: hidden }": "a b",
+    "#c { display: inline } .note { display: none } b { display: inline }": "a c",
+    ".note { display: none } .ad { display: block }": "a\nb",
+    ".AD, p .ad, .ad:hover { display: none } @media print { b { display: none } }": "a b c",
+    ".note { display: none } div > .ad { display: block }": "a b",
+    "@media (min-width: 9em) { i { display: block } } .note { display: none": "a c",
+}
+STYLED = "a <b class='ad note'>b</b> <i id=c class=note>c</i>"
+
+
+@pytest.mark.parametrize(("sheet", "text"), SHEETS.items())
+def test_a_style_sheet_hides_only_what_is_surely_hidden(sheet, text):
+    assert render(f"<style>{sheet}</style>{STYLED}") == text
+
+
+def test_inline_styles_win_and_sheets_for_print_or_in_templates_hide_nothing():
+    assert render("<style>#x { display: none }</style><b id=x style='display: inline'>yes</b>") == "yes"
+    assert render("<style media=print>b { display: none }</style><b>yes</b>") == "yes"
+    assert render("<template><style>b { display: none }</style></template><b>yes</b>") == "yes"
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"{};,.#> ", "/*", "*/", "b", "@media", "display:none", "display:block"])))
+def test_any_style_sheet_parses(pieces):
+    assert render(f"<style>{''.join(pieces)}</style>{STYLED}").startswith("a")
+
+
 TAGS = "p div b a ul ol li table tbody tr td th caption form pre dl dt dd h1 br select option".split()
 
 
