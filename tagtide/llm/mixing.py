@@ -44,18 +44,19 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0, exact: bool = False
 ) -> DataFrame:
-    """Decide how many ``copies`` of each document the mix takes.
+    """Decide how many tokens of each document are ``taken`` for the mix, in how many ``copies``.
 
     ``docs`` has ``doc_id``, ``source``, ``size`` in tokens and ``quality``; ``weights`` has ``source`` and
     ``weight``. The sources divide ``share`` of all tokens by weight. No ``target`` exceeds ``max_epochs``
-    times its ``source_size``; the excess goes to the other sources. Those three columns are added, in place
+    times its ``source_size``; the excess goes to the other sources. Those four columns are added, in place
     of any with the same names. Documents are taken whole, so a source misses its target by up to half of one.
+    With ``exact``, the copy in which a source's budget runs out is cut there, and the target is met to a token.
 
     Null is a source like any other, and a source without a positive weight gets nothing. A document of null
     or zero size is not taken. One of null or zero quality comes last. Keys depend on ``doc_id``, ``quality``
-    and ``seed`` alone, so reruns agree, and rows equal in those, null ids too, are taken or left together.
+    and ``seed`` alone, so reruns agree, and rows equal in those, null ids too, are taken, cut or left together.
     """
     keyed = docs.select(
         F.struct("*").alias("doc"),
@@ -66,16 +67,32 @@ def mix_sources(
     draws = materialize(keyed.drop("doc"), "draws")
     targets = _targets(draws, weights, share, max_epochs)
     quotas = materialize(targets.join(_last_keys(draws, targets), "pool", "left"), "quotas")
-    drawn = F.expr("key < last_key OR (key = last_key AND takes_last)")
-    copies = F.when(F.col("size") > 0, F.col("epochs") + F.when(drawn, 1).otherwise(0)).otherwise(0)
-    others = [F.col("doc")[name].alias(name) for name in docs.drop("source_size", "target", "copies").columns]
-    return lookup(keyed, quotas, ["pool"], "left").select(*others, "source_size", "target", copies.alias("copies"))
+    last_share = F.col("last_share") if exact else F.round("last_share")
+    drawn = F.when(F.expr("key < last_key"), 1).when(F.expr("key = last_key"), last_share).otherwise(0)
+    added = ["source_size", "target", "taken", "copies"]
+    return (
+        lookup(keyed, quotas, ["pool"], "left")
+        .withColumn("taken", F.expr("epochs * size") + F.rint(drawn * F.col("size")).cast("long"))
+        .withColumn("copies", F.zeroifnull(F.ceil(F.try_divide("taken", "size"))).cast("int"))
+        .select(*(F.col("doc")[name].alias(name) for name in docs.drop(*added).columns), *added)
+    )
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row ``copies`` times, with its ``epoch`` counted from 1."""
-    taken = mixed.where(F.col("copies") > 0)
-    return taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    """The mix itself: each row ``copies`` times, with its ``epoch`` counted from 1 and the ``size`` taken of it."""
+    return (
+        mixed.where(F.col("copies") > 0)
+        .withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))
+        .withColumn("size", F.expr("least(size, taken - (epoch - 1) * size)"))
+        .drop("taken", "copies")
+    )
+
+
+def cut_to_size(copies: DataFrame) -> DataFrame:
+    """End each ``text`` after ``size`` words, as an exact mix asks. Texts with no more, or null, are unchanged."""
+    text = F.col("text")
+    first_words = F.regexp_substr(text, F.format_string(r"^(?:\s*+\S++){%d}+", "size"))
+    return copies.withColumn("text", F.when(F.size(words_of(text)) > F.col("size"), first_words).otherwise(text))
 
 
 def _log_key(seed: int) -> Column:
@@ -112,7 +129,7 @@ def _tokens_per_weight(pools: DataFrame, share: float) -> float:
 
 
 def _last_keys(draws: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per ``pool``, the ``last_key``, at which its budget runs out, and whether taking that comes closer."""
+    """Per ``pool``, the ``last_key``, at which its budget runs out, and the ``last_share`` of it that fits."""
     key, size, budget = F.col("key"), F.col("size"), F.col("budget")
     ranges = [F.lit(0), *(F.floor(key * per_unit) for per_unit in _RANGES_PER_UNIT), key]
     spent = F.sum(size).over(Window.partitionBy("pool").orderBy("range")) - size
@@ -121,4 +138,4 @@ def _last_keys(draws: DataFrame, targets: DataFrame) -> DataFrame:
         inside = lookup(draws.withColumn("range", wide), ends.select("pool", "range", budget), ["pool", "range"])
         sums = inside.groupBy("pool", budget, narrow.alias("range")).agg(F.sum(size).alias("size"))
         ends = sums.withColumn("budget", budget - spent).where((budget >= 0) & (budget < size))
-    return ends.selectExpr("pool", "range AS last_key", "2 * budget >= size AS takes_last")
+    return ends.selectExpr("pool", "range AS last_key", "try_divide(budget, size) AS last_share")

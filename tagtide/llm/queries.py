@@ -113,9 +113,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that a mix of the corpus's own size takes, with sources weighed 5, 2, 1."""
     docs = with_size_and_quality(tables.documents(spark, data_dir))
     docs = materialize(docs.select("doc_id", "source", "size", "quality"), "sizes")
-    return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).selectExpr(
-        "doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source"
-    )
+    mixed = mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), exact=True)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

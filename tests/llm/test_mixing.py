@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.llm.mixing import cyclic_weights, mix_sources, repeat_copies, with_size_and_quality
+from tagtide.llm.mixing import cut_to_size, cyclic_weights, mix_sources, repeat_copies, with_size_and_quality
 from tests.llm.corpus import ODD_TEXTS, frame, with_clashes, words_in
 
 SIZED = "doc_id long, source string, size long, quality double"
@@ -45,6 +45,16 @@ def test_selection_equals_one_sorted_pass_and_favours_quality(spark):
     assert taken.count(1.0) > 5 * taken.count(0.1)
 
 
+def test_an_exact_mix_meets_each_target_by_cutting_one_copy(spark):
+    lengths = {0: 200_000, 1: 30, 2: 41, 3: 50_000, 4: 0, 5: 29}
+    texts = {i: "\n" + "".join(f"w{j}\xa0😀 \t" for j in range(n)) for i, n in lengths.items()} | {6: None}
+    docs = with_size_and_quality(frame(spark, texts.items()).withColumn("source", F.expr("string(doc_id % 2)")))
+    copies = cut_to_size(repeat_copies(mix_sources(docs, cyclic_weights(docs, [3, 2]), exact=True))).collect()
+    assert all(len(words_in(row.text)) == row.size and texts[row.doc_id].startswith(row.text) for row in copies)
+    assert [sum(row.size for row in copies if row.source == source) for source in "01"] == [150_060, 100_040]
+    assert sorted((row.source, row.epoch) for row in copies if row.text != texts[row.doc_id]) == [("0", 1), ("1", 2)]
+
+
 def test_odd_rows_clashing_columns_and_no_rows(spark):
     rows = [(1, "a", 5, 1.0), (1, "a", 5, 1.0), (2, "a", 5, None), (None, "a", 5, math.nan), (3, "a", None, 1.0)]
     rows += [(4, "empty", 0, 1.0), (5, "unweighted", 20, 1.0)]

@@ -66,9 +66,9 @@ def test_benchmark_contamination(beside_documents, table):
 
 def test_source_mix(beside_documents):
     rows = beside_documents(queries.source_mix)
-    sources = rows.groupby("source").agg({"taken": "sum", "target": "max", "size": "max"})
+    sources = rows.groupby("source").agg({"taken": "sum", "target": "max"})
     assert sources.target.sum() == pytest.approx(rows["size"].sum())
-    assert (abs(sources.taken - sources.target) <= sources["size"] / 2).all()
+    assert (abs(sources.taken - sources.target) <= 0.5 + 1e-6).all()
     assert (rows.taken <= 3 * rows["size"]).all()
 
 
