@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents, word for word or lightly edited.
 
-Windows of about an item's size slide over every text, word by word. Those whose SimHash lies within a Hamming
-radius of an item's are candidates. A candidate counts if the weighted Jaccard similarity of its word bigrams
-with the item's is high enough. A bigram weighs its length, so that "of the" is weaker evidence than rare words.
+A window of an item's size slides over every text, word by word, and is cut short at the text's ends. It counts if
+the weighted Jaccard similarity of its word bigrams with the item's is high enough. A bigram weighs its length, so
+that "of the" is weaker evidence than rare words. An index from bigrams to items bounds each window's similarity
+from above, so only windows that cannot count are passed over.
 
 The benchmark goes to the tasks in blocks of bounded size, one pass over the corpus each. No text is shuffled.
 """
@@ -16,17 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.arrays import HashIndex, combine, expand, portions
+from tagtide.llm.arrays import HashIndex, bounds_of, changes, combine, expand, portions
 from tagtide.llm.batches import map_texts
-from tagtide.llm.simhash import BitCounts, HammingIndex
 from tagtide.llm.stages import light_side
 from tagtide.llm.words import Words, folded_words
 from tagtide.sources.scratch import materialize
 
 _MATCHES = "doc_id long, item_id long, similarity double, first_word long, n_words long"
-_WINDOWS_AT_ONCE = 1 << 13
+_HITS_AT_ONCE = 1 << 17
 _WORDS_VERIFIED_AT_ONCE = 1 << 18
-_SHORT_WORD, _MAX_WORD_WEIGHT = 4, 12
+_MAX_WORD_WEIGHT = 12
 _ITEM_BYTES = 128
 _PIECE_WORDS = 128
 
@@ -35,16 +35,14 @@ def find_benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
     min_similarity: float = 0.5,
-    radius: int = 11,
     min_words: int = 5,
     block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` that match, with the ``similarity`` and place of the best passage.
 
     Words are runs of letters and digits in any case; ``first_word`` counts them from 0, and the earliest of
-    equal passages is given. A whole copy of an item is always found, and an edited one if it stays within
-    ``radius`` bits. A radius of 7 or 3 is much faster on a large benchmark. An item of over 128 words is sought
-    in overlapping pieces of that length, of which any one is a match.
+    equal passages is given. Every passage that reaches a positive ``min_similarity`` is found, however it was
+    edited. An item of over 128 words is sought in overlapping pieces of that length, of which any one is a match.
 
     Items that are null or shorter than ``min_words`` would match ordinary prose, and are ignored. Null texts
     match nothing. Rows that share an id, even null, count as one, and other columns are ignored.
@@ -56,7 +54,7 @@ def find_benchmark_passages(
 
     def search(block: int) -> DataFrame:
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
-        index = _ItemIndex(some, min_similarity, radius, max(min_words, 2))
+        index = _ItemIndex(some, min_similarity, max(min_words, 2))
         return materialize(_best_passages(map_texts(texts, index.matches, _MATCHES)), "benchmark-passages")
 
     return _best_passages(reduce(DataFrame.union, map(search, range(n_blocks))))
@@ -81,36 +79,47 @@ def _pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, words.bounds[rows] + np.minimum(steps * stride, surplus[rows]), (words.counts - surplus)[rows]
 
 
-def _window_widths(lengths: np.ndarray) -> np.ndarray:
-    """Round each length down to a ladder of odd widths about a quarter apart, so that few are scanned."""
-    ladder = [1]
-    while ladder[-1] < lengths.max(initial=0):
-        ladder.append(max(ladder[-1] + 2, ladder[-1] * 5 // 4) | 1)
-    return np.array(ladder)[np.searchsorted(ladder, lengths, "right") - 1]
-
-
-def _features(words: Words) -> np.ndarray:
-    """What SimHash sees at each word but the last: a long word alone, a short one together with the next.
-
-    Alone, the short words of a language would make the fingerprints of all its texts alike.
-    """
-    first, second = words.hashes[:-1], words.hashes[1:]
-    return np.where(words.lengths[:-1] > _SHORT_WORD, first, combine(first, second))
+def _bigrams_at(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the weight of the bigram that starts at each of ``places``."""
+    weights = sum(np.minimum(words.lengths[places + i], _MAX_WORD_WEIGHT) for i in (0, 1))
+    return combine(words.hashes[places], words.hashes[places + 1]), weights
 
 
 def _weighted_bigrams(words: Words, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
     """For the distinct bigrams of each passage: its number, their hash, and their weight, repeats added up."""
     passages, places = expand(starts, np.maximum(lengths - 1, 0))
-    bigrams = combine(words.hashes[places], words.hashes[places + 1])
-    weights = sum(np.minimum(words.lengths[places + i], _MAX_WORD_WEIGHT) for i in (0, 1))
+    bigrams, weights = _bigrams_at(words, places)
     _, first, same = np.unique(combine(bigrams, passages), return_index=True, return_inverse=True)
     return passages[first], bigrams[first], np.bincount(same, weights)
 
 
+def _clipped(words: Words, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of the part of each window that lies in the text of its row."""
+    first = np.maximum(starts, words.bounds[rows])
+    return first, np.minimum(starts + lengths, words.bounds[rows + 1]) - first
+
+
+class _Postings:
+    """``entries`` filed under hashes, any number under each."""
+
+    def __init__(self, hashes: np.ndarray, entries: np.ndarray):
+        keys, counts = np.unique(hashes, return_counts=True)
+        self._keys, self._bounds, self.entries = HashIndex(keys), bounds_of(counts), entries[np.argsort(hashes)]
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places in ``hashes`` that have entries, and the start and the number of those."""
+        places, slots = self._keys.find(hashes)
+        return places, self._bounds[slots], self._bounds[slots + 1] - self._bounds[slots]
+
+
 class _ItemIndex:
-    """A block of items. The first and the last window of each, which together cover it, are fingerprinted."""
+    """A block of items, each filed under its bigrams.
+
+    Bigrams like "of the" would bring up many items in every text. So an item's commonest ones, up to half the
+    weight that a match needs, are not filed, and every window is taken to have them until it is verified.
+    """
 
-    def __init__(self, items: pa.Table, min_similarity: float, radius: int, min_words: int):
+    def __init__(self, items: pa.Table, min_similarity: float, min_words: int):
         words = folded_words(items["text"].combine_chunks())
         rows, starts, self._lengths = _pieces(words)
         self._ids, self._min_similarity = items["item_id"].combine_chunks().take(rows), min_similarity
@@ -120,15 +129,14 @@ class _ItemIndex:
         self._bigrams, self._weights = HashIndex(np.sort(keys)), weights[np.argsort(keys)]
         self._total_weights = np.bincount(owners, weights, len(rows))
 
-        usable = np.flatnonzero(self._lengths >= min_words)
-        features, n_features = _features(words), self._lengths - 1
-        widths = _window_widths(n_features[usable])
-        self._by_width = {}
-        for width in np.unique(widths).tolist():
-            ends = [(item, at) for item in usable[widths == width] for at in {0, n_features[item] - width}]
-            windows = (features[starts[item] + at :][:width] for item, at in ends)
-            fingerprints = np.concatenate([BitCounts(window, width).fingerprints(width) for window in windows])
-            self._by_width[width] = HammingIndex(fingerprints, radius), np.array(ends)
+        _, same, counts = np.unique(bigrams, return_inverse=True, return_counts=True)
+        order = np.lexsort((-counts[same], owners))
+        owners, bigrams, weights, counts = owners[order], bigrams[order], weights[order], counts[same[order]]
+        so_far = np.cumsum(weights) - (np.cumsum(self._total_weights) - self._total_weights)[owners]
+        common = (counts > 1) & (so_far <= min_similarity / 2 * self._total_weights[owners])
+        self._unfiled_weights = np.bincount(owners[common], weights[common], len(rows))
+        filed = ~common & (self._lengths[owners] >= min_words)
+        self._by_bigram = _Postings(bigrams[filed], owners[filed])
 
     def matches(self, portion: pa.RecordBatch) -> dict:
         """The verified passages in a portion of documents."""
@@ -149,18 +157,38 @@ class _ItemIndex:
         }
 
     def _candidates(self, words: Words) -> Iterator[np.ndarray]:
-        """Rows of an item, and the start and length of the passage that lines up with it in one text."""
-        features, widest = _features(words), max(self._by_width, default=1)
-        for first in range(0, len(features), _WINDOWS_AT_ONCE):
-            counts = BitCounts(features[first : first + _WINDOWS_AT_ONCE + widest - 1], widest)
-            for width, (index, ends) in self._by_width.items():
-                for windows, found in index.near(counts.fingerprints(width)[:_WINDOWS_AT_ONCE]):
-                    items, offsets = ends[found].T
-                    rows, aligned = words.rows[first + windows], first + windows - offsets
-                    starts = np.maximum(aligned, words.bounds[rows])
-                    stops = np.minimum(aligned + self._lengths[items], words.bounds[rows + 1])
-                    in_one_text = rows == words.rows[first + windows + width]
-                    yield np.unique(np.column_stack([items, starts, stops - starts])[in_one_text], axis=0)
+        """Rows of an item, and the start and length of a passage that may be similar enough. Rows may repeat."""
+        bigrams, weights = _bigrams_at(words, np.arange(len(words.hashes) - 1))
+        text_weights, span = bounds_of(weights), len(words.hashes) + _PIECE_WORDS
+        for items, places in self._hits(words, bigrams):
+            keys = np.sort(items * span + places)
+            items, places = np.divmod(keys, span)
+            hit_weights, widths = bounds_of(weights[places]), self._lengths[items] - 1
+            credit = self._unfiled_weights[items] - hit_weights[:-1]
+
+            # Each window belongs to its first hit, and shares no more than the window that starts right there.
+            shared = credit + hit_weights[np.searchsorted(keys, keys + widths)]
+            gaps = np.where(changes(items, words.rows[places]), widths, np.diff(places, prepend=0))
+            n_windows = np.minimum(gaps, widths) * (shared / self._total_weights[items] >= self._min_similarity)
+            hits, starts = expand(places - n_windows + 1, n_windows)
+            items = items[hits]
+            starts, lengths = _clipped(words, words.rows[places[hits]], starts, self._lengths[items])
+
+            ends = starts + lengths - 1
+            own, total = text_weights[ends] - text_weights[starts], self._total_weights[items]
+            shared = np.minimum(credit[hits] + hit_weights[np.searchsorted(keys, items * span + ends)], own)
+            possible = shared / (own + total - shared) >= self._min_similarity
+            yield np.unique(np.column_stack([items, starts, lengths])[possible], axis=0)
+
+    def _hits(self, words: Words, bigrams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items and the places of their filed bigrams, in lots that overlap so that each window lies whole in one."""
+        found = self._by_bigram.find(bigrams)
+        in_one_text = words.rows[found[0]] == words.rows[found[0] + 1]
+        places, firsts, counts = (column[in_one_text] for column in found)
+        for part in portions(counts, _HITS_AT_ONCE):
+            lot = slice(part.start, np.searchsorted(places, places[part.stop - 1] + _PIECE_WORDS))
+            hits, entries = expand(firsts[lot], counts[lot])
+            yield self._by_bigram.entries[entries], places[lot][hits]
 
     def _similarity(self, words: Words, items: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         passages, bigrams, weights = _weighted_bigrams(words, starts, lengths)

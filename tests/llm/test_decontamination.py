@@ -58,6 +58,33 @@ def test_copies_and_edits_are_found_with_their_exact_similarity_in_any_number_of
     assert sorted(find_benchmark_passages(docs, benchmark, block_bytes=15_000).collect()) == found
 
 
+def best_passage(text, item):
+    """The similarity, start and length of the best of all windows, tried one by one."""
+    spans = {(max(at, 0), min(at + len(item), len(text))) for at in range(1 - len(item), len(text))}
+    negated, start, length = min((-similarity(text[start:stop], item), start, stop - start) for start, stop in spans)
+    return -negated, start, length
+
+
+@pytest.mark.parametrize("min_similarity, vocabulary", [(0.5, 5000), (0.5, 6), (0.3, 12)])
+def test_every_passage_that_is_similar_enough_is_found(spark, min_similarity, vocabulary):
+    rng = random.Random(21)
+    items, texts = [prose(rng, n, vocabulary) for n in (5, 15, 22, 31, 44, 59)], []
+    for item in items * 2:
+        n = len(item)
+        padded = item[: n // 2] + prose(rng, 2, vocabulary) + item[n // 2 :]
+        changed = [edited(rng, item, n // 10), edited(rng, item, n * 15 // 100), padded]
+        for words in [*changed, item[: n * 7 // 10], item[n * 15 // 100 :][: n * 7 // 10]]:
+            before, after = (prose(rng, rng.choice([0, 3, 25]), vocabulary) for _ in range(2))
+            texts.append(before + words + after)
+    docs = frame(spark, enumerate(map(" ".join, texts)))
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
+
+    tried = [(i, j, *best_passage(text, item)) for i, text in enumerate(texts) for j, item in enumerate(items)]
+    expected = [row for row in tried if row[2] >= min_similarity]
+    assert len(expected) > 0.7 * len(texts)
+    assert sorted(map(tuple, find_benchmark_passages(docs, benchmark, min_similarity).collect())) == expected
+
+
 def test_any_long_part_of_a_very_long_item_is_found(spark):
     item = prose(random.Random(20), 20_000)
     docs = frame(spark, enumerate(" ".join(words) for words in (item, item[7777:7977], item[-128:], item[::-1])))
