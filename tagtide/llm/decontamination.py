@@ -23,12 +23,13 @@ from tagtide.llm.stages import light_side
 from tagtide.llm.words import Words, folded_words
 from tagtide.sources.scratch import materialize
 
-_MATCHES = "doc_id long, item_id long, similarity double, first_word long, n_words long"
+_MATCHES = "doc_id long, item_id long, similarity double, first_word long, n_words long, excerpt boolean"
 _HITS_AT_ONCE = 1 << 17
 _WORDS_VERIFIED_AT_ONCE = 1 << 18
 _MAX_WORD_WEIGHT = 12
 _ITEM_BYTES = 128
-_PIECE_WORDS = 128
+_PIECE_WORDS, _PIECE_STRIDE = 128, 64
+_EXCERPT_WORDS, _EXCERPT_STRIDE = 16, 4
 
 
 def find_benchmark_passages(
@@ -41,8 +42,11 @@ def find_benchmark_passages(
     """Each ``doc_id`` and ``item_id`` that match, with the ``similarity`` and place of the best passage.
 
     Words are runs of letters and digits in any case; ``first_word`` counts them from 0, and the earliest of
-    equal passages is given. Every passage that reaches a positive ``min_similarity`` is found, however it was
-    edited. An item of over 128 words is sought in overlapping pieces of that length, of which any one is a match.
+    equal passages is given. No passage that reaches a positive ``min_similarity`` is missed.
+
+    An item of under 128 words is compared as a whole. Others are sought in overlapping pieces of 128 words, and in
+    excerpts of 16 that lie so close that any 13 consecutive words are within one. Any piece or excerpt is a match,
+    and an excerpt's ``similarity`` and place are given only if no piece matches.
 
     Items that are null or shorter than ``min_words`` would match ordinary prose, and are ignored. Null texts
     match nothing. Rows that share an id, even null, count as one, and other columns are ignored.
@@ -57,7 +61,7 @@ def find_benchmark_passages(
         index = _ItemIndex(some, min_similarity, max(min_words, 2))
         return materialize(_best_passages(map_texts(texts, index.matches, _MATCHES)), "benchmark-passages")
 
-    return _best_passages(reduce(DataFrame.union, map(search, range(n_blocks))))
+    return _best_passages(reduce(DataFrame.union, map(search, range(n_blocks)))).drop("excerpt")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -67,15 +71,16 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFram
 
 
 def _best_passages(matches: DataFrame) -> DataFrame:
-    rank = F.struct(-F.col("similarity"), "first_word", "n_words")
-    best = F.min_by(F.struct("similarity", "first_word", "n_words"), rank)
+    rank = F.struct("excerpt", -F.col("similarity"), "first_word", "n_words")
+    best = F.min_by(F.struct("similarity", "first_word", "n_words", "excerpt"), rank)
     return matches.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
-def _pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, start and length of each short text, and of half-overlapping pieces that cover each long one."""
-    surplus, stride = np.maximum(words.counts - _PIECE_WORDS, 0), _PIECE_WORDS // 2
-    rows, steps = expand(0, (surplus + stride - 1) // stride + 1)
+def _pieces(words: Words, rows: np.ndarray, width: int, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and length of overlapping pieces of at most ``width`` words that cover the texts of ``rows``."""
+    surplus = np.maximum(words.counts - width, 0)
+    texts, steps = expand(0, (surplus[rows] + stride - 1) // stride + 1)
+    rows = rows[texts]
     return rows, words.bounds[rows] + np.minimum(steps * stride, surplus[rows]), (words.counts - surplus)[rows]
 
 
@@ -121,7 +126,10 @@ class _ItemIndex:
 
     def __init__(self, items: pa.Table, min_similarity: float, min_words: int):
         words = folded_words(items["text"].combine_chunks())
-        rows, starts, self._lengths = _pieces(words)
+        pieces = _pieces(words, np.arange(len(items)), _PIECE_WORDS, _PIECE_STRIDE)
+        excerpts = _pieces(words, np.flatnonzero(words.counts >= _PIECE_WORDS), _EXCERPT_WORDS, _EXCERPT_STRIDE)
+        rows, starts, self._lengths = map(np.concatenate, zip(pieces, excerpts))
+        self._first_excerpt = len(pieces[0])
         self._ids, self._min_similarity = items["item_id"].combine_chunks().take(rows), min_similarity
 
         owners, bigrams, weights = _weighted_bigrams(words, starts, self._lengths)
@@ -154,6 +162,7 @@ class _ItemIndex:
             "similarity": np.concatenate(similarities),
             "first_word": starts - words.bounds[words.rows[starts]],
             "n_words": lengths,
+            "excerpt": items >= self._first_excerpt,
         }
 
     def _candidates(self, words: Words) -> Iterator[np.ndarray]:

@@ -92,6 +92,20 @@ def test_any_long_part_of_a_very_long_item_is_found(spark):
     assert sorted(row[:3] for row in found.collect()) == [(0, 5, 1), (1, 5, 1), (2, 5, 1)]
 
 
+@pytest.mark.parametrize("n_words", [128, 301])
+def test_short_and_edited_excerpts_of_a_long_item_are_found_wherever_they_start(spark, n_words):
+    rng = random.Random(22)
+    item = prose(rng, n_words)
+    reworded = ["other" if i % 10 == 0 else word for i, word in enumerate(item)]
+    cuts = [(item, 13), (item, 40), (item, 90), (reworded, 40)]
+    quotes = [words[at : at + n] for words, n in cuts for at in range(n_words - n + 1)]
+    harmless = [item[at : at + 6] for at in range(n_words)] + [rng.sample(item, n_words)]
+    docs = frame(spark, enumerate(" ".join(prose(rng, 130) + words + prose(rng, 130)) for words in quotes + harmless))
+    found = find_benchmark_passages(docs, spark.createDataFrame([(5, " ".join(item))], ITEMS))
+    assert found.columns == ["doc_id", "item_id", "similarity", "first_word", "n_words"]
+    assert sorted(row.doc_id for row in found.collect()) == list(range(len(quotes)))
+
+
 def test_odd_rows_clashing_columns_and_no_rows(spark):
     leak = "which planet has the longest day"
     docs = frame(spark, [(None, leak), (-1, leak), (-1, leak), *enumerate(ODD_TEXTS)])
