@@ -5,6 +5,7 @@ table, one of the thousands of features of a long clean text would often share a
 Scoring is one pass without a shuffle, with the non-zero weights sent to every task.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,8 @@ from tagtide.sources.scratch import materialize
 
 THRESHOLD = 0.3
 
+_log = logging.getLogger(__name__)
+
 _DISTANCES = (1, 2, 3)
 _PRIOR_EXAMPLES = 4
 _MIN_LIFT = 0.05
@@ -57,7 +60,8 @@ def train_toxicity(
     """Learn from the texts of up to ``max_examples`` documents, drawn by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic``. Rows with a null in either are ignored, repeated rows count once,
-    and of conflicting labels toxic wins. The model has at most ``max_features`` weights of 16 bytes each.
+    and of conflicting labels toxic wins. Every feature that recurs in toxic examples is considered. If the fit
+    leaves more than ``max_features`` weights, of 16 bytes each, the model keeps the largest and a warning is logged.
     Without a toxic example it scores every text 0.
     """
     with lean_steps(docs.sparkSession):
@@ -65,13 +69,14 @@ def train_toxicity(
         toxic = examples.where("label = 1")
         if toxic.isEmpty():
             return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
-        features = _recurring_features(toxic, max_features)
+        features = _recurring_features(toxic)
         lifts = _lifts(examples, features)
         features, lifts = features[lifts >= _MIN_LIFT], lifts[lifts >= _MIN_LIFT]
         encoded = examples.select("draw", "label", _slots(features).alias("slots"))
         fitted = learner.fit(materialize(encoded, "encoded"), lifts)
     weights = fitted[:-1] * lifts
-    return ToxicityModel(features[weights != 0], weights[weights != 0], float(fitted[-1]))
+    kept = _largest(weights, max_features)
+    return ToxicityModel(features[kept], weights[kept], float(fitted[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -118,15 +123,14 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     return examples.select(F.xxhash64("doc_id", "text").alias("draw"), "label", "text").distinct()
 
 
-def _recurring_features(examples: DataFrame, max_features: int) -> np.ndarray:
-    """The sorted features that most examples have, two at least."""
+def _recurring_features(examples: DataFrame) -> np.ndarray:
+    """The sorted features that two or more examples have."""
 
     def distinct_features(portion: pa.RecordBatch) -> dict:
         return {"feature": distinct_per_row(*_features(portion["text"]))[1].view(np.int64)}
 
     counts = map_texts(examples.select("text"), distinct_features, "feature long").groupBy("feature").count()
-    commonest = counts.where("count >= 2").orderBy(F.desc("count"), "feature").limit(max_features)
-    return np.sort(commonest.toArrow()["feature"].to_numpy().view(np.uint64))
+    return np.sort(counts.where("count >= 2").select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
 
 
 def _lifts(examples: DataFrame, features: np.ndarray) -> np.ndarray:
@@ -142,3 +146,11 @@ def _lifts(examples: DataFrame, features: np.ndarray) -> np.ndarray:
     if base < 1:
         lifts[slots] = (n_toxic - base * n) / (n + _PRIOR_EXAMPLES) / (1 - base)
     return lifts
+
+
+def _largest(weights: np.ndarray, max_features: int) -> np.ndarray:
+    """The ascending places of the non-zero weights, or of the ``max_features`` that lie furthest from zero."""
+    places = np.flatnonzero(weights)
+    if len(places) > max_features:
+        _log.warning("keeping the largest %d of %d weights; raise max_features to keep all", max_features, len(places))
+    return np.sort(places[np.argsort(-np.abs(weights[places]), kind="stable")[:max_features]])

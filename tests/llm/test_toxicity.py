@@ -38,6 +38,18 @@ def test_the_penalty_leaves_few_weights(model):
     assert 0 < len(model.weights) < 100
 
 
+@pytest.mark.parametrize("max_features", [1, 50])
+def test_a_rare_insult_outlasts_common_neutral_phrases_in_a_small_model(spark, max_features):
+    greeting = " ".join(prose(random.Random(9), 40))
+    insults = {i: "turnip" for i in range(0, 300, 25)} | {i: "parsnip" for i in range(1, 300, 75)}
+    docs = frame(spark, [(i, f"{greeting} a{i} b{i} c{i} {insults.get(i, '')}") for i in range(300)])
+    labels = spark.createDataFrame([(i, int(i in insults)) for i in range(300)], LABELS)
+    model = train_toxicity(docs, labels, max_features=max_features)
+    dropped = set(range(300)) - {row.doc_id for row in drop_toxic(docs, model).collect()}
+    assert len(model.weights) == min(max_features, 2)
+    assert dropped == {i for i, insult in insults.items() if insult == "turnip" or max_features > 1}
+
+
 def test_one_shard_follows_the_published_update(spark):
     rng, learner, values = random.Random(8), Ftrl(epochs=1), [0.5, 1.0, 0.01, 1.0]
     examples = [(i, rng.randrange(2), sorted(rng.sample(range(3), 2))) for i in range(60)]
