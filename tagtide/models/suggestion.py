@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from tagtide.functions.text import tag_count, word_set
 from tagtide.operators.occurrences import with_tag_set
 from tagtide.operators.ranking import top_k, top_overall
-from tagtide.operators.skew import combinations, lookup
-from tagtide.sources.scratch import materialize
+from tagtide.operators.skew import combinations, lookup, shuffle_width
+from tagtide.sources.scratch import materialize, short_lived_shuffles
 
 # Stands for "any word" and for "any tag"; real ones are never empty.
 _ANY = ""
 _DOUBT = 1.3
 _SMOOTHING = 5
 _MIN_EVIDENCE = 0.02
+_CANDIDATES_PER_TASK = 500_000
 
 
 def learn_associations(statuses: DataFrame, size: int = 3) -> DataFrame:
@@ -49,8 +50,11 @@ def learn_associations(statuses: DataFrame, size: int = 3) -> DataFrame:
 def suggest_tags(statuses: DataFrame, associations: DataFrame, size: int = 3) -> DataFrame:
     """The ``size`` best tags, best first, for each delivery that has a word. Its own tags play no part."""
     delivery = ["status_id", "received_at", "has_tag"]
+    key = ["status_id", "received_at"]
+    tasks = max(shuffle_width(statuses), _candidate_count(statuses, associations) // _CANDIDATES_PER_TASK + 1)
     words = (
-        statuses.groupBy("status_id", "received_at")
+        statuses.repartition(tasks, *key)
+        .groupBy(key)
         .agg(F.any_value("text").alias("text"))
         .withColumn("has_tag", tag_count() > 0)
         .withColumn("words", F.explode(F.array(word_set())))
@@ -60,6 +64,8 @@ def suggest_tags(statuses: DataFrame, associations: DataFrame, size: int = 3) ->
     scores = (
         lookup(words, associations, ["word"], "left")
         .where(F.col("tag").isNotNull() | (F.col("word") == _ANY))
+        # Spark skips this shuffle if the model was broadcast, as the rows then still lie that way.
+        .repartition(tasks, *key)
         .groupBy(*delivery, "tag")
         .agg(F.round(F.max("popularity") + F.sum("evidence"), 9).alias("score"))
     )
@@ -68,6 +74,13 @@ def suggest_tags(statuses: DataFrame, associations: DataFrame, size: int = 3) ->
     return best.agg(F.sort_array(F.collect_list(listed))["tag"].alias("suggestions"))
 
 
+def _candidate_count(statuses: DataFrame, associations: DataFrame) -> int:
+    """How many rows the words of ``statuses`` find in the model at most. Scoring takes memory for each."""
+    words = statuses.select(F.explode(F.array_append(word_set(), _ANY)).alias("word")).groupBy("word").count()
+    with short_lived_shuffles(statuses.sparkSession):
+        return associations.join(words, "word").agg(F.sum("count")).first()[0] or 0
+
+
 def suggest_for_new_statuses(archived: DataFrame, statuses: DataFrame, size: int = 3) -> DataFrame:
     """Learn from ``archived`` alone and suggest tags for the ``statuses`` that are not in it."""
     new = lookup(statuses, archived.select("status_id").distinct(), ["status_id"], "anti")

@@ -23,6 +23,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _log = logging.getLogger(__name__)
 
 _ONE_MACHINE = ("local", "local-cluster")
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _temporary_folders: ContextVar[OwnFolders | None] = ContextVar("temporary_folders", default=None)
 
 
@@ -65,6 +66,17 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return _write_and_read(rows, work_dir(rows.sparkSession, name))
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query in this block as soon as the query ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 class Steps:
     """Successive states of an iteration. Saving one removes all but its predecessor."""
 

@@ -131,6 +131,22 @@ def test_suggestions_go_by_words_alone_and_list_what_tags_there_are(spark, learn
     assert [row[3] for row in rows_of(suggestion.suggest_tags(frame(spark, new * 2), model))] == expected
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_more_candidate_tags_are_scored_in_more_tasks_not_in_larger_ones(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(suggestion, "_CANDIDATES_PER_TASK", 1_000, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    model = session.range(41).selectExpr(
+        "if(id = 0, '', 'rain') AS word", "concat('#t', id) AS tag", "id / 100 AS evidence", "0.1D AS popularity"
+    )
+    suggested = suggestion.suggest_tags(frame(session, posts(*[(0, "ann", "rain")] * 500)), model)
+
+    rows = suggested.withColumn("task", F.spark_partition_id()).collect()
+
+    assert [row.suggestions for row in rows] == [["#t40", "#t39", "#t38"]] * 500
+    assert 41 * max(Counter(row.task for row in rows).values()) <= 2_000
+
+
 def test_shape_clusters_are_tight(spark, medium_dir, volumes):
     rows = rows_of(models.trend_shape_clusters(spark, medium_dir))
     assert [row[:3] for row in rows] == [
