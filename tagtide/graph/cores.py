@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from tagtide.graph.links import Links, link_up, tag_sets
 from tagtide.operators.skew import lookup
-from tagtide.sources.scratch import Steps, materialize
+from tagtide.sources.scratch import Steps, materialize, short_lived_shuffles
 
 _IS_OPEN = "estimate > floor"
+_HAS_MOVED = "estimate IS DISTINCT FROM previous"
+# A tag that moved counts at its new estimate, and no longer at its previous one, if it had one.
+_MOVE = "inline(array((estimate AS theirs, 1L AS n), (previous AS theirs, -1L AS n)))"
+_MAX_BROADCAST_TAGS = 10_000
 
 
 def core_numbers(statuses: DataFrame) -> DataFrame:
@@ -17,7 +21,8 @@ def core_numbers(statuses: DataFrame) -> DataFrame:
 
     Estimates start at the number of neighbours and fall to the exact answer. They cannot fall below
     the ``floor`` that a tag's largest status gives it, so tags at their floor, which soon are most of
-    them, take no further work.
+    them, take no further work. The others keep a histogram of their neighbours' estimates, so a step
+    passes on only the estimates that moved.
     """
     sets = materialize(tag_sets(statuses), "tag-sets")
     links = link_up(sets)
@@ -28,54 +33,63 @@ def core_numbers(statuses: DataFrame) -> DataFrame:
     state = steps.save(
         floors.groupBy("tag")
         .agg(F.max("floor").alias("floor"))
-        .join(links.degrees(), "tag", "left")
+        .join(links.degrees().hint("merge"), "tag", "left")
         .fillna(0)
-        .withColumns({"estimate": F.col("n_neighbours"), "fell": F.lit(True)})
+        .selectExpr("*", "n_neighbours AS estimate", "bigint(NULL) AS previous")
+        .withColumn("histogram", F.expr("array((estimate AS theirs, 0L AS n))"))
     )
     has_ties = not links.ties.isEmpty()
-    while not state.where("fell").isEmpty():
-        neighbours = _listed_estimates(links, state)
-        if has_ties:
-            neighbours = neighbours.union(_tied_estimates(links, state))
-        state = steps.save(_lower(state, neighbours))
+    with short_lived_shuffles(statuses.sparkSession):
+        while n_moved := state.where(_HAS_MOVED).count():
+            moved = state.where(_HAS_MOVED).select("tag", "estimate", "previous")
+            moved = moved.hint("broadcast" if n_moved <= _MAX_BROADCAST_TAGS else "merge")
+            changes = _listed_changes(links, moved)
+            if has_ties:
+                changes = changes.union(_tied_changes(links, moved, state))
+            state = steps.save(_lower(state, changes.dropna(subset="theirs")))
     return state.select("tag", "n_neighbours", F.col("estimate").cast("int").alias("core_number"))
 
 
-def _listed_estimates(links: Links, state: DataFrame) -> DataFrame:
-    """Per open ``tag``, how many (``n``) of its listed neighbours have each estimate (``theirs``)."""
+def _listed_changes(links: Links, moved: DataFrame) -> DataFrame:
+    """Per ``tag``, how many more (``n``) of its listed neighbours now have each estimate (``theirs``)."""
     return (
-        lookup(links.listed, state.where(_IS_OPEN), ["tag"], "semi")
-        .transform(lookup, state.selectExpr("tag AS other_tag", "estimate AS theirs"), ["other_tag"])
+        lookup(links.listed, moved.withColumnRenamed("tag", "other_tag"), ["other_tag"])
+        .selectExpr("tag", _MOVE)
         .groupBy("tag", "theirs")
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
 
 
-def _tied_estimates(links: Links, state: DataFrame) -> DataFrame:
+def _tied_changes(links: Links, moved: DataFrame, state: DataFrame) -> DataFrame:
     """The same for the neighbours that ties stand for, counted once for all tags of a household."""
-    members = links.members.join(state, "tag")
-    own = members.groupBy(F.col("household").alias("other"), F.col("estimate").alias("theirs")).count()
-    around = lookup(links.ties, own, ["other"]).groupBy("household", "theirs").agg(F.sum("count").alias("n"))
-    return lookup(members.where(_IS_OPEN), around, ["household"]).selectExpr(
-        "tag", "theirs", "n - int(theirs = estimate) AS n"
-    )
+    total = F.sum("n").alias("n")
+    moves = links.members.join(moved, "tag").selectExpr("tag", "household AS other", _MOVE)
+    own = moves.groupBy("other", "theirs").agg(total)
+    around = lookup(links.ties, own.hint("merge"), ["other"]).groupBy("household", "theirs").agg(total)
+    members = links.members.join(state.where(_IS_OPEN).hint("merge"), "tag", "semi")
+    with_itself = lookup(members, around.hint("merge"), ["household"]).select("tag", "theirs", "n")
+    return with_itself.union(moves.selectExpr("tag", "theirs", "-n"))
 
 
-def _lower(state: DataFrame, neighbours: DataFrame) -> DataFrame:
+def _lower(state: DataFrame, changes: DataFrame) -> DataFrame:
     """Lower each estimate to the largest h such that h neighbours have an estimate of at least h.
 
-    It is read off the histogram of the neighbours' estimates, which stays short even for a hub.
+    It is read off the histogram of the neighbours' estimates. Only the range from a tag's floor to its own
+    estimate matters, so the rest is counted at those two ends, and the histogram stays short even for a hub.
     """
-    at_least = F.sum("n").over(Window.partitionBy("tag").orderBy(F.desc("theirs")))
-    estimate, h_index = F.max("estimate"), F.max("supported")
-    return (
-        state.unionByName(neighbours, allowMissingColumns=True)
-        .withColumn("supported", F.when(F.col("theirs").isNotNull(), F.least("theirs", at_least)))
-        .groupBy("tag")
-        .agg(
-            F.max("floor").alias("floor"),
-            F.max("n_neighbours").alias("n_neighbours"),
-            F.least(estimate, h_index).alias("estimate"),
-            (h_index < estimate).alias("fell"),
-        )
+    own, of_tag = ["floor", "n_neighbours", "previous"], Window.partitionBy("tag")
+    state = state.withColumn("previous", F.col("estimate"))
+    lowered = (
+        state.where(_IS_OPEN)
+        .select("tag", *own, F.inline("histogram"))
+        .unionByName(changes, allowMissingColumns=True)
+        .withColumns({name: F.max(name).over(of_tag) for name in own})
+        .dropna(subset="previous")
+        .groupBy("tag", *own, F.greatest("floor", F.least("theirs", "previous")).alias("theirs"))
+        .agg(F.sum("n").alias("n"))
+        .where("n > 0")
+        .withColumn("supported", F.least("theirs", F.sum("n").over(of_tag.orderBy(F.desc("theirs")))))
+        .groupBy("tag", *own)
+        .agg(F.max("supported").alias("estimate"), F.collect_list(F.struct("theirs", "n")).alias("histogram"))
     )
+    return lowered.unionByName(state.where(f"NOT {_IS_OPEN}").drop("histogram"), allowMissingColumns=True)

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.analytics.boards import BOARD_WINDOW, pane_volumes
+from tagtide.graph import cores
 from tagtide.operators.skew import lookup, sharded
 from tagtide.operators.standings import top_per_window
 from tagtide.plans import archive, audiences
 from tagtide.sources import tables
+from tagtide.sources.scratch import Steps
+from tests import brute_force
+from tests.made_up import frame, posts, rows_of
 
 
 def plan_of(result: DataFrame) -> str:
@@ -31,6 +35,19 @@ def rows_shuffled(result: DataFrame) -> list[int]:
     return under(result._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def rows_broadcast(result: DataFrame) -> int:
+    """Run the plan and give the number of rows that it gathers in one place to broadcast them."""
+
+    def under(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return under(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if node.nodeName() == "BroadcastExchange" else 0
+        return own + sum(under(node.children().apply(index)) for index in range(node.children().size()))
+
+    result.collect()
+    return under(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def test_volumes_read_only_the_time_and_the_text(spark, small_dir):
     plan = plan_of(pane_volumes(tables.statuses(spark, small_dir), "created_at", BOARD_WINDOW))
     assert "ReadSchema: struct<created_at:timestamp_ntz,text:string>" in plan
@@ -70,3 +87,21 @@ def test_a_board_does_not_shuffle_its_rare_tags_once_per_window(spark):
         "string(id) AS tag", "0L AS first", "59L AS last", "20000 div (id + 1) AS volume"
     )
     assert max(rows_shuffled(top_per_window(runs, ["volume"], 10))) <= 4 * 60 * 10
+
+
+def test_core_numbers_do_not_broadcast_all_tags_in_every_step(spark, monkeypatch):
+    texts = [" ".join(f"#g{group}-{index}" for index in range(6)) for group in range(2_000)]
+    texts += [f"#n{index} #n{index + 1}" for index in range(5)]
+    texts += [" ".join(f"#long{index}" for index in range(first, first + 130)) for first in (0, 60)]
+    texts += ["#long70 #g0-0 #g1-0", "#long70 #long71 #n0"]
+    broadcast, save = [], Steps.save
+
+    def measured_save(steps: Steps, rows: DataFrame) -> DataFrame:
+        broadcast.append(rows_broadcast(rows))
+        return save(steps, rows)
+
+    monkeypatch.setattr(Steps, "save", measured_save)
+    found = cores.core_numbers(frame(spark, posts(*[(0, "ann", text) for text in texts])))
+
+    assert dict(rows_of(found, "tag", "core_number")) == brute_force.core_numbers(brute_force.tag_graph(texts))
+    assert sum(broadcast) < 1_000
