live_trend_boards: shuffle panes, not windows

Symptom: The live boards shuffled about twelve times the size of their input.
Evidence: On 1.0 million statuses, 562 of 674 shuffled MB were rows per window and tag: each pane was copied into 15 windows on its way to the state, and the sums were shuffled again for ranking.
Fix: Carry closed panes between batches, shard them once by tag, and sum and rank their windows in the same task. The job has one state store instead of three, so it needs a new checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1211 -> 668 s, shuffle 5.69 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.38 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 252 -> 201 MB; at 6 GB of input CPU 5130 -> 2710 s, shuffle 23.49 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 7.78 -> 8.28 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1160 -> 718 s, shuffle 5.66 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.36 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 252 -> 201 MB.

@@ -37,15 +37,15 @@ def top_tags(rows: DataFrame, group: Sequence[str], scores: Sequence[str], k: in
 
     Each comes with its ``score``, its ``rank`` and the group's ``total_tags``. Every shard of a group
     nominates its own best and reports its size, so the input is read once, as a micro-batch must be,
-    and no task sees a whole group.
+    and no task sees a whole group. Rows that already have a ``shard`` nominate from where they lie.
 
     Live jobs build this plan for every micro-batch. As SQL text, it takes far fewer calls into the JVM.
     """
     board = ", ".join([*group, "board_no"])
     in_shard, on_board = (f"PARTITION BY {keys} ORDER BY score DESC, tag" for keys in (f"{board}, shard", board))
+    shards = rows if "shard" in rows.columns else sharded(rows, group, ["tag"])
     return (
-        sharded(rows, group, ["tag"])
-        .selectExpr("shard", *group, "tag", f"posexplode(array({', '.join(scores)})) AS (board_no, score)")
+        shards.selectExpr("shard", *group, "tag", f"posexplode(array({', '.join(scores)})) AS (board_no, score)")
         .selectExpr("*", f"row_number() OVER ({in_shard}) AS place", f"count(*) OVER ({in_shard} {_WHOLE}) AS n")
         .where(f"place <= {k}")
         .selectExpr(

@@ -49,15 +49,21 @@ def add_up(runs: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Dat
     always there makes a long scan. Each partition gets many keys of a few stretches, which lets later
     steps combine rows per window before they shuffle.
     """
+    return add_up_in_shards(runs, keys, measures, _SCAN_BITS).drop("shard")
+
+
+def add_up_in_shards(runs: DataFrame, keys: Sequence[str], measures: Sequence[str], bits: int) -> DataFrame:
+    """``add_up`` in stretches of ``2 ** bits`` windows. The runs stay ``sharded``, and keep their ``shard``."""
     sign = F.col("sign")
     edge = F.when(sign > 0, F.col("first")).otherwise(F.col("last") + 1)
     course = Window.partitionBy(*keys, "block", "shard").orderBy("first")
     so_far = course.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        sharded(in_blocks(runs, _SCAN_BITS), ["block"], keys)
+        sharded(in_blocks(runs, bits), ["block"], keys)
         .withColumn("sign", F.explode(F.lit([1, -1])))
         .withColumn("first", edge)
         .select(
+            "shard",
             *keys,
             "first",
             (F.lead("first").over(course) - 1).alias("last"),

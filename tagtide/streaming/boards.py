@@ -1,5 +1,6 @@
 """Live boards over sliding windows of arrival time. Each window is published once, when it closes."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from tagtide.sources.feed import parse_feed
 from tagtide.streaming.arrival import on_arrival_clock, only_tags_where, windows_of, with_bounds
 from tagtide.streaming.reporting import reporting_sink
 from tagtide.streaming.runtime import MicroBatch, start
-from tagtide.streaming.sliding import start_from_panes
+from tagtide.streaming.sliding import closed_windows, start_from_panes
 
 _BOUNDS = ["window_start", "window_end"]
 _BOARD_ENTRY = "window_start timestamp_ntz, window_end timestamp_ntz, rank int, tag string"
@@ -35,27 +36,30 @@ def start_trend_boards(
     """Publish the volume, users and activeness boards, and their text to ``report`` if it is given.
 
     The state holds one row per pane, tag and account, never a set of accounts, so the audience of a
-    hot tag is spread over all partitions. Only per-pane totals are copied into the sliding windows.
+    hot tag is spread over all partitions. Windows are summed from the totals of closed panes and ranked
+    in the same task, so the rows per window and tag are neither shuffled nor put into the state.
     """
     user = F.when(F.col("tag").isNotNull(), F.col("screen_name")).alias("screen_name")
-    scores = (
+    uses = (
         tag_occurrences(on_arrival_clock(statuses), keep_untagged=True)
         .groupBy(windows_of(window.panes), "tag", user)
         .agg(F.count("*").alias("volume"), F.sum("n_tags").alias("activeness"))
-        .groupBy("window", "tag")
-        .agg(*sums("volume", "activeness"), F.count("screen_name").alias("users"))
-        .groupBy(windows_of(window, "window"), "tag")
-        .agg(*sums(*BOARDS))
     )
 
     def rank(closed: DataFrame) -> DataFrame:
-        return top_tags(closed, _BOUNDS, BOARDS, BOARD_SIZE)
+        return top_tags(closed, ["window"], BOARDS, BOARD_SIZE).select(*window.bounds(), "*").drop("window")
 
     def deliver(batch: MicroBatch, boards: DataFrame) -> None:
         batch.publish(boards, output)
 
     sink = reporting_sink(window, rank, deliver, partial(board_lines, length=window.length), report)
-    return start(with_bounds(scores), sink, checkpoint, every)
+
+    def publish(batch: MicroBatch) -> None:
+        per_pane = batch.rows.groupBy(window.pane("window_start"), "tag")
+        panes = per_pane.agg(*sums("volume", "activeness"), F.count("screen_name").alias("users"))
+        sink(replace(batch, rows=closed_windows(batch, panes, window, BOARDS)))
+
+    return start(with_bounds(uses), publish, checkpoint, every)
 
 
 def start_volume_board(

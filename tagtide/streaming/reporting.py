@@ -29,7 +29,8 @@ def reporting_sink(
     def with_report(batch: MicroBatch) -> None:
         rows, first = batch.rows, batch.mark("reported")
         if first is None:
-            rows = batch.hold(rows)
+            # Rows that are read back no longer lie in their shards.
+            rows = batch.hold(rows.drop("shard"))
             (first,) = rows.agg(F.min(window.pane("window_start")) + (window.span - 1)).first()
         closed = batch.watermark // (window.step * MICROS)
         first, until = (0, 0) if first is None else batch.advance("reported", first, closed)

@@ -5,17 +5,38 @@ are nearly as many as the rows, and it cannot compare a window with an earlier o
 a key once per open pane, and closed panes are carried from batch to batch for as long as they are needed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tagtide.functions.clock import MICROS
+from tagtide.operators.runs import add_up_in_shards, clip, each_window, pane_runs
 from tagtide.operators.windows import Sliding
 from tagtide.sources import files
 from tagtide.streaming.arrival import last_pane, windows_of
 from tagtide.streaming.runtime import MicroBatch, start
 
+_BEFORE_ALL_WINDOWS = -(2**62)
+# Long enough that few panes lie in two stretches, and short enough that a backlog fills a wide cluster.
+_SPANS_PER_STRETCH = 8
+
+
+def closed_windows(batch: MicroBatch, panes: DataFrame, window: Sliding, measures: Sequence[str]) -> DataFrame:
+    """The sums of ``measures`` per ``tag`` in each ``window`` that this batch closes, with their ``shard``.
+
+    ``panes`` has the measures per tag of each ``pane`` that the batch closes. Only panes are shuffled;
+    their windows are spelled out afterwards.
+    """
+    first, until = batch.advance("windows", _BEFORE_ALL_WINDOWS, batch.watermark // (window.step * MICROS))
+    earlier = batch.kept("panes", panes.schema).where(F.col("pane") > first - window.span)
+    # In this order, Parquet statistics let the next batch skip the panes that it has no use for.
+    needed = batch.keep("panes", panes.union(earlier).sortWithinPartitions("pane"))
+    runs = clip(pane_runs(needed, window.span), first, until - 1)
+    totals = add_up_in_shards(runs, ["tag"], measures, (window.span * _SPANS_PER_STRETCH).bit_length())
+    return each_window(totals).select("shard", "window", window.start(), "tag", *measures)
+
 
 def start_from_panes(
     clocked: DataFrame,

@@ -13,6 +13,9 @@ from tagtide.operators.standings import top_per_window
 from tagtide.plans import archive, audiences
 from tagtide.sources import tables
 from tagtide.sources.scratch import Steps
+from tagtide.streaming.boards import start_trend_boards
+from tagtide.streaming.playback import play
+from tagtide.streaming.runtime import MicroBatch, read_output
 from tests import brute_force
 from tests.made_up import frame, posts, rows_of
 
@@ -89,6 +92,37 @@ def test_a_board_does_not_shuffle_its_rare_tags_once_per_window(spark):
     assert max(rows_shuffled(top_per_window(runs, ["volume"], 10))) <= 4 * 60 * 10
 
 
+def test_live_boards_put_a_use_into_the_state_once_and_not_once_per_window(spark):
+    statuses = frame(spark, posts(*[(number % 4, "ann", f"#t{number}") for number in range(200)]))
+    queries = []
+
+    def job(stream, **folders):
+        queries.append(start_trend_boards(stream, **folders))
+        return queries[-1]
+
+    play(job, statuses)
+
+    states = [state for query in queries for batch in query.recentProgress for state in batch.stateOperators]
+    # The closing heartbeat takes a row too.
+    assert sum(state.numRowsUpdated for state in states) == 200 + 1
+
+
+def test_live_boards_do_not_shuffle_their_tags_once_per_window(spark, monkeypatch):
+    n_tags = 3_000
+    statuses = frame(spark, posts(*[(0, "ann", f"#t{number}") for number in range(n_tags)]))
+    shuffled, publish = [], MicroBatch.publish
+
+    def measured_publish(batch: MicroBatch, rows: DataFrame, output: str) -> DataFrame:
+        shuffled.extend(rows_shuffled(rows))
+        return publish(batch, rows, output)
+
+    monkeypatch.setattr(MicroBatch, "publish", measured_publish)
+    boards = read_output(spark, play(start_trend_boards, statuses, min_instalments=1))
+
+    assert rows_of(boards, "total_tags") == [(n_tags,)] * (15 * 3 * 10)
+    assert max(shuffled) <= 2 * n_tags
+
+
 def test_core_numbers_do_not_broadcast_all_tags_in_every_step(spark, monkeypatch):
     texts = [" ".join(f"#g{group}-{index}" for index in range(6)) for group in range(2_000)]
     texts += [f"#n{index} #n{index + 1}" for index in range(5)]

@@ -9,8 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tagtide.analytics.boards import trend_boards
 from tagtide.analytics.inventory import capture_summary
 from tagtide.analytics.reports import board_report
+from tagtide.operators.windows import Sliding
 from tagtide.plans import live
 from tagtide.sources import tables
 from tagtide.sources.archive import read_archive
@@ -113,6 +115,22 @@ def test_boards_appear_as_their_windows_close_and_silent_ones_are_reported(spark
     assert rows_of(reported) == rows_of(board_report(frame(spark, statuses)))
 
 
+@pytest.mark.parametrize("window", [Sliding(30, 2), Sliding(3, 3)])
+def test_boards_carry_nulls_and_repeats_over_batches_and_leave_out_late_rows(spark, live_job, window):
+    early = posts((0, None, "#a #a #b"), (1, "ann", None), (1, "ann", ""), (2, "ann", "#c"), (11, "bo", "#a #")) * 2
+    behind = posts((10, "bo", "#a"), (10, "", "#a"))
+    after_silence = posts(*[(second, "cy", "#a #d") for second in range(1000, 1600, 7)])
+
+    job = live_job(boards.start_trend_boards, window=window)
+    job.deliver(early).lose_last_commit()
+    assert job.deliver(behind + posts((3, "di", "#late")), heartbeat=32).n_dropped == 1
+    job.lose_last_commit()
+    job.deliver(after_silence, heartbeat=2000)
+
+    on_time = frame(spark, early + behind + after_silence)
+    assert job.rows() == rows_of(trend_boards(on_time, "received_at", window))
+
+
 def test_rows_a_little_out_of_order_count_and_those_for_closed_windows_do_not(live_job, caplog):
     job = live_job(tracked.start_topic_publisher, keywords=[])
     job.deliver(posts((0, "ann", "#first"), (10, "ann", "#ahead")))
