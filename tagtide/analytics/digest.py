trend_digest_10m: count totals in the same pass as the tags

Symptom: The digest read nearly seven rows for each status and cut every text into words again and again.
Evidence: On 1.0 million statuses, the stored texts were scanned six times: once for each of five counts and once for the examples. The two word counts took over half of the CPU time.
Fix: Count all statuses of an interval like one more tag. One pass now gives volumes, statuses per tag and interval totals, and one gives both word counts, which also removes the join between them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 737 -> 537 s, shuffle 1.19 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.18 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 210 -> 168 MB; at 6 GB of input CPU 2970 -> 1888 s, shuffle 6.71 -> 6.80 GB, spill 0.00 -> 0.00 GB, read 19.46 -> 13.08 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 436 -> 386 MB; with hot keys, at 1 GB of input CPU 751 -> 500 s, shuffle 1.19 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.18 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 210 -> 168 MB.

@@ -1,9 +1,10 @@
 """Explaining the top hashtags of each interval by the words around them and by a typical status."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.analytics.boards import BOARD_SIZE
+from tagtide.functions.aggregates import sum_if
 from tagtide.functions.clock import MINUTE, floor_time
 from tagtide.functions.text import hashtags, words_as_written
 from tagtide.operators.ranking import top_k
@@ -12,6 +13,8 @@ from tagtide.sources.scratch import materialize
 
 _INTERVAL = "interval_start"
 _TREND = [_INTERVAL, "tag"]
+# Counted like a tag that every status holds, so one pass gives an interval's totals beside those of its tags.
+_ALL = ""
 
 
 def trend_digest(statuses: DataFrame, seconds: int = 10 * MINUTE, n_words: int = 5) -> DataFrame:
@@ -26,36 +29,61 @@ def trend_digest(statuses: DataFrame, seconds: int = 10 * MINUTE, n_words: int =
         ),
         "posts",
     )
-    volumes = _count(posts.withColumn("tag", F.explode(hashtags())), _TREND, "volume")
-    board = materialize(top_k(volumes, [_INTERVAL], "volume", BOARD_SIZE), "board")
+    board, totals = _board_and_totals(posts)
     leaders = board.groupBy(_INTERVAL).agg(F.collect_list("tag").alias("leaders"))
-    worded = posts.withColumn("own_words", words_as_written())
-    holders = lookup(worded, leaders, [_INTERVAL])
-    holders = holders.withColumn("tag", F.explode(F.array_intersect("leaders", hashtags())))
+    posts = lookup(posts, leaders, [_INTERVAL]).withColumn("held", F.array_intersect("leaders", hashtags()))
 
-    explained = board.join(_telling_words(worded, holders, n_words), _TREND, "left")
+    explained = board.join(_telling_words(posts, board, totals, n_words), _TREND, "left")
     explained = materialize(explained.withColumn("words", F.coalesce("words", F.array())), "explained")
-    misfit = F.struct(-F.size(F.array_intersect("words", "own_words")), F.length("text"), "status_id")
+    holders = _each(posts, "held", "tag")
+    misfit = F.struct(-F.size(F.array_intersect("words", words_as_written())), F.length("text"), "status_id")
     return (
         lookup(holders, explained, _TREND, "left")
+        .withColumn("misfit", misfit)
         .groupBy(_INTERVAL, "rank", "tag", "volume", "words")
-        .agg(F.min_by("status_id", misfit).alias("example_id"))
+        .agg(F.min_by("status_id", "misfit").alias("example_id"))
     )
 
 
-def _telling_words(posts: DataFrame, holders: DataFrame, n_words: int) -> DataFrame:
-    word = F.explode("own_words")
-    everywhere = _count(posts.withColumn("word", word), [_INTERVAL, "word"], "with_word")
+def _board_and_totals(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each interval's top tags, with their ``volume`` and the number of statuses ``with_tag``; and its ``n_rows``."""
+    is_repeat = F.col("tag").eqNullSafe(F.get("tags", F.col("position") - 1))
+    counts = (
+        posts.withColumn("tags", _and_all(F.sort_array(hashtags())))
+        .select("*", F.posexplode_outer("tags").alias("position", "tag"))
+        .groupBy(_TREND)
+        .agg(F.sum("copies").alias("volume"), sum_if(~is_repeat, "copies").alias("with_tag"))
+        .withColumn("is_total", F.col("tag") == _ALL)
+    )
+    best = materialize(top_k(counts, [_INTERVAL, "is_total"], "volume", BOARD_SIZE), "board")
+    return best.where("NOT is_total"), best.where("is_total").select(_INTERVAL, F.col("volume").alias("n_rows"))
+
+
+def _telling_words(posts: DataFrame, board: DataFrame, totals: DataFrame, n_words: int) -> DataFrame:
+    worded = posts.withColumns({"held": _and_all(F.col("held")), "own_words": words_as_written()})
+    pairs = worded.transform(_each, "held", "tag").transform(_each, "own_words", "word")
+    # However common a word is, its group has only a row per top tag and one for all statuses.
+    with_word = F.max(F.when(F.col("tag") == _ALL, F.col("with_both"))).over(Window.partitionBy("word", _INTERVAL))
     excesses = (
-        _count(holders.withColumn("word", word), [*_TREND, "word"], "with_both")
-        .transform(lookup, everywhere, [_INTERVAL, "word"])
-        .transform(lookup, _count(holders, _TREND, "with_tag"), _TREND)
-        .transform(lookup, _count(posts, [_INTERVAL], "n_rows"), [_INTERVAL])
+        _count(pairs, [*_TREND, "word"], "with_both")
+        .withColumn("with_word", with_word)
+        .where(F.col("tag") != _ALL)
+        .transform(lookup, board.select(*_TREND, "with_tag"), _TREND)
+        .transform(lookup, totals, [_INTERVAL])
         .withColumn("excess", F.expr("with_both::DECIMAL(18) * n_rows - with_tag::DECIMAL(18) * with_word"))
     )
     best = top_k(excesses.where("excess > 0"), _TREND, "excess", n_words, key="word")
     return best.groupBy(_TREND).agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("words"))
 
 
+def _and_all(tags: Column) -> Column:
+    return F.array_append(F.coalesce(tags, F.array()), _ALL)
+
+
+def _each(posts: DataFrame, array: str, name: str) -> DataFrame:
+    """A row per element of ``array``. For an inner explode, Catalyst adds a filter that cuts every text again."""
+    return posts.withColumn(name, F.explode_outer(array)).where(F.col(name).isNotNull())
+
+
 def _count(posts: DataFrame, keys: list[str], name: str) -> DataFrame:
     return posts.groupBy(keys).agg(F.sum("copies").alias(name))

@@ -3,10 +3,11 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tagtide.analytics.boards import BOARD_WINDOW, pane_volumes
+from tagtide.analytics.digest import trend_digest
 from tagtide.graph import cores
 from tagtide.operators.skew import lookup, sharded
 from tagtide.operators.standings import top_per_window
@@ -17,7 +18,7 @@ from tagtide.streaming.boards import start_trend_boards
 from tagtide.streaming.playback import play
 from tagtide.streaming.runtime import MicroBatch, read_output
 from tests import brute_force
-from tests.made_up import frame, posts, rows_of
+from tests.made_up import frame, posts, rows_of, write_tables
 
 
 def plan_of(result: DataFrame) -> str:
@@ -51,6 +52,35 @@ def rows_broadcast(result: DataFrame) -> int:
     return under(result._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run the plan and give the number of rows that it reads from Parquet files."""
+
+    def under(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return under(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return under(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if node.nodeName().startswith("Scan parquet") else 0
+        return own + sum(under(node.children().apply(index)) for index in range(node.children().size()))
+
+    result.collect()
+    return under(result._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture
+def scanned_for_writes(monkeypatch) -> list[int]:
+    """``rows_scanned`` of each table that is written, unless it comes from a micro-batch, which may run only once."""
+    scanned, parquet = [], DataFrameWriter.parquet
+
+    def measured_parquet(writer: DataFrameWriter, *arguments, **options) -> None:
+        if "ExistingRDD" not in plan_of(writer._df):
+            scanned.append(rows_scanned(writer._df))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured_parquet)
+    return scanned
+
+
 def test_volumes_read_only_the_time_and_the_text(spark, small_dir):
     plan = plan_of(pane_volumes(tables.statuses(spark, small_dir), "created_at", BOARD_WINDOW))
     assert "ReadSchema: struct<created_at:timestamp_ntz,text:string>" in plan
@@ -123,6 +153,12 @@ def test_live_boards_do_not_shuffle_their_tags_once_per_window(spark, monkeypatc
     assert max(shuffled) <= 2 * n_tags
 
 
+def test_a_digest_reads_the_statuses_once_and_their_texts_three_times(spark, tmp_path, scanned_for_writes):
+    rows = posts(*[(0, "ann", f"#t{number % 12} w{number % 24} n{number}") for number in range(1_000)])
+    digest = trend_digest(tables.statuses(spark, write_tables(tmp_path, statuses=rows)))
+    assert 4_000 <= sum(scanned_for_writes) + rows_scanned(digest) < 4_200
+
+
 def test_core_numbers_do_not_broadcast_all_tags_in_every_step(spark, monkeypatch):
     texts = [" ".join(f"#g{group}-{index}" for index in range(6)) for group in range(2_000)]
     texts += [f"#n{index} #n{index + 1}" for index in range(5)]

@@ -159,6 +159,17 @@ def test_a_digest_lists_telling_words_and_the_status_with_most_of_them(run):
     ]
 
 
+def test_a_digest_counts_copies_and_statuses_without_text_and_a_repeated_tag_once_per_status(run):
+    first = posts(*[(0, None, text) for text in ["all #a #b #a #a", "all #a x", "all x", "#c", None, ""]])
+    later = posts((600, "ann", None), (1200, "ann", "no tags"), (1800, "ann", "#only"))
+    assert run("trend_digest_10m", statuses=first + first[:1] + later) == [
+        (at(0), 1, "#a", 7, ["all", "x"], 2),
+        (at(0), 2, "#b", 2, ["all"], 1),
+        (at(0), 3, "#c", 1, [], 4),
+        (at(1800), 1, "#only", 1, [], 3),
+    ]
+
+
 def test_a_repost_goes_to_the_last_earlier_status_that_it_quotes(run):
     statuses = posts(
         (0, "ann", "big\nnews"),
