@@ -6,15 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.functions.aggregates import sums
 from tagtide.functions.clock import MINUTE, slot
-from tagtide.operators.occurrences import tag_occurrences
+from tagtide.operators.occurrences import tag_occurrences, with_tags
 from tagtide.operators.skew import lookup
+from tagtide.sources import files
 from tagtide.streaming.arrival import on_arrival_clock
 from tagtide.streaming.ledger import Ledger
 from tagtide.streaming.runtime import MicroBatch, setting, start
 
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 _EPISODE = ["tag", "first_received_at"]
-_USES = "tag string, screen_name string, slot long, n long"
+_USES = "tag string, screen_name string, slot long, n long, first_received_at timestamp_ntz"
 
 
 def start_tag_episodes(
@@ -26,10 +27,11 @@ def start_tag_episodes(
     never falls silent would gather millions of them in one row. They go to a table of uses per slot
     of ``gap`` seconds, which no two episodes of a tag can share, and are counted when an episode ends.
     Its uses are then entered again with a minus sign, so the table comes down to those of open episodes.
+    That entry names the episode of each use, and the accounts are counted from it.
     """
-    occurrences = tag_occurrences(on_arrival_clock(statuses))
     sessions = (
-        occurrences.groupBy("tag", F.session_window("arrived", f"{gap} seconds"))
+        tag_occurrences(on_arrival_clock(statuses))
+        .groupBy("tag", F.session_window("arrived", f"{gap} seconds"))
         .agg(
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
@@ -37,29 +39,40 @@ def start_tag_episodes(
         )
         .drop("session_window")
     )
-    uses = occurrences.select("tag", "screen_name", slot("received_at", gap).alias("slot"))
-    open_uses = Ledger(statuses.sparkSession, f"{checkpoint}/uses", _USES, _net)
+    tagged = with_tags(statuses.where(F.col("text").contains("#") & F.col("screen_name").isNotNull()))
+    posts = tagged.select("tags", "screen_name", slot("received_at", gap).alias("slot"))
+    open_uses = Ledger(statuses.sparkSession, f"{checkpoint}/uses", _USES, lambda uses: _net(uses).where("n <> 0"))
 
     def publish(batch: MicroBatch) -> None:
-        both = batch.hold(batch.rows.distinct())
-        fresh = both.select(uses.columns).dropna().withColumn("n", F.lit(1).cast("long"))
-        ended = both.select(sessions.columns).dropna()
-        theirs = batch.hold(_uses_of(ended, open_uses.before(batch.number).union(fresh), gap))
-        audiences = theirs.groupBy(_EPISODE).agg(F.count_distinct("screen_name").alias("n_users"))
+        # Sessions and posts fill separate files, so Parquet statistics let each filter skip the other kind.
+        both = batch.hold(batch.rows)
+        ended = both.where(F.col("tag").isNotNull()).select(sessions.columns)
+        fresh = both.where(F.col("slot").isNotNull()).select(
+            F.explode("tags").alias("tag"), "screen_name", "slot", F.lit(1).cast("long").alias("n")
+        )
+        first, last = ended.agg(slot(F.min("first_received_at"), gap), slot(F.max("last_received_at"), gap)).first()
+        if first is None:
+            ended = files.no_rows(batch.spark, ended.schema)
+
+        earlier = open_uses.before(batch.number).where("n <> 0").select(fresh.columns)
+        theirs = _uses_of(ended, earlier.union(fresh).where(F.col("slot").between(first, last)), gap)
+        changes = fresh.unionByName(theirs.withColumn("n", -F.col("n")), allowMissingColumns=True)
+        settled = open_uses.add_and_read(batch.number, _net(changes)).where(F.col("first_received_at").isNotNull())
+        audiences = settled.groupBy(_EPISODE).agg(F.count_distinct("screen_name").alias("n_users"))
         batch.publish(ended.join(audiences, _EPISODE, "left").fillna(0, ["n_users"]), output)
-        open_uses.add(batch.number, _net(fresh.union(theirs.select(*uses.columns, -F.col("n")))))
 
     with setting(statuses.sparkSession, _MERGE_BEFORE_SHUFFLE, True):
-        return start(sessions.unionByName(uses, allowMissingColumns=True), publish, checkpoint, every)
+        return start(sessions.unionByName(posts, allowMissingColumns=True), publish, checkpoint, every)
 
 
 def _uses_of(episodes: DataFrame, uses: DataFrame, gap: int) -> DataFrame:
-    """The uses within these episodes. Parquet statistics skip the slots that none of them reaches."""
+    """The uses within these episodes, each with the ``first_received_at`` of its own."""
     first, last = slot("first_received_at", gap), slot("last_received_at", gap)
-    reached = uses.where(F.col("slot").between(*episodes.agg(F.min(first), F.max(last)).first()))
     slots = episodes.select(*_EPISODE, F.explode(F.sequence(first, last)).alias("slot"))
-    return lookup(reached, slots, ["tag", "slot"])
+    return lookup(uses, slots, ["tag", "slot"])
 
 
 def _net(uses: DataFrame) -> DataFrame:
-    return uses.groupBy("tag", "screen_name", "slot").agg(*sums("n")).where("n <> 0").sortWithinPartitions("slot")
+    """One row per tag, account and slot, in an order that lets Parquet statistics skip slots."""
+    episode = F.max("first_received_at").alias("first_received_at")
+    return uses.groupBy("tag", "screen_name", "slot").agg(*sums("n"), episode).sortWithinPartitions("slot")

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.sources import files
+from tagtide.sources.scratch import materialize
 
 _FAN_IN = 16
 
@@ -34,6 +35,15 @@ class Ledger:
         being_read = {needed for age in range(_FAN_IN) for needed in _entries(entry - age)}
         self._written.release_all_but(set(map(self._path, being_read)))
 
+    def add_and_read(self, batch: int, changes: DataFrame) -> DataFrame:
+        """``add`` the changes and return them as written: as their entry, unless that takes in earlier ones."""
+        if _span(batch + 1) == 1:
+            self.add(batch, changes)
+            return self._rows([batch + 1])
+        written = materialize(changes, "changes")
+        self.add(batch, written)
+        return written
+
     def before(self, batch: int) -> DataFrame:
         """The changes of all earlier micro-batches, not yet folded."""
         return self._rows(_entries(batch))

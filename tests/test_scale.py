@@ -15,6 +15,7 @@ from tagtide.plans import archive, audiences
 from tagtide.sources import tables
 from tagtide.sources.scratch import Steps
 from tagtide.streaming.boards import start_trend_boards
+from tagtide.streaming.episodes import start_tag_episodes
 from tagtide.streaming.playback import play
 from tagtide.streaming.runtime import MicroBatch, read_output
 from tests import brute_force
@@ -159,6 +160,13 @@ def test_a_digest_reads_the_statuses_once_and_their_texts_three_times(spark, tmp
     assert 4_000 <= sum(scanned_for_writes) + rows_scanned(digest) < 4_200
 
 
+def test_episodes_read_back_a_status_once_and_each_of_its_uses_twice(spark, scanned_for_writes):
+    statuses = frame(spark, posts(*[(number % 50, f"user{number}", "#a #b") for number in range(1_000)]))
+    episodes = read_output(spark, play(start_tag_episodes, statuses, silence=100, min_instalments=1))
+    assert rows_of(episodes, "tag", "n_users") == [("#a", 1_000), ("#b", 1_000)]
+    assert 5_000 <= sum(scanned_for_writes) < 5_100
+
+
 def test_core_numbers_do_not_broadcast_all_tags_in_every_step(spark, monkeypatch):
     texts = [" ".join(f"#g{group}-{index}" for index in range(6)) for group in range(2_000)]
     texts += [f"#n{index} #n{index + 1}" for index in range(5)]

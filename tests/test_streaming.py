@@ -274,6 +274,23 @@ def test_an_episode_survives_a_gap_of_exactly_a_minute_and_a_restart(spark, live
     assert [name for name, n in rows_of(uses) if n] == ["cy"]
 
 
+def test_episodes_count_nulls_repeats_and_a_use_that_comes_with_their_end(live_job):
+    job = live_job(start_tag_episodes)
+    early = posts((0, None, "#a #a #b"), (1, "ann", None), (1, "ann", "x#y"), (2, "", "#a"), (100, "bo", ""))
+    job.deliver(early * 2).lose_last_commit()
+    # Without its offsets, the batch that ended both episodes is planned anew and takes in the next delivery.
+    (job.checkpoint / "offsets/1").unlink()
+    (job.checkpoint / "offsets/.1.crc").unlink(missing_ok=True)
+    job.output = job.output.with_name("replanned")
+    job.deliver(posts((3, "cy", "#a #a")))
+    assert job.rows() == [("#a", at(0), at(3), 8, 2), ("#b", at(0), at(0), 2, 0)]
+
+
+def test_episodes_keep_their_accounts_when_the_table_of_uses_is_merged(spark, odd_dir):
+    output = play(start_tag_episodes, tables.statuses(spark, odd_dir), min_instalments=9)
+    assert_matches_sql(read_output(spark, output), odd_dir, live.STREAM_TAG_EPISODES_SQL)
+
+
 def test_a_flood_alert_counts_simultaneous_rows_from_two_batches_and_then_pauses(live_job):
     def burst(second):
         return posts(*[(second, "ann", "x")] * 10)
